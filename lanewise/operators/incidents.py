@@ -1,5 +1,7 @@
 """The incident log set against the traffic, and checks of the forecasts against what happened."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,30 @@ def backtest_alerts(risks: DataFrame, collisions: DataFrame, horizon_s: int = 15
     )
 
 
+def with_crashes(trips: DataFrame, collisions: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Each trip's key and ``carried`` columns, and whether it ``crashed``.
+
+    It did if the log has its vehicle striking another during the trip or the silence limit after
+    it. That span is never shorter than a slot, so it covers one end of every slot that it touches,
+    and a slot's first and last entry are all that need be joined.
+    """
+    time, start = F.col("unix_time"), F.col("start_time")
+    end = F.col("end_time") + SILENCE_S
+    crashes = (
+        collisions.filter(_is_near_reports(time, SILENCE_S))
+        .groupBy(*VEHICLE, bucket(time, SILENCE_S).alias("slot"))
+        .agg(F.min(time).alias("first_crash"), F.max(time).alias("last_crash"))
+    )
+    is_hit = F.col("first_crash").between(start, end) | F.col("last_crash").between(start, end)
+    slots = F.sequence(bucket(start, SILENCE_S), bucket(end, SILENCE_S))
+    return (
+        trips.withColumn("slot", F.explode(slots))
+        .join(crashes, [*VEHICLE, "slot"], "left")
+        .groupBy(*VEHICLE, "start_time", *carried)
+        .agg(F.max(is_hit.eqNullSafe(True)).alias("crashed"))
+    )
+
+
 def projection_errors(
     projections: DataFrame, steps: DataFrame, params: MotionParams = DEFAULT_MOTION
 ) -> DataFrame:
