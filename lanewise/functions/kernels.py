@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The kernels travel with their tasks, so executors do not need this package installed.
@@ -24,6 +25,27 @@ def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
         yield pa.concat_batches(held)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by ``keys``, in chunks of about ``rows`` that split no group."""
+    held = []
+    for chunk in chunks(batches, rows):
+        last_group = np.flatnonzero(_opens_group(chunk, keys))[-1]
+        if last_group:
+            yield pa.concat_batches([*held, chunk[:last_group]])
+            held = []
+        held.append(chunk[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _opens_group(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Whether each row is the first one or differs in a key from the row before it."""
+    differs = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in keys]
+    return np.append(True, np.any(differs, axis=0))
+
+
 def _codes(columns: Sequence[pa.Array]) -> np.ndarray:
     """Number the distinct rows of the columns from 0."""
     codes = np.zeros(len(columns[0]), dtype=np.int64)
@@ -34,7 +56,7 @@ def _codes(columns: Sequence[pa.Array]) -> np.ndarray:
     return codes
 
 
-def thin_samples(samples: pa.RecordBatch, slide_s: int, keep: int) -> pa.RecordBatch:
+def latest_samples(samples: pa.RecordBatch, slide_s: int, keep: int) -> pa.RecordBatch:
     """Keep each vehicle's last ``keep`` samples per slide.
 
     A new ``reports`` column says how many input rows each kept row stands for.
@@ -69,28 +91,33 @@ def local_roots(edges: pa.RecordBatch, scope: Sequence[str]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=[*scope, "node", "root"])
 
 
-def proximity_sums(targets: pa.ListArray, sources: pa.ListArray) -> pa.ListArray:
-    """Weigh, for each target cell, the source cells at or ahead of it by ``1 / (1 + gap ** 2)``.
+def with_flow_speed(loads: pa.RecordBatch, road: Sequence[str]) -> pa.RecordBatch:
+    """The own rows, each with the mean speed at and ahead of it, weighed by ``1 / (1 + gap ** 2)``.
 
-    Both inputs list (dist, vehicles, speed_sum) per cell. The result lists the target cells again,
-    with weighted sums in place of their own vehicles and speed_sum.
+    A row says how many ``vehicles`` at its dist moved how many ``cells`` together. The rows hold
+    whole roads and are sorted by road and dist.
     """
-    cells, ahead = targets.flatten(), sources.flatten()
-    cell_dist = cells.field("dist").to_numpy().astype(np.float64)
-    ahead_dist = ahead.field("dist").to_numpy().astype(np.float64)
-    loads = np.column_stack([ahead.field("vehicles"), ahead.field("speed_sum")])
-    cell_cuts = np.append(0, np.cumsum(targets.value_lengths().to_numpy()))
-    ahead_cuts = np.append(0, np.cumsum(sources.value_lengths().to_numpy()))
-
-    sums = np.empty((len(cells), 2))
-    for row in range(len(targets)):
-        mine = slice(cell_cuts[row], cell_cuts[row + 1])
-        theirs = slice(ahead_cuts[row], ahead_cuts[row + 1])
-        gap = ahead_dist[theirs] - cell_dist[mine, None]
-        sums[mine] = ((gap >= 0) / (1 + gap * gap)) @ loads[theirs]
-
-    weighted = pa.StructArray.from_arrays(
-        [cells.field("dist"), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
-        names=["dist", "vehicles", "speed_sum"],
+    opens_road = _opens_group(loads, road)
+    opens_cell = opens_road | _opens_group(loads, ["dist"])
+    cell_of_row = np.cumsum(opens_cell) - 1
+    dist = loads["dist"].to_numpy()[opens_cell].astype(np.float64)
+    vehicles, cells = (
+        np.bincount(cell_of_row, loads[name].fill_null(0)) for name in ("vehicles", "cells")
     )
-    return pa.ListArray.from_arrays(pa.array(cell_cuts, pa.int32()), weighted)
+    road_of_cell = np.cumsum(opens_road[opens_cell]) - 1
+    road_end = np.cumsum(np.bincount(road_of_cell))[road_of_cell]
+
+    # Each turn moves all cells on to the next occupied cell of their road, until none has one.
+    is_own = loads["is_own"].to_numpy(zero_copy_only=False)
+    here = ahead = np.unique(cell_of_row[is_own])
+    weighed_vehicles, weighed_cells = np.zeros((2, len(dist)))
+    while len(here):
+        weight = 1 / (1 + (dist[ahead] - dist[here]) ** 2)
+        weighed_vehicles[here] += weight * vehicles[ahead]
+        weighed_cells[here] += weight * cells[ahead]
+        goes_on = ahead + 1 < road_end[here]
+        here, ahead = here[goes_on], ahead[goes_on] + 1
+
+    own_cells = cell_of_row[is_own]
+    flow_speed = pa.array(weighed_cells[own_cells] / weighed_vehicles[own_cells])
+    return loads.filter(is_own).append_column("flow_speed", flow_speed)

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.road import cells_between
 from lanewise.models.openings import top_speed
 from lanewise.models.training import TrainingRun
 from lanewise.operators import tracks
@@ -50,11 +49,7 @@ def trip_signals(points: DataFrame, register: DataFrame) -> DataFrame:
     is_move = ~F.col("prev1_exited")
     follows_move = is_move & ~F.col("prev2_exited")
     seconds = F.col("unix_time") - F.col("prev1_unix_time")
-    earlier_seconds = F.col("prev1_unix_time") - F.col("prev2_unix_time")
-    pace = _possible(cells_between("prev1_dist", "dist") / seconds / top_speed())
-    earlier_pace = _possible(
-        cells_between("prev2_dist", "prev1_dist") / earlier_seconds / top_speed()
-    )
+    pace, earlier_pace = (_possible(tracks.speed_into(back) / top_speed()) for back in (0, 1))
     road_end = F.col("road_size").cast("long") + F.col("max_speed")
     is_off_road = (
         (F.least("lane", "dist") < 0)

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.models.openings import OPENING_FEATURES, trip_openings
+from lanewise.models.openings import OPENING_FEATURES
 from lanewise.models.training import TrainingRun, is_held_out
 from lanewise.operators.incidents import with_crashes
 from lanewise.sources.files import Location
@@ -15,12 +15,10 @@ from lanewise.sources.scratch import materialize
 _LABELLED_TRIP = ("highway", "plate", "start_time", "held_out", "crashed")
 
 
-def score_collisions(
-    reports: DataFrame, collisions: DataFrame, register: DataFrame, folder: Location
-) -> DataFrame:
+def score_collisions(openings: DataFrame, collisions: DataFrame, folder: Location) -> DataFrame:
     """Fit a logistic regression on the trips not held out, and give every trip its ``score``."""
     examples = materialize(
-        with_crashes(trip_openings(reports, register), collisions, OPENING_FEATURES)
+        with_crashes(openings, collisions, OPENING_FEATURES)
         .withColumn("held_out", is_held_out(F.col("start_time"), 1))
         .withColumn("label", F.col("crashed").cast("double"))
     )

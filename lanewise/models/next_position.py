@@ -1,14 +1,15 @@
 """Where a vehicle will be about ten seconds from now."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.road import cells_between, is_plausible
 from lanewise.models.openings import top_speed
 from lanewise.models.training import TrainingRun, is_held_out
 from lanewise.operators import tracks
-from lanewise.operators.ordering import in_blocks, so_far
+from lanewise.operators.hotspots import is_cut, piece_blocks
+from lanewise.operators.ordering import in_blocks, running
 from lanewise.rules import SILENCE_S, VEHICLE
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import materialize
@@ -21,13 +22,16 @@ _FEATURES = ("speed", "earlier_speed", "top_speed", "excess_speed")
 _LABELLED_STEP = ("highway", "plate", "unix_time", "held_out", "horizon_s", "target_dist")
 
 
-def predict_positions(points: DataFrame, register: DataFrame, folder: Location) -> DataFrame:
+def predict_positions(
+    reports: DataFrame, register: DataFrame, folder: Location, sample: DataFrame | None = None
+) -> DataFrame:
     """Fit on the steps not held out, and give every step with a target its ``predicted_dist``.
 
     The model predicts the mean speed up to the target. It learns how far the last speed reverts
-    towards the speed before it and towards what is usual on the road.
+    towards the speed before it and towards what is usual on the road. Given a thin ``sample`` of
+    the reports, a track too dense for one task is read in pieces.
     """
-    examples = materialize(_examples(points, register))
+    examples = materialize(_examples(_targeted_steps(reports, sample), register))
     run = TrainingRun(folder)
     learner = LinearRegression(solver="normal", regParam=0.001)
     model = run.fit(examples.filter(~F.col("held_out")), _FEATURES, learner)
@@ -43,58 +47,68 @@ def predict_positions(points: DataFrame, register: DataFrame, folder: Location)
     return scored.select(*_LABELLED_STEP, predicted_dist.alias("predicted_dist"))
 
 
-def _examples(points: DataFrame, register: DataFrame) -> DataFrame:
-    time, speed = F.col("unix_time"), F.col("speed")
-    earlier_seconds = F.col("prev1_unix_time") - F.col("prev2_unix_time")
-    earlier_speed = cells_between("prev2_dist", "prev1_dist") / earlier_seconds
-    blocked = in_blocks(points, look_back_s=2 * SILENCE_S, look_ahead_s=MAX_HORIZON_S)
-    moved = tracks.look_back(blocked, depth=2).select(
-        *VEHICLE,
-        "block",
-        "is_own",
-        "unix_time",
-        "dist",
-        (cells_between("prev1_dist", "dist") / (time - F.col("prev1_unix_time"))).alias("speed"),
-        F.when(is_plausible(earlier_speed), earlier_speed).alias("earlier_speed"),
-    )
-    targeted = (
-        _with_target(moved)
-        .withColumn("label", F.try_divide(cells_between("dist", "target_dist"), "horizon_s"))
-        .filter(is_plausible(F.col("label")))
-    )
+def _examples(targeted: DataFrame, register: DataFrame) -> DataFrame:
+    speed = F.col("speed")
     return (
         tracks.with_road(targeted, register, "max_speed", "cycle_seconds")
         .withColumns(
             {
-                "held_out": is_held_out(time, HOLD_OUT_PERIOD_S),
+                "label": F.try_divide(cells_between("dist", "target_dist"), "horizon_s"),
+                "held_out": is_held_out(F.col("unix_time"), HOLD_OUT_PERIOD_S),
                 "earlier_speed": F.coalesce("earlier_speed", speed),
                 "top_speed": top_speed(),
                 "excess_speed": F.greatest(speed - top_speed(), F.lit(0.0)),
             }
         )
+        .filter(is_plausible(F.col("label")))
         .select(*_LABELLED_STEP, "dist", "label", *_FEATURES)
     )
 
 
-def _with_target(moved: DataFrame) -> DataFrame:
+def _targeted_steps(reports: DataFrame, sample: DataFrame | None) -> DataFrame:
     """The plausible steps that have a point within the horizon, with the first such point.
 
-    Each step puts a probe into its track at the start of its horizon. Read from the end, the last
+    Each step puts a probe into its track at the start of its horizon. Read from the end, the least
     point seen before the probe is its target, however dense the track is.
     """
-    is_probe = F.col("is_probe")
-    asks = F.col("is_own") & is_plausible(F.col("speed"))
-    place = F.col("unix_time") + F.when(is_probe, MIN_HORIZON_S).otherwise(0)
-    from_end = Window.partitionBy(*VEHICLE, "block").orderBy(place.desc(), is_probe)
+    points = tracks.cut_bursts(tracks.points(reports), sample)
+    if is_cut(points):
+        # A probe may fall into any later piece, so the track is cut again with the probes in it.
+        track = VEHICLE
+        probed = _with_probes(tracks.in_track_blocks(points, depth=2)).filter("is_own")
+        probed = tracks.cut_bursts(probed, sample)
+    else:
+        track = (*VEHICLE, "block")
+        probed = _with_probes(in_blocks(points, 2 * SILENCE_S, look_ahead_s=MAX_HORIZON_S))
 
-    def target(name: str) -> Column:
-        return F.last(F.when(~is_probe, F.col(name)), ignorenulls=True).over(so_far(from_end))
+    order, target = ["unix_time", "is_point"], F.col("point_so_far")
+    return (
+        running(probed, track, order, piece_blocks(probed), {"point": F.min}, descending=True)
+        .withColumn("horizon_s", target.unix_time - F.col("step_time"))
+        .filter(~F.col("is_point") & (F.col("horizon_s") <= MAX_HORIZON_S))
+        .withColumns({"unix_time": F.col("step_time"), "target_dist": target.dist})
+    )
 
-    roles = F.when(asks, F.lit([False, True])).otherwise(F.lit([False]))
+
+def _with_probes(blocked: DataFrame) -> DataFrame:
+    """Each point, and for each plausible step of the block a probe that holds its last speeds."""
+    speed, earlier_speed = tracks.speed_into(0), tracks.speed_into(1)
+    asks = F.col("is_own") & is_plausible(speed)
+    is_point = F.col("is_point")
+    roles = F.when(asks, F.lit([True, False])).otherwise(F.lit([True]))
     return (
-        moved.withColumn("is_probe", F.explode(roles))
-        .withColumns(
-            {"horizon_s": target("unix_time") - F.col("unix_time"), "target_dist": target("dist")}
+        tracks.look_back(blocked, depth=2)
+        .withColumn("is_point", F.explode(roles))
+        .select(
+            *VEHICLE,
+            "block",
+            "is_own",
+            "is_point",
+            "dist",
+            F.col("unix_time").alias("step_time"),
+            (F.col("unix_time") + F.when(is_point, 0).otherwise(MIN_HORIZON_S)).alias("unix_time"),
+            F.when(is_point, F.struct("unix_time", "dist")).alias("point"),
+            speed.alias("speed"),
+            F.when(is_plausible(earlier_speed), earlier_speed).alias("earlier_speed"),
         )
-        .filter(is_probe & (F.col("horizon_s") <= MAX_HORIZON_S))
     )

@@ -23,13 +23,13 @@ OPENING_FEATURES = (
 )
 
 
-def trip_openings(reports: DataFrame, register: DataFrame) -> DataFrame:
+def trip_openings(reports: DataFrame, points: DataFrame, register: DataFrame) -> DataFrame:
     """The trips of three or more points, with ``third_time`` and the ``OPENING_FEATURES``.
 
     No feature depends on a report that is later than ``third_time``.
     """
     slot = bucket(F.col("third_time"), TRAFFIC_SLOT_S) - 1
-    trips = _with_third_point(tracks.points(reports)).withColumn("slot", slot)
+    trips = _with_third_point(points).withColumn("slot", slot)
     known = tracks.with_road(
         trips.join(_traffic(reports), ["slot", "highway"], "left"),
         register,
@@ -67,15 +67,10 @@ def _pace(speed: Column) -> Column:
 def _with_third_point(points: DataFrame) -> DataFrame:
     starts_two_back = F.col("prev3_unix_time").isNull() | F.col("prev3_exited")
     is_third = starts_two_back & ~F.col("prev2_exited") & ~F.col("prev1_exited")
-
-    def speed(start: str, end: str) -> Column:
-        seconds = F.col(f"{end}unix_time") - F.col(f"{start}unix_time")
-        return cells_between(f"{start}dist", f"{end}dist") / seconds
-
     opening = {
         "third_time": F.col("unix_time"),
-        "first_speed": speed("prev2_", "prev1_"),
-        "second_speed": speed("prev1_", ""),
+        "first_speed": tracks.speed_into(1),
+        "second_speed": tracks.speed_into(0),
         # The middle one of the three dists is safe from a single glitch.
         "reached": F.sort_array(F.array("dist", "prev1_dist", "prev2_dist"))[1],
     }

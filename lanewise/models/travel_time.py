@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.road import clamp
-from lanewise.models.openings import OPENING_FEATURES, trip_openings
+from lanewise.models.openings import OPENING_FEATURES
 from lanewise.models.training import TrainingRun, is_held_out
 from lanewise.rules import MAX_UNIX_TIME
 from lanewise.sources.files import Location
@@ -14,7 +14,7 @@ from lanewise.sources.scratch import materialize
 _LABELLED_TRIP = ("highway", "plate", "start_time", "held_out", "remaining_s")
 
 
-def predict_travel_times(reports: DataFrame, register: DataFrame, folder: Location) -> DataFrame:
+def predict_travel_times(openings: DataFrame, register: DataFrame, folder: Location) -> DataFrame:
     """Fit on the finished trips not held out, and give every finished trip its ``predicted_s``.
 
     Travel time is length over pace, so its logarithm is close to linear in the features. A fit on
@@ -22,8 +22,7 @@ def predict_travel_times(reports: DataFrame, register: DataFrame, folder: Locati
     """
     remaining_s = F.col("remaining_s")
     examples = materialize(
-        trip_openings(reports, register)
-        .join(register, "highway", "left_semi")
+        openings.join(register, "highway", "left_semi")
         .filter(F.col("exited") & (F.col("points") >= 4))
         .withColumn("held_out", is_held_out(F.col("start_time"), 1))
         .withColumn("remaining_s", F.col("end_time") - F.col("third_time"))

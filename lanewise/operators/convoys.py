@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import bucket
 from lanewise.functions.road import cells_between
+from lanewise.operators import lanes
 from lanewise.operators.groups import connected_components, sized_components
+from lanewise.operators.hotspots import cut_hot_groups, lend_neighbours, pieces
 from lanewise.operators.lanes import ENTRY, LANE_CYCLE
 from lanewise.operators.ordering import greatest_rows
 from lanewise.rules import VEHICLE
@@ -23,20 +25,28 @@ MIN_MEETINGS = 5
 MAX_TYPICAL_ZONE = 16
 MAX_FULLEST_ZONE = 1000
 
+_PLATES_TRIED = 3
 _ZONE = (*LANE_CYCLE, "zone")
 _PAIR = ("highway", "plate", "partner")
 
 
-def convoys(snapshot: DataFrame) -> DataFrame:
-    """Each linked vehicle with the least plate and the size of its convoy."""
-    entries = materialize(snapshot.select(*ENTRY, "lane", "dist", _zone_at(0).alias("zone")))
-    links = _links_in_crowds(entries) if _is_crowded(entries) else _links(entries)
+def convoys(snapshot: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Each linked vehicle with the least plate and the size of its convoy.
+
+    Given a thin ``sample`` of the reports, a zone too full for one task is sorted in pieces.
+    """
+    entries = materialize(_in_zones(snapshot))
+    links = _links_in_crowds(entries, sample) if _is_crowded(entries) else _links(entries)
     groups = sized_components(links.select(*_PAIR).toDF("highway", "a", "b"), ["highway"])
     return groups.select("highway", "node", "least_node", "size").toDF(
         "highway", "plate", "convoy", "convoy_size"
     )
 
 
+def _in_zones(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select(*ENTRY, "lane", "dist", _zone_at(0).alias("zone"))
+
+
 def _is_crowded(entries: DataFrame) -> bool:
     size = F.col("count").cast("double")
     typical = F.sum(size * size) / F.sum(size)
@@ -58,7 +68,7 @@ def _links(entries: DataFrame) -> DataFrame:
     return _frequent(meetings.toDF(*_PAIR))
 
 
-def _links_in_crowds(entries: DataFrame) -> DataFrame:
+def _links_in_crowds(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
     """Enough links to connect the same vehicles as all links do, without pairing up a crowd.
 
     A crowd that stays together is first joined into a clan through a few sure links, and meetings
@@ -66,7 +76,7 @@ def _links_in_crowds(entries: DataFrame) -> DataFrame:
     pair must also meet outside a vehicle's ``MIN_MEETINGS - 1`` most crowded cycles, so these only
     serve to confirm partners found elsewhere.
     """
-    clans = _clans(entries)
+    clans = _clans(entries, sample)
     members = materialize(
         entries.join(clans, list(VEHICLE), "left").withColumn("clan", F.coalesce("clan", "plate"))
     )
@@ -89,14 +99,17 @@ def _links_in_crowds(entries: DataFrame) -> DataFrame:
     return across.select(*_PAIR).union(clans.select("highway", "plate", "clan"))
 
 
-def _clans(entries: DataFrame) -> DataFrame:
+def _clans(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
     """Vehicles surely in one convoy, judging only by the next few plates of each zone."""
-    by_plate = Window.partitionBy(*_ZONE).orderBy("plate")
-    following = F.array(*(F.lead("plate", places).over(by_plate) for places in (1, 2, 3)))
+    if sample is not None:
+        entries = cut_hot_groups(entries, _in_zones(lanes.snapshot(sample)), _ZONE, ["plate"])
+    by_plate = Window.partitionBy(*_ZONE, *pieces(entries)).orderBy("plate")
+    following = [F.lead("plate", places + 1).over(by_plate) for places in range(_PLATES_TRIED)]
     meetings = (
-        entries.withColumn("following", following)
+        lend_neighbours(entries, _ZONE, ["plate"], _PLATES_TRIED, ahead=True)
+        .withColumn("following", F.array(*following))
         .withColumn("partner", F.explode("following"))
-        .filter(F.col("partner").isNotNull())
+        .filter(F.col("is_own") & F.col("partner").isNotNull())
     )
     sure = _frequent(meetings).toDF("highway", "a", "b")
     return connected_components(sure, ["highway"]).toDF("highway", "plate", "clan")

@@ -1,103 +1,87 @@
 """How each vehicle moves relative to all the others on its road, without pairing vehicles up."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.clock import bucket
-from lanewise.functions.kernels import proximity_sums
-from lanewise.operators.lanes import ENTRY, ROAD_CYCLE, with_speed
+from lanewise.functions.kernels import whole_groups, with_flow_speed
+from lanewise.operators.hotspots import lend_totals, pieces
+from lanewise.operators.lanes import ENTRY, ROAD_CYCLE
 from lanewise.operators.ordering import so_far, whole
 
-CELLS_PER_STRETCH = 1024
+ENTRIES_PER_CHUNK = 50_000
 FAST_MARGIN = 1e-6
 
 # Cells per cycle beyond which a snapshot speed is a glitch.
 MAX_CYCLE_SPEED = 20
 
 
-def flow_speeds(moving: DataFrame, cells_per_stretch: int = CELLS_PER_STRETCH) -> DataFrame:
+def flow_speeds(moving: DataFrame) -> DataFrame:
     """Each entry's speed beside the proximity-weighted mean speed at and ahead of it.
 
-    The weights depend on cells alone, so vehicles are first summed per cell and the weighing grows
-    with the length of the road, not with its traffic.
+    The weight ``1 / (1 + gap ** 2)`` is no running sum, so no window can compute it. It depends on
+    cells alone, though: the weighing grows with the length of the road, not with its traffic.
     """
-    entries = moving.filter(F.col("speed").isNotNull())
-    cells = entries.groupBy(*ROAD_CYCLE, "dist").agg(
-        F.count("*").cast("double").alias("vehicles"),
-        F.sum("speed").cast("double").alias("speed_sum"),
+    road = [*ROAD_CYCLE, *pieces(moving)]
+    entries = moving.filter(F.col("speed").isNotNull()).select(
+        *road, "plate", "dist", "speed", F.lit(1).alias("vehicles"), F.col("speed").alias("cells")
     )
-
-    @F.arrow_udf("array<struct<dist:int,vehicles:double,speed_sum:double>>")
-    def weigh(targets: pa.Array, sources: pa.Array) -> pa.Array:
-        return proximity_sums(targets, sources)
-
-    flow = (
-        _tiles(cells, cells_per_stretch)
-        .select(*ROAD_CYCLE, F.inline(weigh("targets", "sources")))
-        .groupBy(*ROAD_CYCLE, "dist")
-        .agg((F.sum("speed_sum") / F.sum("vehicles")).alias("flow_speed"))
+    loads = lend_totals(entries, ROAD_CYCLE, ["dist"], {"vehicles": F.sum, "cells": F.sum})
+    weighed = (
+        loads.repartition(*road)
+        .sortWithinPartitions(*road, "dist")
+        .mapInArrow(
+            lambda batches: (
+                with_flow_speed(chunk, road)
+                for chunk in whole_groups(batches, road, ENTRIES_PER_CHUNK)
+            ),
+            f"{loads.schema.toDDL()}, flow_speed double",
+        )
     )
     is_fast = F.col("speed") - F.col("flow_speed") > FAST_MARGIN
-    return entries.join(flow, [*ROAD_CYCLE, "dist"]).select(
-        *ENTRY, "speed", "flow_speed", is_fast.alias("is_fast")
-    )
+    return weighed.select(*ENTRY, "speed", "flow_speed", is_fast.alias("is_fast"))
 
 
-def _tiles(cells: DataFrame, cells_per_stretch: int) -> DataFrame:
-    """Bounded units of weighing: a stretch of ``targets`` and one of ``sources`` not behind it.
+def overtakes(moving: DataFrame) -> DataFrame:
+    """How often each vehicle passed another between consecutive cycles, and was passed.
 
-    An ordinary road is one stretch and one tile. One with more occupied cells becomes several
-    tiles, which the shuffle spreads over tasks.
+    The speeds of ``moving`` must span one cycle only. Passes are the inversions between the old
+    and the new order of a road. They are counted as in a merge sort: at each level, adjacent runs
+    of the old order are sorted together by new dist, and a running count tells each vehicle how
+    many of the other run it crossed. A vehicle costs one row per level, the logarithm of the
+    road's traffic, however many others it passes.
     """
-    road = Window.partitionBy(*ROAD_CYCLE).orderBy("dist")
-    stretches = (
-        cells.withColumn("stretch", bucket(F.row_number().over(road) - 1, cells_per_stretch))
-        .withColumn("last", bucket(F.count("*").over(whole(road)) - 1, cells_per_stretch))
-        .groupBy(*ROAD_CYCLE, "stretch", "last")
-        .agg(F.collect_list(F.struct("dist", "vehicles", "speed_sum")).alias("cells"))
+    road = [*ROAD_CYCLE, *pieces(moving)]
+    moves = moving.filter(F.col("speed").isNotNull()).select(
+        *road, "plate", (F.col("dist") - F.col("speed")).alias("was"), "dist"
     )
-    return (
-        stretches.withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
-        .repartition(*ROAD_CYCLE, F.least("stretch", "other"), F.greatest("stretch", "other"))
-        .groupBy(*ROAD_CYCLE, F.least("stretch", "other"), F.greatest("stretch", "other"))
-        .agg(
-            F.min_by("cells", "stretch").alias("targets"),
-            F.max_by("cells", "stretch").alias("sources"),
-        )
+    moves = lend_totals(
+        moves.withColumn("vehicles", F.lit(1)), ROAD_CYCLE, ["was", "dist"], {"vehicles": F.sum}
     )
 
-
-def overtakes(snapshot: DataFrame) -> DataFrame:
-    """How often each vehicle passed another between consecutive cycles, and was passed.
-
-    Passes are the inversions between the old and the new order of a road. They are counted as in a
-    merge sort: at each level, adjacent runs of the old order are sorted together by new dist, and a
-    running count tells each vehicle how many of the other run it crossed. A vehicle costs one row
-    per level, the logarithm of the road's traffic, however many others it passes.
-    """
-    moves = with_speed(snapshot, max_cycles=1).filter(F.col("speed").isNotNull())
     # Of two vehicles that were level, the one that pulls ahead counts as having been behind.
-    old_order = Window.partitionBy(*ROAD_CYCLE).orderBy(
-        F.col("dist") - F.col("speed"), F.desc("dist")
-    )
+    from_rear = Window.partitionBy(*road).orderBy("was", F.desc("dist"))
+    from_front = Window.partitionBy(*road).orderBy(F.desc("was"), "dist")
     levels = (
-        moves.withColumn("place", F.dense_rank().over(old_order) - 1)
-        .withColumn("top_level", F.length(F.bin(F.max("place").over(whole(old_order)))) - 1)
+        moves.withColumn("passes", F.col("dist") > F.min("dist").over(so_far(from_front)))
+        .withColumn("is_passed", F.col("dist") < F.max("dist").over(so_far(from_rear)))
+        .filter(F.col("passes") | F.col("is_passed"))
+        .withColumn("place", F.dense_rank().over(from_rear) - 1)
+        .withColumn("top_level", F.length(F.bin(F.max("place").over(whole(from_rear)))) - 1)
         .withColumn("level", F.explode(F.sequence(F.lit(0), "top_level")))
         .withColumn("was_ahead", F.getbit("place", "level") == 1)
         .withColumn("run_pair", F.expr("shiftright(place, level + 1)"))
     )
 
-    new_order = Window.partitionBy(*ROAD_CYCLE, "level", "run_pair").orderBy("dist", "was_ahead")
+    new_order = Window.partitionBy(*road, "level", "run_pair").orderBy("dist", "was_ahead")
     was_ahead = F.col("was_ahead")
-    fell_behind = F.count_if(was_ahead).over(so_far(new_order))
-    was_behind = F.count_if(~was_ahead)
-    pulled_ahead = was_behind.over(whole(new_order)) - was_behind.over(so_far(new_order))
+    front_run = F.sum(F.zeroifnull(F.when(was_ahead, F.col("vehicles"))))
+    rear_run = F.sum(F.zeroifnull(F.when(~was_ahead, F.col("vehicles"))))
+    fell_behind = front_run.over(so_far(new_order))
+    pulled_ahead = rear_run.over(whole(new_order)) - rear_run.over(so_far(new_order))
     return (
         levels.withColumn("made", F.when(was_ahead, 0).otherwise(fell_behind))
         .withColumn("suffered", F.when(was_ahead, pulled_ahead).otherwise(0))
-        .filter(F.col("made") + F.col("suffered") > 0)
+        .filter(F.col("is_own") & (F.col("made") + F.col("suffered") > 0))
         .groupBy("highway", "plate")
         .agg(F.sum("made").alias("passes_made"), F.sum("suffered").alias("times_passed"))
     )

@@ -9,7 +9,8 @@ from lanewise.config import DEFAULT_MOTION, MotionParams
 from lanewise.functions.clock import bucket
 from lanewise.functions.road import is_plausible
 from lanewise.operators.groups import connected_components, with_group_totals
-from lanewise.operators.ordering import BLOCK_S, so_far
+from lanewise.operators.hotspots import cut_hot_groups, piece_blocks
+from lanewise.operators.ordering import BLOCK_S, running
 from lanewise.rules import MAX_UNIX_TIME, SILENCE_S, VEHICLE
 
 # Errors of exactly one cell count as within one cell, despite floating-point noise.
@@ -106,38 +107,46 @@ def projection_errors(
 
 
 def slowdowns(
-    collisions: DataFrame, steps: DataFrame, cells_behind: int = 30, span_s: int = SILENCE_S
+    collisions: DataFrame,
+    steps: DataFrame,
+    sample: DataFrame | None = None,
+    cells_behind: int = 30,
+    span_s: int = SILENCE_S,
 ) -> DataFrame:
     """Number and mean speed of the steps just behind each collision, before and after it.
 
     Collisions are not joined to steps, since on a busy road both crowd the same cells. Instead each
     collision drops three marks, at the ends of its two spans, into the timeline of each cell behind
     it. Running totals are read at the marks, and their differences are the sums in between.
+    Given a thin ``sample`` of the reports, a timeline too dense for one task is cut into pieces.
     """
     time, dist, mark = F.col("unix_time"), F.col("dist").cast("long"), F.col("mark")
-    blocks = F.sequence(bucket(time - span_s, BLOCK_S), bucket(time + span_s, BLOCK_S))
+    timeline = ["dist", "period", "highway"]
+    periods = F.sequence(bucket(time - span_s, BLOCK_S), bucket(time + span_s, BLOCK_S))
     marks = (
         collisions.filter(_is_near_reports(time, span_s))
-        .withColumn("block", F.explode(blocks))
+        .withColumn("period", F.explode(periods))
         .withColumn("dist", F.explode(F.sequence(dist - cells_behind, dist)))
         .withColumn("mark", F.explode(F.lit([-1, 0, 1])))
         .withColumn("unix_time", time + mark * span_s)
-        .select("highway", "block", "dist", "unix_time", "collision_id", "mark")
+        .select(*timeline, "unix_time", "collision_id", "mark", F.lit(0).alias("steps"))
     )
-    traffic = steps.filter(is_plausible(F.col("speed"))).select(
-        "highway", "block", "dist", "unix_time", "speed"
-    )
-    # A mark has no speed and so sorts before the steps of its instant.
-    timeline = so_far(Window.partitionBy("dist", "block", "highway").orderBy("unix_time", "speed"))
-    readings = (
-        marks.unionByName(traffic, allowMissingColumns=True)
-        .withColumn("steps", F.count("speed").over(timeline))
-        .withColumn("speed_sum", F.sum("speed").over(timeline))
-        .filter(mark.isNotNull())
+    period = bucket(time, BLOCK_S)
+    traffic = (
+        steps.filter(is_plausible(F.col("speed")))
+        .withColumn("period", period)
+        .select(*timeline, "unix_time", "speed", F.lit(1).alias("steps"))
     )
+    # A mark counts no step and so sorts before the steps of its instant.
+    order = ["unix_time", "steps"]
+    events = marks.unionByName(traffic, allowMissingColumns=True)
+    if sample is not None:
+        events = cut_hot_groups(events, sample.withColumn("period", period), timeline, order[:1])
+    totals = running(events, timeline, order, piece_blocks(events), {"steps": F.sum, "speed": F.sum})
+    readings = totals.filter(mark.isNotNull())
 
     def between(first: int, last: int, name: str) -> Column:
-        ends = [F.sum(F.when(mark == at, F.col(name))) for at in (first, last)]
+        ends = [F.sum(F.when(mark == at, F.col(f"{name}_so_far"))) for at in (first, last)]
         return F.coalesce(ends[1], F.lit(0)) - F.coalesce(ends[0], F.lit(0))
 
     before, after = between(-1, 0, "steps"), between(0, 1, "steps")
@@ -147,8 +156,8 @@ def slowdowns(
         .agg(
             before.alias("steps_before"),
             after.alias("steps_after"),
-            F.try_divide(between(-1, 0, "speed_sum"), before).alias("speed_before"),
-            F.try_divide(between(0, 1, "speed_sum"), after).alias("speed_after"),
+            F.try_divide(between(-1, 0, "speed"), before).alias("speed_before"),
+            F.try_divide(between(0, 1, "speed"), after).alias("speed_after"),
         )
     )
 

@@ -1,15 +1,25 @@
 """The state of each road in each cycle, and who stands in whose way.
 
-The snapshot has one row per vehicle and cycle. The windows here sort one lane of one highway in
-one cycle, so their size is set by the vehicles that are there together, not by the history.
+The snapshot has one *entry* per vehicle and cycle. The windows here sort one lane of one highway in
+one cycle, so their size is set by the vehicles that are there together, not by the history. Where
+even those are too many, :func:`cut_crowds` lets them sort one piece of the road at a time.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import bucket
 from lanewise.functions.road import cells_between, clamp
-from lanewise.operators.ordering import greatest_rows, in_blocks, so_far
+from lanewise.operators.hotspots import (
+    cut_hot_groups,
+    lend_neighbours,
+    lend_totals,
+    piece_blocks,
+    pieces,
+)
+from lanewise.operators.ordering import Fold, greatest_rows, in_blocks, running
 from lanewise.operators.tracks import with_road
 from lanewise.rules import CYCLE_S, ON_ROAD, VEHICLE
 
@@ -17,6 +27,9 @@ ENTRY = ("highway", "cycle_no", "plate")
 ROAD_CYCLE = ("cycle_no", "highway")
 LANE_CYCLE = (*ROAD_CYCLE, "lane")
 
+# The order of the vehicles in a lane, from the rear.
+QUEUE_ORDER = ("dist", "plate")
+
 # A speed may span one lost report, but no more.
 MAX_SPEED_CYCLES = 2
 
@@ -47,20 +60,39 @@ def with_speed(snapshot: DataFrame, max_cycles: int = MAX_SPEED_CYCLES) -> DataF
     )
 
 
+def cut_crowds(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
+    """Cut the roads that a thin sample of the reports shows to be too full for one task."""
+    if sample is None:
+        return entries
+    return cut_hot_groups(entries, snapshot(sample), ROAD_CYCLE, QUEUE_ORDER)
+
+
+def with_next_vehicle(rows: DataFrame, lane: Sequence[str], *names: str) -> DataFrame:
+    """Add the named columns of the next vehicle in each row's ``lane``, prefixed by ``next_``."""
+    queue = Window.partitionBy(*lane, *pieces(rows)).orderBy(*QUEUE_ORDER)
+    return (
+        lend_neighbours(rows, lane, QUEUE_ORDER, depth=1, ahead=True)
+        .withColumns({f"next_{name}": F.lead(name).over(queue) for name in names})
+        .filter("is_own")
+        .drop("is_own", *pieces(rows))
+    )
+
+
 def leader_gaps(snapshot: DataFrame) -> DataFrame:
     """The next vehicle in each entry's lane and the cells up to it; null for the front vehicle."""
-    lane = Window.partitionBy(*LANE_CYCLE).orderBy("dist", "plate")
-    led = snapshot.withColumns(
-        {"leader": F.lead("plate").over(lane), "leader_dist": F.lead("dist").over(lane)}
+    return with_next_vehicle(snapshot, LANE_CYCLE, "plate", "dist").select(
+        *ENTRY,
+        "lane",
+        "dist",
+        F.col("next_plate").alias("leader"),
+        cells_between("dist", "next_dist").alias("gap"),
     )
-    gap = cells_between("dist", "leader_dist")
-    return led.select(*ENTRY, "lane", "dist", "leader", gap.alias("gap"))
 
 
 def blockers(moving: DataFrame) -> DataFrame:
     """The entries that would reach a vehicle in their lane next cycle, with the nearest one."""
     return (
-        moving.withColumn("nearest", _least_ahead(F.struct("dist", "plate")))
+        _with_nearest(moving.withColumn("obstacle", F.struct(*QUEUE_ORDER)))
         .withColumns({"blocker": F.col("nearest.plate"), "blocker_dist": F.col("nearest.dist")})
         .filter(F.col("blocker_dist") <= _wanted())
         .select(*ENTRY, "lane", "dist", "speed", "blocker", "blocker_dist")
@@ -71,27 +103,30 @@ def free_lanes(moving: DataFrame, register: DataFrame) -> DataFrame:
     """The lanes, own or adjacent, in which nothing blocks each entry's next move.
 
     An entry is placed in each lane it could take and in the one it occupies. One sort per lane then
-    finds the nearest occupied cell ahead of all of them, with no join of vehicles to vehicles.
+    finds the nearest occupied cell ahead of all of them, with no join of vehicles to vehicles. The
+    entries are shuffled by road first, so the copies never cross the network.
     """
     lane = F.col("lane")
     candidates = F.array(*(clamp(lane + side, F.lit(0), _last_lane()) for side in (-1, 0, 1)))
     placed = (
         with_road(moving, register, "lanes")
+        .repartition(*ROAD_CYCLE, *pieces(moving))
         .withColumn("lane", lane.cast("long"))
         .withColumns({"own_lane": lane, "candidates": candidates})
         .withColumn("lane", F.explode(F.array_union("candidates", F.array("own_lane"))))
         .select(
             *ENTRY,
+            *pieces(moving),
             lane.cast("int"),
             "dist",
             _wanted().alias("wanted"),
-            (lane == F.col("own_lane")).alias("occupies"),
+            F.when(lane == F.col("own_lane"), F.col("dist")).alias("obstacle"),
             F.array_contains("candidates", lane).alias("is_candidate"),
         )
     )
-    is_free = F.col("obstacle").isNull() | (F.col("obstacle") > F.col("wanted"))
+    is_free = F.col("nearest").isNull() | (F.col("nearest") > F.col("wanted"))
     return (
-        placed.withColumn("obstacle", _least_ahead(F.when(F.col("occupies"), F.col("dist"))))
+        _with_nearest(placed)
         .filter(F.col("is_candidate") & is_free)
         .select(*ENTRY, lane.alias("free_lane"))
     )
@@ -114,16 +149,22 @@ def braking_chains(moving: DataFrame) -> DataFrame:
     """The entries that must brake next cycle, with how far they may go and their chain's depth.
 
     Each vehicle must stay one cell behind where the one in front may go. Unrolled, the vehicle at
-    place ``i`` from the front may go to ``min(wanted[j] + j for j <= i) - i``. So a running minimum
-    settles a chain of any length.
+    place ``i`` from the front may go to ``min(wanted[j] + j for j <= i) - i``, and the last ``j``
+    that gives this minimum is the head of its chain. So a running minimum settles any chain.
     """
-    lane = Window.partitionBy(*LANE_CYCLE).orderBy(F.desc("dist"), F.desc("plate"))
-    place, wanted, allowed = F.col("place"), F.col("wanted"), F.col("allowed")
-    last_unhindered = F.max(F.when(allowed == wanted, place)).over(so_far(lane))
+
+    def from_front(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        return running(rows, LANE_CYCLE, QUEUE_ORDER, piece_blocks(rows), folds, descending=True)
+
+    place = F.col("vehicles_so_far")
+    head = F.struct((F.col("wanted") + place).alias("reach"), (-place).alias("minus_place"))
     return (
-        moving.withColumns({"wanted": _wanted(), "place": F.row_number().over(lane).cast("long")})
-        .withColumn("allowed", F.min(wanted + place).over(so_far(lane)) - place)
-        .withColumn("chain_depth", place - last_unhindered)
+        moving.withColumns({"wanted": _wanted(), "vehicles": F.lit(1)})
+        .transform(from_front, {"vehicles": F.sum})
+        .withColumn("head", head)
+        .transform(from_front, {"head": F.min})
+        .withColumn("allowed", F.col("head_so_far.reach") - place)
+        .withColumn("chain_depth", F.col("head_so_far.minus_place") + place)
         .filter(F.col("chain_depth") > 0)
         .select(*ENTRY, "lane", "wanted", "allowed", "chain_depth")
     )
@@ -138,10 +179,15 @@ def _last_lane() -> Column:
     return F.col("lanes").cast("long") - 1
 
 
-def _least_ahead(value: Column) -> Column:
-    """The least value among the rows strictly ahead in the lane.
+def _with_nearest(rows: DataFrame) -> DataFrame:
+    """Add ``nearest``, the least ``obstacle`` among the rows strictly ahead in the lane.
 
     The lane is sorted from the front because a frame that only grows costs one pass.
     """
-    from_front = Window.partitionBy(*LANE_CYCLE).orderBy(F.col("dist").cast("long").desc())
-    return F.min(value).over(from_front.rangeBetween(Window.unboundedPreceding, -1))
+    lane = Window.partitionBy(*LANE_CYCLE, *pieces(rows)).orderBy(F.col("dist").cast("long").desc())
+    nearest = F.min("obstacle").over(lane.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        lend_totals(rows, LANE_CYCLE, ["dist"], {"obstacle": F.min})
+        .withColumn("nearest", nearest)
+        .filter("is_own")
+    )

@@ -1,14 +1,17 @@
 """Speed, acceleration, projected position and collision risk per vehicle and sliding window."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_MOTION, MotionParams
 from lanewise.functions.clock import window_starts
 from lanewise.functions.road import cells_between, projected
+from lanewise.operators.hotspots import cut_hot_groups
+from lanewise.operators.lanes import QUEUE_ORDER, with_next_vehicle
 from lanewise.operators.ordering import top_rows
 
 VEHICLE_WINDOW = ("plate", "highway", "window_start_s")
+ROAD_WINDOW = ("window_start_s", "highway")
 SAMPLE = ("unix_time", "dist", "lane")
 MOTION_COLUMNS = (
     *VEHICLE_WINDOW,
@@ -144,14 +147,20 @@ def top_speeders(speeds: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("highway", "place", "plate", "speeding_windows", "top_speed")
 
 
-def with_risk(projections: DataFrame) -> DataFrame:
+def with_risk(projections: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Add ``is_risky``: the vehicle is projected to reach the next one in its lane.
 
-    The sort sees one row per vehicle of one lane in one window, however often each reported.
+    The sort sees one row per vehicle of one lane in one window, however often each reported. Given
+    a thin ``sample`` of the projections, a road that is too full even so is sorted in pieces.
     """
-    lane = Window.partitionBy("window_start_s", "highway", "lane").orderBy("dist", "plate")
-    reaches_next = F.col("future_position") >= F.lead("future_position").over(lane)
-    return projections.withColumn("is_risky", F.coalesce(reaches_next, F.lit(False)))
+    if sample is not None:
+        projections = cut_hot_groups(projections, sample, ROAD_WINDOW, QUEUE_ORDER)
+    reaches_next = F.col("future_position") >= F.col("next_future_position")
+    return (
+        with_next_vehicle(projections, [*ROAD_WINDOW, "lane"], "future_position")
+        .withColumn("is_risky", F.coalesce(reaches_next, F.lit(False)))
+        .drop("next_future_position")
+    )
 
 
 def risky_by_window(risks: DataFrame) -> DataFrame:

@@ -38,39 +38,37 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     folds: Mapping[str, Fold],
+    descending: bool = False,
 ) -> DataFrame:
     """Fold columns cumulatively along ``order`` within each key.
 
     For each column ``c`` of ``folds`` this adds ``c_before`` (over the earlier rows), ``c_so_far``
     (including this row) and ``c_overall``. A fold must be associative, like ``F.sum`` or ``F.max``.
     ``block`` must never fall as ``order`` rises, and the order columns must not be null. Only one
-    row per block meets the other blocks of its key.
+    row per block meets the other blocks of its key. Keys known to be small need no ``block``.
     """
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    if block is None:
+        in_order = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        return rows.withColumns(_running_folds(folds, in_order))
+
     blocked = rows.withColumn("block", block)
-    across = Window.partitionBy(*keys).orderBy("block")
     carried = (
         blocked.groupBy(*keys, "block")
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .select(
-            *keys,
-            "block",
-            *(fold(name).over(_earlier(across)).alias(name) for name, fold in folds.items()),
-            *(fold(name).over(whole(across)).alias(f"{name}_overall") for name, fold in folds.items()),
-        )
+        .transform(running, keys, ["block"], None, folds, descending)
+        .withColumns({name: F.col(f"{name}_before") for name in folds})
+        .select(*keys, "block", *folds, *(f"{name}_overall" for name in folds))
     )
 
     # The carried row has a null order, so it opens its block and seeds the folds.
-    within = Window.partitionBy(*keys, "block").orderBy(*order)
-    results = {}
-    for name, fold in folds.items():
-        results[f"{name}_before"] = fold(name).over(_earlier(within))
-        results[f"{name}_so_far"] = fold(name).over(so_far(within))
-        results[f"{name}_overall"] = F.first(f"{name}_overall").over(so_far(within))
+    within = Window.partitionBy(*keys, "block").orderBy(*map(direction, order))
+    overall = {f"{name}_overall": F.first(f"{name}_overall").over(so_far(within)) for name in folds}
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumns(results)
+        .withColumns(_running_folds(folds, within) | overall)
         .filter(F.col(order[0]).isNotNull())
         .drop("block")
     )
@@ -141,5 +139,14 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _running_folds(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
+    frames = {
+        "before": window.rowsBetween(Window.unboundedPreceding, -1),
+        "so_far": so_far(window),
+        "overall": whole(window),
+    }
+    return {
+        f"{name}_{extent}": fold(name).over(frame)
+        for name, fold in folds.items()
+        for extent, frame in frames.items()
+    }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import event_time, is_valid_time
 from lanewise.functions.road import cells_between, is_exit_notice, pack, unpack
+from lanewise.operators.hotspots import PIECE, cut_hot_groups, is_cut, lend_neighbours
 from lanewise.operators.ordering import in_blocks
 from lanewise.rules import DEFAULT_ROAD, SILENCE_S, VEHICLE
 
@@ -40,14 +41,25 @@ def points(reports: DataFrame) -> DataFrame:
     )
 
 
+def cut_bursts(points: DataFrame, sample: DataFrame | None) -> DataFrame:
+    """Cut the tracks that a thin sample of the reports shows to be too dense for one task."""
+    return points if sample is None else cut_hot_groups(points, sample, VEHICLE, ["unix_time"])
+
+
+def in_track_blocks(points: DataFrame, depth: int = 0) -> DataFrame:
+    """Put the points in blocks, lending each block what the ``depth`` steps before it need."""
+    if not is_cut(points):
+        return in_blocks(points, look_back_s=depth * SILENCE_S)
+    return lend_neighbours(points, VEHICLE, ["unix_time"], depth).withColumnRenamed(PIECE, "block")
+
+
 def with_history(points: DataFrame, depth: int) -> DataFrame:
     """Give each point its ``block`` and the vehicle's ``depth`` points before it.
 
     The k-th point back is in ``prev{k}_unix_time``, ``prev{k}_dist``, ``prev{k}_lane`` and
     ``prev{k}_exited``. These are null unless steps lead from there to here without a break.
     """
-    blocked = in_blocks(points, look_back_s=depth * SILENCE_S)
-    return look_back(blocked, depth).filter("is_own").drop("is_own")
+    return look_back(in_track_blocks(points, depth), depth).filter("is_own").drop("is_own")
 
 
 def look_back(blocked: DataFrame, depth: int) -> DataFrame:
@@ -63,6 +75,13 @@ def look_back(blocked: DataFrame, depth: int) -> DataFrame:
     return blocked.withColumns(history)
 
 
+def speed_into(back: int) -> Column:
+    """For points with history, the speed of the step that ends ``back`` points before this one."""
+    start, end = f"prev{back + 1}_", f"prev{back}_" if back else ""
+    seconds = F.col(f"{end}unix_time") - F.col(f"{start}unix_time")
+    return cells_between(f"{start}dist", f"{end}dist") / seconds
+
+
 def steps(points: DataFrame, depth: int = 1) -> DataFrame:
     """One row per step, at its later point, with its ``cells``, ``seconds`` and ``speed``."""
     cells = cells_between("prev1_dist", "dist")

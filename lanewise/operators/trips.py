@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import bucket, floor_to
 from lanewise.functions.road import cells_between, is_regular_plate
-from lanewise.operators.ordering import BLOCK_S, Fold, chain_spans, in_blocks, running
+from lanewise.operators.ordering import Fold, chain_spans, running
+from lanewise.operators.tracks import in_track_blocks
 from lanewise.rules import HOUR_S, SILENCE_S, VEHICLE
 from lanewise.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ OVERLAP_GRIDS_S = (1 / 16, 1.0, 16.0, 256.0)
 
 def trips(points: DataFrame) -> DataFrame:
     """One row per trip. A trip ends with an exit notice or with a silence beyond the limit."""
-    return fold_trips(in_blocks(points), {})
+    return fold_trips(in_track_blocks(points), {})
 
 
 def fold_trips(blocked: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
@@ -81,7 +82,7 @@ def transfers(trips: DataFrame, max_wait_s: float = HOUR_S) -> DataFrame:
         "leg", F.struct(*order, "end_time", "exited")
     )
     # A leg sorts like its trip, so the greatest earlier leg is the plate's previous trip.
-    paired = running(legs, ["plate"], order, bucket(F.col("start_time"), BLOCK_S), {"leg": F.max})
+    paired = running(legs, ["plate"], order, F.floor("start_time"), {"leg": F.max})
     previous = F.col("leg_before")
     wait = F.col("start_time") - previous.end_time
     return (

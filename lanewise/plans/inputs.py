@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import MotionParams
-from lanewise.operators import lanes, motion, tracks
+from lanewise.operators import hotspots, lanes, motion, tracks
 from lanewise.operators import trips as trip_operators
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import read_table, table_bytes
+
+# Roughly what a stored position takes in compressed Parquet.
+_BYTES_PER_ROW = 16
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +21,16 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.reports(positions(spark, data_dir))
 
 
+def report_sample(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """A thin sample of the reports to find hot groups in; none if the table is small anyway."""
+    rows = table_bytes(spark, data_dir, "positions") / _BYTES_PER_ROW
+    return hotspots.thin_sample(reports(spark, data_dir), rows)
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One place per vehicle and instant."""
-    return tracks.points(reports(spark, data_dir))
+    whole = tracks.points(reports(spark, data_dir))
+    return tracks.cut_bursts(whole, report_sample(spark, data_dir))
 
 
 def steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +53,14 @@ def moving(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.with_speed(snapshot(spark, data_dir))
 
 
+def queues(
+    spark: SparkSession, data_dir: str, max_cycles: int = lanes.MAX_SPEED_CYCLES
+) -> DataFrame:
+    """The snapshot with speeds, ready for comparing the vehicles of a road with each other."""
+    entries = lanes.with_speed(snapshot(spark, data_dir), max_cycles)
+    return lanes.cut_crowds(entries, report_sample(spark, data_dir))
+
+
 def samples(spark: SparkSession, data_dir: str, params: MotionParams) -> DataFrame:
     """Each report once per sliding window."""
     return motion.windowed(reports(spark, data_dir), params)
@@ -56,3 +74,11 @@ def speeds(spark: SparkSession, data_dir: str, params: MotionParams) -> DataFram
 def projections(spark: SparkSession, data_dir: str, params: MotionParams) -> DataFrame:
     """The latest speed, acceleration and projected position per vehicle and window."""
     return motion.projections(samples(spark, data_dir, params), params)
+
+
+def risks(spark: SparkSession, data_dir: str, params: MotionParams) -> DataFrame:
+    """The projections, with whether each vehicle is about to reach the next one in its lane."""
+    sample = report_sample(spark, data_dir)
+    if sample is not None:
+        sample = motion.projections(motion.windowed(sample, params), params)
+    return motion.with_risk(projections(spark, data_dir, params), sample)

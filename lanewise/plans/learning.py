@@ -6,6 +6,7 @@ from lanewise.config import DEFAULT_CONFIG, JobConfig
 from lanewise.models.anomalies import score_anomalies
 from lanewise.models.collision import score_collisions
 from lanewise.models.next_position import predict_positions
+from lanewise.models.openings import trip_openings
 from lanewise.models.styles import cluster_styles
 from lanewise.models.travel_time import predict_travel_times
 from lanewise.plans import inputs
@@ -18,9 +19,8 @@ def collision_model(
 ) -> DataFrame:
     """Learn from the incident log which trips are likely to end by striking another vehicle."""
     return score_collisions(
-        inputs.reports(spark, data_dir),
+        _openings(spark, data_dir),
         read_table(spark, data_dir, "collisions"),
-        read_register(spark, data_dir),
         job_folder(spark, config, "collision_model"),
     )
 
@@ -30,7 +30,7 @@ def travel_time_model(
 ) -> DataFrame:
     """Learn how long a vehicle that has just entered will take to reach the exit."""
     return predict_travel_times(
-        inputs.reports(spark, data_dir),
+        _openings(spark, data_dir),
         read_register(spark, data_dir),
         job_folder(spark, config, "travel_time_model"),
     )
@@ -41,9 +41,10 @@ def next_position_model(
 ) -> DataFrame:
     """Learn where a vehicle will be in ten seconds, better than its last speed alone tells."""
     return predict_positions(
-        inputs.points(spark, data_dir),
+        inputs.reports(spark, data_dir),
         read_register(spark, data_dir),
         job_folder(spark, config, "next_position_model"),
+        inputs.report_sample(spark, data_dir),
     )
 
 
@@ -63,3 +64,8 @@ def trip_anomaly_scores(
         read_register(spark, data_dir),
         job_folder(spark, config, "trip_anomalies"),
     )
+
+
+def _openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports, points = inputs.reports(spark, data_dir), inputs.points(spark, data_dir)
+    return trip_openings(reports, points, read_register(spark, data_dir))

@@ -14,22 +14,23 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vehicle in front of each vehicle, and the gap to it, per cycle."""
-    return lanes.leader_gaps(inputs.snapshot(spark, data_dir))
+    sample = inputs.report_sample(spark, data_dir)
+    return lanes.leader_gaps(lanes.cut_crowds(inputs.snapshot(spark, data_dir), sample))
 
 
 def flow_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each vehicle's speed against that of the traffic around and ahead of it."""
-    return flow.flow_speeds(inputs.moving(spark, data_dir))
+    return flow.flow_speeds(inputs.queues(spark, data_dir))
 
 
 def blocker_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vehicle that each vehicle would run into with its next move."""
-    return lanes.blockers(inputs.moving(spark, data_dir))
+    return lanes.blockers(inputs.queues(spark, data_dir))
 
 
 def free_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lanes in which each vehicle could make its next move unhindered."""
-    return lanes.free_lanes(inputs.moving(spark, data_dir), read_register(spark, data_dir))
+    return lanes.free_lanes(inputs.queues(spark, data_dir), read_register(spark, data_dir))
 
 
 def entry_lanes_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +40,17 @@ def entry_lanes_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def braking_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow braking backwards along each lane to every vehicle that it reaches."""
-    return lanes.braking_chains(inputs.moving(spark, data_dir))
+    return lanes.braking_chains(inputs.queues(spark, data_dir))
 
 
 def overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the passes that each vehicle made and suffered."""
-    return flow.overtakes(inputs.snapshot(spark, data_dir))
+    return flow.overtakes(inputs.queues(spark, data_dir, max_cycles=1))
 
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vehicles that keep close company in a lane."""
-    return convoys.convoys(inputs.snapshot(spark, data_dir))
+    return convoys.convoys(inputs.snapshot(spark, data_dir), inputs.report_sample(spark, data_dir))
 
 
 def speed_density_fit(spark: SparkSession, data_dir: str) -> DataFrame:

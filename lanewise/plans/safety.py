@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import DEFAULT_MOTION, MotionParams
-from lanewise.operators import incidents, motion
+from lanewise.operators import incidents
 from lanewise.plans import inputs
 from lanewise.sources.tables import read_table
 
@@ -12,7 +12,7 @@ def risk_alert_backtest(
     spark: SparkSession, data_dir: str, params: MotionParams = DEFAULT_MOTION
 ) -> DataFrame:
     """Score the collision risk flag against the incident log, per highway."""
-    risks = motion.with_risk(inputs.projections(spark, data_dir, params))
+    risks = inputs.risks(spark, data_dir, params)
     return incidents.backtest_alerts(risks, _collisions(spark, data_dir))
 
 
@@ -26,7 +26,8 @@ def projection_error(
 
 def collision_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the speed of the traffic behind each collision before and after it."""
-    return incidents.slowdowns(_collisions(spark, data_dir), inputs.steps(spark, data_dir))
+    steps, sample = inputs.steps(spark, data_dir), inputs.report_sample(spark, data_dir)
+    return incidents.slowdowns(_collisions(spark, data_dir), steps, sample)
 
 
 def pileup_groups(spark: SparkSession, data_dir: str) -> DataFrame:

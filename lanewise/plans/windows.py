@@ -74,12 +74,11 @@ def collision_risk(
     spark: SparkSession, data_dir: str, params: MotionParams = DEFAULT_MOTION
 ) -> DataFrame:
     """Flag, per window, the vehicles projected to reach the next one in their lane."""
-    risks = motion.with_risk(inputs.projections(spark, data_dir, params))
-    return risks.select(*motion.RISK_COLUMNS)
+    return inputs.risks(spark, data_dir, params).select(*motion.RISK_COLUMNS)
 
 
 def collision_summary(
     spark: SparkSession, data_dir: str, params: MotionParams = DEFAULT_MOTION
 ) -> DataFrame:
     """Give each highway and window its number of vehicles and its list of those at risk."""
-    return motion.risky_by_window(motion.with_risk(inputs.projections(spark, data_dir, params)))
+    return motion.risky_by_window(inputs.risks(spark, data_dir, params))

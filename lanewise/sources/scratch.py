@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.path)
     folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the duration of the block. Their lineage stays, to redo what is lost."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -14,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of the table's files."""
+    return Location(spark, table_path(data_dir, name)).size()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which spares Spark a job to read file footers."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -25,5 +30,5 @@ def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
     A larger register is joined by shuffle, where adaptive execution splits a busy highway.
     """
     register = read_table(spark, data_dir, "highways")
-    size = Location(spark, table_path(data_dir, "highways")).size()
-    return F.broadcast(register) if size <= MAX_BROADCAST_REGISTER_BYTES else register
+    is_small = table_bytes(spark, data_dir, "highways") <= MAX_BROADCAST_REGISTER_BYTES
+    return F.broadcast(register) if is_small else register

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.config import JobConfig, MotionParams
-from lanewise.functions.kernels import chunks, thin_samples
+from lanewise.functions.kernels import chunks, latest_samples
 from lanewise.operators import counts, motion, tracks
+from lanewise.operators.hotspots import thin_sample
 from lanewise.operators.motion import MOTION_COLUMNS, RISK_COLUMNS, SAMPLE, VEHICLE_WINDOW
 from lanewise.rules import VEHICLE
-from lanewise.sources.scratch import job_folder
+from lanewise.sources.scratch import cached, job_folder
 from lanewise.sources.sinks import AppendTable
 from lanewise.streaming.runner import StreamJob, append_to_table, for_each_batch
 from lanewise.streaming.watermarks import CLOCK, with_window_clock
@@ -28,7 +29,7 @@ def motion_stream(positions: DataFrame, config: JobConfig) -> DataFrame:
     samples = tracks.reports(positions).select(*VEHICLE, *SAMPLE)
     thinned = samples.mapInArrow(
         lambda batches: (
-            thin_samples(chunk, slide_s, _TAIL) for chunk in chunks(batches, SAMPLES_PER_CHUNK)
+            latest_samples(chunk, slide_s, _TAIL) for chunk in chunks(batches, SAMPLES_PER_CHUNK)
         ),
         f"{samples.schema.toDDL()}, reports bigint",
     )
@@ -83,8 +84,10 @@ def append_collision_risk(positions: DataFrame, config: JobConfig) -> StreamJob:
     closed = motion_stream(positions, config).select(*RISK_COLUMNS[:-1])
     table = AppendTable(folder / "table", f"{closed.schema.toDDL()}, is_risky boolean")
 
-    def write(batch: DataFrame, batch_id: int) -> bool:
-        return table.append(motion.with_risk(batch), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if rows := batch.count():
+                table.append(motion.with_risk(batch, thin_sample(batch, rows)), batch_id)
 
     return StreamJob([for_each_batch(closed, write, folder, config)], table.read)
 

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from lanewise import JobConfig
-from lanewise.session import build_session
+from lanewise.operators.hotspots import MAX_GROUP_ROWS
+from lanewise.session import build_session, default_settings
 from lanewise.sources.files import Location
 from lanewise.sources.schemas import TABLE_SCHEMAS
 from tests.tables import add_rows, arrow_table, write_awkward_tables
@@ -55,6 +56,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def tiny_groups(spark):
+    """Makes a group of a dozen rows count as hot, so that small tables are cut into pieces."""
+    with default_settings(spark, {MAX_GROUP_ROWS: 12}):
+        yield
+
+
 @pytest.fixture
 def frame(spark):
     """Turns rows into a DataFrame with the schema of the named table."""

@@ -46,6 +46,28 @@ def test_job_equals_its_statement(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "blocker_ahead",
+        "braking_chain",
+        "clamp_step",
+        "collision_risk",
+        "collision_slowdown",
+        "flow_speed",
+        "free_lanes",
+        "leader_gap",
+        "overtakes",
+        "projection_error",
+        "speeding_episodes",
+        "stream_collision_risk",
+        "trip_summary",
+    ],
+)
+def test_cutting_hot_groups_changes_no_result(spark, awkward, tiny_groups, name):
+    assert_same_rows(JOBS[name](spark, awkward), sql_rows(awkward, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_awkward_tables_give_every_job_something_to_find(awkward, name):
     assert sql_rows(awkward, STATEMENTS[name])
