@@ -76,43 +76,45 @@ def _links_in_crowds(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
     pair must also meet outside a vehicle's ``MIN_MEETINGS - 1`` most crowded cycles, so these only
     serve to confirm partners found elsewhere.
     """
-    clans = _clans(entries, sample)
+    regulars = entries.groupBy(*VEHICLE).count().filter(F.col("count") >= MIN_MEETINGS)
+    entries = materialize(entries.join(regulars, list(VEHICLE), "left_semi"))
+    set_aside = materialize(_most_crowded_entries(entries))
+
+    sure = _frequent(_meetings_of(_likely_pairs(set_aside, sample), entries, entries))
+    clans = connected_components(sure.toDF("highway", "a", "b"), ["highway"])
+    clans = clans.toDF("highway", "plate", "clan")
     members = materialize(
         entries.join(clans, list(VEHICLE), "left").withColumn("clan", F.coalesce("clan", "plate"))
     )
-    set_aside = materialize(_most_crowded_entries(entries))
+
     searchers = members.join(set_aside, list(ENTRY), "left_anti")
-    found = materialize(_meetings_across_clans(searchers, members).groupBy(*_PAIR).count())
-    confirmed = (
-        found.filter(F.col("count") < MIN_MEETINGS)
-        .join(set_aside, list(VEHICLE))
-        .join(_as_partners(entries.drop("zone")), [*LANE_CYCLE, "partner"])
-        .filter(_meets())
-        .select(*_PAIR, F.lit(1).alias("count"))
-    )
-    across = (
-        found.unionByName(confirmed)
-        .groupBy(*_PAIR)
-        .agg(F.sum("count").alias("meetings"))
-        .filter(F.col("meetings") >= MIN_MEETINGS)
-    )
-    return across.select(*_PAIR).union(clans.select("highway", "plate", "clan"))
+    found = materialize(_meetings_across_clans(searchers, members).select(*_PAIR))
+    confirmed = _meetings_of(found.distinct(), set_aside, entries)
+    return _frequent(found.union(confirmed)).union(clans)
 
 
-def _clans(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
-    """Vehicles surely in one convoy, judging only by the next few plates of each zone."""
+def _likely_pairs(crowded: DataFrame, sample: DataFrame | None) -> DataFrame:
+    """The vehicle of each entry with the next few plates in its zone."""
     if sample is not None:
-        entries = cut_hot_groups(entries, _in_zones(lanes.snapshot(sample)), _ZONE, ["plate"])
-    by_plate = Window.partitionBy(*_ZONE, *pieces(entries)).orderBy("plate")
+        crowded = cut_hot_groups(crowded, _in_zones(lanes.snapshot(sample)), _ZONE, ["plate"])
+    by_plate = Window.partitionBy(*_ZONE, *pieces(crowded)).orderBy("plate")
     following = [F.lead("plate", places + 1).over(by_plate) for places in range(_PLATES_TRIED)]
-    meetings = (
-        lend_neighbours(entries, _ZONE, ["plate"], _PLATES_TRIED, ahead=True)
-        .withColumn("following", F.array(*following))
-        .withColumn("partner", F.explode("following"))
-        .filter(F.col("is_own") & F.col("partner").isNotNull())
+    return (
+        lend_neighbours(crowded, _ZONE, ["plate"], _PLATES_TRIED, ahead=True)
+        .withColumn("following", F.array_compact(F.array(*following)))
+        .select("highway", "plate", F.explode("following").alias("partner"))
+        .distinct()
+    )
+
+
+def _meetings_of(pairs: DataFrame, occasions: DataFrame, entries: DataFrame) -> DataFrame:
+    """A row for each of a vehicle's ``occasions`` at which it meets a partner it is paired with."""
+    return (
+        pairs.join(occasions, list(VEHICLE))
+        .join(_as_partners(entries), [*LANE_CYCLE, "partner"])
+        .filter(_meets())
+        .select(*_PAIR)
     )
-    sure = _frequent(meetings).toDF("highway", "a", "b")
-    return connected_components(sure, ["highway"]).toDF("highway", "plate", "clan")
 
 
 def _most_crowded_entries(entries: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def _most_crowded_entries(entries: DataFrame) -> DataFrame:
     ranked = greatest_rows(
         entries.join(crowds, list(_ZONE)), VEHICLE, ["crowd", "cycle_no"], MIN_MEETINGS - 1
     )
-    return ranked.select(*ENTRY, "lane", "dist")
+    return ranked.select(*entries.columns)
 
 
 def _meetings_across_clans(searchers: DataFrame, members: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lanewise.rules import HOUR_S
 # Relative standard error of the overall distinct counts.
 DISTINCT_ERROR = 0.025
 
-# A plate sketch has at most 2 ** SKETCH_BITS registers: 2 KB, with 1.6% standard error.
+# A sketch has at most 2 ** SKETCH_BITS registers: 2 KB, with 1.6% standard error.
 SKETCH_BITS = 12
 
 # A percentile's rank is off by at most the number of values over this.
@@ -25,9 +25,9 @@ def distinct_estimate(name: str) -> Column:
     return F.approx_count_distinct(name, DISTINCT_ERROR)
 
 
-def plate_sketch() -> Column:
-    """A mergeable sketch of a group's plates. They are hashed, as sketches skip empty text."""
-    return F.hll_sketch_agg(F.xxhash64("plate"), SKETCH_BITS)
+def distinct_sketch(name: str) -> Column:
+    """A mergeable sketch of a column's values. They are hashed, as sketches skip empty text."""
+    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
 
 
 def sketch_estimate(sketch: Column) -> Column:
@@ -123,7 +123,7 @@ def hourly_plate_sketches(reports: DataFrame) -> DataFrame:
     return (
         _with_hour(reports)
         .groupBy("highway", "hour_start_s")
-        .agg(F.count("*").alias("reports"), plate_sketch().alias("plates"))
+        .agg(F.count("*").alias("reports"), distinct_sketch("plate").alias("plates"))
     )
 
 

@@ -163,6 +163,15 @@ def with_risk(projections: DataFrame, sample: DataFrame | None = None) -> DataFr
     )
 
 
+def risks(
+    samples: DataFrame, params: MotionParams = DEFAULT_MOTION, thinned: DataFrame | None = None
+) -> DataFrame:
+    """The projections with ``is_risky``. ``thinned`` is a thin sample of the samples, if needed."""
+    if thinned is not None:
+        thinned = projections(thinned, params)
+    return with_risk(projections(samples, params), thinned)
+
+
 def risky_by_window(risks: DataFrame) -> DataFrame:
     """Per highway and window, the number of vehicles and the list of those at risk."""
     return _flagged_lists(risks, ["highway", "window_start_s"], "risky")

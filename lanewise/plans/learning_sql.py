@@ -16,14 +16,21 @@ FROM trip_points SEMI JOIN highways USING (highway)
 GROUP BY highway, plate, trip_no HAVING count(*) >= 4 AND bool_or(exited)
 """
 
-NEXT_POSITION_LABELS = f"""{STAGES}
-SELECT s.highway, s.plate, s.unix_time, floor(s.unix_time / 30) % 5 = 0 AS held_out,
-       t.unix_time - s.unix_time AS horizon_s, t.dist AS target_dist,
-       s.dist + s.speed * horizon_s AS carried_on_dist
-FROM steps s
-ASOF JOIN points t ON t.highway = s.highway AND t.plate = s.plate AND t.unix_time >= s.unix_time + 10
-WHERE horizon_s <= 15 AND s.speed BETWEEN 0 AND 10
-  AND (t.dist::DOUBLE - s.dist) / horizon_s BETWEEN 0 AND 10
+_TARGETED_STEPS = f"""{STAGES}, targeted AS (
+    SELECT s.highway, s.plate, s.unix_time, floor(s.unix_time / 30) % 5 = 0 AS held_out,
+           t.unix_time - s.unix_time AS horizon_s, t.dist AS target_dist, s.dist, s.speed
+    FROM steps s ASOF JOIN points t
+      ON t.highway = s.highway AND t.plate = s.plate AND t.unix_time >= s.unix_time + 10
+    WHERE horizon_s <= 15 AND s.speed BETWEEN 0 AND 10
+      AND (t.dist::DOUBLE - s.dist) / horizon_s BETWEEN 0 AND 10
+)"""
+
+NEXT_POSITION_LABELS = f"""{_TARGETED_STEPS}
+SELECT * EXCLUDE (dist, speed) FROM targeted
+"""
+
+CARRY_ON_ERROR = f"""{_TARGETED_STEPS}
+SELECT avg(pow(dist + speed * horizon_s - target_dist, 2)) AS mse FROM targeted WHERE held_out
 """
 
 DRIVING_HABITS = f"""{STAGES}

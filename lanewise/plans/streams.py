@@ -10,7 +10,7 @@ from lanewise.operators import messages
 from lanewise.sources.feeds import read_stream, read_stream_inferred
 from lanewise.sources.schemas import SAMPLE_SCHEMA
 from lanewise.sources.tables import read_register, read_table
-from lanewise.streaming import dashboard, ingest, totals, vehicles, windows
+from lanewise.streaming import dashboard, figures, ingest, totals, vehicles, windows
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def messages_to_dashboard(
 ) -> DataFrame:
     """Run the chain from raw messages through the store to the dashboard's figures and lists."""
     queue = read_stream(spark, data_dir, "position_messages", config)
-    return dashboard.keep_traffic_figures(queue, config).result()
+    return figures.keep_traffic_figures(queue, config).result()
 
 
 def stream_fleet_summary(

@@ -5,6 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "lanewise",
@@ -15,7 +21,12 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark):
+        # Spark's defaults suit a cluster. One machine does best with about one task per core.
+        cores = spark.sparkContext.defaultParallelism
+        _fill_in(spark, {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "1m"})
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -26,11 +37,16 @@ def is_single_machine(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the duration of the block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    filled = _fill_in(spark, settings)
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -34,8 +34,7 @@ def read_stream(
     if feed.format == "kafka":
         return kafka_messages(reader.format("kafka").load())
     if feed.format == "ingested":
-        ingested = reader.schema(INGESTED_SCHEMA).parquet(feed.path)
-        return messages.as_positions(messages.stored(ingested))
+        return messages.as_positions(messages.stored(read_ingested(spark, feed.path, **feed.options)))
     path = feed.path and _watchable(Location(spark, feed.path))
     return reader.format(feed.format).schema(schema or TABLE_SCHEMAS[name]).load(path)
 
@@ -51,6 +50,11 @@ def read_stream_inferred(
     return read_stream(spark, data_dir, name, config, schema)
 
 
+def read_ingested(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The table that the ingest job writes, stored and quarantined messages alike, as a stream."""
+    return spark.readStream.options(**options).schema(INGESTED_SCHEMA).parquet(path)
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records of one topic in the layout of the message table."""
     message_id = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")

@@ -39,6 +39,10 @@ class _BatchTable:
         """The number of the latest batch in the table, -1 while there is none."""
         return max((part.last for part in self._parts()), default=-1)
 
+    def size(self) -> int:
+        """Bytes in the table's current files."""
+        return sum(self._location(part).size() for part in self._parts())
+
     def _location(self, part: Part) -> Location:
         return self.folder / f"batches={part.first}-{part.last}"
 
@@ -55,7 +59,9 @@ class _BatchTable:
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         paths = [self._location(part).path for part in parts]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
+        # The limit tells Catalyst that there are no rows, so it drops any join with them.
+        return rows if paths else rows.limit(0)
 
     def _commit(self, rows: DataFrame, part: Part, partition_by: Sequence[str] = ()) -> bool:
         """Publish the rows as a part, unless it is there already; says whether it was written."""
@@ -111,11 +117,13 @@ class AppendTable(_BatchTable):
 class SnapshotTable(_BatchTable):
     """A table whose whole content is replaced by each batch."""
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
+    ) -> bool:
         """Make the rows the content, by default as the next batch; false for a repeated batch."""
         earlier = self._parts()
         part = Part(0, self.last_batch() + 1 if batch_id is None else batch_id)
-        if not self._commit(rows, part):
+        if not self._commit(rows, part, partition_by):
             return False
         self._written.add(part)
         self._retire([old for old in earlier if old.last < part.last])

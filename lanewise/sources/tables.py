@@ -8,6 +8,9 @@ from lanewise.sources.schemas import TABLE_SCHEMAS
 
 MAX_BROADCAST_REGISTER_BYTES = 8 * 2**20
 
+# Roughly what a row of telemetry takes in compressed Parquet.
+BYTES_PER_ROW = 16
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the data folder keeps the table."""
@@ -19,6 +22,11 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return Location(spark, table_path(data_dir, name)).size()
 
 
+def estimated_rows(size: int) -> int:
+    """About how many rows of telemetry fit in Parquet files of this many bytes."""
+    return size // BYTES_PER_ROW
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which spares Spark a job to read file footers."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))

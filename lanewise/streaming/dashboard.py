@@ -1,22 +1,20 @@
-"""The figures that the dashboard shows, each kept as one stored record."""
+"""The counters that the dashboard shows, each kept as one stored record."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.config import JobConfig, MotionParams
-from lanewise.operators import messages, motion
+from lanewise.config import JobConfig
 from lanewise.operators.counts import distinct_estimate
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import job_folder
 from lanewise.sources.sinks import SnapshotTable
-from lanewise.streaming.ingest import ingest_messages
 from lanewise.streaming.runner import StreamJob, for_each_batch
 
+# Live, the dashboard's figures are refreshed at most this often.
 REFRESH_S = 2
 
 # The counters, with the column whose distinct values each one counts.
@@ -26,8 +24,8 @@ COUNTED_COLUMNS = {"highways_count": "highway", "vehicles_count": "plate"}
 def keep_distinct_count(positions: DataFrame, metric: str, config: JobConfig) -> StreamJob:
     """Keep one of the ``COUNTED_COLUMNS`` metrics current. The state is one fixed-size sketch."""
     folder = job_folder(positions.sparkSession, config, metric)
-    table = _metric_table(folder / "table", metric)
-    record = _record(positions, distinct_estimate(COUNTED_COLUMNS[metric]).alias(metric))
+    table = metric_table(folder / "table", metric)
+    record = metric_record(positions, distinct_estimate(COUNTED_COLUMNS[metric]).alias(metric))
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         written = table.replace(batch, batch_id)
@@ -35,124 +33,54 @@ def keep_distinct_count(positions: DataFrame, metric: str, config: JobConfig) ->
             table.read().show()
         return written
 
-    return StreamJob([for_each_batch(record, write, folder, config, "complete")], table.read)
+    def read() -> DataFrame:
+        return metric_record(table.read(), F.zeroifnull(F.max(metric)).alias(metric))
+
+    return StreamJob([for_each_batch(record, write, folder, config, "complete")], read)
 
 
 def keep_dashboard(positions: DataFrame, config: JobConfig) -> StreamJob:
-    """Run both counters and keep the dashboard's record, which is built from their tables."""
+    """Run both counters and keep the dashboard's record, which is built from their tables.
+
+    Live, a third query follows the counters' commit logs. It so wakes only after a counter has
+    finished a batch, and at most every ``REFRESH_S``.
+    """
     spark = positions.sparkSession
     folder = job_folder(spark, config, "dashboard")
     inner = replace(config, output=folder.path)
-    metrics = [_metric_table(folder / metric / "table", metric) for metric in COUNTED_COLUMNS]
-    dashboard = SnapshotTable(folder / "table", "highways_count bigint, vehicle_count bigint")
+    counters = [keep_distinct_count(positions, metric, inner) for metric in COUNTED_COLUMNS]
+    table = SnapshotTable(folder / "table", "highways_count bigint, vehicle_count bigint")
+    counting = StreamJob([query for job in counters for query in job.queries], table.read)
 
-    def refresh() -> None:
-        current = _side_by_side(metrics).toDF("highways_count", "vehicle_count")
-        if dashboard.last_batch() < 0 or current.first() != dashboard.read().first():
-            dashboard.replace(current)
+    def refresh(*_trigger: object) -> None:
+        current = side_by_side(*(job.read() for job in counters))
+        if table.last_batch() < 0 or current.first() != table.read().first():
+            table.replace(current.toDF("highways_count", "vehicle_count"))
 
-    counters = [keep_distinct_count(positions, metric, inner) for metric in COUNTED_COLUMNS]
-    feeding = StreamJob([query for job in counters for query in job.queries], dashboard.read)
-    watched = f"{{{','.join(COUNTED_COLUMNS)}}}"
-    return _refreshed_by(feeding, refresh, watched, folder, config)
-
-
-def keep_traffic_figures(queue: DataFrame, config: JobConfig) -> StreamJob:
-    """The whole chain: ingest the queue, then bring all figures up to date from the store."""
-    folder = job_folder(queue.sparkSession, config, "traffic_figures")
-    figures = TrafficFigures(folder, config.motion)
-    ingest = ingest_messages(queue, replace(config, output=folder.path))
-    feeding = StreamJob(ingest.queries, figures.read)
-    return _refreshed_by(feeding, lambda: figures.update(ingest.read()), "ingest", folder, config)
-
-
-class TrafficFigures:
-    """The metric tables and vehicle lists that describe an ingested store."""
-
-    def __init__(self, folder: Location, params: MotionParams) -> None:
-        self.params = params
-        listed = "plate string, highway string, window_start_s bigint, speed double"
-        self.lists = {
-            flag: SnapshotTable(folder / f"{flag}_vehicles", listed) for flag in ("speeding", "risky")
-        }
-        self.volumes = _metric_table(
-            folder / "volumes", "stored", "quarantined", "highways_count", "vehicle_count"
-        )
-        self.alerts = _metric_table(folder / "alerts", "speeding_count", "risky_count")
-
-    def update(self, ingested: DataFrame) -> None:
-        """Recompute everything, unless no message has come since the last complete update."""
-        # The store only grows, so its size serves as the version of whatever is derived from it.
-        version = ingested.count()
-        if version == self.alerts.last_batch():
-            return
-
-        samples = motion.windowed(messages.stored(ingested), self.params)
-        risks = motion.with_risk(motion.projections(samples, self.params))
-        columns = [*motion.VEHICLE_WINDOW, "speed"]
-        flags = [f"is_{flag}" for flag in self.lists]
-        flagged = risks.filter(F.greatest(*flags)).select(*columns, *flags).persist()
-        try:
-            for flag, table in self.lists.items():
-                table.replace(flagged.filter(f"is_{flag}").select(*columns), version)
-        finally:
-            flagged.unpersist()
-
-        volumes = _record(
-            ingested,
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in ("stored", "quarantined")),
-            distinct_estimate("highway").alias("highways_count"),
-            distinct_estimate("plate").alias("vehicle_count"),
-        )
-        self.volumes.replace(volumes, version)
-
-        lengths = [
-            table.read().agg(F.count("*")).scalar().alias(f"{flag}_count")
-            for flag, table in self.lists.items()
-        ]
-        self.alerts.replace(self.volumes.read().select("metric_id", *lengths), version)
-
-    def read(self) -> DataFrame:
-        """All figures as one row."""
-        return _side_by_side([self.volumes, self.alerts])
-
-
-def _refreshed_by(
-    feeding: StreamJob,
-    refresh: Callable[[], None],
-    watched: str,
-    folder: Location,
-    config: JobConfig,
-) -> StreamJob:
-    """Call ``refresh`` when the feeding queries have drained their backlog, or live as they go."""
     if not config.live:
-        feeding.wait()
+        counting.wait()
         refresh()
-        return feeding
-    return replace(feeding, queries=[*feeding.queries, _watch(refresh, watched, folder, config)])
-
-
-def _watch(
-    refresh: Callable[[], None], watched: str, folder: Location, config: JobConfig
-) -> StreamingQuery:
-    """Refresh, at most every ``REFRESH_S``, if a job in the watched subfolders finished a batch."""
-    commits = folder.spark.readStream.text(f"{folder.path}/{watched}/checkpoint/commits/*")
-    throttled = replace(config, trigger_s=REFRESH_S)
-    return for_each_batch(commits, lambda _batch, _batch_id: refresh(), folder, throttled)
+        return counting
+    logs = folder / f"{{{','.join(COUNTED_COLUMNS)}}}/checkpoint/commits/*"
+    paced = replace(config, trigger_s=REFRESH_S)
+    watching = for_each_batch(spark.readStream.text(logs.path), refresh, folder, paced)
+    return StreamJob([*counting.queries, watching], table.read)
 
 
-def _metric_table(folder: Location, *figures: str) -> SnapshotTable:
-    return SnapshotTable(folder, ", ".join(["metric_id int", *(f"{f} bigint" for f in figures)]))
+def metric_table(folder: Location, *figures: str, sketches: Iterable[str] = ()) -> SnapshotTable:
+    """A one-record table of the figures, some of which may have a ``_sketch`` column too."""
+    columns = [f"{name} bigint" for name in figures] + [f"{name}_sketch binary" for name in sketches]
+    return SnapshotTable(folder, ", ".join(["metric_id int", *columns]))
 
 
-def _record(rows: DataFrame, *figures: Column) -> DataFrame:
+def metric_record(rows: DataFrame, *figures: Column) -> DataFrame:
+    """The aggregates over all the rows, as the record with id 1."""
     return rows.agg(F.lit(1).alias("metric_id"), *figures)
 
 
-def _side_by_side(tables: Sequence[SnapshotTable]) -> DataFrame:
+def side_by_side(*records: DataFrame) -> DataFrame:
     """The figures of one-record tables as one row; a table that is still empty shows zeros."""
-    records = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (table.read().drop("metric_id") for table in tables),
-    )
-    return records.agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in records.columns))
+    stacked = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True), records
+    ).drop("metric_id")
+    return stacked.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in stacked.columns))

@@ -7,7 +7,7 @@ from lanewise.config import JobConfig
 from lanewise.functions.wire import WIRE_FIELDS
 from lanewise.operators import messages, tracks
 from lanewise.operators.ordering import greatest_rows
-from lanewise.sources.scratch import job_folder
+from lanewise.sources.scratch import cached, job_folder
 from lanewise.sources.sinks import AppendTable, KeyedTable
 from lanewise.streaming.runner import StreamJob, append_to_table, for_each_batch
 from lanewise.streaming.watermarks import CLOCK, with_gap_clock
@@ -68,12 +68,9 @@ def mirror_store(positions: DataFrame, changes: DataFrame, config: JobConfig) ->
     is_usable = is_delete | (change_type.isin("insert", "replace") & F.col("has_document"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             quarantine.append(batch.filter(~is_usable).select(*changes.columns), batch_id)
             applied.upsert(batch.filter(is_usable).select(*applied_columns), batch_id)
-        finally:
-            batch.unpersist()
 
     def read() -> DataFrame:
         newest = applied.read()

@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from lanewise.config import JobConfig, MotionParams
 from lanewise.functions.road import is_exit_notice
 from lanewise.operators import motion, tracks
-from lanewise.operators.motion import SAMPLE, VEHICLE_WINDOW
 from lanewise.operators.ordering import greatest_rows
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import job_folder
 from lanewise.sources.sinks import KeyedTable, SnapshotTable
+from lanewise.streaming.revisions import GROUP_SCHEMA, WindowTails
 from lanewise.streaming.runner import StreamJob, for_each_batch
 
-_GROUP_SCHEMA = "plate string, highway string, window_start_s bigint"
-
 
 def keep_highway_totals(positions: DataFrame, config: JobConfig) -> StreamJob:
     """Keep a table of rows, exits and the latest arrival per highway.
@@ -54,50 +52,36 @@ def keep_fleet_summary(positions: DataFrame, config: JobConfig) -> StreamJob:
 
 
 class FleetSummary:
-    """The tables behind the running fleet summary.
-
-    A report counts however late it is, so no window ever closes. What must be remembered, the last
-    two samples per vehicle and window, is therefore kept in a table instead of in streaming state.
-    A batch recomputes only the groups that it touches and carries the rest of the summary over.
-    """
+    """The tables behind the running fleet summary: its ``totals`` and its ``speeding`` list."""
 
     def __init__(self, folder: Location, params: MotionParams) -> None:
         self.params = params
-        self.tails = KeyedTable(
-            folder / "tails",
-            f"{_GROUP_SCHEMA}, unix_time double, dist int, lane int",
-            lambda samples: greatest_rows(samples, VEHICLE_WINDOW, SAMPLE, k=2),
-        )
-        self.speeding = SnapshotTable(folder / "speeding", f"{_GROUP_SCHEMA}, speed double")
+        self.tails = WindowTails(folder / "tails", k=2, scope=motion.VEHICLE_WINDOW)
+        self.speeding = SnapshotTable(folder / "speeding", f"{GROUP_SCHEMA}, speed double")
         self.totals = SnapshotTable(folder / "totals", "vehicle_count long, speeding_count long")
 
     def add(self, samples: DataFrame, batch_id: int) -> None:
         """Take in a batch. Repeating it after a failure completes the steps that were left."""
-        group = list(VEHICLE_WINDOW)
-        self.tails.upsert(samples, batch_id)
-        earlier, arrived = self.tails.split_latest()
-        revised = earlier.join(arrived, group, "left_semi")
-
-        carried = self.speeding.read(through=batch_id - 1).join(arrived, group, "left_anti")
-        recomputed = motion.speeding(motion.speeds(arrived.unionByName(revised), self.params))
-        self.speeding.replace(carried.unionByName(recomputed), batch_id)
+        revision = self.tails.add(samples, batch_id)
+        speeding = motion.speeding(motion.speeds(revision.samples(), self.params))
+        self.speeding.replace(revision.apply(self.speeding.read(batch_id - 1), speeding), batch_id)
 
-        new_groups = arrived.select(*group).subtract(revised.select(*group))
         tallies = (
-            self.totals.read(through=batch_id - 1)
+            self.totals.read(batch_id - 1)
             .withColumn("speeding_count", F.lit(0))
-            .union(new_groups.agg(F.count("*"), F.lit(0)))
-            .union(self.speeding.read(through=batch_id).agg(F.lit(0), F.count("*")))
+            .union(revision.new_groups().select(F.lit(1), F.lit(0)))
+            .union(self.speeding.read(batch_id).select(F.lit(0), F.lit(1)))
         )
-        self.totals.replace(tallies.agg(*(F.sum(c).alias(c) for c in tallies.columns)), batch_id)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns]
+        self.totals.replace(tallies.agg(*sums), batch_id)
 
     def read(self) -> DataFrame:
         """One row per speeding vehicle and window with both totals; a row of totals if none is."""
         batch_id = self.totals.last_batch()
-        vehicle_count, speeding_count = self.totals.read(through=batch_id).first() or (0, 0)
-        listed = self.speeding.read(through=batch_id).select("plate", "speed")
+        vehicle_count, speeding_count = self.totals.read(batch_id).first() or (0, 0)
+        listed = self.speeding.read(batch_id).select("plate", "speed")
         if not speeding_count:
-            listed = listed.sparkSession.createDataFrame([(None, None)], listed.schema)
+            listed = listed.agg(*(F.max(name).alias(name) for name in listed.columns))
         return listed.select(
             F.lit(vehicle_count).cast("long").alias("vehicle_count"),
             F.lit(speeding_count).cast("long").alias("speeding_count"),

@@ -97,7 +97,7 @@ def append_window_vehicles(positions: DataFrame, config: JobConfig) -> StreamJob
     rows = (
         with_window_clock(tracks.reports(positions), config.lateness_s)
         .groupBy("highway", _window(config.motion))
-        .agg(F.count("*").alias("reports"), counts.plate_sketch().alias("plates"))
+        .agg(F.count("*").alias("reports"), counts.distinct_sketch("plate").alias("plates"))
         .withColumn("vehicles", counts.sketch_estimate(F.col("plates")))
         .select("highway", _window_start(), "reports", "vehicles")
     )

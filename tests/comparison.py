@@ -37,6 +37,16 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected)
 
 
+def components_of(edges: list[tuple]) -> list[set]:
+    """The connected sets of nodes, found in the plainest way."""
+    components = []
+    for edge in edges:
+        touched = [nodes for nodes in components if nodes.intersection(edge)]
+        components = [nodes for nodes in components if nodes not in touched]
+        components.append(set(edge).union(*touched))
+    return components
+
+
 def _sort_key(row: dict) -> tuple:
     """Exact columns first, so that noise in the last digits cannot reorder distinct rows."""
     exact = [
