@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import JobConfig
 from lanewise.plans import (
+    cluster,
     journeys,
     learning,
     roads,
@@ -18,7 +19,7 @@ from lanewise.plans import (
     windows,
 )
 
-AREAS = (streams, store, windows, roads, traffic, journeys, safety, volumes, learning)
+AREAS = (streams, store, windows, roads, traffic, journeys, safety, volumes, learning, cluster)
 
 # Every public function of an area is a job, under its own name.
 JOBS: dict[str, Callable[..., DataFrame]] = {

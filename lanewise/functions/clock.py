@@ -12,6 +12,11 @@ def is_valid_time(seconds: Column) -> Column:
     return (seconds >= 0) & (seconds < MAX_UNIX_TIME)
 
 
+def is_near_reports(time: Column, reach_s: float) -> Column:
+    """Whether a log time is within reach of any usable report time; NaN and infinity are not."""
+    return time.between(-reach_s, MAX_UNIX_TIME + reach_s)
+
+
 def bucket(value: Column, width: float) -> Column:
     """The number of the ``width``-wide interval that holds ``value``, counted from zero."""
     return F.floor(value / width)

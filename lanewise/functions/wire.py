@@ -29,6 +29,13 @@ def parse_flag(text: Column) -> Column:
     return F.when(text == ON_ROAD, True).when(text == EXITED, False)
 
 
+def time_text(seconds: Column) -> Column:
+    """Usable epoch seconds in plain decimal notation, to the nearest microsecond."""
+    whole = F.floor(seconds)
+    micros = F.least(F.floor((seconds - whole) * 1e6 + 0.5), F.lit(999_999))
+    return F.concat_ws(".", whole, F.lpad(micros.cast("string"), 6, "0"))
+
+
 def flag_text(flag: Column) -> Column:
     """The in-lane flag as it is spelled in messages and in the position store."""
     return F.when(flag, ON_ROAD).when(~flag, EXITED)

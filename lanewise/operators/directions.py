@@ -64,3 +64,25 @@ def wreck_clearance(listed: DataFrame, register: DataFrame) -> DataFrame:
         "last_listed",
         F.greatest(F.col("last_listed") - last_allowed, F.lit(0)).alias("overdue_cycles"),
     )
+
+
+def lane_availability(listed: DataFrame, register: DataFrame) -> DataFrame:
+    """Per run and direction, how much of the road the wrecks took away.
+
+    A lane is blocked in a cycle if a wreck lies anywhere in it. ``availability`` is the share of
+    lanes left open, over the cycles in which the direction had any vehicle.
+    """
+    lanes, blocked = F.col("lanes"), F.col("blocked")
+    is_blocking = F.col("collision_cycle").isNotNull() & (F.col("lane") >= 0) & (F.col("lane") < lanes)
+    return (
+        with_road(listed, register, "lanes")
+        .groupBy(*RUN, "direction", "lanes", "cycle_no")
+        .agg(F.count_distinct(F.when(is_blocking, F.col("lane"))).alias("blocked"))
+        .groupBy(*RUN, "direction")
+        .agg(
+            F.count("*").alias("cycles"),
+            F.count_if(blocked > 0).alias("hindered_cycles"),
+            F.count_if((blocked > 0) & (blocked == lanes)).alias("closed_cycles"),
+            (1 - F.try_divide(F.sum(blocked), F.sum(lanes))).alias("availability"),
+        )
+    )

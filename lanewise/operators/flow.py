@@ -7,13 +7,11 @@ from lanewise.functions.kernels import whole_groups, with_flow_speed
 from lanewise.operators.hotspots import lend_totals, pieces
 from lanewise.operators.lanes import ENTRY, ROAD_CYCLE
 from lanewise.operators.ordering import so_far, whole
+from lanewise.rules import MAX_CYCLE_SPEED
 
 ENTRIES_PER_CHUNK = 50_000
 FAST_MARGIN = 1e-6
 
-# Cells per cycle beyond which a snapshot speed is a glitch.
-MAX_CYCLE_SPEED = 20
-
 
 def flow_speeds(moving: DataFrame) -> DataFrame:
     """Each entry's speed beside the proximity-weighted mean speed at and ahead of it.

@@ -1,53 +1,21 @@
-"""The incident log set against the traffic, and checks of the forecasts against what happened."""
+"""The incident log set against the traffic: who crashed, where, and to what effect."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewise.config import DEFAULT_MOTION, MotionParams
-from lanewise.functions.clock import bucket
+from lanewise.functions.clock import bucket, is_near_reports
 from lanewise.functions.road import is_plausible
-from lanewise.operators.groups import connected_components, with_group_totals
 from lanewise.operators.hotspots import cut_hot_groups, piece_blocks
 from lanewise.operators.ordering import BLOCK_S, running
-from lanewise.rules import MAX_UNIX_TIME, SILENCE_S, VEHICLE
+from lanewise.rules import SEGMENT_CELLS, SILENCE_S, VEHICLE
 
-# Errors of exactly one cell count as within one cell, despite floating-point noise.
-ONE_CELL = 1.000001
 
-
-def backtest_alerts(risks: DataFrame, collisions: DataFrame, horizon_s: int = 15) -> DataFrame:
-    """Per highway, risk flags against whether the vehicle struck another within ``horizon_s``.
-
-    With time cut into slots of ``horizon_s``, a horizon covers the end of one slot and the start of
-    the next. So only the last crash of the one and the first of the other matter, and each flag is
-    joined to at most one row however often a vehicle was logged.
-    """
-    time = F.col("unix_time")
-    crashes = (
-        collisions.filter(_is_near_reports(time, horizon_s))
-        .withColumn("slots_back", F.explode(F.lit([0, 1])))
-        .groupBy(*VEHICLE, (bucket(time, horizon_s) - F.col("slots_back")).alias("slot"))
-        .agg(
-            F.max(F.when(F.col("slots_back") == 0, time)).alias("last_here"),
-            F.min(F.when(F.col("slots_back") == 1, time)).alias("first_next"),
-        )
-    )
-    t1, risky = F.col("t1"), F.col("is_risky")
-    in_horizon = (F.col("last_here") >= t1) | (F.col("first_next") <= t1 + horizon_s)
-    crashed = F.coalesce(in_horizon, F.lit(False))
-    return (
-        risks.withColumn("slot", bucket(t1, horizon_s))
-        .join(crashes, [*VEHICLE, "slot"], "left")
-        .groupBy("highway")
-        .agg(
-            F.count_if(risky & crashed).alias("true_alerts"),
-            F.count_if(risky & ~crashed).alias("false_alerts"),
-            F.count_if(~risky & crashed).alias("misses"),
-            F.count_if(~risky & ~crashed).alias("quiet"),
-        )
-    )
+def vehicle_mentions(collisions: DataFrame) -> DataFrame:
+    """A row for each vehicle that a log entry names, striking or struck."""
+    plate = F.explode(F.array_compact(F.array("plate", "struck_plate"))).alias("plate")
+    return collisions.select("collision_id", "highway", "unix_time", plate)
 
 
 def with_crashes(trips: DataFrame, collisions: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -60,7 +28,7 @@ def with_crashes(trips: DataFrame, collisions: DataFrame, carried: Sequence[str]
     time, start = F.col("unix_time"), F.col("start_time")
     end = F.col("end_time") + SILENCE_S
     crashes = (
-        collisions.filter(_is_near_reports(time, SILENCE_S))
+        collisions.filter(is_near_reports(time, SILENCE_S))
         .groupBy(*VEHICLE, bucket(time, SILENCE_S).alias("slot"))
         .agg(F.min(time).alias("first_crash"), F.max(time).alias("last_crash"))
     )
@@ -74,35 +42,47 @@ def with_crashes(trips: DataFrame, collisions: DataFrame, carried: Sequence[str]
     )
 
 
-def projection_errors(
-    projections: DataFrame, steps: DataFrame, params: MotionParams = DEFAULT_MOTION
-) -> DataFrame:
-    """Per highway, how far projected positions lie from where the vehicles then were.
+def unexplained_silences(trips: DataFrame, collisions: DataFrame, now: Column) -> DataFrame:
+    """The trips that ended in silence although the log names their vehicle in no collision.
+
+    Each is a collision that nobody logged, or a sender that failed. A trip whose last point is
+    within the silence limit of ``now`` may still go on, and is left out.
+    """
+    silences = trips.filter(~F.col("exited") & (now - F.col("end_time") > SILENCE_S))
+    return (
+        silences.withColumn("start_time", F.col("end_time"))
+        .transform(with_crashes, vehicle_mentions(collisions), ["last_dist", "points"])
+        .filter(~F.col("crashed"))
+        .select("highway", "plate", F.col("start_time").alias("last_time"), "last_dist", "points")
+    )
+
 
-    The truth is interpolated along the step that spans the projected instant. That step starts
-    between the last report and that instant, so it is found by vehicle and slide, a key that only a
-    handful of projections share.
+def black_spots(collisions: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per road segment, its crashes against those expected from its share of the road's traffic.
+
+    Log entries for the same vehicles at the same time and place are one crash. ``risk_ratio`` is
+    crashes over expected crashes with one added to both, so a lone crash on a quiet segment does
+    not top the list.
     """
-    due = F.col("due_time")
-    slides = F.sequence(bucket(F.col("t1"), params.slide_s), bucket(due, params.slide_s))
-    forecasts = (
-        projections.filter(F.col("future_position").isNotNull())
-        .withColumn("due_time", F.col("t1") + params.risk_time_s)
-        .select(*VEHICLE, F.explode(slides).alias("slide"), "due_time", "future_position")
+    segment_no = bucket(F.col("dist"), SEGMENT_CELLS).cast("int").alias("segment_no")
+    parties = F.sort_array(F.array("plate", "struck_plate"))
+    crashes = (
+        collisions.filter(F.col("dist").isNotNull())
+        .select("highway", segment_no, "unix_time", parties)
+        .distinct()
+        .select("highway", "segment_no", F.lit(1).alias("crashes"), F.lit(0).alias("cells"))
+    )
+    traffic = steps.filter(is_plausible(F.col("speed"))).select(
+        "highway", segment_no, F.lit(0).alias("crashes"), "cells"
     )
-    start = F.col("prev1_unix_time")
-    truth = F.col("prev1_dist") + F.col("cells") * (due - start) / F.col("seconds")
-    error = F.abs(F.col("future_position") - truth)
+    road = Window.partitionBy("highway")
+    share = F.try_divide("cells_driven", F.sum("cells_driven").over(road))
     return (
-        steps.withColumn("slide", bucket(start, params.slide_s))
-        .join(forecasts, [*VEHICLE, "slide"])
-        .filter((start <= due) & (due < F.col("unix_time")))
-        .groupBy("highway")
-        .agg(
-            F.count("*").alias("forecasts"),
-            F.avg(error).alias("mean_error"),
-            F.count_if(error <= ONE_CELL).alias("within_one_cell"),
-        )
+        crashes.unionByName(traffic)
+        .groupBy("highway", "segment_no")
+        .agg(F.sum("crashes").alias("crashes"), F.sum("cells").alias("cells_driven"))
+        .withColumn("expected_crashes", share * F.sum("crashes").over(road))
+        .withColumn("risk_ratio", (F.col("crashes") + 1) / (F.col("expected_crashes") + 1))
     )
 
 
@@ -124,7 +104,7 @@ def slowdowns(
     timeline = ["dist", "period", "highway"]
     periods = F.sequence(bucket(time - span_s, BLOCK_S), bucket(time + span_s, BLOCK_S))
     marks = (
-        collisions.filter(_is_near_reports(time, span_s))
+        collisions.filter(is_near_reports(time, span_s))
         .withColumn("period", F.explode(periods))
         .withColumn("dist", F.explode(F.sequence(dist - cells_behind, dist)))
         .withColumn("mark", F.explode(F.lit([-1, 0, 1])))
@@ -160,55 +140,3 @@ def slowdowns(
             F.try_divide(between(0, 1, "speed"), after).alias("speed_after"),
         )
     )
-
-
-def pileups(collisions: DataFrame, max_gap_s: float = SILENCE_S) -> DataFrame:
-    """Each log entry with its pile-up: the entries chained to it by shared vehicles."""
-    entry = F.col("collision_id")
-    mentions = collisions.select(
-        entry, "highway", "unix_time", F.explode(F.array("plate", "struck_plate")).alias("plate")
-    ).filter(F.col("plate").isNotNull())
-    edges = _shared_vehicle_links(mentions, max_gap_s).union(collisions.select(entry, entry))
-    labels = connected_components(edges).withColumnRenamed("node", "collision_id")
-
-    vehicles = (
-        mentions.join(labels, "collision_id")
-        .groupBy("component", "plate")
-        .agg(F.min(entry).alias("collision_id"), F.lit(1).alias("vehicles"))
-    )
-    tallies = labels.withColumns({"pileup_id": entry, "entries": F.lit(1)}).unionByName(
-        vehicles, allowMissingColumns=True
-    )
-    folds = {"pileup_id": F.min, "entries": F.sum, "vehicles": F.sum}
-    totals = with_group_totals(tallies, ["component"], "collision_id", folds)
-    return totals.filter(F.col("plate").isNull()).select(entry, *folds)
-
-
-def _shared_vehicle_links(mentions: DataFrame, max_gap_s: float) -> DataFrame:
-    """A linear number of edges that connect the same entries as all pairs within the gap would.
-
-    A vehicle's mentions in one short slot of time are all close enough, so each links to the slot's
-    least entry. A slot links to the vehicle's previous slot if their facing ends are close enough.
-    """
-    time = F.col("unix_time")
-    slot = [*VEHICLE, "slot"]
-    timed = mentions.filter(F.abs(time) < float("inf")).withColumns(
-        {"slot": F.rint(time / 2 ** (int(max_gap_s).bit_length() - 1)), "hub": F.col("collision_id")}
-    )
-    spokes = with_group_totals(timed, slot, "collision_id", {"hub": F.min})
-
-    in_order = Window.partitionBy(*VEHICLE).orderBy("slot")
-    bridges = (
-        timed.groupBy(*slot)
-        .agg(F.min("hub").alias("hub"), F.min(time).alias("first"), F.max(time).alias("last"))
-        .withColumn("gap", F.col("first") - F.lag("last").over(in_order))
-        .withColumn("previous_hub", F.lag("hub").over(in_order))
-        .filter(F.col("gap") <= max_gap_s)
-    )
-    links = spokes.select("hub", "collision_id").union(bridges.select("hub", "previous_hub"))
-    return links.toDF("a", "b")
-
-
-def _is_near_reports(time: Column, reach_s: float) -> Column:
-    """Whether a log time is within reach of any usable report time; NaN and infinity are not."""
-    return time.between(-reach_s, MAX_UNIX_TIME + reach_s)

@@ -21,7 +21,7 @@ from lanewise.operators.hotspots import (
 )
 from lanewise.operators.ordering import Fold, greatest_rows, in_blocks, running
 from lanewise.operators.tracks import with_road
-from lanewise.rules import CYCLE_S, ON_ROAD, VEHICLE
+from lanewise.rules import CYCLE_S, MAX_CYCLE_SPEED, ON_ROAD, VEHICLE
 
 ENTRY = ("highway", "cycle_no", "plate")
 ROAD_CYCLE = ("cycle_no", "highway")
@@ -33,6 +33,9 @@ QUEUE_ORDER = ("dist", "plate")
 # A speed may span one lost report, but no more.
 MAX_SPEED_CYCLES = 2
 
+# The time to collision below which traffic studies commonly count a conflict.
+NEAR_MISS_S = 1.5
+
 
 def snapshot(reports: DataFrame) -> DataFrame:
     """Each vehicle's last on-road report of each cycle."""
@@ -89,6 +92,26 @@ def leader_gaps(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(moving: DataFrame, max_seconds: float = NEAR_MISS_S) -> DataFrame:
+    """The entries that would hit their leader within ``max_seconds`` if neither changed speed."""
+    gap = cells_between("dist", "next_dist")
+    closing_speed = F.col("speed") - F.col("next_speed")
+    seconds = F.try_divide(gap * CYCLE_S, closing_speed)
+    return (
+        with_next_vehicle(moving, LANE_CYCLE, "plate", "dist", "speed")
+        .filter((F.col("speed") <= MAX_CYCLE_SPEED) & (F.col("next_speed") >= 0))
+        .filter((seconds > 0) & (seconds <= max_seconds))
+        .select(
+            *ENTRY,
+            "lane",
+            "dist",
+            F.col("next_plate").alias("leader"),
+            closing_speed.alias("closing_speed"),
+            seconds.alias("time_to_collision_s"),
+        )
+    )
+
+
 def blockers(moving: DataFrame) -> DataFrame:
     """The entries that would reach a vehicle in their lane next cycle, with the nearest one."""
     return (

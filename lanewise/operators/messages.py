@@ -48,6 +48,20 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def encode(reports: DataFrame) -> DataFrame:
+    """The ``payload`` that a vehicle would have sent for each report, with the time in microseconds.
+
+    The format has no quoting and no null, so reports with a comma in a name or with an unreadable
+    flag have no message.
+    """
+    text = {name: F.col(name) for name in wire.WIRE_FIELDS}
+    text["unix_time"] = wire.time_text(F.col("unix_time"))
+    has_comma = F.concat("highway", "plate").contains(",")
+    return reports.filter(~has_comma & wire.parse_flag(F.col("in_lane")).isNotNull()).select(
+        "object_id", "stored_at", F.concat_ws(",", *text.values()).alias("payload")
+    )
+
+
 def stored(decoded: DataFrame) -> DataFrame:
     """The good messages with their typed fields."""
     return decoded.filter(F.col("outcome") == "stored").select(*DELIVERY, *wire.WIRE_FIELDS)

@@ -9,7 +9,7 @@ from lanewise.functions.road import cells_between, clamp, is_plausible, pack, un
 from lanewise.operators import tracks
 from lanewise.operators.groups import sized_components
 from lanewise.operators.ordering import chain_spans
-from lanewise.rules import VEHICLE
+from lanewise.rules import SEGMENT_CELLS, VEHICLE
 
 # A patch is a few cells of road for a few seconds. It is slow if most of its steps crawl.
 PATCH_CELLS = 10
@@ -119,7 +119,7 @@ def lane_share_forecast(steps: DataFrame, register: DataFrame, moves_ahead: int
     return chains.select("highway", F.posexplode(shares).alias("lane", "lane_share"))
 
 
-def segment_flow(steps: DataFrame, segment_cells: int = 20) -> DataFrame:
+def segment_flow(steps: DataFrame, segment_cells: int = SEGMENT_CELLS) -> DataFrame:
     """Flow, density and mean speed per road segment and minute, by Edie's definitions.
 
     Flow is the distance travelled in a region of road and time over its area, and density the time

@@ -8,6 +8,9 @@ from lanewise.functions.road import is_exit_notice
 from lanewise.operators.ordering import running
 from lanewise.rules import CYCLE_S, HOUR_S, SILENCE_S, VEHICLE
 
+# A highway that sends nothing for more than five cycles has an outage or an empty road.
+OUTAGE_S = 5 * CYCLE_S
+
 
 def exit_notices(positions: DataFrame) -> DataFrame:
     """Every stored exit notice; ``exit_time`` is null where the sender's clock was unusable."""
@@ -18,18 +21,24 @@ def exit_notices(positions: DataFrame) -> DataFrame:
     )
 
 
+def ends_in_exit() -> Column:
+    """An aggregate over reports: whether one of the latest is an exit notice."""
+    return F.max(F.when(is_exit_notice(), F.col("unix_time"))).eqNullSafe(F.max("unix_time"))
+
+
 def last_word() -> list[Column]:
     """Aggregates over reports: the ``last`` time and place, and whether it was an exit notice."""
-    last_exit = F.max(F.when(is_exit_notice(), F.col("unix_time")))
-    return [
-        F.max(F.struct("unix_time", "dist", "lane")).alias("last"),
-        last_exit.eqNullSafe(F.max("unix_time")).alias("ends_in_exit"),
-    ]
+    last = F.max(F.struct("unix_time", "dist", "lane"))
+    return [last.alias("last"), ends_in_exit().alias("ends_in_exit")]
+
+
+def latest_time(reports: DataFrame) -> Column:
+    """The time of the latest report of any vehicle, which stands for the present."""
+    return reports.agg(F.max("unix_time")).scalar()
 
 
 def vehicle_states(reports: DataFrame, silence_s: float = SILENCE_S) -> DataFrame:
     """Each vehicle as moving, silent or exited, as of the latest report of any vehicle."""
-    now = reports.agg(F.max("unix_time")).scalar()
     state = (
         F.when(F.col("ends_in_exit"), "exited")
         .when(F.col("silent_s") > silence_s, "silent")
@@ -38,7 +47,7 @@ def vehicle_states(reports: DataFrame, silence_s: float = SILENCE_S) -> DataFram
     return (
         reports.groupBy(*VEHICLE)
         .agg(F.max("unix_time").alias("last_time"), *last_word())
-        .withColumn("silent_s", now - F.col("last_time"))
+        .withColumn("silent_s", latest_time(reports) - F.col("last_time"))
         .withColumn("state", state)
         .select("highway", "plate", "last_time", "last.lane", "last.dist", "silent_s", "state")
     )
@@ -65,18 +74,17 @@ def observation_spans(reports: DataFrame) -> DataFrame:
     )
 
 
-def feed_outages(reports: DataFrame, min_gap_s: int = 5 * CYCLE_S) -> DataFrame:
+def feed_outages(reports: DataFrame, min_gap_s: int = OUTAGE_S) -> DataFrame:
     """The gaps of more than ``min_gap_s`` between a highway's consecutive reports.
 
     Such a gap cannot lie inside a slot of ``min_gap_s``, so each slot shrinks to its first and last
     instant before anything is sorted.
     """
     time = F.col("unix_time")
-    last_exit = F.max(F.when(is_exit_notice(), time))
     closing = F.struct(
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
-        last_exit.eqNullSafe(F.max(time)).alias("ends_in_exit"),
+        ends_in_exit().alias("ends_in_exit"),
     )
     slots = reports.groupBy("highway", bucket(time, min_gap_s).alias("slot_no")).agg(
         closing.alias("slot")

@@ -1,4 +1,6 @@
-"""Checks on the position store: broken fields, repeats and late arrival."""
+"""Checks on the position store: broken fields, unknown roads, and repeated, late or lost reports."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,11 @@ from lanewise.functions.road import is_regular_plate
 from lanewise.functions.wire import WIRE_FIELDS
 from lanewise.operators.counts import percentiles
 from lanewise.operators.ordering import running
+from lanewise.operators.tracks import with_road
 from lanewise.rules import EXITED, HOUR_S, ON_ROAD
 
+LATENESS_CHOICES_S = (0, 5, 15, 30, 60, 300, 900, 3600)
+
 
 def audit(positions: DataFrame, register: DataFrame) -> DataFrame:
     """One row per rule, with the number of stored rows that break it. A row may break several."""
@@ -39,21 +44,73 @@ def late_reports(
     reports: DataFrame, lateness_s: float, params: MotionParams = DEFAULT_MOTION
 ) -> DataFrame:
     """The reports behind the watermark of a job that takes one batch per second of arrival."""
-    batched = reports.withColumn("batch_s", F.unix_seconds("stored_at"))
-    batches = batched.groupBy("batch_s").agg(F.max("unix_time").alias("newest"))
-    hour = bucket(F.col("batch_s"), HOUR_S)
-    watermarks = running(batches, [], ["batch_s"], hour, {"newest": F.max}).select(
-        "batch_s", (F.col("newest_before") - lateness_s).alias("watermark_s")
-    )
+    watermark = F.col("newest_before") - lateness_s
     closed = F.filter(
-        window_starts(F.col("unix_time"), params),
-        lambda start: start + params.window_s <= F.col("watermark_s"),
+        window_starts(F.col("unix_time"), params), lambda start: start + params.window_s <= watermark
+    )
+    return (
+        _with_newest_before(reports)
+        .filter(F.col("unix_time") < watermark)
+        .select(
+            "object_id",
+            "highway",
+            "plate",
+            "unix_time",
+            "batch_s",
+            watermark.alias("watermark_s"),
+            F.size(closed).alias("closed_windows"),
+        )
+    )
+
+
+def lateness_tradeoff(reports: DataFrame, choices_s: Sequence[int] = LATENESS_CHOICES_S) -> DataFrame:
+    """For each choice of allowed lateness, how many reports :func:`late_reports` would list."""
+    late = {
+        str(allowed): F.count_if(F.col("unix_time") < F.col("newest_before") - allowed)
+        for allowed in choices_s
+    }
+    return (
+        _with_newest_before(reports)
+        .agg(F.count("*").alias("reports"), *(count.alias(name) for name, count in late.items()))
+        .unpivot("reports", list(late), "lateness_s", "late_reports")
+        .select(
+            F.col("lateness_s").cast("int"),
+            "late_reports",
+            F.try_divide("late_reports", "reports").alias("late_share"),
+        )
     )
+
+
+def report_loss(steps: DataFrame, register: DataFrame) -> DataFrame:
+    """Per highway and hour, the reports that should have come within steps but never did.
+
+    A step that lasts two whole cycles of its road skipped one report, and so on.
+    """
+    skipped = F.greatest(F.floor(F.try_divide("seconds", "cycle_seconds")) - 1, F.lit(0))
     return (
-        batched.join(watermarks, "batch_s")
-        .filter(F.col("unix_time") < F.col("watermark_s"))
-        .select("object_id", "highway", "plate", "unix_time", "batch_s", "watermark_s")
-        .withColumn("closed_windows", F.size(closed))
+        with_road(steps.filter(~F.col("prev1_exited")), register, "cycle_seconds")
+        .groupBy("highway", floor_to(F.col("unix_time"), HOUR_S).alias("hour_start_s"))
+        .agg(F.count("*").alias("received"), F.sum(skipped).alias("lost"))
+        .withColumn("loss_rate", F.col("lost") / (F.col("lost") + F.col("received")))
+    )
+
+
+def unregistered_highways(positions: DataFrame, register: DataFrame) -> DataFrame:
+    """The highway names that the register lacks, each with its traffic and ``likely_name``.
+
+    That is a registered name which differs only in case, white space or Unicode form. Where there
+    is none, the road is probably new.
+    """
+    loosely = F.collate(F.regexp_replace("highway", r"\s", ""), "UNICODE_CI").alias("loose_name")
+    spellings = register.groupBy(loosely).agg(F.min("highway").alias("likely_name"))
+    return (
+        positions.filter(F.col("highway").isNotNull())
+        .groupBy("highway")
+        .agg(F.count("*").alias("stored_rows"), F.max("stored_at").alias("last_stored_at"))
+        .join(register, "highway", "left_anti")
+        .select("*", loosely)
+        .join(spellings, "loose_name", "left")
+        .drop("loose_name")
     )
 
 
@@ -70,6 +127,14 @@ def lag_percentiles(reports: DataFrame) -> DataFrame:
     )
 
 
+def _with_newest_before(reports: DataFrame) -> DataFrame:
+    """Add ``batch_s``, the second of arrival, and the newest event time of all earlier seconds."""
+    batched = reports.withColumn("batch_s", F.unix_seconds("stored_at"))
+    batches = batched.groupBy("batch_s").agg(F.max("unix_time").alias("newest"))
+    progress = running(batches, [], ["batch_s"], bucket(F.col("batch_s"), HOUR_S), {"newest": F.max})
+    return batched.join(progress.select("batch_s", "newest_before"), "batch_s")
+
+
 def _lag() -> Column:
     return F.unix_micros("stored_at") / 1e6 - F.col("unix_time")
 

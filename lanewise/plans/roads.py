@@ -80,3 +80,9 @@ def wreck_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report when each wreck should have been cleared and by how much it overstayed."""
     register = read_register(spark, data_dir)
     return directions.wreck_clearance(all_directions(spark, data_dir), register)
+
+
+def lane_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much lane capacity each direction of a run lost to wrecks."""
+    register = read_register(spark, data_dir)
+    return directions.lane_availability(all_directions(spark, data_dir), register)

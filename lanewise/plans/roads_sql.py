@@ -130,3 +130,16 @@ SELECT run_id, highway, direction, plate,
 FROM ({ALL_DIRECTIONS}) LEFT JOIN highways USING (highway)
 WHERE collision_cycle IS NOT NULL GROUP BY run_id, highway, direction, plate
 """
+
+LANE_AVAILABILITY = f"""
+SELECT run_id, highway, direction, count(*) AS cycles,
+       count(*) FILTER (blocked > 0) AS hindered_cycles,
+       count(*) FILTER (blocked > 0 AND blocked = width) AS closed_cycles,
+       1 - sum(blocked) / nullif(sum(width), 0) AS availability
+FROM (
+    SELECT run_id, highway, direction, cycle_no, coalesce(lanes, 5) AS width,
+           count(DISTINCT lane) FILTER (
+               collision_cycle IS NOT NULL AND lane >= 0 AND lane < coalesce(lanes, 5)) AS blocked
+    FROM ({ALL_DIRECTIONS}) LEFT JOIN highways USING (highway) GROUP BY ALL)
+GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import DEFAULT_MOTION, MotionParams
-from lanewise.operators import incidents
+from lanewise.operators import backtests, incidents, lanes, pileups, presence
 from lanewise.plans import inputs
 from lanewise.sources.tables import read_table
 
@@ -13,7 +13,7 @@ def risk_alert_backtest(
 ) -> DataFrame:
     """Score the collision risk flag against the incident log, per highway."""
     risks = inputs.risks(spark, data_dir, params)
-    return incidents.backtest_alerts(risks, _collisions(spark, data_dir))
+    return backtests.backtest_alerts(risks, _collisions(spark, data_dir))
 
 
 def projection_error(
@@ -21,7 +21,7 @@ def projection_error(
 ) -> DataFrame:
     """Measure how far projected positions miss the real ones, per highway."""
     projections = inputs.projections(spark, data_dir, params)
-    return incidents.projection_errors(projections, inputs.steps(spark, data_dir), params)
+    return backtests.projection_errors(projections, inputs.steps(spark, data_dir), params)
 
 
 def collision_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,24 @@ def collision_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pileup_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain logged collisions that share vehicles into pile-ups."""
-    return incidents.pileups(_collisions(spark, data_dir))
+    return pileups.pileups(_collisions(spark, data_dir))
+
+
+def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the moments at which a vehicle was seconds from hitting the one in front."""
+    return lanes.near_misses(inputs.queues(spark, data_dir, max_cycles=1))
+
+
+def collision_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each road segment by its crashes against those that its traffic would explain."""
+    return incidents.black_spots(_collisions(spark, data_dir), inputs.steps(spark, data_dir))
+
+
+def unexplained_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find vehicles that fell silent with no entry in the incident log, for someone to check."""
+    now = presence.latest_time(inputs.reports(spark, data_dir))
+    trips = inputs.trips(spark, data_dir)
+    return incidents.unexplained_silences(trips, _collisions(spark, data_dir), now)
 
 
 def _collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,42 @@ SELECT r.collision_id, min(other) AS pileup_id, count(DISTINCT other) AS entries
        count(DISTINCT vehicle) AS vehicles
 FROM reached r JOIN mentions m ON m.collision_id = r.other GROUP BY r.collision_id
 """
+
+NEAR_MISSES = f"""{STAGES}
+SELECT highway, cycle_no, plate, lane, dist, lead(plate) OVER ahead AS leader,
+       moved - lead(moved) OVER ahead AS closing_speed,
+       (lead(dist) OVER ahead - dist::BIGINT) * 2 / nullif(closing_speed, 0) AS time_to_collision_s
+FROM (
+    SELECT now.*, now.dist::BIGINT - was.dist AS moved
+    FROM entries now LEFT JOIN entries was
+      ON was.highway = now.highway AND was.plate = now.plate AND was.cycle_no = now.cycle_no - 1)
+WINDOW ahead AS (PARTITION BY highway, cycle_no, lane ORDER BY dist, plate)
+QUALIFY moved <= 20 AND lead(moved) OVER ahead >= 0
+    AND time_to_collision_s > 0 AND time_to_collision_s <= 1.5
+"""
+
+COLLISION_BLACK_SPOTS = f"""{STAGES}, crashed AS (
+    SELECT highway, floor(dist / 20)::INT AS segment_no,
+           count(DISTINCT (unix_time, list_sort([plate, struck_plate]))) AS crashes
+    FROM collisions WHERE dist IS NOT NULL GROUP BY ALL
+), driven AS (
+    SELECT highway, floor(dist / 20)::INT AS segment_no, sum(cells)::BIGINT AS cells_driven
+    FROM steps WHERE speed BETWEEN 0 AND 10 GROUP BY ALL
+), segments AS (
+    SELECT highway, segment_no, coalesce(crashes, 0) AS crashes,
+           coalesce(cells_driven, 0) AS cells_driven
+    FROM crashed FULL JOIN driven USING (highway, segment_no)
+)
+SELECT *, cells_driven / nullif(sum(cells_driven) OVER road, 0) * sum(crashes) OVER road
+              AS expected_crashes,
+       (crashes + 1) / (expected_crashes + 1) AS risk_ratio
+FROM segments WINDOW road AS (PARTITION BY highway)
+"""
+
+UNEXPLAINED_SILENCES = f"""{STAGES}
+SELECT highway, plate, end_time AS last_time, last_dist, points FROM trips t
+WHERE NOT exited AND (SELECT max(unix_time) FROM reports) - end_time > 40 AND NOT EXISTS (
+    FROM collisions c
+    WHERE c.highway = t.highway AND t.plate IN (c.plate, c.struck_plate)
+      AND c.unix_time BETWEEN end_time AND end_time + 40)
+"""

@@ -70,5 +70,26 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.feed_outages(inputs.reports(spark, data_dir))
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many reports would be too late under each of several allowed latenesses."""
+    return quality.lateness_tradeoff(inputs.reports(spark, data_dir))
+
+
+def report_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per highway and hour how many reports never arrived."""
+    return quality.report_loss(inputs.steps(spark, data_dir), read_register(spark, data_dir))
+
+
+def unregistered_highways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the highway names missing from the register into misspellings and new roads."""
+    positions = inputs.positions(spark, data_dir)
+    return quality.unregistered_highways(positions, read_register(spark, data_dir))
+
+
+def replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn stored reports back into queue messages, to replay history into another pipeline."""
+    return messages.encode(inputs.reports(spark, data_dir))
+
+
 def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "position_messages")

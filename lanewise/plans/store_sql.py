@@ -123,3 +123,35 @@ SELECT highway, unix_time AS gap_start,
        gap_end - gap_start AS gap_s, bool_or(exited) AS after_exit
 FROM points GROUP BY highway, unix_time QUALIFY gap_s > 10
 """
+
+LATENESS_TRADEOFF = f"""{STAGES}, arrivals AS (
+    SELECT unix_time, max(unix_time) OVER (
+        ORDER BY floor(epoch_us(stored_at) / 1e6)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM reports
+)
+SELECT *, late_reports / nullif((SELECT count(*) FROM reports), 0) AS late_share FROM (
+    SELECT *, (SELECT count(*) FROM arrivals WHERE unix_time < newest - lateness_s) AS late_reports
+    FROM unnest([0, 5, 15, 30, 60, 300, 900, 3600]) choices(lateness_s))
+"""
+
+REPORT_LOSS = f"""{STAGES}
+SELECT highway, floor(unix_time / 3600)::BIGINT * 3600 AS hour_start_s, count(*) AS received,
+       sum(greatest(floor(seconds / nullif(coalesce(cycle_seconds, 2), 0)) - 1, 0))::BIGINT AS lost,
+       lost / (lost + received) AS loss_rate
+FROM steps LEFT JOIN highways USING (highway) WHERE NOT prev_exited GROUP BY highway, hour_start_s
+"""
+
+UNREGISTERED_HIGHWAYS = r"""
+SELECT highway, count(*) AS stored_rows, max(stored_at) AS last_stored_at, (
+    SELECT min(known.highway) FROM highways known
+    WHERE lower(nfc_normalize(regexp_replace(known.highway, '\s', '', 'g')))
+        = lower(nfc_normalize(regexp_replace(positions.highway, '\s', '', 'g')))) AS likely_name
+FROM positions ANTI JOIN highways USING (highway) WHERE highway IS NOT NULL GROUP BY highway
+"""
+
+REPLAY_MESSAGES = f"""{STAGES}
+SELECT object_id, stored_at,
+       printf('%s,%s,%.6f,%d,%d,%s', highway, plate, unix_time, lane, dist, in_lane) AS payload
+FROM reports WHERE in_lane IN ('True', 'False') AND NOT contains(highway || plate, ',')
+"""

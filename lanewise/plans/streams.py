@@ -151,6 +151,13 @@ def stream_silent_vehicles(
     return vehicles.append_silence_alerts(_positions(spark, data_dir, config), config).result()
 
 
+def stream_feed_outages(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Alert on each highway that stops sending, without waiting for it to come back."""
+    return vehicles.append_outage_alerts(_positions(spark, data_dir, config), config).result()
+
+
 def stream_collision_context(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
 ) -> DataFrame:

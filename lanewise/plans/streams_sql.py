@@ -1,7 +1,7 @@
 """What the streaming jobs have written after draining a backlog, in DuckDB SQL."""
 
 from lanewise.plans.inputs_sql import STAGES
-from lanewise.plans.store_sql import EVENTS
+from lanewise.plans.store_sql import EVENTS, INGEST_DECODE
 
 _WINDOW_IS_CLOSED = "window_start_s + 60 <= (SELECT max(unix_time) FROM reports)"
 _LATEST_TIME = "(SELECT floor(max(unix_time) * 1000) / 1000 FROM reports)"
@@ -47,6 +47,17 @@ FROM (SELECT count(*) AS vehicle_count, count(*) FILTER (is_speeding) AS speedin
 LEFT JOIN (SELECT plate, speed FROM motion WHERE is_speeding) ON true
 """
 
+# The two distinct counts are exact here, whereas the job estimates them.
+TRAFFIC_FIGURES = f"""
+WITH positions AS (SELECT * REPLACE (in_lane::VARCHAR AS in_lane) FROM ({INGEST_DECODE}))
+FROM ({STAGES}
+    SELECT count(*) AS stored, (SELECT count(*) FROM position_messages) - count(*) AS quarantined,
+           count(DISTINCT highway) AS highways_count, count(DISTINCT plate) AS vehicle_count,
+           (SELECT count(*) FROM risks WHERE is_speeding) AS speeding_count,
+           (SELECT count(*) FROM risks WHERE is_risky) AS risky_count
+    FROM reports)
+"""
+
 HIGHWAY_TOTALS = """
 SELECT highway, count(*) AS total_rows, count(*) FILTER (in_lane = 'False') AS exits,
        max(stored_at) AS last_stored_at
@@ -99,6 +110,13 @@ WHERE NOT exited AND unix_time + 70 <= {_LATEST_TIME} AND NOT EXISTS (
       AND later.unix_time > p.unix_time AND later.unix_time <= p.unix_time + 40)
 """
 
+OUTAGE_ALERTS = f"""{STAGES}
+SELECT highway, unix_time AS gap_start, bool_or(exited) AS after_exit
+FROM points GROUP BY highway, unix_time
+QUALIFY coalesce(lead(unix_time) OVER (PARTITION BY highway ORDER BY unix_time) - unix_time > 10, true)
+    AND unix_time + 40 <= {_LATEST_TIME}
+"""
+
 COLLISION_CONTEXT = f"""{STAGES}
 SELECT collision_id, object_id,
        CASE WHEN r.plate = c.plate THEN 'striking' ELSE 'struck' END AS party, r.plate,

@@ -21,8 +21,12 @@ DAY_S = 86400
 # A vehicle unheard for more than 20 cycles is no longer taken to be under way.
 SILENCE_S = 20 * CYCLE_S
 
-# Cells per second beyond which a move is a glitch of the sender.
+# Cells per second, and per cycle, beyond which a move is a glitch of the sender.
 MAX_PLAUSIBLE_SPEED = 10
+MAX_CYCLE_SPEED = MAX_PLAUSIBLE_SPEED * CYCLE_S
+
+# Reports by place divide a highway into segments of this many cells.
+SEGMENT_CELLS = 20
 
 # What is assumed of a highway that the road register does not list. Speeds are cells per cycle.
 DEFAULT_ROAD = {

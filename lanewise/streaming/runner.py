@@ -11,6 +11,7 @@ from lanewise.session import default_settings, is_single_machine
 from lanewise.sources.files import Location
 
 _STREAMING = "spark.sql.streaming"
+_STATE = f"{_STREAMING}.stateStore"
 _SPARK_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
@@ -80,21 +81,23 @@ def _start(
     else:
         writer = writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts, so they need not outlast this call.
-    with default_settings(folder.spark, _settings(folder.spark, config.live, waits_for_watermark)):
+    with default_settings(folder.spark, _settings(folder.spark, config, waits_for_watermark)):
         return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
 
 
-def _settings(spark: SparkSession, live: bool, waits_for_watermark: bool) -> dict[str, object]:
+def _settings(spark: SparkSession, config: JobConfig, waits_for_watermark: bool) -> dict:
+    # A batch without data releases held rows, and moves the watermark on for the next run. A
+    # one-off run that holds nothing back has no use for either.
+    needs_closing_batch = waits_for_watermark or config.live or config.output is not None
     settings = {
         # State goes to disk, as a backlog's open windows need not fit in the executors' heaps.
-        f"{_STREAMING}.stateStore.providerClass": f"{_SPARK_CLASSES}.state.RocksDBStateStoreProvider",
-        f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": live,
-        f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": live,
-        f"{_STREAMING}.stateStore.unloadOnCommit": not live,
+        f"{_STATE}.providerClass": f"{_SPARK_CLASSES}.state.RocksDBStateStoreProvider",
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": config.live,
+        f"{_STATE}.rocksdb.trackTotalNumberOfRows": config.live,
+        f"{_STATE}.unloadOnCommit": not config.live,
         # Without this, all reports of one vehicle reach one task before any session is merged.
         f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": True,
-        # A backlog needs a closing batch only if rows are held back until the watermark passes.
-        f"{_STREAMING}.noDataMicroBatches.enabled": live or waits_for_watermark,
+        f"{_STREAMING}.noDataMicroBatches.enabled": needs_closing_batch,
     }
     if is_single_machine(spark):
         settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism

@@ -1,4 +1,6 @@
-"""Jobs that follow single vehicles: where they are, when they go quiet, how they crashed."""
+"""Jobs that follow senders: where they are, when they go quiet and how they crashed."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -61,6 +63,16 @@ def append_silence_alerts(positions: DataFrame, config: JobConfig) -> StreamJob:
     return append_to_table(rows, job_folder(rows.sparkSession, config, "silence_alerts"), config)
 
 
+def append_outage_alerts(positions: DataFrame, config: JobConfig) -> StreamJob:
+    """Append an alert whenever a whole highway has sent nothing for longer than a feed may pause."""
+    rows = (
+        _by_session(positions, config, ["highway"], presence.OUTAGE_S)
+        .agg(F.max("unix_time").alias("gap_start"), presence.ends_in_exit().alias("after_exit"))
+        .drop("session_window")
+    )
+    return append_to_table(rows, job_folder(rows.sparkSession, config, "outage_alerts"), config)
+
+
 def append_collision_context(
     collisions: DataFrame, positions: DataFrame, config: JobConfig
 ) -> StreamJob:
@@ -113,6 +125,8 @@ def append_collision_context(
     return append_to_table(rows, folder, config, waits_for_watermark=False)
 
 
-def _by_session(positions: DataFrame, config: JobConfig) -> GroupedData:
+def _by_session(
+    positions: DataFrame, config: JobConfig, keys: Sequence[str] = VEHICLE, gap_s: int = SILENCE_S
+) -> GroupedData:
     timed = with_gap_clock(tracks.reports(positions), config.lateness_s)
-    return timed.groupBy(*VEHICLE, F.session_window(CLOCK, f"{SILENCE_S} seconds"))
+    return timed.groupBy(*keys, F.session_window(CLOCK, f"{gap_s} seconds"))

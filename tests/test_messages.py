@@ -1,8 +1,12 @@
 """Decoding of messages and documents. The corrupted texts here are made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from lanewise.functions.wire import WIRE_FIELDS, parse_flag
 from lanewise.operators import messages
+from lanewise.plans import inputs
 from lanewise.sources.feeds import kafka_messages
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.tables import T0, change, instant, message
 
 
@@ -28,6 +32,17 @@ def test_a_bad_message_gets_the_reason_of_its_first_fault(frame):
     assert messages.stored(decoded).isEmpty()
 
 
+def test_encoded_reports_decode_to_themselves(spark, recorded):
+    reports = inputs.reports(spark, recorded)
+    encoded = messages.encode(reports)
+    decoded = messages.decode(encoded.toDF("message_id", "received_at", "payload"))
+    sent = reports.join(encoded, "object_id", "left_semi")
+    assert_same_rows(
+        decoded.select(*WIRE_FIELDS),
+        sent.withColumn("in_lane", parse_flag(F.col("in_lane"))).select(*WIRE_FIELDS),
+    )
+
+
 def test_a_field_of_the_wrong_kind_is_null_and_spares_the_others(frame):
     documents = [
         {"plate": "car", "highway": "São", "dist": 3, "lane": "2", "unix_time": "1.5"},
