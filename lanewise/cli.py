@@ -5,12 +5,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from lanewise.catalog import JOBS, keeps_own_tables, run_job
 from lanewise.config import DEFAULT_CONFIG, DEFAULT_MOTION, Feed, JobConfig, MotionParams
 from lanewise.session import build_session
 from lanewise.sources.schemas import TABLE_SCHEMAS
 from lanewise.sources.scratch import job_folder
-from lanewise.sources.sinks import SnapshotTable
+from lanewise.sources.sinks import SnapshotTable, publish
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,10 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lanewise").setLevel(logging.INFO)
     spark = build_session(f"lanewise {args.job}", args.master)
     result = run_job(spark, args.job, args.data, config)
-    if config.output and not keeps_own_tables(args.job):
-        table = SnapshotTable(job_folder(spark, config, f"results/{args.job}"), result.schema)
-        table.replace(result)
-        result = table.read()
+    if not keeps_own_tables(args.job):
+        result = _deliver(result, args.job, config)
     result.show(args.show, truncate=40)
 
 
@@ -47,6 +47,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="folder for results, tables, models and checkpoints")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+    parser.add_argument(
+        "--publish",
+        nargs="+",
+        metavar="KEY=VALUE",
+        help="also send a batch result or running summary to format=..., with path and options",
+    )
 
     streams = parser.add_argument_group("streaming")
     streams.add_argument("--live", action="store_true", help="keep running after the backlog")
@@ -73,6 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def config_from(args: argparse.Namespace) -> JobConfig:
     """The job configuration that the parsed arguments describe."""
+    feeds = {table: _feed(settings) for table, *settings in args.feed}
+    if not feeds.keys() <= TABLE_SCHEMAS.keys():
+        raise ValueError(f"--feed takes one of the tables {', '.join(TABLE_SCHEMAS)}")
     return JobConfig(
         output=args.output,
         live=args.live,
@@ -80,11 +89,23 @@ def config_from(args: argparse.Namespace) -> JobConfig:
         lateness_s=args.lateness_s,
         incident_lateness_s=args.incident_lateness_s,
         console=args.console,
-        feeds={table: _feed(table, settings) for table, *settings in args.feed},
+        publish=_feed(args.publish) if args.publish else None,
+        feeds=feeds,
         motion=MotionParams(args.window_s, args.slide_s, args.max_speed, args.risk_time_s),
     )
 
 
+def _deliver(result: DataFrame, job: str, config: JobConfig) -> DataFrame:
+    """Write and publish a batch job's result where asked to, computing it only once."""
+    if not (config.output or config.publish):
+        return result
+    table = SnapshotTable(job_folder(result.sparkSession, config, f"results/{job}"), result.schema)
+    table.replace(result)
+    if config.publish:
+        publish(table.read(), config.publish)
+    return table.read()
+
+
 def _add_number(group, defaults: JobConfig | MotionParams, name: str, meaning: str) -> None:
     default = getattr(defaults, name)
     group.add_argument(
@@ -96,8 +117,8 @@ def _add_number(group, defaults: JobConfig | MotionParams, name: str, meaning: s
     )
 
 
-def _feed(table: str, settings: Sequence[str]) -> Feed:
-    if table not in TABLE_SCHEMAS or not all("=" in setting for setting in settings):
-        raise ValueError(f"--feed takes one of {', '.join(TABLE_SCHEMAS)} and KEY=VALUE settings")
+def _feed(settings: Sequence[str]) -> Feed:
+    if not all("=" in setting for setting in settings):
+        raise ValueError("--feed and --publish take settings of the form KEY=VALUE")
     options = dict(setting.split("=", 1) for setting in settings)
     return Feed(options.pop("path", None), options.pop("format", "parquet"), options)

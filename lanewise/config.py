@@ -24,7 +24,7 @@ class MotionParams:
 
 @dataclass(frozen=True)
 class Feed:
-    """A streaming source: any format that ``readStream`` knows, with its path and options."""
+    """A stream to read or a place to publish to: any format that Spark knows, with its options."""
 
     path: str | None = None
     format: str = "parquet"
@@ -44,6 +44,7 @@ class JobConfig:
         lateness_s: How far behind event time a report may arrive and still be counted.
         incident_lateness_s: The same for entries of the incident log, which are made by hand.
         console: Also print a running summary after each batch, in the jobs that keep one.
+        publish: Also send that summary to an outside system, such as a dashboard's database.
         feeds: Streams to read instead of the data folder's tables, by table name.
         motion: Windows and thresholds of the motion analysis.
     """
@@ -54,6 +55,7 @@ class JobConfig:
     lateness_s: float = 30.0
     incident_lateness_s: float = 3600.0
     console: bool = False
+    publish: Feed | None = None
     feeds: Mapping[str, Feed] = field(default_factory=dict)
     motion: MotionParams = MotionParams()
 

@@ -4,25 +4,31 @@ Documents are parsed to a map of variants, which keeps each value's JSON kind. P
 struct instead would turn a numeric plate into text and a quoted lane into null.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.parsing import computed_once
+
+_OBJECTS = "array<map<string,variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_INTEGER = r"\A-?(0|[1-9][0-9]*)\z"
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def parse_object(text: Column) -> Column:
-    """The top-level fields of one complete JSON object; null for any other text.
+def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the top-level fields of one complete JSON object; null for any other text.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is wrapped in
+    Spark's parsers stop after the first value and ignore what follows. So the text is wrapped in
     an array and followed by its own hash, which is the second element only if nothing trails.
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
-    parsed = F.array(F.from_json(wrapped, "array<map<string,variant>>", _STRICT_JSON))
-    sealed = F.filter(parsed, lambda values: F.map_contains_key(F.get(values, 1), seal))
-    return F.get(F.get(sealed, 0), 0)
+    # The first parser is the faster one, but refuses an object that names a field twice.
+    values = F.coalesce(
+        F.try_parse_json(wrapped).try_cast(_OBJECTS), F.from_json(wrapped, _OBJECTS, _STRICT_JSON)
+    )
+    is_sealed = F.map_contains_key(F.get(name, 1), seal)
+    return computed_once(rows, name, values).withColumn(name, F.when(is_sealed, F.get(name, 0)))
 
 
 def json_kind(value: Column) -> Column:

@@ -56,17 +56,23 @@ def _codes(columns: Sequence[pa.Array]) -> np.ndarray:
     return codes
 
 
-def latest_samples(samples: pa.RecordBatch, slide_s: int, keep: int) -> pa.RecordBatch:
-    """Keep each vehicle's last ``keep`` samples per slide.
+def slide_tails(samples: pa.RecordBatch, slide_s: int, keep: int) -> pa.RecordBatch:
+    """One row per vehicle and slide: its last sample, its number of ``reports``, and its ``tail``.
 
-    A new ``reports`` column says how many input rows each kept row stands for.
+    The tail lists the last ``keep`` samples in time order.
     """
-    time, dist, lane = (samples[name].to_numpy() for name in ("unix_time", "dist", "lane"))
+    values = samples.select(["unix_time", "dist", "lane"])
+    time, dist, lane = (column.to_numpy() for column in values.columns)
     group = _codes([samples["highway"], samples["plate"], pa.array(time // slide_s)])
     order = np.lexsort((lane, dist, time, group))
-    group_ends = np.cumsum(np.bincount(group))
-    kept = np.flatnonzero(group_ends[group[order]] - np.arange(len(order)) <= keep)
-    return samples.take(order[kept]).append_column("reports", pa.array(np.diff(kept, prepend=-1)))
+
+    reports = np.bincount(group)
+    ends = np.cumsum(reports)
+    kept = order[ends[group[order]] - np.arange(len(order)) <= keep]
+    offsets = pa.array(np.append(0, np.cumsum(np.minimum(reports, keep))), pa.int32())
+    tails = pa.ListArray.from_arrays(offsets, values.take(kept).to_struct_array())
+    last = samples.take(order[ends - 1])
+    return last.append_column("reports", pa.array(reports)).append_column("tail", tails)
 
 
 def local_roots(edges: pa.RecordBatch, scope: Sequence[str]) -> pa.RecordBatch:

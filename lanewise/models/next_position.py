@@ -35,7 +35,10 @@ def predict_positions(
     run = TrainingRun(folder)
     learner = LinearRegression(solver="normal", regParam=0.001)
     model = run.fit(examples.filter(~F.col("held_out")), _FEATURES, learner)
-    scored = model.transform(examples) if model else examples.withColumn("prediction", examples.speed)
+    if model:
+        scored = model.transform(examples)
+    else:
+        scored = examples.withColumn("prediction", F.col("speed"))
 
     predicted_dist = F.col("dist") + F.col("prediction") * F.col("horizon_s")
     run.record_errors(

@@ -19,7 +19,7 @@ def is_held_out(time: Column, period_s: int) -> Column:
 
 
 class TrainingRun:
-    """A new folder ``run=N`` for one ``model`` and its ``quality``. Earlier runs stay as they are."""
+    """A new folder ``run=N`` for one ``model`` and its ``quality``. Earlier runs are kept."""
 
     def __init__(self, folder: Location) -> None:
         earlier = [int(name[4:]) for name in folder.names() if name.startswith("run=")]

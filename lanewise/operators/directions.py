@@ -72,12 +72,12 @@ def lane_availability(listed: DataFrame, register: DataFrame) -> DataFrame:
     A lane is blocked in a cycle if a wreck lies anywhere in it. ``availability`` is the share of
     lanes left open, over the cycles in which the direction had any vehicle.
     """
-    lanes, blocked = F.col("lanes"), F.col("blocked")
-    is_blocking = F.col("collision_cycle").isNotNull() & (F.col("lane") >= 0) & (F.col("lane") < lanes)
+    lane, lanes, blocked = F.col("lane"), F.col("lanes"), F.col("blocked")
+    is_blocking = F.col("collision_cycle").isNotNull() & (lane >= 0) & (lane < lanes)
     return (
         with_road(listed, register, "lanes")
         .groupBy(*RUN, "direction", "lanes", "cycle_no")
-        .agg(F.count_distinct(F.when(is_blocking, F.col("lane"))).alias("blocked"))
+        .agg(F.count_distinct(F.when(is_blocking, lane)).alias("blocked"))
         .groupBy(*RUN, "direction")
         .agg(
             F.count("*").alias("cycles"),

@@ -39,6 +39,11 @@ def thin_sample(rows: DataFrame, size: float) -> DataFrame | None:
     return rows.sample(min(1.0, MIN_CUTS / limit), seed=0)
 
 
+def has_hot_group(sample: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a :func:`thin_sample` shows a group that is too large for one task."""
+    return not sample.groupBy(*keys).count().filter(F.col("count") >= MIN_CUTS).isEmpty()
+
+
 def cut_hot_groups(
     rows: DataFrame, sample: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -48,17 +53,15 @@ def cut_hot_groups(
     cheaper ones that they derive from. The cuts are written out, so Spark knows their size and
     broadcasts them only if they are small. Cut rows are written out too, as lending rereads them.
     """
+    if not has_hot_group(sample, keys):
+        return rows
     drawn = sample.select(*keys, F.struct(*order).alias("cut"), F.rand(0).alias("draw"))
     cuts = materialize(
         top_rows(drawn, keys, [F.col("draw")], MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
         .filter(F.size("cuts") >= MIN_CUTS)
-        .withColumn("cuts", F.array_distinct("cuts"))
-        .filter(F.size("cuts") > 1)
     )
-    if cuts.isEmpty():
-        return rows
 
     # A binary search for the number of cuts up to the row, unrolled to stay in generated code.
     piece = F.col(PIECE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import bucket, is_near_reports
 from lanewise.functions.road import is_plausible
+from lanewise.operators import tracks
 from lanewise.operators.hotspots import cut_hot_groups, piece_blocks
 from lanewise.operators.ordering import BLOCK_S, running
 from lanewise.rules import SEGMENT_CELLS, SILENCE_S, VEHICLE
@@ -121,8 +122,10 @@ def slowdowns(
     order = ["unix_time", "steps"]
     events = marks.unionByName(traffic, allowMissingColumns=True)
     if sample is not None:
-        events = cut_hot_groups(events, sample.withColumn("period", period), timeline, order[:1])
-    totals = running(events, timeline, order, piece_blocks(events), {"steps": F.sum, "speed": F.sum})
+        instants = tracks.points(sample).withColumn("period", period)
+        events = cut_hot_groups(events, instants, timeline, ["unix_time"])
+    folds = {"steps": F.sum, "speed": F.sum}
+    totals = running(events, timeline, order, piece_blocks(events), folds)
     readings = totals.filter(mark.isNotNull())
 
     def between(first: int, last: int, name: str) -> Column:

@@ -1,9 +1,10 @@
 """Decoding of queue messages and of the store's change events, for batches and streams alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions import documents, wire
+from lanewise.functions.parsing import computed_once
 
 DELIVERY = ("message_id", "received_at")
 DOCUMENT_FIELDS = {
@@ -39,7 +40,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(F.col("in_lane").isNull(), "bad_flag")
     )
     is_good = F.col("reason").isNull()
-    return _computed_once(typed, "reason", reason).select(
+    return computed_once(typed, "reason", reason).select(
         *DELIVERY,
         *(F.when(is_good, F.col(name)).alias(name) for name in wire.WIRE_FIELDS),
         F.when(~is_good, F.col("payload")).alias("payload"),
@@ -49,7 +50,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def encode(reports: DataFrame) -> DataFrame:
-    """The ``payload`` that a vehicle would have sent for each report, with the time in microseconds.
+    """The ``payload`` that a vehicle would have sent for each report, timed to the microsecond.
 
     The format has no quoting and no null, so reports with a comma in a name or with an unreadable
     flag have no message.
@@ -132,12 +133,4 @@ def document_schema(changes: DataFrame) -> DataFrame:
 
 
 def _with_document(changes: DataFrame) -> DataFrame:
-    return _computed_once(changes, "document", documents.parse_object(F.col("full_document")))
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a one-row generator.
-
-    Catalyst would copy a plain projection into every filter on it and parse each row again there.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return documents.with_object(changes, "document", F.col("full_document"))

@@ -75,6 +75,19 @@ def last_points(samples: DataFrame, k: int = 3) -> DataFrame:
     return latest.groupBy(*VEHICLE_WINDOW).agg(*columns, at(1, "lane").alias("lane"))
 
 
+def as_samples(tails: DataFrame, k: int) -> DataFrame:
+    """The result of :func:`last_points` as samples again, to be merged with further ones."""
+    points = [
+        F.struct(
+            F.col(f"t{place}").alias("unix_time"),
+            F.col(f"d{place}").alias("dist"),
+            F.when(F.lit(place == 1), F.col("lane")).alias("lane"),
+        )
+        for place in range(1, k + 1)
+    ]
+    return tails.select(*VEHICLE_WINDOW, F.inline(F.array(*points))).dropna(subset="unix_time")
+
+
 def with_speed(tails: DataFrame, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
     """Add what the last two points tell. One point, or two at the same time, give no speed."""
     delta_time = F.col("t1") - F.col("t2")
@@ -163,15 +176,6 @@ def with_risk(projections: DataFrame, sample: DataFrame | None = None) -> DataFr
     )
 
 
-def risks(
-    samples: DataFrame, params: MotionParams = DEFAULT_MOTION, thinned: DataFrame | None = None
-) -> DataFrame:
-    """The projections with ``is_risky``. ``thinned`` is a thin sample of the samples, if needed."""
-    if thinned is not None:
-        thinned = projections(thinned, params)
-    return with_risk(projections(samples, params), thinned)
-
-
 def risky_by_window(risks: DataFrame) -> DataFrame:
     """Per highway and window, the number of vehicles and the list of those at risk."""
     return _flagged_lists(risks, ["highway", "window_start_s"], "risky")

@@ -36,8 +36,10 @@ def _shared_vehicle_links(mentions: DataFrame, max_gap_s: float) -> DataFrame:
     """
     time = F.col("unix_time")
     slot = [*VEHICLE, "slot"]
+    # A power of two, so that dividing by it is exact.
+    slot_s = 2 ** (int(max_gap_s).bit_length() - 1)
     timed = mentions.filter(F.abs(time) < float("inf")).withColumns(
-        {"slot": F.rint(time / 2 ** (int(max_gap_s).bit_length() - 1)), "hub": F.col("collision_id")}
+        {"slot": F.rint(time / slot_s), "hub": F.col("collision_id")}
     )
     spokes = with_group_totals(timed, slot, "collision_id", {"hub": F.min})
 

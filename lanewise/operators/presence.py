@@ -8,6 +8,8 @@ from lanewise.functions.road import is_exit_notice
 from lanewise.operators.ordering import running
 from lanewise.rules import CYCLE_S, HOUR_S, SILENCE_S, VEHICLE
 
+STATES = ("moving", "silent", "exited")
+
 # A highway that sends nothing for more than five cycles has an outage or an empty road.
 OUTAGE_S = 5 * CYCLE_S
 
@@ -62,7 +64,7 @@ def highway_status(states: DataFrame) -> DataFrame:
     """How many of each highway's vehicles are in each state."""
     return states.groupBy("highway").agg(
         F.count("*").alias("vehicles"),
-        *(F.count_if(F.col("state") == name).alias(name) for name in ("moving", "silent", "exited")),
+        *(F.count_if(F.col("state") == name).alias(name) for name in STATES),
     )
 
 

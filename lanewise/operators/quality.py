@@ -1,4 +1,4 @@
-"""Checks on the position store: broken fields, unknown roads, and repeated, late or lost reports."""
+"""Checks on the position store: broken fields, unknown roads, repeated, late or lost reports."""
 
 from collections.abc import Sequence
 
@@ -46,7 +46,8 @@ def late_reports(
     """The reports behind the watermark of a job that takes one batch per second of arrival."""
     watermark = F.col("newest_before") - lateness_s
     closed = F.filter(
-        window_starts(F.col("unix_time"), params), lambda start: start + params.window_s <= watermark
+        window_starts(F.col("unix_time"), params),
+        lambda start: start + params.window_s <= watermark,
     )
     return (
         _with_newest_before(reports)
@@ -63,7 +64,9 @@ def late_reports(
     )
 
 
-def lateness_tradeoff(reports: DataFrame, choices_s: Sequence[int] = LATENESS_CHOICES_S) -> DataFrame:
+def lateness_tradeoff(
+    reports: DataFrame, choices_s: Sequence[int] = LATENESS_CHOICES_S
+) -> DataFrame:
     """For each choice of allowed lateness, how many reports :func:`late_reports` would list."""
     late = {
         str(allowed): F.count_if(F.col("unix_time") < F.col("newest_before") - allowed)
@@ -131,7 +134,8 @@ def _with_newest_before(reports: DataFrame) -> DataFrame:
     """Add ``batch_s``, the second of arrival, and the newest event time of all earlier seconds."""
     batched = reports.withColumn("batch_s", F.unix_seconds("stored_at"))
     batches = batched.groupBy("batch_s").agg(F.max("unix_time").alias("newest"))
-    progress = running(batches, [], ["batch_s"], bucket(F.col("batch_s"), HOUR_S), {"newest": F.max})
+    hour = bucket(F.col("batch_s"), HOUR_S)
+    progress = running(batches, [], ["batch_s"], hour, {"newest": F.max})
     return batched.join(progress.select("batch_s", "newest_before"), "batch_s")
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import event_time, is_valid_time
 from lanewise.functions.road import cells_between, is_exit_notice, pack, unpack
-from lanewise.operators.hotspots import PIECE, cut_hot_groups, is_cut, lend_neighbours
+from lanewise.operators.hotspots import (
+    PIECE,
+    cut_hot_groups,
+    has_hot_group,
+    is_cut,
+    lend_neighbours,
+)
 from lanewise.operators.ordering import in_blocks
 from lanewise.rules import DEFAULT_ROAD, SILENCE_S, VEHICLE
 
@@ -41,9 +47,11 @@ def points(reports: DataFrame) -> DataFrame:
     )
 
 
-def cut_bursts(points: DataFrame, sample: DataFrame | None) -> DataFrame:
-    """Cut the tracks that a thin sample of the reports shows to be too dense for one task."""
-    return points if sample is None else cut_hot_groups(points, sample, VEHICLE, ["unix_time"])
+def cut_bursts(track: DataFrame, sample: DataFrame | None) -> DataFrame:
+    """Cut long tracks into pieces, if a thin sample of the reports shows too dense a block."""
+    if sample is None or not has_hot_group(in_blocks(points(sample)), [*VEHICLE, "block"]):
+        return track
+    return cut_hot_groups(track, points(sample), VEHICLE, ["unix_time"])
 
 
 def in_track_blocks(points: DataFrame, depth: int = 0) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.config import MotionParams
 from lanewise.operators import hotspots, lanes, motion, tracks
 from lanewise.operators import trips as trip_operators
-from lanewise.sources.tables import estimated_rows, read_table, table_bytes
+from lanewise.sources.tables import estimated_rows, read_table
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_sample(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """A thin sample of the reports to find hot groups in; none if the table is small anyway."""
-    rows = estimated_rows(table_bytes(spark, data_dir, "positions"))
+    rows = estimated_rows(spark, data_dir, "positions")
     return hotspots.thin_sample(reports(spark, data_dir), rows)
 
 
@@ -77,5 +77,5 @@ def risks(spark: SparkSession, data_dir: str, params: MotionParams) -> DataFrame
     """The projections, with whether each vehicle is about to reach the next one in its lane."""
     sample = report_sample(spark, data_dir)
     if sample is not None:
-        sample = motion.windowed(sample, params)
-    return motion.risks(samples(spark, data_dir, params), params, sample)
+        sample = motion.projections(motion.windowed(sample, params), params)
+    return motion.with_risk(projections(spark, data_dir, params), sample)

@@ -52,7 +52,8 @@ def driving_style_clusters(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Cluster plates into four driving styles."""
-    return cluster_styles(inputs.steps(spark, data_dir), job_folder(spark, config, "driving_styles"))
+    folder = job_folder(spark, config, "driving_styles")
+    return cluster_styles(inputs.steps(spark, data_dir), folder)
 
 
 def trip_anomaly_scores(

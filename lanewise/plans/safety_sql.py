@@ -43,7 +43,8 @@ GROUP BY collision_id
 
 PILEUP_GROUPS = """
 WITH RECURSIVE mentions AS (
-    SELECT collision_id, highway, unix_time, unnest([plate, struck_plate]) AS vehicle FROM collisions
+    SELECT collision_id, highway, unix_time, unnest([plate, struck_plate]) AS vehicle
+    FROM collisions
 ), links AS MATERIALIZED (
     SELECT DISTINCT a.collision_id, b.collision_id AS other
     FROM mentions a JOIN mentions b USING (highway, vehicle)

@@ -95,7 +95,8 @@ WITH tallies AS (
            count(*) FILTER (in_lane NOT IN ('True', 'False')) AS bad_flag,
            count(*) FILTER (p.highway IS NOT NULL AND h.highway IS NULL) AS unknown_highway,
            count(h.highway) FILTER (lane NOT BETWEEN 0 AND lanes::BIGINT - 1) AS lane_range,
-           count(h.highway) FILTER (dist < 0 OR dist >= road_size::BIGINT + max_speed) AS dist_range,
+           count(h.highway) FILTER (dist < 0 OR dist >= road_size::BIGINT + max_speed)
+               AS dist_range,
            (SELECT count(*) - count(DISTINCT (highway, plate, unix_time)) FROM positions
             WHERE highway IS NOT NULL AND plate IS NOT NULL AND unix_time IS NOT NULL) AS "repeat"
     FROM positions p LEFT JOIN highways h ON h.highway = p.highway

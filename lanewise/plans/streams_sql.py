@@ -113,7 +113,8 @@ WHERE NOT exited AND unix_time + 70 <= {_LATEST_TIME} AND NOT EXISTS (
 OUTAGE_ALERTS = f"""{STAGES}
 SELECT highway, unix_time AS gap_start, bool_or(exited) AS after_exit
 FROM points GROUP BY highway, unix_time
-QUALIFY coalesce(lead(unix_time) OVER (PARTITION BY highway ORDER BY unix_time) - unix_time > 10, true)
+WINDOW feed AS (PARTITION BY highway ORDER BY unix_time)
+QUALIFY coalesce(lead(unix_time) OVER feed - unix_time > 10, true)
     AND unix_time + 40 <= {_LATEST_TIME}
 """
 

@@ -43,7 +43,8 @@ FROM motion GROUP BY window_start_s
 """
 
 TOP_SPEEDERS = f"""{STAGES}
-SELECT highway, row_number() OVER (PARTITION BY highway ORDER BY count(*) DESC, plate)::INT AS place,
+SELECT highway,
+       row_number() OVER (PARTITION BY highway ORDER BY count(*) DESC, plate)::INT AS place,
        plate, count(*) AS speeding_windows, max(speed) AS top_speed
 FROM motion WHERE is_speeding GROUP BY highway, plate QUALIFY place <= 10
 """
@@ -53,7 +54,8 @@ SELECT plate, highway, window_start_s, lane, dist, future_position, is_risky FRO
 """
 
 COLLISION_SUMMARY = f"""{STAGES}
-SELECT highway, window_start_s, count(*) AS vehicle_count, count(*) FILTER (is_risky) AS risky_count,
+SELECT highway, window_start_s, count(*) AS vehicle_count,
+       count(*) FILTER (is_risky) AS risky_count,
        coalesce(list(struct_pack(plate, speed) ORDER BY plate) FILTER (is_risky), [])
            AS risky_vehicles
 FROM risks GROUP BY highway, window_start_s

@@ -24,8 +24,8 @@ def build_session(
     spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
     if is_single_machine(spark):
         # Spark's defaults suit a cluster. One machine does best with about one task per core.
-        cores = spark.sparkContext.defaultParallelism
-        _fill_in(spark, {"spark.sql.shuffle.partitions": cores, "spark.sql.files.openCostInBytes": "1m"})
+        _fill_in(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
+        _fill_in(spark, {"spark.sql.files.openCostInBytes": "1m"})
     return spark
 
 

@@ -34,7 +34,8 @@ def read_stream(
     if feed.format == "kafka":
         return kafka_messages(reader.format("kafka").load())
     if feed.format == "ingested":
-        return messages.as_positions(messages.stored(read_ingested(spark, feed.path, **feed.options)))
+        ingested = read_ingested(spark, feed.path, **feed.options)
+        return messages.as_positions(messages.stored(ingested))
     path = feed.path and _watchable(Location(spark, feed.path))
     return reader.format(feed.format).schema(schema or TABLE_SCHEMAS[name]).load(path)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.config import Feed
 from lanewise.sources.files import Location
 
 # Replaced folders stay for this many further replacements, so that running reads can finish.
@@ -39,9 +40,9 @@ class _BatchTable:
         """The number of the latest batch in the table, -1 while there is none."""
         return max((part.last for part in self._parts()), default=-1)
 
-    def size(self) -> int:
-        """Bytes in the table's current files."""
-        return sum(self._location(part).size() for part in self._parts())
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added, while it has a folder of its own."""
+        return self._scan([Part(batch_id, batch_id)])
 
     def _location(self, part: Part) -> Location:
         return self.folder / f"batches={part.first}-{part.last}"
@@ -109,10 +110,6 @@ class AppendTable(_BatchTable):
             return self._scan([])
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).drop("batches")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._scan([Part(batch_id, batch_id)])
-
 
 class SnapshotTable(_BatchTable):
     """A table whose whole content is replaced by each batch."""
@@ -156,6 +153,10 @@ class KeyedTable(_BatchTable):
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge the rows into the table; false if this batch had been merged before."""
+        return self.upsert_merged(self.merge(rows), batch_id)
+
+    def upsert_merged(self, rows: DataFrame, batch_id: int) -> bool:
+        """The same for rows that need no merging among themselves."""
         parts = self._parts()
         if parts and batch_id <= parts[-1].last:
             return False
@@ -164,23 +165,23 @@ class KeyedTable(_BatchTable):
         self._store(rows, Part(batch_id, batch_id))
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows of all keys."""
-        parts = self._parts()
+    def read(self, through: int | None = None) -> DataFrame:
+        """The current rows of all keys, or those as of a recent batch."""
+        parts = self._parts(through)
         return self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def split_latest(self) -> tuple[DataFrame, DataFrame]:
-        """The stored rows, unmerged: those of all earlier batches, and those of the latest."""
-        parts = self._parts()
-        return self._scan(parts[:-1]), self._scan(parts[-1:])
-
     def _store(self, rows: DataFrame, part: Part) -> None:
-        if self._commit(self.merge(rows), part):
+        if self._commit(rows, part):
             self._written.add(part)
 
     def _compact(self, parts: list[Part]) -> None:
         sizes = [self._location(part).size() for part in parts]
         outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
         merged = parts[next(outgrown, -2) :]
-        self._store(self._scan(merged), Part(merged[0].first, merged[-1].last))
+        self._store(self.merge(self._scan(merged)), Part(merged[0].first, merged[-1].last))
         self._retire(merged)
+
+
+def publish(rows: DataFrame, target: Feed) -> None:
+    """Send rows to an outside system, at least once. One that upserts by key keeps the latest."""
+    rows.write.format(target.format).options(**target.options).mode("append").save(target.path)

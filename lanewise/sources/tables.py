@@ -22,9 +22,9 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return Location(spark, table_path(data_dir, name)).size()
 
 
-def estimated_rows(size: int) -> int:
-    """About how many rows of telemetry fit in Parquet files of this many bytes."""
-    return size // BYTES_PER_ROW
+def estimated_rows(spark: SparkSession, data_dir: str, name: str) -> int:
+    """About how many rows the table has, judged by its size so that no job is needed."""
+    return table_bytes(spark, data_dir, name) // BYTES_PER_ROW
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lanewise.operators.counts import distinct_estimate
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import job_folder
 from lanewise.sources.sinks import SnapshotTable
-from lanewise.streaming.runner import StreamJob, for_each_batch
+from lanewise.streaming.runner import StreamJob, announce, for_each_batch
 
 # Live, the dashboard's figures are refreshed at most this often.
 REFRESH_S = 2
@@ -29,8 +29,7 @@ def keep_distinct_count(positions: DataFrame, metric: str, config: JobConfig) ->
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         written = table.replace(batch, batch_id)
-        if config.console:
-            table.read().show()
+        announce(table.read, config)
         return written
 
     def read() -> DataFrame:
@@ -47,7 +46,7 @@ def keep_dashboard(positions: DataFrame, config: JobConfig) -> StreamJob:
     """
     spark = positions.sparkSession
     folder = job_folder(spark, config, "dashboard")
-    inner = replace(config, output=folder.path)
+    inner = replace(config, output=folder.path, console=False, publish=None)
     counters = [keep_distinct_count(positions, metric, inner) for metric in COUNTED_COLUMNS]
     table = SnapshotTable(folder / "table", "highways_count bigint, vehicle_count bigint")
     counting = StreamJob([query for job in counters for query in job.queries], table.read)
@@ -56,6 +55,7 @@ def keep_dashboard(positions: DataFrame, config: JobConfig) -> StreamJob:
         current = side_by_side(*(job.read() for job in counters))
         if table.last_batch() < 0 or current.first() != table.read().first():
             table.replace(current.toDF("highways_count", "vehicle_count"))
+            announce(table.read, config)
 
     if not config.live:
         counting.wait()
@@ -69,7 +69,8 @@ def keep_dashboard(positions: DataFrame, config: JobConfig) -> StreamJob:
 
 def metric_table(folder: Location, *figures: str, sketches: Iterable[str] = ()) -> SnapshotTable:
     """A one-record table of the figures, some of which may have a ``_sketch`` column too."""
-    columns = [f"{name} bigint" for name in figures] + [f"{name}_sketch binary" for name in sketches]
+    columns = [f"{name} bigint" for name in figures]
+    columns += [f"{name}_sketch binary" for name in sketches]
     return SnapshotTable(folder, ", ".join(["metric_id int", *columns]))
 
 

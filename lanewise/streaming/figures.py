@@ -12,11 +12,10 @@ from lanewise.sources.feeds import read_ingested
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import job_folder
 from lanewise.sources.sinks import SnapshotTable
-from lanewise.sources.tables import estimated_rows
 from lanewise.streaming.dashboard import REFRESH_S, metric_record, metric_table, side_by_side
 from lanewise.streaming.ingest import ingest_messages
 from lanewise.streaming.revisions import GROUP_SCHEMA, WindowTails
-from lanewise.streaming.runner import StreamJob, for_each_batch
+from lanewise.streaming.runner import StreamJob, announce, for_each_batch
 
 OUTCOMES = ("stored", "quarantined")
 FLAGS = ("speeding", "risky")
@@ -34,9 +33,14 @@ def keep_traffic_figures(queue: DataFrame, config: JobConfig) -> StreamJob:
         ingest.wait()
 
     figures = TrafficFigures(folder, config.motion)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        figures.add(batch, batch_id)
+        announce(figures.read, config)
+
     store = read_ingested(spark, (folder / "ingest/table").path)
     paced = replace(config, trigger_s=max(config.trigger_s, REFRESH_S))
-    following = for_each_batch(store, figures.add, folder, paced)
+    following = for_each_batch(store, write, folder, paced)
     return StreamJob([*ingest.queries, following], figures.read)
 
 
@@ -58,7 +62,7 @@ class TrafficFigures:
     def add(self, ingested: DataFrame, batch_id: int) -> None:
         """Take in new messages. Repeating a batch after a failure completes the steps left."""
         revision = self.tails.add(motion.windowed(messages.stored(ingested), self.params), batch_id)
-        listed = revision.apply(self.lists.read(batch_id - 1), self._flagged(revision.samples()))
+        listed = revision.apply(self.lists.read(batch_id - 1), self._flagged(revision.after))
         self.lists.replace(listed, batch_id, partition_by=["flag"])
         self.volumes.replace(_volumes(self.volumes.read(batch_id - 1), ingested), batch_id)
 
@@ -71,12 +75,11 @@ class TrafficFigures:
         volumes = self.volumes.read(batch_id).select(*OUTCOMES, *COUNTED)
         return side_by_side(volumes, self.alerts.read(batch_id))
 
-    def _flagged(self, samples: DataFrame) -> DataFrame:
-        sample = thin_sample(samples, estimated_rows(self.tails.table.size()))
+    def _flagged(self, tails: DataFrame) -> DataFrame:
+        projections = motion.with_projection(tails, self.params)
+        risks = motion.with_risk(projections, thin_sample(projections, tails.count()))
         flags = F.array_compact(F.array(*(F.when(F.col(f"is_{flag}"), flag) for flag in FLAGS)))
-        return motion.risks(samples, self.params, sample).select(
-            *motion.VEHICLE_WINDOW, "speed", F.explode(flags).alias("flag")
-        )
+        return risks.select(*motion.VEHICLE_WINDOW, "speed", F.explode(flags).alias("flag"))
 
 
 def _volumes(previous: DataFrame, ingested: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def _volumes(previous: DataFrame, ingested: DataFrame) -> DataFrame:
     arrived = metric_record(
         ingested,
         *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
-        *(counts.distinct_sketch(column).alias(f"{name}_sketch") for name, column in COUNTED.items()),
+        *(counts.distinct_sketch(COUNTED[name]).alias(f"{name}_sketch") for name in COUNTED),
     )
     sketches = {name: F.hll_union_agg(f"{name}_sketch") for name in COUNTED}
     return metric_record(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import bucket
-from lanewise.operators.motion import SAMPLE
+from lanewise.operators import motion
 from lanewise.operators.ordering import greatest_rows
 from lanewise.rules import HOUR_S, VEHICLE
 from lanewise.sources.files import Location
@@ -28,47 +28,45 @@ MAX_PICKED_HOURS = 48
 
 @dataclass(frozen=True)
 class Revision:
-    """What a batch brings: its ``arrived`` samples, and the ``earlier`` ones of the same groups."""
+    """The tails of the groups that a batch touched, ``before`` and ``after`` it."""
 
     scope: Sequence[str]
-    arrived: DataFrame
-    earlier: DataFrame
-
-    def samples(self) -> DataFrame:
-        """All that is needed to compute the touched groups afresh."""
-        return self.arrived.unionByName(self.earlier)
-
-    def new_groups(self) -> DataFrame:
-        """The groups that no earlier batch had."""
-        return self.arrived.select(*self.scope).subtract(self.earlier.select(*self.scope))
+    before: DataFrame
+    after: DataFrame
 
     def apply(self, previous: DataFrame, recomputed: DataFrame) -> DataFrame:
         """The previous results, with those of the touched groups replaced."""
-        return recomputed.unionByName(previous.join(self.arrived, list(self.scope), "left_anti"))
+        return recomputed.unionByName(previous.join(self.before, list(self.scope), "left_anti"))
 
 
 class WindowTails:
-    """The last ``k`` samples of each vehicle in each window.
+    """The last ``k`` points of each vehicle in each window.
 
     ``scope`` names the columns of a group within which a new sample can change a result.
     """
 
     def __init__(self, folder: Location, k: int, scope: Sequence[str]) -> None:
+        self.k = k
         self.scope = scope
+        points = ", ".join(f"t{place} double, d{place} int" for place in range(1, k + 1))
         # With the window as the first key the files are in time order, so a read can skip hours.
         self.table = KeyedTable(
             folder,
-            f"{GROUP_SCHEMA}, unix_time double, dist int, lane int",
-            lambda samples: greatest_rows(samples, ["window_start_s", *VEHICLE], SAMPLE, k),
+            f"{GROUP_SCHEMA}, {points}, lane int, batch_id bigint",
+            lambda tails: greatest_rows(tails, ["window_start_s", *VEHICLE], ["batch_id"]),
         )
 
     def add(self, samples: DataFrame, batch_id: int) -> Revision:
         """Take in a batch. Repeating it after a failure gives the same revision again."""
-        self.table.upsert(samples, batch_id)
-        earlier, arrived = self.table.split_latest()
+        before = self.table.read(through=batch_id - 1)
         if batch_id:
-            earlier = earlier.filter(_is_in_hours_of(arrived))
-        return Revision(self.scope, arrived, earlier.join(arrived, list(self.scope), "left_semi"))
+            touched = samples.select(*self.scope).distinct()
+            before = before.filter(_is_in_hours_of(samples)).join(touched, touched.columns, "semi")
+
+        after = motion.last_points(samples.unionByName(motion.as_samples(before, self.k)), self.k)
+        stamped = after.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.table.upsert_merged(stamped.sortWithinPartitions("window_start_s"), batch_id)
+        return Revision(self.scope, before, self.table.read_batch(batch_id))
 
 
 def _is_in_hours_of(samples: DataFrame) -> Column:

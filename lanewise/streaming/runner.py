@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lanewise.config import JobConfig
 from lanewise.session import default_settings, is_single_machine
 from lanewise.sources.files import Location
+from lanewise.sources.sinks import publish
 
 _STREAMING = "spark.sql.streaming"
 _STATE = f"{_STREAMING}.stateStore"
@@ -73,6 +74,14 @@ def for_each_batch(
     return _start(writer, folder, config, waits_for_watermark=output_mode == "append")
 
 
+def announce(read: Callable[[], DataFrame], config: JobConfig) -> None:
+    """Print a running summary and send it on, as far as the configuration asks for either."""
+    if config.console:
+        read().show(truncate=False)
+    if config.publish:
+        publish(read(), config.publish)
+
+
 def _start(
     writer: DataStreamWriter, folder: Location, config: JobConfig, waits_for_watermark: bool
 ) -> StreamingQuery:
@@ -92,9 +101,9 @@ def _settings(spark: SparkSession, config: JobConfig, waits_for_watermark: bool)
     settings = {
         # State goes to disk, as a backlog's open windows need not fit in the executors' heaps.
         f"{_STATE}.providerClass": f"{_SPARK_CLASSES}.state.RocksDBStateStoreProvider",
-        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": config.live,
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": True,
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": config.live,
-        f"{_STATE}.unloadOnCommit": not config.live,
+        f"{_STATE}.unloadOnCommit": not needs_closing_batch,
         # Without this, all reports of one vehicle reach one task before any session is merged.
         f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": True,
         f"{_STREAMING}.noDataMicroBatches.enabled": needs_closing_batch,

@@ -11,7 +11,7 @@ from lanewise.sources.files import Location
 from lanewise.sources.scratch import job_folder
 from lanewise.sources.sinks import KeyedTable, SnapshotTable
 from lanewise.streaming.revisions import GROUP_SCHEMA, WindowTails
-from lanewise.streaming.runner import StreamJob, for_each_batch
+from lanewise.streaming.runner import StreamJob, announce, for_each_batch
 
 
 def keep_highway_totals(positions: DataFrame, config: JobConfig) -> StreamJob:
@@ -34,7 +34,8 @@ def keep_highway_totals(positions: DataFrame, config: JobConfig) -> StreamJob:
         totals.schema,
         lambda rows: greatest_rows(rows, ["highway"], ["total_rows"]),
     )
-    return StreamJob([for_each_batch(totals, table.upsert, folder, config, "update")], table.read)
+    query = for_each_batch(totals, table.upsert_merged, folder, config, "update")
+    return StreamJob([query], table.read)
 
 
 def keep_fleet_summary(positions: DataFrame, config: JobConfig) -> StreamJob:
@@ -44,8 +45,7 @@ def keep_fleet_summary(positions: DataFrame, config: JobConfig) -> StreamJob:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summary.add(batch, batch_id)
-        if config.console:
-            summary.read().show(truncate=False)
+        announce(summary.read, config)
 
     samples = motion.windowed(tracks.reports(positions), config.motion)
     return StreamJob([for_each_batch(samples, write, folder, config)], summary.read)
@@ -63,13 +63,14 @@ class FleetSummary:
     def add(self, samples: DataFrame, batch_id: int) -> None:
         """Take in a batch. Repeating it after a failure completes the steps that were left."""
         revision = self.tails.add(samples, batch_id)
-        speeding = motion.speeding(motion.speeds(revision.samples(), self.params))
+        speeding = motion.speeding(motion.with_speed(revision.after, self.params))
         self.speeding.replace(revision.apply(self.speeding.read(batch_id - 1), speeding), batch_id)
 
         tallies = (
             self.totals.read(batch_id - 1)
             .withColumn("speeding_count", F.lit(0))
-            .union(revision.new_groups().select(F.lit(1), F.lit(0)))
+            .union(revision.before.select(F.lit(-1), F.lit(0)))
+            .union(revision.after.select(F.lit(1), F.lit(0)))
             .union(self.speeding.read(batch_id).select(F.lit(0), F.lit(1)))
         )
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns]

@@ -64,7 +64,7 @@ def append_silence_alerts(positions: DataFrame, config: JobConfig) -> StreamJob:
 
 
 def append_outage_alerts(positions: DataFrame, config: JobConfig) -> StreamJob:
-    """Append an alert whenever a whole highway has sent nothing for longer than a feed may pause."""
+    """Append an alert whenever a whole highway is quiet for longer than a feed may pause."""
     rows = (
         _by_session(positions, config, ["highway"], presence.OUTAGE_S)
         .agg(F.max("unix_time").alias("gap_start"), presence.ends_in_exit().alias("after_exit"))

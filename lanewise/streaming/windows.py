@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.config import JobConfig, MotionParams
-from lanewise.functions.kernels import chunks, latest_samples
+from lanewise.functions.kernels import chunks, slide_tails
 from lanewise.operators import counts, motion, tracks
 from lanewise.operators.hotspots import thin_sample
 from lanewise.operators.motion import MOTION_COLUMNS, RISK_COLUMNS, SAMPLE, VEHICLE_WINDOW
@@ -16,6 +16,7 @@ from lanewise.streaming.watermarks import CLOCK, with_window_clock
 
 SAMPLES_PER_CHUNK = 250_000
 _TAIL = 3
+_SAMPLE_TYPE = "struct<unix_time: double, dist: int, lane: int>"
 
 
 def motion_stream(positions: DataFrame, config: JobConfig) -> DataFrame:
@@ -29,9 +30,9 @@ def motion_stream(positions: DataFrame, config: JobConfig) -> DataFrame:
     samples = tracks.reports(positions).select(*VEHICLE, *SAMPLE)
     thinned = samples.mapInArrow(
         lambda batches: (
-            latest_samples(chunk, slide_s, _TAIL) for chunk in chunks(batches, SAMPLES_PER_CHUNK)
+            slide_tails(chunk, slide_s, _TAIL) for chunk in chunks(batches, SAMPLES_PER_CHUNK)
         ),
-        f"{samples.schema.toDDL()}, reports bigint",
+        f"{samples.schema.toDDL()}, reports bigint, tail array<{_SAMPLE_TYPE}>",
     )
     last_points = {"lane": F.get("tail", 0).lane}
     for back in range(_TAIL):
@@ -42,7 +43,7 @@ def motion_stream(positions: DataFrame, config: JobConfig) -> DataFrame:
         .groupBy(*VEHICLE, _window(config.motion))
         .agg(
             F.sum("reports").alias("reports"),
-            F.sort_array(F.collect_list(F.struct(*SAMPLE)), asc=False).alias("tail"),
+            F.sort_array(F.flatten(F.collect_list("tail")), asc=False).alias("tail"),
         )
         .withColumns({"window_start_s": _window_start(), **last_points})
     )

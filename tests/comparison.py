@@ -27,7 +27,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
-    """The same columns in the same order and the same rows in any order, to floating-point noise."""
+    """The same columns in order and the same rows in any order, to floating-point noise."""
     actual, expected = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key)
         for side in (actual, expected)
@@ -54,7 +54,8 @@ def _sort_key(row: dict) -> tuple:
         for value in row.values()
         if not isinstance(value, float | list)
     ]
-    return exact, [(math.isnan(v), 0 if math.isnan(v) else v) for v in row.values() if isinstance(v, float)]
+    floats = [value for value in row.values() if isinstance(value, float)]
+    return exact, [(True, 0) if math.isnan(value) else (False, value) for value in floats]
 
 
 def _matches(got, wanted) -> bool:

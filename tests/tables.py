@@ -191,7 +191,7 @@ def _awkward_changes(rng: random.Random, positions: list[dict]) -> list[dict]:
         "highway": ["A1", "12", 12, {"name": "A1"}],
         "lane": [1, -1, "2", "02", "+2", " 2", 1.0, "1.0", True, INT_MAX + 1, str(INT_MIN), None],
         "dist": [5, 40.5, "x", INT_MAX, 10**30, "1e2"],
-        "unix_time": ["1741618800.884794", 1741618838.463877, 17, "1e3", "unset", "NaN", ".5", False],
+        "unix_time": [f"{T0}.884794", T0 + 0.463877, 17, "1e3", "unset", "NaN", ".5", False],
         "Plate": ["other"],
         "retries": [1, 10**25, 10**45, None],
         "ratio": [1, 0.5],

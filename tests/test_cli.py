@@ -50,5 +50,11 @@ def test_a_streaming_job_prints_its_summary_after_each_batch(spark, steady_car,
     assert capsys.readouterr().out.count("speeding_count") == 2
 
 
+def test_a_counter_publishes_its_record(spark, steady_car, folder):
+    target = ["format=json", f"path={folder.path}"]
+    cli.main(["stream_vehicles_upsert", "--data", steady_car, "--publish", *target])
+    assert spark.read.json(folder.path).collect() == [(1, 1)]
+
+
 def test_the_cluster_check_gets_all_its_darts_back(spark):
     assert cluster_check(spark).collect() == [(100_000, pytest.approx(math.pi, abs=0.04))]

@@ -47,7 +47,8 @@ def assert_percentiles_are_close(row, values, percents):
     slack = 0.001 * len(values) + 1
     for percent in percents:
         estimate = row[f"p{percent}"]
-        first, last = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
+        first = bisect.bisect_left(values, estimate) + 1
+        last = bisect.bisect_right(values, estimate)
         assert first <= last, "the estimate is not one of the values"
         assert first - slack <= len(values) * percent / 100 <= last + slack
 

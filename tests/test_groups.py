@@ -27,7 +27,8 @@ def test_components_that_span_many_chunks_are_joined(spark):
     for scope, node, component in connected_components(frame, ["scope"], 60).collect():
         found[scope][component].append(node)
     for scope, pairs in edges.items():
-        assert sorted(map(sorted, found[scope].values())) == sorted(map(sorted, components_of(pairs)))
+        expected = sorted(map(sorted, components_of(pairs)))
+        assert sorted(map(sorted, found[scope].values())) == expected
 
 
 @pytest.fixture(scope="module")
@@ -55,4 +56,5 @@ def test_crowds_give_the_same_convoys_without_listing_their_meetings(
 
 def test_the_method_for_crowds_is_exact_on_any_traffic(spark, awkward, monkeypatch):
     monkeypatch.setattr(convoys, "MAX_FULLEST_ZONE", 0)
-    assert_same_rows(roads.convoy_groups(spark, awkward), sql_rows(awkward, roads_sql.CONVOY_GROUPS))
+    expected = sql_rows(awkward, roads_sql.CONVOY_GROUPS)
+    assert_same_rows(roads.convoy_groups(spark, awkward), expected)

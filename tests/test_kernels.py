@@ -1,6 +1,7 @@
 """The in-task kernels against plain loops, on generated rows."""
 
 import itertools
+import statistics
 
 import pyarrow as pa
 import pytest
@@ -29,16 +30,16 @@ def test_whole_groups_keep_all_rows_and_split_no_key(keys, batch_rows, chunk_row
 
 @generated
 @given(st.lists(st.tuples(st.sampled_from("ab"), st.floats(0, 45), small, small), min_size=1))
-def test_latest_samples_keep_the_tail_and_the_count_of_each_slide(rows):
-    def by_slide(samples):
-        groups = itertools.groupby(sorted(samples), lambda row: (row[0], row[1] // 15))
-        return {slide: list(group) for slide, group in groups}
+def test_slide_tails_hold_the_count_and_the_last_samples_of_each_slide(rows):
+    slides = itertools.groupby(sorted(rows), lambda row: (row[0], row[1] // 15))
+    groups = [list(group) for _, group in slides]
+    expected = [(*group[-1], "A1", len(group), [row[1:] for row in group[-3:]]) for group in groups]
 
-    samples = batch_of([("A1", *row) for row in rows], "highway", "plate", "unix_time", "dist", "lane")
-    kept = by_slide(tuple(r.values())[1:] for r in kernels.latest_samples(samples, 15, 3).to_pylist())
-    for slide, group in by_slide(rows).items():
-        assert [row[:-1] for row in kept[slide]] == group[-3:]
-        assert sum(row[-1] for row in kept[slide]) == len(group)
+    names = ("plate", "unix_time", "dist", "lane", "highway")
+    found = kernels.slide_tails(batch_of([(*row, "A1") for row in rows], *names), 15, 3).to_pylist()
+    for row in found:
+        row["tail"] = [tuple(sample.values()) for sample in row["tail"]]
+    assert sorted(tuple(row.values()) for row in found) == expected
 
 
 @generated
@@ -53,8 +54,9 @@ def test_local_roots_point_at_the_least_rank_of_each_component(edges):
 @given(st.lists(st.tuples(st.integers(0, 2), small, st.just(1), small, st.booleans()), min_size=1))
 def test_flow_speed_weighs_every_vehicle_at_or_ahead(rows):
     def flow_speed(road, dist):
-        ahead = [(1 / (1 + (r[1] - dist) ** 2), r[3]) for r in rows if r[0] == road and r[1] >= dist]
-        return sum(weight * speed for weight, speed in ahead) / sum(weight for weight, _ in ahead)
+        ahead = [row for row in rows if row[0] == road and row[1] >= dist]
+        weights = [1 / (1 + (row[1] - dist) ** 2) for row in ahead]
+        return statistics.fmean([row[3] for row in ahead], weights)
 
     loads = batch_of(sorted(rows), "road", "dist", "vehicles", "cells", "is_own")
     expected = [flow_speed(road, dist) for road, dist, *_, is_own in sorted(rows) if is_own]

@@ -57,9 +57,11 @@ def test_a_field_of_the_wrong_kind_is_null_and_spares_the_others(frame):
 
 
 def test_only_one_complete_object_is_a_document(frame):
-    usable = ["{}", ' {"a": [1, {"b": null}]}\n']
-    unusable = [None, "", "[{}]", "null", '{"a": 1', "{} x", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
-    changes = frame([change("insert", "id", 0, doc) for doc in usable + unusable], "position_changes")
+    usable = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
+    unusable = [None, "", "[{}]", "null", '{"a": 1', "{'a': 1}", '{"a": NaN}']
+    followed = ["{} x", "{},{}", "{}]"]
+    events = [change("insert", "id", 0, text) for text in usable + unusable + followed]
+    changes = frame(events, "position_changes")
     found = messages.with_document_fields(changes).filter("has_document")
     assert [row.full_document for row in found.collect()] == usable
 

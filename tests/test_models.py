@@ -92,7 +92,8 @@ def test_styles_explain_much_of_the_variance(spark, recorded, config):
     habits = np.array([[row[name] for name in HABITS] for row in rows])
     scaled, styles = habits / habits.std(axis=0), np.array([row["style_no"] for row in rows])
     clusters = [scaled[styles == style] for style in range(STYLES)]
-    assert sum(cluster.var(axis=0).sum() * len(cluster) for cluster in clusters) <= 0.5 * scaled.size
+    within = sum(cluster.var(axis=0).sum() * len(cluster) for cluster in clusters)
+    assert within <= 0.5 * scaled.size
 
     _, scaler, centres = PipelineModel.load(saved(config, "model")).stages
     assert scaler.mean.toArray() == pytest.approx(habits.mean(axis=0))
@@ -127,7 +128,8 @@ def test_odd_trips_stand_out_for_the_right_reason(spark, tmp_path):
 
     scores = rows_of(learning.trip_anomaly_scores(spark, data_dir))
     assert len(scores) == 63
-    assert {(r["plate"], r["main_signal"], r["suspect"]) for r in scores if r["anomaly_score"] > 3} == {
+    unusual = [row for row in scores if row["anomaly_score"] > 3]
+    assert {(row["plate"], row["main_signal"], row["suspect"]) for row in unusual} == {
         ("weaver", "lane_change_rate", "driving"),
         ("jumper", "impossible_move_rate", "sender"),
     }

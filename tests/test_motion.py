@@ -64,7 +64,7 @@ def test_only_the_next_vehicle_in_the_lane_is_a_risk(first_window):
         *track("unknown", 21, lane=2),
         *track("beyond", 22, 22, 22, lane=2),
     ]
-    rows = first_window(motion.risks, reports)
+    rows = first_window(lambda *args: motion.with_risk(motion.projections(*args)), reports)
     assert [plate for plate, row in rows.items() if row["is_risky"]] == ["closing"]
 
 

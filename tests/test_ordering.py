@@ -56,7 +56,8 @@ def test_only_rows_near_an_edge_are_lent_to_the_adjacent_block(frame):
     times = {"early": 3, "middle": BLOCK_S / 2, "late": BLOCK_S - 10}
     reports = frame([position(plate, at, 0) for plate, at in times.items()])
     lent = in_blocks(reports, look_back_s=10, look_ahead_s=5).filter("not is_own")
-    assert {row.plate: row.block - T0 // BLOCK_S for row in lent.collect()} == {"early": -1, "late": 1}
+    borrowers = {row.plate: row.block - T0 // BLOCK_S for row in lent.collect()}
+    assert borrowers == {"early": -1, "late": 1}
 
 
 def test_only_the_hot_group_is_cut_and_its_pieces_are_small_ranges(cut):
@@ -89,7 +90,8 @@ def test_lent_neighbours_reach_across_pieces_shorter_than_the_depth(lopsided, cu
 
 
 def test_lent_totals_show_each_piece_its_whole_group_once(lopsided, cut):
-    lent = hotspots.lend_totals(cut.withColumn("cell", cut.at % 7), ["key"], ["cell"], {"value": F.sum})
+    in_cells = cut.withColumn("cell", F.col("at") % 7)
+    lent = hotspots.lend_totals(in_cells, ["key"], ["cell"], {"value": F.sum})
     seen = lent.groupBy("key", PIECE).agg(F.sum("value")).drop(PIECE).distinct()
     assert_same_rows(seen, lopsided.groupBy("key").agg(F.sum("value")))
 

@@ -125,7 +125,8 @@ def test_a_report_is_refused_only_beyond_the_allowed_lateness(spark, tmp_path, c
 def test_a_job_can_follow_the_table_that_the_ingest_writes(spark, tmp_path, config):
     data_dir = add_rows(tmp_path, position_messages=[*closing_in(), message("cut sh")])
     streams.stream_ingest_append(spark, data_dir, config)
-    chained = replace(config, feeds={"positions": Feed(f"{config.output}/ingest/table", "ingested")})
+    store = Feed(f"{config.output}/ingest/table", "ingested")
+    chained = replace(config, feeds={"positions": store})
     latest = streams.stream_latest_positions(spark, data_dir, chained)
     assert {row.plate: row.dist for row in latest.collect()} == {"fast": 20, "parked": 22}
 
@@ -136,7 +137,7 @@ def test_the_chain_gives_the_figures_of_all_messages(spark, data_dir):
     assert rows_of(streams.messages_to_dashboard(spark, data_dir)) == [exact | estimates]
 
 
-def test_the_chain_withdraws_an_alert_despite_a_failure_midway(spark, tmp_path, config, monkeypatch):
+def test_the_chain_withdraws_an_alert_despite_a_failure(spark, tmp_path, config, monkeypatch):
     def run():
         return tuple(streams.messages_to_dashboard(spark, str(tmp_path), config).first())
 
@@ -174,7 +175,8 @@ def test_the_live_dashboard_follows_new_reports(spark, tmp_path, config):
 def test_the_live_chain_starts_on_an_empty_queue(spark, tmp_path, config):
     live = replace(config, live=True)
     (tmp_path / "position_messages.parquet").mkdir()
-    job = figures.keep_traffic_figures(read_stream(spark, tmp_path, "position_messages", live), live)
+    queue = read_stream(spark, str(tmp_path), "position_messages", live)
+    job = figures.keep_traffic_figures(queue, live)
     try:
         wait_until(job, (0, 0, 0, 0, 0, 0))
         add_rows(tmp_path, position_messages=closing_in())
