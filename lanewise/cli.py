@@ -1,14 +1,16 @@
-"""The command line: ``python -m lanewise JOB --data FOLDER [--output FOLDER] [--live]``."""
+"""The command line: ``python -m lanewise JOB... --data FOLDER [--output FOLDER] [--live]``."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from lanewise.catalog import JOBS, keeps_own_tables, run_job
 from lanewise.config import DEFAULT_CONFIG, DEFAULT_MOTION, Feed, JobConfig, MotionParams
+from lanewise.plans.inputs import shared_stages
 from lanewise.session import build_session
 from lanewise.sources.schemas import TABLE_SCHEMAS
 from lanewise.sources.scratch import job_folder
@@ -16,7 +18,7 @@ from lanewise.sources.sinks import SnapshotTable, publish
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show the start of its result. A missing or unknown job name is an error."""
+    """Run the named jobs and show the start of each result. A missing or unknown name fails."""
     parser = build_parser()
     args = parser.parse_args(argv)
     try:
@@ -26,11 +28,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lanewise").setLevel(logging.INFO)
-    spark = build_session(f"lanewise {args.job}", args.master)
-    result = run_job(spark, args.job, args.data, config)
-    if not keeps_own_tables(args.job):
-        result = _deliver(result, args.job, config)
-    result.show(args.show, truncate=40)
+    spark = build_session(" ".join(["lanewise", *args.jobs]), args.master)
+    spark.sparkContext.setLogLevel(args.log_level)
+    with shared_stages(spark, args.data, config.motion) if args.share_stages else nullcontext():
+        for job in args.jobs:
+            result = run_job(spark, job, args.data, config)
+            if not keeps_own_tables(job):
+                result = _deliver(result, job, config)
+            print(job)
+            result.show(args.show, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,11 +48,17 @@ def build_parser() -> argparse.ArgumentParser:
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help="the jobs to run")
     parser.add_argument("--data", default=".", help="folder that holds the tables as NAME.parquet")
     parser.add_argument("--output", help="folder for results, tables, models and checkpoints")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--log-level", default="WARN", metavar="LEVEL", help="of Spark's own log")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+    parser.add_argument(
+        "--share-stages",
+        action="store_true",
+        help="cache steps, trips and the like, for running many batch jobs at once",
+    )
     parser.add_argument(
         "--publish",
         nargs="+",
@@ -79,6 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def config_from(args: argparse.Namespace) -> JobConfig:
     """The job configuration that the parsed arguments describe."""
+    if args.live and len(args.jobs) > 1:
+        raise ValueError("a live job never ends, so --live takes only one")
     feeds = {table: _feed(settings) for table, *settings in args.feed}
     if not feeds.keys() <= TABLE_SCHEMAS.keys():
         raise ValueError(f"--feed takes one of the tables {', '.join(TABLE_SCHEMAS)}")

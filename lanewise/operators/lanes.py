@@ -161,8 +161,10 @@ def open_entry_lanes(snapshot: DataFrame, register: DataFrame, clearance: int =
     roads = (
         with_road(snapshot, register, "lanes")
         .filter(F.col("lanes") > 0)
+        .select(*ROAD_CYCLE, "lanes", F.when(closes, F.col("lane")).alias("closed"))
+        .distinct()
         .groupBy(*ROAD_CYCLE, "lanes")
-        .agg(F.collect_set(F.when(closes, F.col("lane"))).alias("closed"))
+        .agg(F.collect_list("closed").alias("closed"))
     )
     open_lanes = F.array_except(F.sequence(F.lit(0), F.col("lanes") - 1), "closed")
     return roads.select("highway", "cycle_no", F.explode(open_lanes).alias("lane"))

@@ -1,10 +1,14 @@
 """The stages of the position table that most queries start from."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import MotionParams
 from lanewise.operators import hotspots, lanes, motion, tracks
 from lanewise.operators import trips as trip_operators
+from lanewise.sources.scratch import cached
 from lanewise.sources.tables import estimated_rows, read_table
 
 
@@ -79,3 +83,17 @@ def risks(spark: SparkSession, data_dir: str, params: MotionParams) -> DataFrame
     if sample is not None:
         sample = motion.projections(motion.windowed(sample, params), params)
     return motion.with_risk(projections(spark, data_dir, params), sample)
+
+
+@contextmanager
+def shared_stages(spark: SparkSession, data_dir: str, params: MotionParams) -> Iterator[None]:
+    """Within the block, compute each costly stage once however many jobs build on it.
+
+    Spark recognises a cached stage in any later plan, and computes none that no job asks for.
+    """
+    stages = [stage(spark, data_dir) for stage in (steps, trips, moving)]
+    stages += [stage(spark, data_dir, params) for stage in (speeds, projections)]
+    with ExitStack() as stack:
+        for stage in stages:
+            stack.enter_context(cached(stage))
+        yield

@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that a path means the same here as in Spark's readers."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,37 +11,50 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
+        return self.file_system.isFile(self.hadoop_path)
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist yet."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return [entry.getPath().getName() for entry in entries]
 
     def rename_to(self, target: "Location") -> None:
         """Move to a path that must not exist yet."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+
+class OwnFolder:
+    """A folder that this process creates under a new name. No other path is ever deleted."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
+
+    def rename_to(self, target: Location) -> None:
+        """Move to a path that must not exist yet."""
+        self.location.rename_to(target)
+        self.location = target
+
     def remove(self) -> None:
-        """Delete now. Only for folders that this process created."""
-        self._fs.delete(self._path, True)
+        """Delete now."""
+        self.location.file_system.delete(self.location.hadoop_path, True)
 
     def remove_on_exit(self) -> None:
-        """Delete when the application ends. Only for folders that this process created."""
-        self._fs.deleteOnExit(self._path)
+        """Delete when the application ends. The folder must have been written by now."""
+        self.location.file_system.deleteOnExit(self.location.hadoop_path)

@@ -1,7 +1,6 @@
 """Working space in the cluster's shared folder, which outlives the loss of any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import JobConfig
 from lanewise.session import is_single_machine
-from lanewise.sources.files import Location
+from lanewise.sources.files import Location, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -23,16 +22,16 @@ def shared_folder(spark: SparkSession) -> Location:
     if not path:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        own = Location(spark, "file:" + tempfile.mkdtemp(prefix="lanewise-"))
+        own = OwnFolder(Location(spark, f"file:{tempfile.gettempdir()}"), "lanewise")
+        context.setCheckpointDir(own.location.path)
         own.remove_on_exit()
-        context.setCheckpointDir(own.path)
         path = context.getCheckpointDir()
     return Location(spark, path)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> Location:
     """A path in the shared folder that nothing has used yet."""
-    return shared_folder(spark) / f"{name}-{uuid.uuid4().hex}"
+    return OwnFolder(shared_folder(spark), name).location
 
 
 def job_folder(spark: SparkSession, config: JobConfig, name: str) -> Location:
@@ -47,10 +46,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning of Parquet.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder.path)
+    folder = OwnFolder(shared_folder(spark), "scratch")
+    rows.write.parquet(folder.location.path)
     folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.location.path)
 
 
 @contextmanager

@@ -7,7 +7,6 @@ renames and one writer at a time.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.config import Feed
-from lanewise.sources.files import Location
+from lanewise.sources.files import Location, OwnFolder
 
-# Replaced folders stay for this many further replacements, so that running reads can finish.
-GRACE_REPLACEMENTS = 16
+# Replaced folders stay for this many further batches, so that running reads can finish.
+GRACE_BATCHES = 16
 
 
 class Part(NamedTuple):
@@ -33,8 +32,7 @@ class _BatchTable:
     def __init__(self, folder: Location, schema: StructType | str) -> None:
         self.folder = folder
         self.schema = schema
-        self._written: set[Part] = set()
-        self._replaced: list[set[Part]] = []
+        self._written: dict[Part, OwnFolder] = {}
 
     def last_batch(self) -> int:
         """The number of the latest batch in the table, -1 while there is none."""
@@ -64,26 +62,22 @@ class _BatchTable:
         # The limit tells Catalyst that there are no rows, so it drops any join with them.
         return rows if paths else rows.limit(0)
 
-    def _commit(self, rows: DataFrame, part: Part, partition_by: Sequence[str] = ()) -> bool:
-        """Publish the rows as a part, unless it is there already; says whether it was written."""
-        target = self._location(part)
-        if target.exists():
-            return False
-        self._stage(rows, partition_by).rename_to(target)
-        return True
+    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OwnFolder:
+        staging = OwnFolder(self.folder, "_staging")
+        rows.write.partitionBy(list(partition_by)).parquet(staging.location.path)
+        return staging
 
-    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
-        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        rows.write.partitionBy(list(partition_by)).parquet(staging.path)
+    def _commit(self, rows: DataFrame, part: Part, partition_by: Sequence[str] = ()) -> OwnFolder:
+        staging = self._stage(rows, partition_by)
+        staging.rename_to(self._location(part))
         return staging
 
-    def _retire(self, parts: Sequence[Part]) -> None:
-        """Remove replaced parts after a grace period, but only those that this object wrote."""
-        self._replaced.append(self._written.intersection(parts))
-        self._written.difference_update(parts)
-        if len(self._replaced) > GRACE_REPLACEMENTS:
-            for part in self._replaced.pop(0):
-                self._location(part).remove()
+    def _remove_replaced(self, batch_id: int) -> None:
+        """Remove the parts that this object wrote and that were replaced long enough ago."""
+        settled = self._parts(through=batch_id - GRACE_BATCHES)
+        for part in list(self._written):
+            if settled and part.last <= settled[-1].last and part not in settled:
+                self._written.pop(part).remove()
 
 
 class AppendTable(_BatchTable):
@@ -91,15 +85,19 @@ class AppendTable(_BatchTable):
 
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
         """Add the rows; false if this batch had been added before."""
-        return self._commit(rows, Part(batch_id, batch_id), partition_by)
+        part = Part(batch_id, batch_id)
+        if self._location(part).exists():
+            return False
+        self._commit(rows, part, partition_by)
+        return True
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add, as the next batch, the rows whose key the table lacks, if there are any."""
-        batch_id = self.last_batch() + 1
-        missing = rows.join(self.read(), list(keys), "left_anti") if batch_id else rows
         written = Observation()
+        missing = rows.join(self.read(), list(keys), "left_anti")
         staging = self._stage(missing.observe(written, F.count("*").alias("rows")))
         if written.get["rows"]:
+            batch_id = self.last_batch() + 1
             staging.rename_to(self._location(Part(batch_id, batch_id)))
         else:
             staging.remove()
@@ -118,12 +116,12 @@ class SnapshotTable(_BatchTable):
         self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
     ) -> bool:
         """Make the rows the content, by default as the next batch; false for a repeated batch."""
-        earlier = self._parts()
-        part = Part(0, self.last_batch() + 1 if batch_id is None else batch_id)
-        if not self._commit(rows, part, partition_by):
+        latest = self.last_batch()
+        part = Part(0, latest + 1 if batch_id is None else batch_id)
+        if part.last <= latest:
             return False
-        self._written.add(part)
-        self._retire([old for old in earlier if old.last < part.last])
+        self._written[part] = self._commit(rows, part, partition_by)
+        self._remove_replaced(part.last)
         return True
 
     def read(self, through: int | None = None) -> DataFrame:
@@ -162,7 +160,9 @@ class KeyedTable(_BatchTable):
             return False
         if len(parts) > self.max_parts:
             self._compact(parts)
-        self._store(rows, Part(batch_id, batch_id))
+        part = Part(batch_id, batch_id)
+        self._written[part] = self._commit(rows, part)
+        self._remove_replaced(batch_id)
         return True
 
     def read(self, through: int | None = None) -> DataFrame:
@@ -170,16 +170,12 @@ class KeyedTable(_BatchTable):
         parts = self._parts(through)
         return self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def _store(self, rows: DataFrame, part: Part) -> None:
-        if self._commit(rows, part):
-            self._written.add(part)
-
     def _compact(self, parts: list[Part]) -> None:
         sizes = [self._location(part).size() for part in parts]
         outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
         merged = parts[next(outgrown, -2) :]
-        self._store(self.merge(self._scan(merged)), Part(merged[0].first, merged[-1].last))
-        self._retire(merged)
+        wider = Part(merged[0].first, merged[-1].last)
+        self._written[wider] = self._commit(self.merge(self._scan(merged)), wider)
 
 
 def publish(rows: DataFrame, target: Feed) -> None:

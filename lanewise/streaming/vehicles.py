@@ -17,7 +17,9 @@ from lanewise.streaming.runner import StreamJob, append_to_table, for_each_batch
 from lanewise.streaming.watermarks import CLOCK, with_gap_clock
 
 CONTEXT_S = 30
-CONTEXT_SALTS = 8
+
+# Each collision is copied this many times. The number is part of the keys in saved state.
+CONTEXT_SALTS = 16
 
 
 def keep_latest_positions(positions: DataFrame, config: JobConfig) -> StreamJob:

@@ -21,6 +21,7 @@ def steady_car(tmp_path):
         [],
         ["no_such_job"],
         ["fleet_summary", "--slide-s", "7"],
+        ["stream_motion_append", "stream_fleet_summary", "--live"],
         ["stream_motion_append", "--feed", "no_such_table", "path=x"],
     ],
 )
@@ -45,6 +46,12 @@ def test_a_batch_job_writes_its_result(spark, steady_car, folder):
     assert written.select("vehicle_count", "speeding_count").collect() == [(2, 2)]
 
 
+def test_several_jobs_run_in_turn(spark, steady_car, folder):
+    jobs = ["segment_flow", "trip_summary"]
+    cli.main([*jobs, "--data", steady_car, "--output", folder.path, "--share-stages"])
+    assert sorted((folder / "results").names()) == jobs
+
+
 def test_a_streaming_job_prints_its_summary_after_each_batch(spark, steady_car, capsys):
     cli.main(["stream_fleet_summary", "--data", steady_car, "--console", "--max-speed", "1"])
     assert capsys.readouterr().out.count("speeding_count") == 2

@@ -5,8 +5,9 @@ import re
 
 import pytest
 
+from lanewise import MotionParams
 from lanewise.catalog import JOBS
-from lanewise.plans import journeys, traffic, volumes, windows
+from lanewise.plans import inputs, journeys, roads, traffic, volumes, windows
 from lanewise.session import default_settings
 from lanewise.sources import tables
 
@@ -70,3 +71,10 @@ def test_the_register_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(traffic.speeding_by_highway_limit)
     monkeypatch.setattr(tables, "MAX_BROADCAST_REGISTER_BYTES", 100)
     assert "Broadcast" not in plan_of(traffic.speeding_by_highway_limit)
+
+
+def test_jobs_build_on_shared_stages_only_while_these_are_shared(spark, recorded, plan_of):
+    jobs = [traffic.segment_flow, roads.blocker_ahead, windows.top_speeders, windows.collision_risk]
+    with inputs.shared_stages(spark, recorded, MotionParams()):
+        assert all("InMemoryTableScan" in plan_of(job) for job in jobs)
+    assert not any("InMemoryTableScan" in plan_of(job) for job in jobs)

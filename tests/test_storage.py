@@ -39,7 +39,7 @@ def test_a_half_written_batch_is_never_read(folder, versions):
 
 
 def test_only_snapshots_of_the_same_run_are_removed(folder, versions, monkeypatch):
-    monkeypatch.setattr(sinks, "GRACE_REPLACEMENTS", 1)
+    monkeypatch.setattr(sinks, "GRACE_BATCHES", 1)
     SnapshotTable(folder, SCHEMA).replace(versions(a=0))
     table = SnapshotTable(folder, SCHEMA)
     for version in (1, 2, 3):
@@ -49,14 +49,15 @@ def test_only_snapshots_of_the_same_run_are_removed(folder, versions, monkeypatc
     assert sorted(folder.names()) == ["batches=0-0", "batches=0-2", "batches=0-3"]
 
 
-def test_upserts_keep_the_newest_row_through_compaction(folder, versions):
+def test_upserts_keep_the_newest_row_through_compaction(folder, versions, monkeypatch):
+    monkeypatch.setattr(sinks, "GRACE_BATCHES", 1)
     table = KeyedTable(folder, SCHEMA, lambda rows: greatest_rows(rows, ["key"], ["version"]), 2)
     for batch_id, version in enumerate([5, 9, 1, 7, 3]):
         assert table.upsert(versions(**{"shared": version, f"own{batch_id}": 0}), batch_id)
 
     assert not table.upsert(versions(shared=99), 1)
     assert dict(table.read().collect()) == {"shared": 9} | {f"own{n}": 0 for n in range(5)}
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert len(folder.names()) <= 3
 
 
 def test_scratch_copies_go_to_the_shared_folder(spark):
