@@ -35,6 +35,9 @@ FLEET_WEIGHT_TRIPS = 20
 # Signals of a short trip are noisy: at this many points their variance is taken to be doubled.
 NOISY_TRIP_POINTS = 10
 
+# Ordinary trips stay below this score.
+UNUSUAL_SCORE = 3.0
+
 # A move is impossible beyond this multiple of the road's top speed, which allows for coarse clocks.
 MAX_PACE = 2.0
 
@@ -99,10 +102,10 @@ def highway_profiles(signals: DataFrame) -> DataFrame:
 
 
 def score_trips(signals: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the ``main_signal`` behind it and what that signal makes ``suspect``.
+    """Add ``anomaly_score``, the trip's distance from its highway's centre in spreads.
 
-    The score is the trip's distance from its highway's centre, in spreads. Ordinary trips stay
-    below about 3.
+    A trip that ``is_unusual`` also gets the ``main_signal`` behind its score, and what that signal
+    makes ``suspect``.
     """
     trust = F.sqrt(F.col("points") / (F.col("points") + NOISY_TRIP_POINTS))
     deviations = {
@@ -120,8 +123,11 @@ def score_trips(signals: DataFrame, profiles: DataFrame) -> DataFrame:
     score = trust * F.sqrt(sum(deviation**2 for deviation in deviations.values()))
     return (
         signals.join(profiles, "highway")
-        .withColumns({"anomaly_score": score, "worst": F.greatest(*findings)})
-        .select(*signals.columns, "anomaly_score", "worst.main_signal", "worst.suspect")
+        .withColumn("anomaly_score", score)
+        .withColumn("is_unusual", F.col("anomaly_score") > UNUSUAL_SCORE)
+        .withColumn("worst", F.when(F.col("is_unusual"), F.greatest(*findings)))
+        .select(*signals.columns, "anomaly_score", "is_unusual", "worst.*")
+        .drop("deviation")
     )
 
 

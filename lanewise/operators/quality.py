@@ -13,6 +13,7 @@ from lanewise.operators.counts import percentiles
 from lanewise.operators.ordering import running
 from lanewise.operators.tracks import with_road
 from lanewise.rules import EXITED, HOUR_S, ON_ROAD
+from lanewise.sources.scratch import materialize
 
 LATENESS_CHOICES_S = (0, 5, 15, 30, 60, 300, 900, 3600)
 
@@ -136,7 +137,8 @@ def _with_newest_before(reports: DataFrame) -> DataFrame:
     batches = batched.groupBy("batch_s").agg(F.max("unix_time").alias("newest"))
     hour = bucket(F.col("batch_s"), HOUR_S)
     progress = running(batches, [], ["batch_s"], hour, {"newest": F.max})
-    return batched.join(progress.select("batch_s", "newest_before"), "batch_s")
+    # Once written, its size is known, and if it is small the reports are not shuffled at all.
+    return batched.join(materialize(progress.select("batch_s", "newest_before")), "batch_s")
 
 
 def _lag() -> Column:

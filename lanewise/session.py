@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, str | int | bool]
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column expression makes plans slow to build.
@@ -13,19 +15,15 @@ _SETTINGS = {
 
 
 def build_session(
-    app_name: str = "lanewise",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    app_name: str = "lanewise", master: str | None = None, settings: Settings | None = None
 ) -> SparkSession:
     """Start a session. The jobs need no special settings, so any other session works as well."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_single_machine(spark):
-        # Spark's defaults suit a cluster. One machine does best with about one task per core.
-        _fill_in(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
-        _fill_in(spark, {"spark.sql.files.openCostInBytes": "1m"})
+    for key, value in left_unset(spark, single_machine_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -34,19 +32,32 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def single_machine_settings(spark: SparkSession) -> Settings:
+    """About one task per core, where Spark's defaults suit a cluster; nothing on a cluster."""
+    if not is_single_machine(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "1m",
+    }
+
+
+def left_unset(spark: SparkSession, settings: Settings) -> Settings:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply, for the duration of the block, those settings that the session leaves unset."""
-    filled = _fill_in(spark, settings)
+def temporary_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Apply the settings for the duration of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
-
-
-def _fill_in(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -94,7 +94,9 @@ class AppendTable(_BatchTable):
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add, as the next batch, the rows whose key the table lacks, if there are any."""
         written = Observation()
-        missing = rows.join(self.read(), list(keys), "left_anti")
+        # An anti-join alone would shuffle the whole table even for a few rows.
+        present = self.read().join(rows, list(keys), "left_semi")
+        missing = rows.join(present, list(keys), "left_anti")
         staging = self._stage(missing.observe(written, F.count("*").alias("rows")))
         if written.get["rows"]:
             batch_id = self.last_batch() + 1

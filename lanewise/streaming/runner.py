@@ -1,5 +1,6 @@
 """Starting streaming queries with checkpoints, triggers and state settings, and awaiting them."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lanewise.config import JobConfig
-from lanewise.session import default_settings, is_single_machine
+from lanewise.session import (
+    Settings,
+    is_single_machine,
+    left_unset,
+    single_machine_settings,
+    temporary_settings,
+)
 from lanewise.sources.files import Location
 from lanewise.sources.sinks import publish
 
@@ -15,6 +22,9 @@ _STREAMING = "spark.sql.streaming"
 _STATE = f"{_STREAMING}.stateStore"
 _SPARK_CLASSES = "org.apache.spark.sql.execution.streaming"
 
+# A query copies the session's settings as it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -89,27 +99,33 @@ def _start(
         writer = writer.trigger(processingTime=f"{int(config.trigger_s * 1000)} milliseconds")
     else:
         writer = writer.trigger(availableNow=True)
-    # A query copies the session's settings as it starts, so they need not outlast this call.
-    with default_settings(folder.spark, _settings(folder.spark, config, waits_for_watermark)):
-        return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
-
+    writer = writer.option("checkpointLocation", (folder / "checkpoint").path)
 
-def _settings(spark: SparkSession, config: JobConfig, waits_for_watermark: bool) -> dict:
     # A batch without data releases held rows, and moves the watermark on for the next run. A
     # one-off run that holds nothing back has no use for either.
-    needs_closing_batch = waits_for_watermark or config.live or config.output is not None
+    has_closing_batch = waits_for_watermark or config.live or config.output is not None
+    with _STARTING:
+        settings = {
+            **left_unset(folder.spark, _tuning(folder.spark, config.live, has_closing_batch)),
+            f"{_STREAMING}.noDataMicroBatches.enabled": has_closing_batch,
+        }
+        with temporary_settings(folder.spark, settings):
+            return writer.start()
+
+
+def _tuning(spark: SparkSession, live: bool, has_closing_batch: bool) -> Settings:
+    """Settings that change no result, and that the session may therefore overrule."""
     settings = {
         # State goes to disk, as a backlog's open windows need not fit in the executors' heaps.
         f"{_STATE}.providerClass": f"{_SPARK_CLASSES}.state.RocksDBStateStoreProvider",
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": True,
-        f"{_STATE}.rocksdb.trackTotalNumberOfRows": config.live,
-        f"{_STATE}.unloadOnCommit": not needs_closing_batch,
+        f"{_STATE}.rocksdb.trackTotalNumberOfRows": live,
+        f"{_STATE}.unloadOnCommit": not has_closing_batch,
         # Without this, all reports of one vehicle reach one task before any session is merged.
         f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": True,
-        f"{_STREAMING}.noDataMicroBatches.enabled": needs_closing_batch,
+        **single_machine_settings(spark),
     }
     if is_single_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
         # On a local disk, the default manager starts a shell process for every rename.
         settings[f"{_STREAMING}.checkpointFileManagerClass"] = (
             f"{_SPARK_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -5,7 +5,7 @@ import pytest
 
 from lanewise import JobConfig
 from lanewise.operators.hotspots import MAX_GROUP_ROWS
-from lanewise.session import build_session, default_settings
+from lanewise.session import build_session, temporary_settings
 from lanewise.sources.files import Location
 from lanewise.sources.schemas import TABLE_SCHEMAS
 from tests.tables import add_rows, arrow_table, write_awkward_tables
@@ -58,7 +58,7 @@ def data_dir(request):
 @pytest.fixture
 def tiny_groups(spark):
     """Makes a group of a dozen rows count as hot, so that small tables are cut into pieces."""
-    with default_settings(spark, {MAX_GROUP_ROWS: 12}):
+    with temporary_settings(spark, {MAX_GROUP_ROWS: 12}):
         yield
 
 

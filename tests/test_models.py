@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from lanewise.models.openings import OPENING_FEATURES, trip_openings
 from lanewise.models.styles import HABITS, STYLES
 from lanewise.operators import tracks
-from lanewise.plans import learning, learning_sql
+from lanewise.plans import journeys_sql, learning, learning_sql
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.tables import T0, add_rows, position, road
 
@@ -112,6 +112,15 @@ def test_nothing_after_the_third_point_changes_a_feature(frame):
     assert features(known) == features(known + later) != []
 
 
+def test_every_trip_gets_one_finite_anomaly_score(spark, data_dir):
+    scores = rows_of(learning.trip_anomaly_scores(spark, data_dir))
+    trip = ("highway", "plate", "start_time", "points")
+    trips = sql_rows(data_dir, f"SELECT {', '.join(trip)} FROM ({journeys_sql.TRIP_SUMMARY})")
+    assert_same_rows([{name: row[name] for name in trip} for row in scores], trips)
+    assert all(0 <= row["anomaly_score"] < math.inf for row in scores)
+    assert all(row["is_unusual"] == (row["suspect"] is not None) for row in scores)
+
+
 def test_odd_trips_stand_out_for_the_right_reason(spark, tmp_path):
     rng = random.Random(2)
 
@@ -128,7 +137,7 @@ def test_odd_trips_stand_out_for_the_right_reason(spark, tmp_path):
 
     scores = rows_of(learning.trip_anomaly_scores(spark, data_dir))
     assert len(scores) == 63
-    unusual = [row for row in scores if row["anomaly_score"] > 3]
+    unusual = [row for row in scores if row["is_unusual"]]
     assert {(row["plate"], row["main_signal"], row["suspect"]) for row in unusual} == {
         ("weaver", "lane_change_rate", "driving"),
         ("jumper", "impossible_move_rate", "sender"),

@@ -11,7 +11,7 @@ from lanewise.operators import hotspots
 from lanewise.operators.hotspots import PIECE
 from lanewise.operators.ordering import BLOCK_S, in_blocks, running
 from lanewise.plans import inputs
-from lanewise.session import default_settings
+from lanewise.session import temporary_settings
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import T0, position
 
@@ -31,7 +31,7 @@ def lopsided(spark):
 
 @pytest.fixture(scope="module")
 def cut(spark, lopsided):
-    with default_settings(spark, {hotspots.MAX_GROUP_ROWS: 80}):
+    with temporary_settings(spark, {hotspots.MAX_GROUP_ROWS: 80}):
         sample = hotspots.thin_sample(lopsided, ROWS)
     return hotspots.cut_hot_groups(lopsided, sample, ["key"], ["at"])
 

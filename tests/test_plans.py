@@ -8,7 +8,7 @@ import pytest
 from lanewise import MotionParams
 from lanewise.catalog import JOBS
 from lanewise.plans import inputs, journeys, roads, traffic, volumes, windows
-from lanewise.session import default_settings
+from lanewise.session import temporary_settings
 from lanewise.sources import tables
 
 # These run Spark jobs while they are built, so their last plan says little about them.
@@ -29,7 +29,7 @@ def plan_of(spark, recorded, capsys):
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.maxMetadataStringLength": 1000,
         }
-        with default_settings(spark, settings):
+        with temporary_settings(spark, settings):
             job(spark, recorded).explain()
         return capsys.readouterr().out
 

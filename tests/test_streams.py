@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lanewise import Feed
 from lanewise.catalog import JOBS
 from lanewise.plans import streams, streams_sql
+from lanewise.session import temporary_settings
 from lanewise.sources.feeds import read_stream
 from lanewise.sources.sinks import SnapshotTable
 from lanewise.streaming import dashboard, figures
@@ -55,6 +56,11 @@ def wait_until(job, expected):
         time.sleep(0.5)
 
 
+def figures_of(data_dir):
+    (exact,) = sql_rows(data_dir, streams_sql.TRAFFIC_FIGURES)
+    return exact | {name: pytest.approx(exact[name], rel=0.05) for name in figures.COUNTED}
+
+
 def sent(*reports):
     return [message(payload_of(report)) for report in reports]
 
@@ -114,6 +120,14 @@ def test_a_late_report_counts_only_in_windows_that_are_still_open(spark, tmp_pat
     assert run(position("car", 3, 4), position("other", 60, 0)) == {-15: 1, 0: 2}
 
 
+def test_windows_close_whatever_the_session_says_and_the_session_stays_as_it_was(spark, tmp_path):
+    data_dir = add_rows(tmp_path, positions=[position("car", 0, 0), position("car", 60, 0)])
+    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+        before = spark.conf.getAll
+        assert streams.stream_window_vehicles(spark, data_dir).count() == 2
+        assert spark.conf.getAll == before
+
+
 def test_a_report_is_refused_only_beyond_the_allowed_lateness(spark, tmp_path, config):
     first = position("first", 100, 0)
     streams.stream_dedup_reports(spark, add_rows(tmp_path, positions=[first]), config)
@@ -132,9 +146,15 @@ def test_a_job_can_follow_the_table_that_the_ingest_writes(spark, tmp_path, conf
 
 
 def test_the_chain_gives_the_figures_of_all_messages(spark, data_dir):
-    (exact,) = sql_rows(data_dir, streams_sql.TRAFFIC_FIGURES)
-    estimates = {name: pytest.approx(exact[name], rel=0.05) for name in figures.COUNTED}
-    assert rows_of(streams.messages_to_dashboard(spark, data_dir)) == [exact | estimates]
+    assert rows_of(streams.messages_to_dashboard(spark, data_dir)) == [figures_of(data_dir)]
+
+
+def test_the_chain_revises_its_windows_as_stragglers_arrive(spark, recorded, tmp_path, config):
+    queue = sql_rows(recorded, "FROM position_messages")
+    for start in range(3):
+        data_dir = add_rows(tmp_path, position_messages=queue[start::3])
+        result = streams.messages_to_dashboard(spark, data_dir, config)
+    assert rows_of(result) == [figures_of(recorded)]
 
 
 def test_the_chain_withdraws_an_alert_despite_a_failure(spark, tmp_path, config, monkeypatch):
