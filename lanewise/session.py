@@ -36,10 +36,7 @@ def single_machine_settings(spark: SparkSession) -> Settings:
     """About one task per core, where Spark's defaults suit a cluster; nothing on a cluster."""
     if not is_single_machine(spark):
         return {}
-    return {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": "1m",
-    }
+    return {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
 
 
 def left_unset(spark: SparkSession, settings: Settings) -> Settings:

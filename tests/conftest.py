@@ -49,7 +49,7 @@ def empty(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLE_SCHEMAS})
 
 
-@pytest.fixture(params=["recorded", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["recorded", "awkward", "empty"])
 def data_dir(request):
     """Each of the three folders in turn."""
     return request.getfixturevalue(request.param)

@@ -1,15 +1,31 @@
 """Every job with an exact result returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lanewise.catalog import JOBS
-from tests.comparison import assert_same_rows, sql_rows
+from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.statements import STATEMENTS
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Each selected job's rows, as futures. Small jobs mostly wait, so several run at once."""
+
+    def run(name):
+        return rows_of(JOBS[name](spark, data_dir))
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, STATEMENTS[name]))
+def test_job_equals_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), sql_rows(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize(
