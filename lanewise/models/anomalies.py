@@ -48,11 +48,18 @@ _DECILE_RANGE = 2.563
 def trip_signals(points: DataFrame, register: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each trip, each null if the trip is too short to show it."""
     road = ("lanes", "road_size", "max_speed", "cycle_seconds")
-    history = tracks.with_history(tracks.with_road(points, register, *road), depth=2)
+    pace, earlier_pace, top = F.col("pace"), F.col("earlier_pace"), F.col("top_speed")
+    # Each value is named before it is reused, which keeps the generated code small enough to JIT.
+    history = (
+        tracks.with_road(tracks.with_history(points, depth=2), register, *road)
+        .withColumn("top_speed", top_speed())
+        .withColumn("pace", tracks.speed_into(0) / top)
+        .withColumn("earlier_pace", tracks.speed_into(1) / top)
+        .withColumns({"pace": _possible(pace), "earlier_pace": _possible(earlier_pace)})
+    )
     is_move = ~F.col("prev1_exited")
     follows_move = is_move & ~F.col("prev2_exited")
     seconds = F.col("unix_time") - F.col("prev1_unix_time")
-    pace, earlier_pace = (_possible(tracks.speed_into(back) / top_speed()) for back in (0, 1))
     road_end = F.col("road_size").cast("long") + F.col("max_speed")
     is_off_road = (
         (F.least("lane", "dist") < 0)

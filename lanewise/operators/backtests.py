@@ -10,6 +10,9 @@ from lanewise.rules import VEHICLE
 # Errors of exactly one cell count as within one cell, despite floating-point noise.
 ONE_CELL = 1.000001
 
+# More than the floating-point error of any sum of epoch seconds.
+_CLOCK_NOISE_S = 0.001
+
 
 def backtest_alerts(risks: DataFrame, collisions: DataFrame, horizon_s: int = 15) -> DataFrame:
     """Per highway, risk flags against whether the vehicle struck another within ``horizon_s``.
@@ -51,7 +54,8 @@ def projection_errors(
 
     The truth is interpolated along the step that spans the projected instant. That step starts
     between the last report and that instant, so it is found by vehicle and slide, a key that only a
-    handful of projections share.
+    handful of projections share. As that report is the last of its slide, only the steps at the
+    turn of a slide need be looked at.
     """
     due = F.col("due_time")
     slides = F.sequence(bucket(F.col("t1"), params.slide_s), bucket(due, params.slide_s))
@@ -63,8 +67,10 @@ def projection_errors(
     start = F.col("prev1_unix_time")
     truth = F.col("prev1_dist") + F.col("cells") * (due - start) / F.col("seconds")
     error = F.abs(F.col("future_position") - truth)
+    earliest_slide = bucket(start - params.risk_time_s - _CLOCK_NOISE_S, params.slide_s)
     return (
-        steps.withColumn("slide", bucket(start, params.slide_s))
+        steps.filter(earliest_slide < bucket(F.col("unix_time"), params.slide_s))
+        .withColumn("slide", bucket(start, params.slide_s))
         .join(forecasts, [*VEHICLE, "slide"])
         .filter((start <= due) & (due < F.col("unix_time")))
         .groupBy("highway")

@@ -96,8 +96,7 @@ def chain_spans(
         return (
             pieces.withColumn("opens", ~continues(in_order).eqNullSafe(True))
             .withColumn("chain", F.count_if("opens").over(so_far(in_order)))
-            .withColumn("chains", F.count_if("opens").over(whole(in_order)))
-            .groupBy(*keys, "block", "chain", "chains")
+            .groupBy(*keys, "block", "chain")
             .agg(
                 F.min("start_time").alias("start_time"),
                 F.max("end_time").alias("end_time"),
@@ -105,9 +104,10 @@ def chain_spans(
             )
         )
 
-    is_interior = F.col("chain").between(2, F.col("chains") - 1)
+    last_chain = F.max("chain").over(Window.partitionBy(*keys, "block"))
+    is_interior = F.col("chain").between(2, last_chain - 1)
     pieces = merge(spans).withColumn("block", F.when(is_interior, F.col("block")))
-    return merge(pieces).drop("block", "chain", "chains")
+    return merge(pieces).drop("block", "chain")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

@@ -22,7 +22,7 @@ from lanewise.sources.sinks import KeyedTable
 
 GROUP_SCHEMA = "plate string, highway string, window_start_s bigint"
 
-# A batch that touches more hours than this reads all earlier samples instead of picking hours.
+# A batch that touches more hours than this reads all earlier tails instead of picking hours.
 MAX_PICKED_HOURS = 48
 
 
