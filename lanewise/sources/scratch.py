@@ -1,15 +1,22 @@
 """Working space in the cluster's shared folder, which outlives the loss of any executor."""
 
+import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.config import JobConfig
 from lanewise.session import is_single_machine
 from lanewise.sources.files import Location, OwnFolder
 
+MAX_BROADCAST_ROWS = 500_000
+
+_copies_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch copies", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``.
@@ -17,16 +24,18 @@ def shared_folder(spark: SparkSession) -> Location:
     Where that is unset, a single-machine session gets a temporary folder. A cluster does not, as
     its executors could not read each other's files.
     """
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not is_single_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        own = OwnFolder(Location(spark, f"file:{tempfile.gettempdir()}"), "lanewise")
-        context.setCheckpointDir(own.location.path)
-        own.remove_on_exit()
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return Location(spark, path)
+    if not is_single_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, f"file:{_temporary_folder().name}")
+
+
+@functools.cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """One folder per process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="lanewise-", ignore_cleanup_errors=True)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> Location:
@@ -40,18 +49,54 @@ def job_folder(spark: SparkSession, config: JobConfig, name: str) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a written copy, which lasts until the process ends.
+    """Compute the rows once and continue from a written copy.
 
     This cuts the lineage like a checkpoint, and the copy has the size statistics and the column
-    pruning of Parquet.
+    pruning of Parquet. It lasts until the enclosing ``scratch_scope`` ends, or else the process.
     """
     spark = rows.sparkSession
     folder = OwnFolder(shared_folder(spark), "scratch")
     rows.write.parquet(folder.location.path)
-    folder.remove_on_exit()
+    if (copies := _copies_in_scope.get()) is None:
+        folder.remove_on_exit()
+    else:
+        copies.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.location.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of the block the copies that ``materialize`` wrote within it."""
+    copies: list[OwnFolder] = []
+    outer = _copies_in_scope.set(copies)
+    try:
+        yield
+    finally:
+        _copies_in_scope.reset(outer)
+        for folder in copies:
+            folder.remove()
+
+
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is materialized and its working copies are removed."""
+
+    @functools.wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope():
+            return callers_scope.run(materialize, build(*args, **kwargs))
+
+    return run
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, if counting shows it to be small enough.
+
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the duration of the block. Their lineage stays, to redo what is lost."""
