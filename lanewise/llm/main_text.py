@@ -60,8 +60,8 @@ def main_text(html: str, smoothing_lines: float = SMOOTHING_LINES) -> str:
     if not is_candidate.any():
         return ""
 
-    # Logarithms keep one very long paragraph from forming a cluster of its own.
-    ratios = np.log1p(is_candidate * chars / [max(line.tags, 1) for line in lines])
+    # The root keeps one very long paragraph from forming a cluster of its own.
+    ratios = np.sqrt(is_candidate * chars / [max(line.tags, 1) for line in lines])
     smoothed = gaussian_smoothing(ratios, smoothing_lines)
     is_dense = is_candidate & (np.maximum(smoothed, ratios) >= cluster_threshold(smoothed))
     regions = _content_regions(lines, elements, is_dense * np.maximum(chars, 1))
