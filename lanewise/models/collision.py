@@ -37,6 +37,6 @@ def _quality(held_out: DataFrame) -> DataFrame:
     """The held-out trips, their crashes and the area under the ROC curve, if both labels occur."""
     counts = held_out.agg(F.count("*").alias("rows"), F.count_if("crashed").alias("crashes"))
     rows, crashes = counts.first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     area = evaluator.evaluate(held_out) if 0 < crashes < rows else None
     return counts.withColumn("roc_area", F.lit(area).cast("double"))

@@ -8,8 +8,9 @@ from lanewise.functions.road import cells_between, is_plausible
 from lanewise.models.openings import top_speed
 from lanewise.models.training import TrainingRun, is_held_out
 from lanewise.operators import tracks
-from lanewise.operators.hotspots import is_cut, piece_blocks
-from lanewise.operators.ordering import in_blocks, running
+from lanewise.operators.hotspots import lend_neighbours, piece_blocks
+from lanewise.operators.ordering import running
+from lanewise.operators.tracks import TRACK_BLOCK
 from lanewise.rules import SILENCE_S, VEHICLE
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import materialize
@@ -74,19 +75,14 @@ def _targeted_steps(reports: DataFrame, sample: DataFrame | None) -> DataFrame:
     Each step puts a probe into its track at the start of its horizon. Read from the end, the least
     point seen before the probe is its target, however dense the track is.
     """
-    points = tracks.cut_bursts(tracks.points(reports), sample)
-    if is_cut(points):
-        # A probe may fall into any later piece, so the track is cut again with the probes in it.
-        track = VEHICLE
-        probed = _with_probes(tracks.in_track_blocks(points, depth=2)).filter("is_own")
-        probed = tracks.cut_bursts(probed, sample)
-    else:
-        track = (*VEHICLE, "block")
-        probed = _with_probes(in_blocks(points, 2 * SILENCE_S, look_ahead_s=MAX_HORIZON_S))
+    reach_s = {"look_back_s": 2 * SILENCE_S, "look_ahead_s": MAX_HORIZON_S}
+    probed = _with_probes(tracks.cut_dense_blocks(tracks.points(reports), sample, **reach_s))
+    # A probe may fall into any later piece of its block, so blocks are cut again with the probes.
+    probed = tracks.cut_dense_blocks(probed, sample, **reach_s)
 
     order, target = ["unix_time", "is_point"], F.col("point_so_far")
     return (
-        running(probed, track, order, piece_blocks(probed), {"point": F.min}, descending=True)
+        running(probed, TRACK_BLOCK, order, piece_blocks(probed), {"point": F.min}, descending=True)
         .withColumn("horizon_s", target.unix_time - F.col("step_time"))
         .filter(~F.col("is_point") & (F.col("horizon_s") <= MAX_HORIZON_S))
         .withColumns({"unix_time": F.col("step_time"), "target_dist": target.dist})
@@ -96,16 +92,18 @@ def _targeted_steps(reports: DataFrame, sample: DataFrame | None) -> DataFrame:
 def _with_probes(blocked: DataFrame) -> DataFrame:
     """Each point, and for each plausible step of the block a probe that holds its last speeds."""
     speed, earlier_speed = tracks.speed_into(0), tracks.speed_into(1)
-    asks = F.col("is_own") & is_plausible(speed)
+    asks = F.col("in_block") & is_plausible(speed)
     is_point = F.col("is_point")
     roles = F.when(asks, F.lit([True, False])).otherwise(F.lit([True]))
     return (
-        tracks.look_back(blocked, depth=2)
+        blocked.withColumnRenamed("is_own", "in_block")
+        .transform(lend_neighbours, TRACK_BLOCK, ["unix_time"], depth=2)
+        .transform(tracks.look_back, depth=2)
+        .filter("is_own")
         .withColumn("is_point", F.explode(roles))
         .select(
             *VEHICLE,
             "block",
-            "is_own",
             "is_point",
             "dist",
             F.col("unix_time").alias("step_time"),

@@ -26,22 +26,20 @@ DEFAULT_MAX_GROUP_ROWS = 2_000_000
 # Rows are searched for hot groups only if a third of them would be one.
 MIN_SAMPLED_MULTIPLE = 3
 
-# A hot group has at least MIN_CUTS rows in the sample. Beyond MAX_CUTS its pieces grow instead.
+# A hot group has at least so many rows in the sample. It is cut at every one of them.
 MIN_CUTS = 8
-MAX_CUTS = 1000
 
 
-def thin_sample(rows: DataFrame, size: float) -> DataFrame | None:
-    """Just enough of about ``size`` rows to show their hot groups; none if they are few anyway."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+def thin_sample(rows: DataFrame, size: float, weight: int = 1) -> DataFrame | None:
+    """Just enough of about ``size`` rows to show their hot groups; none if they are few anyway.
+
+    Where a row costs as much as ``weight`` others, groups are hot that much sooner. The sample is
+    stored, so the rows are read for it only once.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS))) / weight
     if size < limit * MIN_SAMPLED_MULTIPLE:
         return None
-    return rows.sample(min(1.0, MIN_CUTS / limit), seed=0)
-
-
-def has_hot_group(sample: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a :func:`thin_sample` shows a group that is too large for one task."""
-    return not sample.groupBy(*keys).count().filter(F.col("count") >= MIN_CUTS).isEmpty()
+    return materialize(rows.sample(min(1.0, MIN_CUTS / limit), seed=0))
 
 
 def cut_hot_groups(
@@ -51,26 +49,27 @@ def cut_hot_groups(
 
     ``sample`` is a :func:`thin_sample`, with the same key and order columns, of the rows or of
     cheaper ones that they derive from. The cuts are written out, so Spark knows their size and
-    broadcasts them only if they are small. Cut rows are written out too, as lending rereads them.
+    broadcasts them only if they are small. The rows of hot groups are written out too, as lending
+    rereads them. All other rows go on as they were.
     """
-    if not has_hot_group(sample, keys):
+    most_cuts = sample.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if most_cuts < MIN_CUTS:
         return rows
-    drawn = sample.select(*keys, F.struct(*order).alias("cut"), F.rand(0).alias("draw"))
     cuts = materialize(
-        top_rows(drawn, keys, [F.col("draw")], MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        sample.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("cuts"))
         .filter(F.size("cuts") >= MIN_CUTS)
     )
 
     # A binary search for the number of cuts up to the row, unrolled to stay in generated code.
     piece = F.col(PIECE)
-    placed = rows.join(cuts, list(keys), "left").withColumn(PIECE, F.lit(0))
-    for bit in reversed(range(MAX_CUTS.bit_length())):
+    placed = rows.join(cuts, list(keys)).withColumn(PIECE, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         is_past = F.get("cuts", piece + (2**bit - 1)) <= F.struct(*order)
         placed = placed.withColumn(PIECE, piece + F.when(is_past, 2**bit).otherwise(0))
-    number = F.when(F.col("cuts").isNull(), 0).otherwise(piece + 1)
-    return materialize(placed.select(*rows.columns, number.alias(PIECE)))
+    hot = materialize(placed.select(*rows.columns, (piece + 1).alias(PIECE)))
+    whole = rows.join(cuts, list(keys), "left_anti").select(*rows.columns, F.lit(0).alias(PIECE))
+    return whole.union(hot)
 
 
 def is_cut(rows: DataFrame) -> bool:

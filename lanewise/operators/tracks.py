@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import event_time, is_valid_time
 from lanewise.functions.road import cells_between, is_exit_notice, pack, unpack
-from lanewise.operators.hotspots import (
-    PIECE,
-    cut_hot_groups,
-    has_hot_group,
-    is_cut,
-    lend_neighbours,
-)
+from lanewise.operators.hotspots import PIECE, cut_hot_groups, is_cut, lend_neighbours, pieces
 from lanewise.operators.ordering import in_blocks
 from lanewise.rules import DEFAULT_ROAD, SILENCE_S, VEHICLE
 
+TRACK_BLOCK = (*VEHICLE, "block")
+
+# The most steps that any job looks back along a track.
+MAX_HISTORY = 3
+
 
 def is_report() -> Column:
     """Whether a stored row names a vehicle, a place and a usable time; never null."""
@@ -48,17 +47,38 @@ def points(reports: DataFrame) -> DataFrame:
 
 
 def cut_bursts(track: DataFrame, sample: DataFrame | None) -> DataFrame:
-    """Cut long tracks into pieces, if a thin sample of the reports shows too dense a block."""
-    if sample is None or not has_hot_group(in_blocks(points(sample)), [*VEHICLE, "block"]):
-        return track
-    return cut_hot_groups(track, points(sample), VEHICLE, ["unix_time"])
+    """Cut the blocks that a thin sample of the reports shows to be too dense; the rest stay whole.
+
+    If there are any, the points come back in their blocks, for :func:`in_track_blocks` to finish.
+    """
+    cut = cut_dense_blocks(track, sample, look_back_s=MAX_HISTORY * SILENCE_S)
+    return cut if is_cut(cut) else track
+
+
+def cut_dense_blocks(track: DataFrame, sample: DataFrame | None, **reach_s: float) -> DataFrame:
+    """The points ``in_blocks`` of the given reach, with a block cut into pieces if it is too dense."""
+    blocked = track if "block" in track.columns else in_blocks(track, **reach_s)
+    if sample is None:
+        return blocked
+    return cut_hot_groups(blocked, in_blocks(points(sample), **reach_s), TRACK_BLOCK, ["unix_time"])
 
 
 def in_track_blocks(points: DataFrame, depth: int = 0) -> DataFrame:
-    """Put the points in blocks, lending each block what the ``depth`` steps before it need."""
+    """Put the points in blocks, lending each block what the ``depth`` steps before it need.
+
+    Each piece of a block that was cut becomes a block of its own. Blocks rise with time.
+    """
+    if depth > MAX_HISTORY:
+        raise ValueError(f"tracks are prepared for at most {MAX_HISTORY} steps of history")
     if not is_cut(points):
         return in_blocks(points, look_back_s=depth * SILENCE_S)
-    return lend_neighbours(points, VEHICLE, ["unix_time"], depth).withColumnRenamed(PIECE, "block")
+    needed = (points if depth else points.filter("is_own")).withColumnRenamed("is_own", "in_block")
+    return (
+        lend_neighbours(needed, TRACK_BLOCK, ["unix_time"], depth)
+        .withColumn("is_own", F.col("is_own") & F.col("in_block"))
+        .withColumn("block", pack(F.col("block"), F.col(PIECE)))
+        .drop("in_block", PIECE)
+    )
 
 
 def with_history(points: DataFrame, depth: int) -> DataFrame:
@@ -72,7 +92,7 @@ def with_history(points: DataFrame, depth: int) -> DataFrame:
 
 def look_back(blocked: DataFrame, depth: int) -> DataFrame:
     """The work of :func:`with_history`, for points that the caller has put in blocks."""
-    track = Window.partitionBy(*VEHICLE, "block").orderBy("unix_time")
+    track = Window.partitionBy(*TRACK_BLOCK, *pieces(blocked)).orderBy("unix_time")
     history, unbroken, later = {}, F.lit(True), F.col("unix_time")
     for back in range(1, depth + 1):
         earlier = F.lag("unix_time", back).over(track)

@@ -22,10 +22,10 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.reports(positions(spark, data_dir))
 
 
-def report_sample(spark: SparkSession, data_dir: str) -> DataFrame | None:
+def report_sample(spark: SparkSession, data_dir: str, weight: int = 1) -> DataFrame | None:
     """A thin sample of the reports to find hot groups in; none if the table is small anyway."""
     rows = estimated_rows(spark, data_dir, "positions")
-    return hotspots.thin_sample(reports(spark, data_dir), rows)
+    return hotspots.thin_sample(reports(spark, data_dir), rows, weight)
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
