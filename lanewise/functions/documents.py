@@ -7,10 +7,11 @@ struct instead would turn a numeric plate into text and a quoted lane into null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.outlines import outlines
 from lanewise.functions.parsing import computed_once
 
-_OBJECTS = "array<map<string,variant>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECT = "map<string,variant>"
+_ENDS_OBJECT = r"\}\s*\z"
 _JSON_INTEGER = r"\A-?(0|[1-9][0-9]*)\z"
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
@@ -18,17 +19,24 @@ _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the top-level fields of one complete JSON object; null for any other text.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is wrapped in
-    an array and followed by its own hash, which is the second element only if nothing trails.
+    Spark's parser stops after the first value and ignores what follows. So the text is wrapped in an
+    array and followed by its own hash, which is the second element only if nothing trails.
+
+    That parser also refuses repeated keys, very long numbers and very deep nesting. The few texts
+    that it refuses though they look whole are judged again without limits, and reduced to an outline
+    that it can read. The text or its outline is added as ``NAME_text``.
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
-    # The first parser is the faster one, but refuses an object that names a field twice.
-    values = F.coalesce(
-        F.try_parse_json(wrapped).try_cast(_OBJECTS), F.from_json(wrapped, _OBJECTS, _STRICT_JSON)
+    fields = F.when(F.map_contains_key(F.get(name, 1), seal), F.get(name, 0))
+    refused = F.when(F.col(name).isNull() & text.rlike(_ENDS_OBJECT), text)
+    outline = F.col(f"{name}_text")
+    return (
+        computed_once(rows, name, F.try_parse_json(wrapped).try_cast(f"array<{_OBJECT}>"))
+        .transform(computed_once, f"{name}_text", F.arrow_udf(outlines, "string")(refused))
+        .withColumn(name, F.coalesce(fields, F.try_parse_json(outline).try_cast(_OBJECT)))
+        .withColumn(f"{name}_text", F.coalesce(outline, text))
     )
-    is_sealed = F.map_contains_key(F.get(name, 1), seal)
-    return computed_once(rows, name, values).withColumn(name, F.when(is_sealed, F.get(name, 0)))
 
 
 def json_kind(value: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from lanewise.functions import documents, wire
 from lanewise.functions.parsing import computed_once
 
+_OBJECT_ID = r"\A[0-9a-f]{24}\z"
+
 DELIVERY = ("message_id", "received_at")
 DOCUMENT_FIELDS = {
     "plate": documents.as_string,
@@ -52,15 +54,16 @@ def decode(messages: DataFrame) -> DataFrame:
 def encode(reports: DataFrame) -> DataFrame:
     """The ``payload`` that a vehicle would have sent for each report, timed to the microsecond.
 
-    The format has no quoting and no null, so reports with a comma in a name or with an unreadable
-    flag have no message.
+    The format has no quoting and no null. A report with a comma in a name or with an unreadable flag
+    therefore has no payload, and its ``refusal`` says why.
     """
     text = {name: F.col(name) for name in wire.WIRE_FIELDS}
     text["unix_time"] = wire.time_text(F.col("unix_time"))
-    has_comma = F.concat("highway", "plate").contains(",")
-    return reports.filter(~has_comma & wire.parse_flag(F.col("in_lane")).isNotNull()).select(
-        "object_id", "stored_at", F.concat_ws(",", *text.values()).alias("payload")
+    refusal = F.when(F.concat("highway", "plate").contains(","), "comma_in_name").when(
+        wire.parse_flag(F.col("in_lane")).isNull(), "bad_flag"
     )
+    payload = F.when(refusal.isNull(), F.concat_ws(",", *text.values()))
+    return reports.select("object_id", "stored_at", payload.alias("payload"), refusal.alias("refusal"))
 
 
 def stored(decoded: DataFrame) -> DataFrame:
@@ -95,7 +98,29 @@ def with_document_fields(changes: DataFrame) -> DataFrame:
         _with_document(changes)
         .withColumn("has_document", document.isNotNull())
         .withColumns({name: coerce(document[name]) for name, coerce in DOCUMENT_FIELDS.items()})
-        .drop("document")
+        .drop("document", "document_text")
+    )
+
+
+def documents_as_positions(changes: DataFrame) -> DataFrame:
+    """Each usable ``full_document`` in the layout of the position table.
+
+    A document has no time of storage. Its ``_id`` begins with the second at which the store made it,
+    in hex digits, and that serves as ``stored_at``.
+    """
+    document = F.col("document")
+    plain_id, extended_id = document["_id"], F.try_variant_get(document["_id"], "$['$oid']", "variant")
+    object_id = documents.as_string(F.coalesce(extended_id, plain_id))
+    made_s = F.when(object_id.rlike(_OBJECT_ID), F.conv(F.left(object_id, F.lit(8)), 16, 10))
+    return (
+        _with_document(changes)
+        .filter(document.isNotNull())
+        .select(
+            object_id.alias("object_id"),
+            *(coerce(document[name]).alias(name) for name, coerce in DOCUMENT_FIELDS.items()),
+            documents.as_string(document["in_lane"]).alias("in_lane"),
+            F.timestamp_seconds(made_s.cast("long")).alias("stored_at"),
+        )
     )
 
 
@@ -109,7 +134,7 @@ def document_schema(changes: DataFrame) -> DataFrame:
         .withColumn("kind", documents.json_kind(F.col("document")[name]))
     )
     is_huge_integer = (kind == "number") & documents.is_written_as_integer(
-        F.col("full_document"), name
+        F.col("document_text"), name
     )
     kinds = fields.groupBy(name, F.when(is_huge_integer, "integer").otherwise(kind).alias("kind"))
 

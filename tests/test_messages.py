@@ -1,7 +1,12 @@
 """Decoding of messages and documents. The corrupted texts here are made up for the tests."""
 
+import json
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lanewise.functions.outlines import outline
 from lanewise.functions.wire import WIRE_FIELDS, parse_flag
 from lanewise.operators import messages
 from lanewise.plans import inputs
@@ -35,6 +40,8 @@ def test_a_bad_message_gets_the_reason_of_its_first_fault(frame):
 def test_encoded_reports_decode_to_themselves(spark, recorded):
     reports = inputs.reports(spark, recorded)
     encoded = messages.encode(reports)
+    assert encoded.filter("(payload IS NULL) = (refusal IS NOT NULL)").count() == reports.count()
+    encoded = encoded.filter("refusal IS NULL").drop("refusal")
     decoded = messages.decode(encoded.toDF("message_id", "received_at", "payload"))
     sent = reports.join(encoded, "object_id", "left_semi")
     assert_same_rows(
@@ -66,6 +73,35 @@ def test_only_one_complete_object_is_a_document(frame):
     assert [row.full_document for row in found.collect()] == usable
 
 
+def test_no_limit_of_the_parser_loses_a_document(frame):
+    odd_values = {
+        "repeated": ('{"k": 1, "k": 2}', "object"),
+        "long": ("9" * 1200, "integer"),
+        "precise": ("1." + "0" * 1200, "number"),
+        "deep": ("[" * 20_000 + "]" * 20_000, "array"),
+    }
+    usable = [f'{{"{name}": {value}, "plate": "a"}}' for name, (value, _) in odd_values.items()]
+    unusable = [text.replace(': "a"', ': "a",') for text in usable] + [usable[3].replace("]", "", 1)]
+    events = [change("insert", "id", 0, text) for text in usable + unusable]
+    changes = frame(events, "position_changes")
+
+    found = messages.with_document_fields(changes).filter("has_document")
+    assert found.select("full_document", "plate").collect() == [(text, "a") for text in usable]
+    types = {name: kind for name, (_, kind) in odd_values.items()} | {"plate": "string"}
+    assert {row[0]: row[1] for row in messages.document_schema(changes).collect()} == types
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(st.sampled_from([*"[]{}:, 0-.", '"k":', '"a"', "[1]", "{}", "null", '"\\x"'])))
+def test_an_outline_exists_exactly_for_what_json_allows(tokens):
+    text = '{"k":' + "".join(tokens) + "}"
+    try:
+        expected = list(json.loads(text))
+    except ValueError:
+        expected = None
+    assert (outline(text) and list(json.loads(outline(text)))) == expected
+
+
 def test_a_field_gets_the_narrowest_type_that_fits_all_its_values(frame):
     documents = [
         {"whole": 1, "mixed": 1, "quoted": 1, "flag": True, "void": None},
