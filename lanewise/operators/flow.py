@@ -1,42 +1,66 @@
 """How each vehicle moves relative to all the others on its road, without pairing vehicles up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.kernels import whole_groups, with_flow_speed
-from lanewise.operators.hotspots import lend_totals, pieces
-from lanewise.operators.lanes import ENTRY, ROAD_CYCLE
-from lanewise.operators.ordering import so_far, whole
+from lanewise.operators.hotspots import cut_hot_groups, lend_totals, pieces
+from lanewise.operators.lanes import ENTRY, QUEUE_ORDER, ROAD_CYCLE
+from lanewise.operators.ordering import least_rows, so_far, whole
 from lanewise.rules import MAX_CYCLE_SPEED
 
 ENTRIES_PER_CHUNK = 50_000
 FAST_MARGIN = 1e-6
 
+# An occupied cell is weighed against all cells ahead, so on a long road it costs as much as this
+# many rows do in a sort.
+CELL_WEIGHT = 100
+
 
 def flow_speeds(moving: DataFrame) -> DataFrame:
-    """Each entry's speed beside the proximity-weighted mean speed at and ahead of it.
+    """Each entry's speed beside the proximity-weighted mean speed at and ahead of it."""
+    entries = moving.filter(F.col("speed").isNotNull()).drop("unix_time", "lane")
+    return with_flow(entries, ROAD_CYCLE).select(*ENTRY, "speed", "flow_speed", "is_fast")
+
+
+def cut_long_roads(
+    entries: DataFrame, sample: DataFrame | None, road: Sequence[str] = ROAD_CYCLE
+) -> DataFrame:
+    """Spread over many tasks the roads that have very many occupied cells, or very many vehicles.
+
+    ``sample`` is a thin sample of the entries at ``CELL_WEIGHT``. Each sampled cell makes a cut, and
+    further vehicles in it only as often as they would in a sort.
+    """
+    if sample is None:
+        return entries
+    cuts = least_rows(sample, [*road, "dist"], ["plate"]).union(sample.sample(1 / CELL_WEIGHT, 0))
+    return cut_hot_groups(entries, cuts, road, QUEUE_ORDER)
+
+
+def with_flow(entries: DataFrame, road: Sequence[str]) -> DataFrame:
+    """Add ``flow_speed`` and ``is_fast`` to entries with a ``dist`` and a ``speed`` on their road.
 
     The weight ``1 / (1 + gap ** 2)`` is no running sum, so no window can compute it. It depends on
-    cells alone, though: the weighing grows with the length of the road, not with its traffic.
+    cells alone, though. Each piece of a road weighs its own cells against the road's totals per cell.
     """
-    road = [*ROAD_CYCLE, *pieces(moving)]
-    entries = moving.filter(F.col("speed").isNotNull()).select(
-        *road, "plate", "dist", "speed", F.lit(1).alias("vehicles"), F.col("speed").alias("cells")
-    )
-    loads = lend_totals(entries, ROAD_CYCLE, ["dist"], {"vehicles": F.sum, "cells": F.sum})
+    piece = [*road, *pieces(entries)]
+    counted = entries.withColumns({"vehicles": F.lit(1), "cells": F.col("speed")})
+    loads = lend_totals(counted, road, ["dist"], {"vehicles": F.sum, "cells": F.sum})
     weighed = (
-        loads.repartition(*road)
-        .sortWithinPartitions(*road, "dist")
+        loads.repartition(*piece)
+        .sortWithinPartitions(*piece, "dist")
         .mapInArrow(
             lambda batches: (
-                with_flow_speed(chunk, road)
-                for chunk in whole_groups(batches, road, ENTRIES_PER_CHUNK)
+                with_flow_speed(chunk, piece)
+                for chunk in whole_groups(batches, piece, ENTRIES_PER_CHUNK)
             ),
             f"{loads.schema.toDDL()}, flow_speed double",
         )
     )
     is_fast = F.col("speed") - F.col("flow_speed") > FAST_MARGIN
-    return weighed.select(*ENTRY, "speed", "flow_speed", is_fast.alias("is_fast"))
+    return weighed.select(*entries.columns, "flow_speed", is_fast.alias("is_fast"))
 
 
 def overtakes(moving: DataFrame) -> DataFrame:

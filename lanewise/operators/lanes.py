@@ -115,7 +115,7 @@ def near_misses(moving: DataFrame, max_seconds: float = NEAR_MISS_S) -> DataFram
 def blockers(moving: DataFrame) -> DataFrame:
     """The entries that would reach a vehicle in their lane next cycle, with the nearest one."""
     return (
-        _with_nearest(moving.withColumn("obstacle", F.struct(*QUEUE_ORDER)))
+        with_nearest(moving.withColumn("obstacle", F.struct(*QUEUE_ORDER)))
         .withColumns({"blocker": F.col("nearest.plate"), "blocker_dist": F.col("nearest.dist")})
         .filter(F.col("blocker_dist") <= _wanted())
         .select(*ENTRY, "lane", "dist", "speed", "blocker", "blocker_dist")
@@ -149,7 +149,7 @@ def free_lanes(moving: DataFrame, register: DataFrame) -> DataFrame:
     )
     is_free = F.col("nearest").isNull() | (F.col("nearest") > F.col("wanted"))
     return (
-        _with_nearest(placed)
+        with_nearest(placed)
         .filter(F.col("is_candidate") & is_free)
         .select(*ENTRY, lane.alias("free_lane"))
     )
@@ -195,24 +195,24 @@ def braking_chains(moving: DataFrame) -> DataFrame:
     )
 
 
-def _wanted() -> Column:
-    """The cell that an entry would reach next cycle; one of unknown speed stays where it is."""
-    return F.col("dist") + F.coalesce("speed", F.lit(0))
-
-
-def _last_lane() -> Column:
-    return F.col("lanes").cast("long") - 1
-
-
-def _with_nearest(rows: DataFrame) -> DataFrame:
+def with_nearest(rows: DataFrame, lane: Sequence[str] = LANE_CYCLE) -> DataFrame:
     """Add ``nearest``, the least ``obstacle`` among the rows strictly ahead in the lane.
 
     The lane is sorted from the front because a frame that only grows costs one pass.
     """
-    lane = Window.partitionBy(*LANE_CYCLE, *pieces(rows)).orderBy(F.col("dist").cast("long").desc())
-    nearest = F.min("obstacle").over(lane.rangeBetween(Window.unboundedPreceding, -1))
+    queue = Window.partitionBy(*lane, *pieces(rows)).orderBy(F.col("dist").cast("long").desc())
+    nearest = F.min("obstacle").over(queue.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        lend_totals(rows, LANE_CYCLE, ["dist"], {"obstacle": F.min})
+        lend_totals(rows, lane, ["dist"], {"obstacle": F.min})
         .withColumn("nearest", nearest)
         .filter("is_own")
     )
+
+
+def _wanted() -> Column:
+    """The cell that an entry would reach next cycle; one of unknown speed stays where it is."""
+    return F.col("dist") + F.coalesce("speed", F.lit(0))
+
+
+def _last_lane() -> Column:
+    return F.col("lanes").cast("long") - 1

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators import convoys, directions, flow, lanes
+from lanewise.operators import convoys, directions, flow, hotspots, lanes, scenes
 from lanewise.plans import inputs
-from lanewise.sources.tables import read_register, read_table
+from lanewise.sources.tables import estimated_rows, read_register, read_table
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,9 @@ def leader_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each vehicle's speed against that of the traffic around and ahead of it."""
-    return flow.flow_speeds(inputs.queues(spark, data_dir))
+    sample = inputs.report_sample(spark, data_dir, flow.CELL_WEIGHT)
+    moving = inputs.moving(spark, data_dir)
+    return flow.flow_speeds(flow.cut_long_roads(moving, sample and lanes.snapshot(sample)))
 
 
 def blocker_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,21 @@ def lane_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much lane capacity each direction of a run lost to wrecks."""
     register = read_register(spark, data_dir)
     return directions.lane_availability(all_directions(spark, data_dir), register)
+
+
+def direction_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each moving vehicle's road ahead in its own direction, with wrecks as obstacles."""
+    return scenes.lookahead(_scene_entries(spark, data_dir), read_register(spark, data_dir))
+
+
+def traffic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each highway's chances of a new vehicle, a lane change and a collision."""
+    return scenes.calibration(_scene_entries(spark, data_dir), read_register(spark, data_dir))
+
+
+def _scene_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    listed = all_directions(spark, data_dir)
+    rows = sum(estimated_rows(spark, data_dir, f"{way}_vehicles") for way in ("incoming", "outgoing"))
+    sample = hotspots.thin_sample(listed, rows, flow.CELL_WEIGHT)
+    entries = scenes.entries(listed)
+    return flow.cut_long_roads(entries, sample and scenes.entries(sample), scenes.SCENE)

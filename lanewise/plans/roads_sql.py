@@ -143,3 +143,70 @@ FROM (
     FROM ({ALL_DIRECTIONS}) LEFT JOIN highways USING (highway) GROUP BY ALL)
 GROUP BY ALL
 """
+
+_SCENES = """
+WITH entries AS (
+    SELECT run_id, highway, direction, cycle_no, plate, lane::BIGINT AS lane, dist::BIGINT AS dist,
+           collision_cycle IS NOT NULL AS is_wreck, if(is_wreck, 0, speed) AS pace
+    FROM (SELECT 'incoming' AS direction, * FROM incoming_vehicles
+          UNION ALL SELECT 'outgoing', * FROM outgoing_vehicles)
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, highway, direction, cycle_no, plate
+        ORDER BY collision_cycle DESC NULLS LAST, dist DESC, lane DESC, speed DESC) = 1
+), pairs AS (
+    SELECT a.*, b.dist - a.dist AS gap, b.lane - a.lane AS side, gap BETWEEN 1 AND a.pace AS blocks,
+           1 / (1 + gap::DOUBLE * gap) AS weight,
+           b.plate AS other, b.pace AS other_pace, b.is_wreck AS other_is_wreck
+    FROM entries a JOIN entries b USING (run_id, highway, direction, cycle_no)
+    WHERE b.dist >= a.dist AND NOT a.is_wreck
+), judged AS (
+    SELECT run_id, highway, direction, cycle_no, plate, lane, pace,
+           sum(weight * other_pace) / sum(weight) AS flow_speed,
+           min({'gap': gap, 'plate': other, 'is_wreck': other_is_wreck})
+               FILTER (blocks AND side = 0) AS nearest,
+           bool_or(blocks AND side = -1) AS lower_blocked,
+           bool_or(blocks AND side = 1) AS upper_blocked
+    FROM pairs GROUP BY ALL
+)"""
+
+DIRECTION_LOOKAHEAD = f"""{_SCENES}
+SELECT run_id, highway, direction, cycle_no, plate, flow_speed, pace - flow_speed > 1e-6 AS is_fast,
+       nearest.plate AS blocker, nearest.is_wreck AS blocker_is_wreck,
+       CASE WHEN nearest IS NULL THEN 'go'
+            WHEN NOT lower_blocked AND lane BETWEEN 1 AND coalesce(lanes, 5)
+              OR NOT upper_blocked AND lane + 2 BETWEEN 1 AND coalesce(lanes, 5) THEN 'swerve'
+            ELSE 'brake' END AS next_move
+FROM judged LEFT JOIN highways USING (highway)
+"""
+
+TRAFFIC_CALIBRATION = f"""{_SCENES}, runs AS (
+    SELECT run_id, highway, min(cycle_no) AS first_cycle, max(cycle_no)::BIGINT AS last_cycle
+    FROM entries GROUP BY ALL
+), next_entries AS (
+    SELECT * REPLACE (cycle_no::BIGINT - 1 AS cycle_no) FROM entries
+), closures AS (
+    SELECT highway, count(DISTINCT (run_id, direction, cycle_no, lane)) AS closed
+    FROM entries JOIN runs USING (run_id, highway) JOIN highways USING (highway)
+    WHERE cycle_no < last_cycle AND dist <= 1 AND lane BETWEEN 0 AND lanes - 1 GROUP BY highway
+), newcomers AS (
+    SELECT highway, count(*) AS arrived
+    FROM next_entries ANTI JOIN entries USING (run_id, highway, direction, cycle_no, plate)
+    JOIN runs USING (run_id, highway) WHERE cycle_no >= first_cycle GROUP BY highway
+), moves AS (
+    SELECT highway,
+           3 * count(*) FILTER (nearest IS NULL AND a.lane <> b.lane) / nullif(
+               sum((a.lane BETWEEN 1 AND lanes)::INT + (a.lane + 2 BETWEEN 1 AND lanes)::INT)
+                   FILTER (nearest IS NULL), 0) AS change_lane_prob,
+           count(*) FILTER (nearest IS NOT NULL AND b.is_wreck) / nullif(
+               sum((a.pace / nullif(max_speed, 0)) ** 2) FILTER (nearest IS NOT NULL), 0)
+               AS collision_prob
+    FROM judged a JOIN next_entries b USING (run_id, highway, direction, cycle_no, plate)
+    JOIN highways USING (highway) GROUP BY highway
+)
+SELECT highway, (2 * cycles * greatest(lanes, 0) - coalesce(closed, 0))::BIGINT AS openings,
+       coalesce(arrived, 0) AS arrivals, arrivals / nullif(openings, 0) AS new_vehicle_prob,
+       change_lane_prob, collision_prob
+FROM (SELECT highway, sum(last_cycle - first_cycle) AS cycles FROM runs GROUP BY highway)
+JOIN highways USING (highway) LEFT JOIN closures USING (highway)
+LEFT JOIN newcomers USING (highway) LEFT JOIN moves USING (highway)
+"""

@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lanewise.operators import hotspots
+from lanewise.operators import flow, hotspots, tracks
 from lanewise.operators.hotspots import PIECE
 from lanewise.operators.ordering import BLOCK_S, in_blocks, running
 from lanewise.plans import inputs
@@ -68,6 +69,39 @@ def test_only_the_hot_group_is_cut_and_its_pieces_are_small_ranges(cut):
     assert max(Counter(hot).values()) < 80
 
 
+def test_pieces_stay_small_however_many_cuts_a_group_needs(spark):
+    rows = spark.range(60_000).selectExpr("'hot' AS key", "id AS at")
+    with temporary_settings(spark, {hotspots.MAX_GROUP_ROWS: 160}):
+        cut = hotspots.cut_hot_groups(rows, hotspots.thin_sample(rows, 60_000), ["key"], ["at"])
+    sizes = [row["count"] for row in cut.groupBy(PIECE).count().collect()]
+    assert len(sizes) > 2000 and max(sizes) < 2 * 160
+
+
+def test_only_the_rows_of_hot_groups_are_written_again(cut):
+    written = [pq.read_table(path) for path in cut.inputFiles()]
+    assert sum(len(table) for table in written if PIECE in table.column_names) == ROWS / 3
+
+
+def test_a_burst_leaves_all_other_blocks_whole(spark, frame, tiny_groups):
+    steady = [position(plate, at * 4 * BLOCK_S, 0) for plate in ("car", "van") for at in range(1, 30)]
+    reports = frame(steady + [position("car", at / 100, 0) for at in range(200)])
+    points = tracks.cut_bursts(tracks.points(reports), hotspots.thin_sample(reports, 258))
+    pieces = {row.unix_time - T0 < 2: row[PIECE] for row in points.orderBy(PIECE).collect()}
+    assert pieces[True] > 50 and pieces[False] == 0
+    blocks = tracks.in_track_blocks(points).filter(F.col("unix_time") > T0 + 2)
+    assert blocks.select("plate", "block").distinct().count() == len(steady)
+
+
+def test_a_long_road_is_spread_over_tasks_long_before_it_is_a_crowd(spark):
+    entries = spark.range(3000).selectExpr(
+        "'A1' AS highway", "0L AS cycle_no", "string(id) AS plate", "int(id) AS dist", "id % 7 AS speed"
+    )
+    with temporary_settings(spark, {hotspots.MAX_GROUP_ROWS: 50_000}):
+        cut = flow.cut_long_roads(entries, hotspots.thin_sample(entries, 3000, flow.CELL_WEIGHT))
+    assert cut.select(PIECE).distinct().count() > 20
+    assert_same_rows(flow.flow_speeds(cut), flow.flow_speeds(entries))
+
+
 def test_few_rows_are_not_sampled(lopsided):
     assert hotspots.thin_sample(lopsided, ROWS) is None
 
