@@ -5,6 +5,8 @@ they have met ``MIN_MEETINGS`` times. Lanes are cut into zones just long enough
 one zone to meet, so a vehicle's partners are in its own zone or an adjacent one.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,28 +18,37 @@ from lanewise.operators.hotspots import cut_hot_groups, lend_neighbours, pieces
 from lanewise.operators.lanes import ENTRY, LANE_CYCLE
 from lanewise.operators.ordering import greatest_rows
 from lanewise.rules import VEHICLE
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 
 MAX_GAP = 3
 MIN_MEETINGS = 5
 
-# Meetings are listed one by one only while zones hold no more vehicles than this.
-MAX_TYPICAL_ZONE = 16
-MAX_FULLEST_ZONE = 1000
+# Meetings are listed one by one only where a zone and its two neighbours hold no more than this.
+MAX_LISTED_CROWD = 64
+
+# Clans are merged in rounds for as long as a round leaves at most this share of them.
+MAX_SURVIVING_CLANS = 0.75
 
 _PLATES_TRIED = 3
 _ZONE = (*LANE_CYCLE, "zone")
 _PAIR = ("highway", "plate", "partner")
 
 
+@keeps_only_result
 def convoys(snapshot: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Each linked vehicle with the least plate and the size of its convoy.
 
-    Given a thin ``sample`` of the reports, a zone too full for one task is sorted in pieces.
+    Only the vehicles that are ever in a crowd take the costlier way, and only for the links among
+    themselves. Given a thin ``sample`` of the reports, a zone too full for one task is sorted in
+    pieces.
     """
     entries = materialize(_in_zones(snapshot))
-    links = _links_in_crowds(entries, sample) if _is_crowded(entries) else _links(entries)
-    groups = sized_components(links.select(*_PAIR).toDF("highway", "a", "b"), ["highway"])
+    crowds = materialize(_crowd_sizes(entries).filter(F.col("crowd") > MAX_LISTED_CROWD))
+    links = _links(entries.join(crowds, list(_ZONE), "left_anti"), entries)
+    if not crowds.isEmpty():
+        in_crowds = entries.join(crowds, list(_ZONE), "left_semi").select(*VEHICLE).distinct()
+        links = links.union(_links_in_crowds(entries.join(in_crowds, list(VEHICLE)), sample))
+    groups = sized_components(links.toDF("highway", "a", "b"), ["highway"])
     return groups.select("highway", "node", "least_node", "size").toDF(
         "highway", "plate", "convoy", "convoy_size"
     )
@@ -47,25 +58,20 @@ def _in_zones(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(*ENTRY, "lane", "dist", _zone_at(0).alias("zone"))
 
 
-def _is_crowded(entries: DataFrame) -> bool:
-    size = F.col("count").cast("double")
-    typical = F.sum(size * size) / F.sum(size)
-    verdict = (typical > MAX_TYPICAL_ZONE) | (F.max(size) > MAX_FULLEST_ZONE)
-    return bool(entries.groupBy(*_ZONE).count().agg(verdict).first()[0])
+def _crowd_sizes(entries: DataFrame) -> DataFrame:
+    """Each zone's ``crowd``: the vehicles in it and in the two zones beside it."""
+    around = Window.partitionBy(*LANE_CYCLE).orderBy("zone").rangeBetween(-1, 1)
+    return entries.groupBy(*_ZONE).count().withColumn("crowd", F.sum("count").over(around))
 
 
-def _links(entries: DataFrame) -> DataFrame:
-    """All links, by listing every meeting once, from the vehicle behind."""
-    gap = cells_between("dist", "partner_dist")
-    is_ahead = gap.between(1, MAX_GAP) | ((gap == 0) & (F.col("partner") > F.col("plate")))
-    zones_ahead = F.sequence("zone", _zone_at(MAX_GAP))
+def _links(uncrowded: DataFrame, entries: DataFrame) -> DataFrame:
+    """Links from listing each meeting of the uncrowded entries: all links of a vehicle never crowded."""
     meetings = (
-        entries.withColumn("zone", F.explode(zones_ahead))
+        uncrowded.withColumn("zone", F.explode(_zones_around()))
         .join(_as_partners(entries), list(_ZONE))
-        .filter(is_ahead)
-        .select("highway", F.least("plate", "partner"), F.greatest("plate", "partner"))
+        .filter(_meets() & (F.col("plate") != F.col("partner")))
     )
-    return _frequent(meetings.toDF(*_PAIR))
+    return _frequent(meetings)
 
 
 def _links_in_crowds(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
@@ -80,27 +86,42 @@ def _links_in_crowds(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
     entries = materialize(entries.join(regulars, list(VEHICLE), "left_semi"))
     set_aside = materialize(_most_crowded_entries(entries))
 
-    sure = _frequent(_meetings_of(_likely_pairs(set_aside, sample), entries, entries))
-    clans = connected_components(sure.toDF("highway", "a", "b"), ["highway"])
-    clans = clans.toDF("highway", "plate", "clan")
-    members = materialize(
-        entries.join(clans, list(VEHICLE), "left").withColumn("clan", F.coalesce("clan", "plate"))
-    )
-
+    members = _with_clans(entries, set_aside, sample)
     searchers = members.join(set_aside, list(ENTRY), "left_anti")
     found = materialize(_meetings_across_clans(searchers, members).select(*_PAIR))
     confirmed = _meetings_of(found.distinct(), set_aside, entries)
-    return _frequent(found.union(confirmed)).union(clans)
+    kin = members.filter(F.col("plate") != F.col("clan")).select("highway", "plate", "clan")
+    return _frequent(found.union(confirmed)).union(kin)
+
 
+def _with_clans(entries: DataFrame, crowded: DataFrame, sample: DataFrame | None) -> DataFrame:
+    """Add each vehicle's ``clan``, which sure links hold together.
 
-def _likely_pairs(crowded: DataFrame, sample: DataFrame | None) -> DataFrame:
-    """The vehicle of each entry with the next few plates in its zone."""
+    Every round shuffles each crowd and tests a vehicle against the next few in it. That soon joins
+    whatever is densely linked, at a cost in proportion to the vehicles.
+    """
+    clans = materialize(entries.select("highway", "plate", F.col("plate").alias("clan")).distinct())
+    count = clans.count()
+    for seed in itertools.count():
+        sure = _frequent(_meetings_of(_likely_pairs(crowded, sample, seed), entries, entries))
+        edges = sure.union(clans).toDF("highway", "a", "b")
+        clans = connected_components(edges, ["highway"]).toDF(*clans.columns)
+        before, count = count, clans.select("highway", "clan").distinct().count()
+        if count >= MAX_SURVIVING_CLANS * before:
+            return materialize(entries.join(clans, list(VEHICLE)))
+
+
+def _likely_pairs(crowded: DataFrame, sample: DataFrame | None, seed: int) -> DataFrame:
+    """The vehicle of each entry with the next few of its zone, in an order drawn by the seed."""
+    draw = F.xxhash64("plate", "cycle_no", F.lit(seed))
+    crowded, order = crowded.withColumn("draw", draw), ["draw", "plate"]
     if sample is not None:
-        crowded = cut_hot_groups(crowded, _in_zones(lanes.snapshot(sample)), _ZONE, ["plate"])
-    by_plate = Window.partitionBy(*_ZONE, *pieces(crowded)).orderBy("plate")
-    following = [F.lead("plate", places + 1).over(by_plate) for places in range(_PLATES_TRIED)]
+        sampled = _in_zones(lanes.snapshot(sample)).withColumn("draw", draw)
+        crowded = cut_hot_groups(crowded, sampled, _ZONE, order)
+    shuffled = Window.partitionBy(*_ZONE, *pieces(crowded)).orderBy(*order)
+    following = [F.lead("plate", places + 1).over(shuffled) for places in range(_PLATES_TRIED)]
     return (
-        lend_neighbours(crowded, _ZONE, ["plate"], _PLATES_TRIED, ahead=True)
+        lend_neighbours(crowded, _ZONE, order, _PLATES_TRIED, ahead=True)
         .withColumn("following", F.array_compact(F.array(*following)))
         .select("highway", "plate", F.explode("following").alias("partner"))
         .distinct()
@@ -119,20 +140,16 @@ def _meetings_of(pairs: DataFrame, occasions: DataFrame, entries: DataFrame) ->
 
 def _most_crowded_entries(entries: DataFrame) -> DataFrame:
     """Each vehicle's entries with the most others around, one too few to make a link."""
-    around = Window.partitionBy(*LANE_CYCLE).orderBy("zone").rangeBetween(-1, 1)
-    crowds = entries.groupBy(*_ZONE).count().withColumn("crowd", F.sum("count").over(around))
-    ranked = greatest_rows(
-        entries.join(crowds, list(_ZONE)), VEHICLE, ["crowd", "cycle_no"], MIN_MEETINGS - 1
-    )
+    sized = entries.join(_crowd_sizes(entries), list(_ZONE))
+    ranked = greatest_rows(sized, VEHICLE, ["crowd", "cycle_no"], MIN_MEETINGS - 1)
     return ranked.select(*entries.columns)
 
 
 def _meetings_across_clans(searchers: DataFrame, members: DataFrame) -> DataFrame:
     """Match whole clans within a zone first, and only then the members of different clans."""
-    zones_around = F.sequence(_zone_at(-MAX_GAP), _zone_at(MAX_GAP))
     partners = _as_partners(members).withColumnRenamed("clan", "partner_clan")
     return (
-        searchers.withColumn("zone", F.explode(zones_around))
+        searchers.withColumn("zone", F.explode(_zones_around()))
         .join(partners.select(*_ZONE, "partner_clan").distinct(), list(_ZONE))
         .filter(F.col("clan") != F.col("partner_clan"))
         .join(partners, [*_ZONE, "partner_clan"])
@@ -152,5 +169,9 @@ def _meets() -> Column:
     return F.abs(cells_between("dist", "partner_dist")) <= MAX_GAP
 
 
+def _zones_around() -> Column:
+    return F.sequence(_zone_at(-MAX_GAP), _zone_at(MAX_GAP))
+
+
 def _zone_at(cells_ahead: int) -> Column:
     return bucket(F.col("dist").cast("long") + cells_ahead, MAX_GAP + 1)

@@ -45,16 +45,29 @@ def crowded(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("crowded"), positions=rows)
 
 
-def test_crowds_give_the_same_convoys_without_listing_their_meetings(
+def test_only_crowds_take_the_costly_way_and_their_meetings_are_not_listed(
     spark, crowded, tiny_groups, monkeypatch
 ):
-    monkeypatch.setattr(convoys, "_links", lambda _: pytest.fail("every meeting was listed"))
+    def watch(name):
+        method = getattr(convoys, name)
+
+        def watched(entries, *others):
+            taken[name] = {row.plate.rstrip("0123456789") for row in entries.collect()}
+            return method(entries, *others)
+
+        monkeypatch.setattr(convoys, name, watched)
+
+    taken = {}
+    watch("_links")
+    watch("_links_in_crowds")
+    monkeypatch.setattr(convoys, "MAX_LISTED_CROWD", 16)
     expected = sql_rows(crowded, roads_sql.CONVOY_GROUPS)
     assert_same_rows(roads.convoy_groups(spark, crowded), expected)
+    assert "stays" not in taken["_links"] and "pairs" not in taken["_links_in_crowds"]
     assert {row["plate"].rstrip("0123456789") for row in expected} == {"stays", "drifts", "pairs"}
 
 
 def test_the_method_for_crowds_is_exact_on_any_traffic(spark, awkward, monkeypatch):
-    monkeypatch.setattr(convoys, "MAX_FULLEST_ZONE", 0)
+    monkeypatch.setattr(convoys, "MAX_LISTED_CROWD", 1)
     expected = sql_rows(awkward, roads_sql.CONVOY_GROUPS)
     assert_same_rows(roads.convoy_groups(spark, awkward), expected)
