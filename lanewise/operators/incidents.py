@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import bucket, is_near_reports
 from lanewise.functions.road import is_plausible
-from lanewise.operators import tracks
+from lanewise.operators import presence, tracks
 from lanewise.operators.hotspots import cut_hot_groups, piece_blocks
 from lanewise.operators.ordering import BLOCK_S, running
-from lanewise.rules import SEGMENT_CELLS, SILENCE_S, VEHICLE
+from lanewise.operators.trips import with_resumption
+from lanewise.rules import CYCLE_S, DAY_S, SEGMENT_CELLS, SILENCE_S, VEHICLE
+from lanewise.sources.scratch import materialize
 
 
 def vehicle_mentions(collisions: DataFrame) -> DataFrame:
@@ -43,18 +45,45 @@ def with_crashes(trips: DataFrame, collisions: DataFrame, carried: Sequence[str]
     )
 
 
-def unexplained_silences(trips: DataFrame, collisions: DataFrame, now: Column) -> DataFrame:
+def unexplained_silences(
+    trips: DataFrame, reports: DataFrame, collisions: DataFrame, register: DataFrame
+) -> DataFrame:
     """The trips that ended in silence although the log names their vehicle in no collision.
 
-    Each is a collision that nobody logged, or a sender that failed. A trip whose last point is
-    within the silence limit of ``now`` may still go on, and is left out.
+    A trip that ends within the silence limit of the latest report may still go on, and is left out.
+    The others get the first ``cause`` that applies:
+
+    - ``broken_clock``: the trip seems to lie more than a day before any report was stored.
+    - ``stray_point``: it is a single point.
+    - ``feed_outage``: its whole highway went quiet within two cycles of it.
+    - ``lost_contact``: the same drive went on later.
+    - ``likely_collision``: nothing else explains it.
     """
-    silences = trips.filter(~F.col("exited") & (now - F.col("end_time") > SILENCE_S))
+    end, stop = F.col("end_time"), F.col("gap_start")
+    stops = materialize(presence.feed_stops(reports))
+    now = stops.agg(F.max(stop)).scalar()
+    first_arrival = reports.agg(F.unix_seconds(F.min("stored_at"))).scalar()
+
+    # A highway's stops are further apart than two slots, so a slot has one at most.
+    reach_s = 2 * CYCLE_S
+    slots = F.explode(F.sequence(bucket(stop - reach_s, reach_s), bucket(stop, reach_s)))
+    cause = (
+        F.when(end < first_arrival - DAY_S, "broken_clock")
+        .when(F.col("points") == 1, "stray_point")
+        .when((stop - end).between(0, reach_s), "feed_outage")
+        .when(F.col("resumed_time").isNotNull(), "lost_contact")
+        .otherwise("likely_collision")
+    )
+    carried = ["last_dist", "points", "cause"]
     return (
-        silences.withColumn("start_time", F.col("end_time"))
-        .transform(with_crashes, vehicle_mentions(collisions), ["last_dist", "points"])
+        with_resumption(trips, register)
+        .filter(~F.col("exited") & (now - end > SILENCE_S))
+        .withColumn("slot", bucket(end, reach_s))
+        .join(stops.select("highway", slots.alias("slot"), stop), ["highway", "slot"], "left")
+        .withColumns({"start_time": end, "cause": cause})
+        .transform(with_crashes, vehicle_mentions(collisions), carried)
         .filter(~F.col("crashed"))
-        .select("highway", "plate", F.col("start_time").alias("last_time"), "last_dist", "points")
+        .select("highway", "plate", F.col("start_time").alias("last_time"), *carried)
     )
 
 

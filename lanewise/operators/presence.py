@@ -7,6 +7,7 @@ from lanewise.functions.clock import bucket, duration_text, is_valid_time
 from lanewise.functions.road import is_exit_notice
 from lanewise.operators.ordering import running
 from lanewise.rules import CYCLE_S, HOUR_S, SILENCE_S, VEHICLE
+from lanewise.sources.scratch import materialize
 
 STATES = ("moving", "silent", "exited")
 
@@ -34,11 +35,6 @@ def last_word() -> list[Column]:
     return [last.alias("last"), ends_in_exit().alias("ends_in_exit")]
 
 
-def latest_time(reports: DataFrame) -> Column:
-    """The time of the latest report of any vehicle, which stands for the present."""
-    return reports.agg(F.max("unix_time")).scalar()
-
-
 def vehicle_states(reports: DataFrame, silence_s: float = SILENCE_S) -> DataFrame:
     """Each vehicle as moving, silent or exited, as of the latest report of any vehicle."""
     state = (
@@ -46,10 +42,12 @@ def vehicle_states(reports: DataFrame, silence_s: float = SILENCE_S) -> DataFram
         .when(F.col("silent_s") > silence_s, "silent")
         .otherwise("moving")
     )
+    vehicles = materialize(
+        reports.groupBy(*VEHICLE).agg(F.max("unix_time").alias("last_time"), *last_word())
+    )
+    now = vehicles.agg(F.max("last_time")).scalar()
     return (
-        reports.groupBy(*VEHICLE)
-        .agg(F.max("unix_time").alias("last_time"), *last_word())
-        .withColumn("silent_s", latest_time(reports) - F.col("last_time"))
+        vehicles.withColumn("silent_s", now - F.col("last_time"))
         .withColumn("state", state)
         .select("highway", "plate", "last_time", "last.lane", "last.dist", "silent_s", "state")
     )
@@ -77,7 +75,12 @@ def observation_spans(reports: DataFrame) -> DataFrame:
 
 
 def feed_outages(reports: DataFrame, min_gap_s: int = OUTAGE_S) -> DataFrame:
-    """The gaps of more than ``min_gap_s`` between a highway's consecutive reports.
+    """The gaps of more than ``min_gap_s`` between a highway's consecutive reports."""
+    return feed_stops(reports, min_gap_s).filter(F.col("gap_end").isNotNull())
+
+
+def feed_stops(reports: DataFrame, min_gap_s: int = OUTAGE_S) -> DataFrame:
+    """Each highway's outages, and after its last report a gap without an end.
 
     Such a gap cannot lie inside a slot of ``min_gap_s``, so each slot shrinks to its first and last
     instant before anything is sorted.
@@ -92,15 +95,15 @@ def feed_outages(reports: DataFrame, min_gap_s: int = OUTAGE_S) -> DataFrame:
         closing.alias("slot")
     )
     hour = bucket(F.col("slot_no") * min_gap_s, HOUR_S)
-    gap_start, gap_end = F.col("slot_before.last_time"), F.col("slot.first_time")
+    gap_start, gap_end = F.col("slot.last_time"), F.col("slot_before.first_time")
     return (
-        running(slots, ["highway"], ["slot_no"], hour, {"slot": F.max})
+        running(slots, ["highway"], ["slot_no"], hour, {"slot": F.min}, descending=True)
         .select(
             "highway",
             gap_start.alias("gap_start"),
             gap_end.alias("gap_end"),
             (gap_end - gap_start).alias("gap_s"),
-            F.col("slot_before.ends_in_exit").alias("after_exit"),
+            F.col("slot.ends_in_exit").alias("after_exit"),
         )
-        .filter(F.col("gap_s") > min_gap_s)
+        .filter(F.col("gap_s").isNull() | (F.col("gap_s") > min_gap_s))
     )

@@ -12,6 +12,7 @@ from lanewise.functions.wire import WIRE_FIELDS
 from lanewise.operators.counts import percentiles
 from lanewise.operators.ordering import running
 from lanewise.operators.tracks import with_road
+from lanewise.operators.trips import with_resumption
 from lanewise.rules import EXITED, HOUR_S, ON_ROAD
 from lanewise.sources.scratch import materialize
 
@@ -85,14 +86,24 @@ def lateness_tradeoff(
     )
 
 
-def report_loss(steps: DataFrame, register: DataFrame) -> DataFrame:
-    """Per highway and hour, the reports that should have come within steps but never did.
+def report_loss(steps: DataFrame, trips: DataFrame, register: DataFrame) -> DataFrame:
+    """Per highway and hour, the reports that should have come during a drive but never did.
 
-    A step that lasts two whole cycles of its road skipped one report, and so on.
+    A gap of about two cycles of its road skipped one report, and so on. Gaps are the steps of a trip,
+    and the longer dropouts after which the same drive goes on. Each counts in the hour of its end.
     """
-    skipped = F.greatest(F.floor(F.try_divide("seconds", "cycle_seconds")) - 1, F.lit(0))
+    short_gaps = with_road(steps.filter(~F.col("prev1_exited")), register, "cycle_seconds").select(
+        "highway", "cycle_seconds", "unix_time", "seconds"
+    )
+    resumed = F.col("resumed_time")
+    dropouts = (
+        with_resumption(trips, register)
+        .filter(resumed.isNotNull())
+        .select("highway", "cycle_seconds", resumed, resumed - F.col("end_time"))
+    )
+    skipped = F.greatest(F.floor(F.try_divide("seconds", "cycle_seconds") + 0.5) - 1, F.lit(0))
     return (
-        with_road(steps.filter(~F.col("prev1_exited")), register, "cycle_seconds")
+        short_gaps.union(dropouts)
         .groupBy("highway", floor_to(F.col("unix_time"), HOUR_S).alias("hour_start_s"))
         .agg(F.count("*").alias("received"), F.sum(skipped).alias("lost"))
         .withColumn("loss_rate", F.col("lost") / (F.col("lost") + F.col("received")))

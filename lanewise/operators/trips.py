@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import bucket, floor_to
 from lanewise.functions.road import cells_between, is_regular_plate
-from lanewise.operators.ordering import Fold, chain_spans, running
-from lanewise.operators.tracks import in_track_blocks
+from lanewise.operators.ordering import BLOCK_S, Fold, chain_spans, running
+from lanewise.operators.tracks import in_track_blocks, with_road
 from lanewise.rules import HOUR_S, SILENCE_S, VEHICLE
 from lanewise.sources.scratch import materialize
 
@@ -49,6 +49,29 @@ def fold_trips(blocked: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     )
 
 
+def with_resumption(trips: DataFrame, register: DataFrame) -> DataFrame:
+    """Add the road's ``cycle_seconds``, and ``resumed_time`` where a trip only lost contact.
+
+    The vehicle's next trip is the same drive if there was no exit notice, and it starts no further
+    back and no later than it takes to cross the road at one cell per cycle.
+    """
+    opening = F.struct("start_time", "first_dist")
+    block = bucket(F.col("start_time"), BLOCK_S)
+    following, pause = F.col("opening_before"), F.col("opening_before.start_time") - F.col("end_time")
+    goes_on = (
+        ~F.col("exited")
+        & (following.first_dist >= F.col("last_dist"))
+        & (pause <= F.col("road_size") * F.col("cycle_seconds"))
+    )
+    return (
+        materialize(trips)
+        .withColumn("opening", opening)
+        .transform(running, VEHICLE, ["start_time"], block, {"opening": F.min}, descending=True)
+        .transform(with_road, register, "road_size", "cycle_seconds")
+        .select(*trips.columns, "cycle_seconds", F.when(goes_on, following.start_time).alias("resumed_time"))
+    )
+
+
 def crossing_times(trips: DataFrame, register: DataFrame) -> DataFrame:
     """Mean, exact median and exact 95th percentile of end-to-end times per highway and hour."""
     road_hour = ["highway", "hour_start_s"]

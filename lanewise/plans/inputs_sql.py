@@ -30,6 +30,13 @@ WITH RECURSIVE reports AS (
            arg_max(dist, unix_time) AS last_dist, last_dist::BIGINT - first_dist AS travelled,
            arg_max(exited, unix_time) AS exited
     FROM trip_points GROUP BY highway, plate, trip_no
+), resumptions AS (
+    SELECT trips.*, CASE WHEN NOT exited AND lead(first_dist) OVER drive >= last_dist
+                          AND lead(start_time) OVER drive - end_time
+                              <= coalesce(road_size, 200) * coalesce(cycle_seconds, 2)
+                         THEN lead(start_time) OVER drive END AS resumed_time
+    FROM trips LEFT JOIN highways USING (highway)
+    WINDOW drive AS (PARTITION BY highway, plate ORDER BY start_time)
 ), entries AS (
     SELECT highway, floor(unix_time / 2)::BIGINT AS cycle_no, plate, unix_time, lane, dist
     FROM reports WHERE in_lane = 'True'

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import DEFAULT_MOTION, MotionParams
-from lanewise.operators import backtests, incidents, lanes, pileups, presence
+from lanewise.operators import backtests, incidents, lanes, pileups
 from lanewise.plans import inputs
-from lanewise.sources.tables import read_table
+from lanewise.sources.tables import read_register, read_table
 
 
 def risk_alert_backtest(
@@ -46,10 +46,13 @@ def collision_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexplained_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find vehicles that fell silent with no entry in the incident log, for someone to check."""
-    now = presence.latest_time(inputs.reports(spark, data_dir))
-    trips = inputs.trips(spark, data_dir)
-    return incidents.unexplained_silences(trips, _collisions(spark, data_dir), now)
+    """Find vehicles that fell silent with no entry in the incident log, and the likely cause."""
+    return incidents.unexplained_silences(
+        inputs.trips(spark, data_dir),
+        inputs.reports(spark, data_dir),
+        _collisions(spark, data_dir),
+        read_register(spark, data_dir),
+    )
 
 
 def _collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,8 +90,19 @@ SELECT *, cells_driven / nullif(sum(cells_driven) OVER road, 0) * sum(crashes) O
 FROM segments WINDOW road AS (PARTITION BY highway)
 """
 
-UNEXPLAINED_SILENCES = f"""{STAGES}
-SELECT highway, plate, end_time AS last_time, last_dist, points FROM trips t
+UNEXPLAINED_SILENCES = f"""{STAGES}, stops AS (
+    SELECT highway, unix_time FROM (SELECT DISTINCT highway, unix_time FROM reports)
+    QUALIFY coalesce(
+        lead(unix_time) OVER (PARTITION BY highway ORDER BY unix_time) - unix_time > 10, true)
+)
+SELECT highway, plate, end_time AS last_time, last_dist, points, CASE
+    WHEN end_time < (SELECT floor(epoch(min(stored_at))) FROM reports) - 86400 THEN 'broken_clock'
+    WHEN points = 1 THEN 'stray_point'
+    WHEN EXISTS (FROM stops s WHERE s.highway = t.highway AND s.unix_time - end_time BETWEEN 0 AND 4)
+        THEN 'feed_outage'
+    WHEN resumed_time IS NOT NULL THEN 'lost_contact'
+    ELSE 'likely_collision' END AS cause
+FROM resumptions t
 WHERE NOT exited AND (SELECT max(unix_time) FROM reports) - end_time > 40 AND NOT EXISTS (
     FROM collisions c
     WHERE c.highway = t.highway AND t.plate IN (c.plate, c.struck_plate)
