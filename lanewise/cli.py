@@ -12,9 +12,10 @@ from lanewise.catalog import JOBS, keeps_own_tables, run_job
 from lanewise.config import DEFAULT_CONFIG, DEFAULT_MOTION, Feed, JobConfig, MotionParams
 from lanewise.plans.inputs import shared_stages
 from lanewise.session import build_session
+from lanewise.sources.publishing import publish
 from lanewise.sources.schemas import TABLE_SCHEMAS
 from lanewise.sources.scratch import job_folder
-from lanewise.sources.sinks import SnapshotTable, publish
+from lanewise.sources.snapshots import store_as
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--publish",
         nargs="+",
         metavar="KEY=VALUE",
-        help="also send a batch result or running summary to format=..., with path and options",
+        help="also send the results to format=..., with path=..., key=... and options",
     )
 
     streams = parser.add_argument_group("streaming")
@@ -113,11 +114,10 @@ def _deliver(result: DataFrame, job: str, config: JobConfig) -> DataFrame:
     """Write and publish a batch job's result where asked to, computing it only once."""
     if not (config.output or config.publish):
         return result
-    table = SnapshotTable(job_folder(result.sparkSession, config, f"results/{job}"), result.schema)
-    table.replace(result)
+    stored = store_as(result, job_folder(result.sparkSession, config, f"results/{job}"))
     if config.publish:
-        publish(table.read(), config.publish)
-    return table.read()
+        publish(stored, config.publish)
+    return stored
 
 
 def _add_number(group, defaults: JobConfig | MotionParams, name: str, meaning: str) -> None:
@@ -135,4 +135,5 @@ def _feed(settings: Sequence[str]) -> Feed:
     if not all("=" in setting for setting in settings):
         raise ValueError("--feed and --publish take settings of the form KEY=VALUE")
     options = dict(setting.split("=", 1) for setting in settings)
-    return Feed(options.pop("path", None), options.pop("format", "parquet"), options)
+    fields = {name: options.pop(name) for name in ("path", "format", "key") if name in options}
+    return Feed(**fields, options=options)

@@ -1,7 +1,9 @@
 """Settings that a caller can pass to a job."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "xml")
 
 
 @dataclass(frozen=True)
@@ -24,11 +26,26 @@ class MotionParams:
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream to read or a place to publish to: any format that Spark knows, with its options."""
+    """A stream to read or a place to publish to: any format that Spark knows, with its options.
+
+    ``key`` is the field by which a published record is replaced.
+    """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    key: str = "_id"
+
+    @property
+    def is_files(self) -> bool:
+        """Whether this is a folder of plain files rather than a store behind a connector."""
+        return self.format in FILE_FORMATS
+
+    def collection(self, name: str) -> "Feed":
+        """One of several collections in the same place."""
+        if self.path:
+            return replace(self, path=f"{self.path.rstrip('/')}/{name}")
+        return replace(self, options={**self.options, "collection": name})
 
 
 @dataclass(frozen=True)
@@ -43,8 +60,11 @@ class JobConfig:
         trigger_s: Seconds between batches of a live run.
         lateness_s: How far behind event time a report may arrive and still be counted.
         incident_lateness_s: The same for entries of the incident log, which are made by hand.
+        context_salts: Over how many tasks one sender's half minute is spread while it waits for
+            collisions. It cannot be changed once a job has saved state.
         console: Also print a running summary after each batch, in the jobs that keep one.
-        publish: Also send that summary to an outside system, such as a dashboard's database.
+        publish: Also send the job's record or its appended rows to an outside system, such as a
+            dashboard's database. A job that has neither refuses to start.
         feeds: Streams to read instead of the data folder's tables, by table name.
         motion: Windows and thresholds of the motion analysis.
     """
@@ -54,6 +74,7 @@ class JobConfig:
     trigger_s: float = 1.0
     lateness_s: float = 30.0
     incident_lateness_s: float = 3600.0
+    context_salts: int = 16
     console: bool = False
     publish: Feed | None = None
     feeds: Mapping[str, Feed] = field(default_factory=dict)

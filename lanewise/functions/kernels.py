@@ -75,6 +75,24 @@ def slide_tails(samples: pa.RecordBatch, slide_s: int, keep: int) -> pa.RecordBa
     return last.append_column("reports", pa.array(reports)).append_column("tail", tails)
 
 
+def greatest_per_key(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """For each value of the first column, the row that is greatest in the others."""
+    names = rows.schema.names
+    ordered = rows.sort_by([(name, "descending") for name in names])
+    return ordered.filter(_opens_group(ordered, names[:1]))
+
+
+def bundles(rows: pa.RecordBatch, keys: Sequence[str], max_rows: int) -> pa.RecordBatch:
+    """The keys, each with a ``bundle`` that lists the other columns of up to ``max_rows`` rows."""
+    group = _codes([rows[name] for name in keys])
+    order = np.argsort(group, kind="stable")
+    opens = (np.diff(group[order], prepend=-1) > 0) | (np.arange(len(order)) % max_rows == 0)
+    starts = np.flatnonzero(opens)
+    members = rows.drop_columns(keys).take(order).to_struct_array()
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), members)
+    return rows.select(keys).take(order[starts]).append_column("bundle", lists)
+
+
 def local_roots(edges: pa.RecordBatch, scope: Sequence[str]) -> pa.RecordBatch:
     """Point every node of the edges at the node of least rank that these edges connect it to."""
     scopes = [pa.concat_arrays([edges[name], edges[name]]) for name in scope]

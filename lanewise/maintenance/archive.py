@@ -1,6 +1,6 @@
 """The long-term archive of reports, in folders by event date and hour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import utc_date, utc_hour
@@ -9,14 +9,15 @@ from lanewise.operators import tracks
 from lanewise.sources.files import Location
 from lanewise.sources.schemas import TABLE_SCHEMAS
 from lanewise.sources.scratch import materialize
-from lanewise.sources.sinks import AppendTable, SnapshotTable
+from lanewise.sources.sinks import AppendTable
+from lanewise.sources.snapshots import SnapshotTable
 
 HOUR = ("event_date", "event_hour")
 
 _HOUR_SCHEMA = "event_date date, event_hour int"
 _MANIFEST_SCHEMA = (
     f"{_HOUR_SCHEMA}, archived bigint, repeats_removed bigint, vehicles bigint, "
-    "first_time double, last_time double, checksum bigint, edition int"
+    "first_time double, last_time double, checksum bigint"
 )
 
 
@@ -25,16 +26,16 @@ class ArchiveMismatch(RuntimeError):
 
 
 class PositionArchive:
-    """Reports without repeats, the rows that are not reports, and a manifest of the hours.
+    """``reports`` without repeats, the ``rejects`` that are not reports, and a ``manifest``.
 
-    A run writes the hours whose content differs from the archive's as a new edition, and leaves the
-    others alone. The manifest names each hour's current edition and is switched only after the new
-    folders have been checked, so a failed run never costs an hour that was already archived.
+    A run writes its hours aside, reads them back, and checks them against what it sent. The hours
+    that differ from the archive's then take the place of those, so the folders hold each report once
+    and a failed run never costs an hour that was already archived.
     """
 
     def __init__(self, folder: Location) -> None:
         stored = TABLE_SCHEMAS["positions"]
-        self.editions = AppendTable(folder / "reports", f"{stored}, edition int, {_HOUR_SCHEMA}")
+        self.reports = SnapshotTable(folder / "reports", f"{stored}, {_HOUR_SCHEMA}", HOUR)
         self.rejects = AppendTable(folder / "rejects", stored)
         self.manifest = SnapshotTable(folder / "manifest", _MANIFEST_SCHEMA)
 
@@ -42,55 +43,53 @@ class PositionArchive:
         """Replace the hours that the rows cover, and return the manifest of those hours."""
         self.rejects.insert_missing(positions.filter(~tracks.is_report()), ["object_id"])
 
-        kept = materialize(_without_repeats(tracks.reports(positions)))
-        covered = materialize(_describe_hours(kept))
+        reports, sent = tracks.reports(positions), Observation()
+        staged = self.reports.stage(_without_repeats(reports).observe(sent, _size(), _checksum()))
+        covered = materialize(_describe_hours(self.reports.read(staged.location), reports))
+        found = covered.agg(F.zeroifnull(F.sum("archived")), F.bit_xor("checksum")).first()
+        if found != (sent.get["archived"], sent.get["checksum"]):
+            staged.remove()
+            raise ArchiveMismatch(f"the folders hold {found[0]} reports, which are not {sent.get}")
+
         listed = self.manifest.read()
         changed = covered.join(listed, covered.columns, "left_anti")
-        if not changed.isEmpty():
-            edition = self._write_edition(kept, changed)
-            untouched = listed.join(changed, list(HOUR), "left_anti")
-            replaced = changed.withColumn("edition", F.lit(edition))
-            self.manifest.replace(untouched.unionByName(replaced))
+        if hours := changed.select(*HOUR).collect():
+            folders = [f"event_date={date}/event_hour={hour}" for date, hour in hours]
+            self.reports.swap_in(staged, folders)
+            self.manifest.replace(listed.join(changed, list(HOUR), "left_anti").unionByName(changed))
+        else:
+            staged.remove()
         return covered.drop("checksum")
 
-    def read(self) -> DataFrame:
-        """The archived reports, each hour from its current edition."""
-        current = self.editions.read().join(self.manifest.read(), [*HOUR, "edition"], "left_semi")
-        return current.drop("edition")
-
-    def _write_edition(self, kept: DataFrame, hours: DataFrame) -> int:
-        edition = self.editions.last_batch() + 1
-        rows = kept.join(hours, list(HOUR), "left_semi").drop("copies")
-        # Rebalancing gives a quiet hour one file and splits a busy one over many tasks.
-        rows = rows.withColumn("edition", F.lit(edition)).hint("rebalance", *HOUR)
-        self.editions.append(rows, edition, partition_by=HOUR)
 
-        written = self.editions.read_batch(edition).groupBy(*HOUR).agg(_size(), _checksum())
-        both = written.unionByName(hours.select(*written.columns))
-        unmatched = both.groupBy(*written.columns).count().filter(F.col("count") != 2).first()
-        if unmatched:
-            raise ArchiveMismatch(f"edition {edition} differs from its manifest: {unmatched}")
-        return edition
+def _with_hour(reports: DataFrame) -> DataFrame:
+    time = F.col("unix_time")
+    return reports.withColumns({"event_date": utc_date(time), "event_hour": utc_hour(time)})
 
 
 def _without_repeats(reports: DataFrame) -> DataFrame:
-    time = F.col("unix_time")
-    return (
+    return _with_hour(
         reports.groupBy("unix_time", "plate", "highway", "lane", "dist", "in_lane")
-        .agg(F.min(F.struct("stored_at", "object_id")).alias("first"), F.count("*").alias("copies"))
-        .select(*WIRE_FIELDS, "first.*", "copies")
-        .withColumns({"event_date": utc_date(time), "event_hour": utc_hour(time)})
+        .agg(F.min(F.struct("stored_at", "object_id")).alias("first"))
+        .select(*WIRE_FIELDS, "first.*")
     )
 
 
-def _describe_hours(kept: DataFrame) -> DataFrame:
-    return kept.groupBy(*HOUR).agg(
-        _size(),
-        F.sum(F.col("copies") - 1).alias("repeats_removed"),
-        F.count_distinct("plate").alias("vehicles"),
-        F.min("unix_time").alias("first_time"),
-        F.max("unix_time").alias("last_time"),
-        _checksum(),
+def _describe_hours(written: DataFrame, reports: DataFrame) -> DataFrame:
+    received = _with_hour(reports).groupBy(*HOUR).count()
+    return (
+        written.groupBy(*HOUR)
+        .agg(
+            _size(),
+            F.lit(0).alias("repeats_removed"),
+            F.count_distinct("plate").alias("vehicles"),
+            F.min("unix_time").alias("first_time"),
+            F.max("unix_time").alias("last_time"),
+            _checksum(),
+        )
+        .join(received, list(HOUR))
+        .withColumn("repeats_removed", F.col("count") - F.col("archived"))
+        .drop("count")
     )
 
 

@@ -8,27 +8,26 @@ from lanewise.operators import messages
 from lanewise.operators.ordering import least_rows
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import materialize
-from lanewise.sources.sinks import AppendTable, SnapshotTable
+from lanewise.sources.sinks import AppendTable
+from lanewise.sources.snapshots import store_as
 
 REPORT_KEY = ("plate", "highway", "unix_time")
 
 
 def quarantine_backlog(backlog: DataFrame, folder: Location) -> DataFrame:
-    """Write the bad messages to ``quarantine`` and the number per outcome to ``counts``.
+    """Add the bad messages to ``quarantine``, once each, and return those of this backlog.
 
-    ``counts`` has a row for each reason and one for the 'good' messages. Both tables describe the
-    latest backlog. Returns the quarantine.
+    ``counts`` describes the latest backlog, with a row for each reason and one for the 'good'
+    messages.
     """
-    bad = messages.quarantined(messages.decode(backlog))
-    quarantine = SnapshotTable(folder / "quarantine", bad.schema)
-    quarantine.replace(bad)
+    bad = materialize(messages.quarantined(messages.decode(backlog)))
+    AppendTable(folder / "quarantine", bad.schema).insert_missing(bad, ["message_id"])
 
     # Every message not quarantined is good, so the backlog need not be decoded again.
-    written = quarantine.read()
-    good = backlog.agg(F.lit("good"), F.count("*") - written.agg(F.count("*")).scalar())
-    counts = written.groupBy("reason").count().union(good).toDF("outcome", "messages")
-    SnapshotTable(folder / "counts", counts.schema).replace(counts)
-    return written
+    good = backlog.agg(F.lit("good"), F.count("*") - bad.agg(F.count("*")).scalar())
+    counts = bad.groupBy("reason").count().union(good).toDF("outcome", "messages")
+    store_as(counts, folder / "counts")
+    return bad
 
 
 def merge_backlog(reports: DataFrame, backlog: DataFrame, folder: Location) -> DataFrame:

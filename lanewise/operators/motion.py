@@ -1,14 +1,19 @@
 """Speed, acceleration, projected position and collision risk per vehicle and sliding window."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_MOTION, MotionParams
+from lanewise.functions import kernels
 from lanewise.functions.clock import window_starts
 from lanewise.functions.road import cells_between, projected
 from lanewise.operators.hotspots import cut_hot_groups
 from lanewise.operators.lanes import QUEUE_ORDER, with_next_vehicle
 from lanewise.operators.ordering import top_rows
+from lanewise.rules import VEHICLE
+
+SAMPLES_PER_CHUNK = 250_000
+TAIL_SAMPLES = 3
 
 VEHICLE_WINDOW = ("plate", "highway", "window_start_s")
 ROAD_WINDOW = ("window_start_s", "highway")
@@ -126,10 +131,41 @@ def projections(samples: DataFrame, params: MotionParams = DEFAULT_MOTION) -> Da
     return with_projection(last_points(samples, 3), params)
 
 
-def motion(samples: DataFrame, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
-    """The full motion table: projections with the number of reports behind each."""
-    counted = projections(samples, params).join(sample_spans(samples), list(VEHICLE_WINDOW))
-    return counted.select(*MOTION_COLUMNS)
+def slide_tails(reports: DataFrame, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
+    """Thin each task's reports to a row per vehicle and slide, with their number and ``tail``.
+
+    No built-in aggregate keeps just the last three samples beside a count. After this step a list
+    can, since a runaway sender adds three samples per chunk of input rather than one per report.
+    """
+    slide_s, samples = params.slide_s, reports.select(*VEHICLE, *SAMPLE)
+    sample_type = samples.select(*SAMPLE).schema.simpleString()
+    return samples.mapInArrow(
+        lambda batches: (
+            kernels.slide_tails(chunk, slide_s, TAIL_SAMPLES)
+            for chunk in kernels.chunks(batches, SAMPLES_PER_CHUNK)
+        ),
+        f"{samples.schema.toDDL()}, reports bigint, tail array<{sample_type}>",
+    )
+
+
+def motion_of_tails(windows: GroupedData, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
+    """The reports and the projection of each group of :func:`slide_tails`."""
+    last_points = {"lane": F.get("tail", 0).lane}
+    for back in range(TAIL_SAMPLES):
+        last_points[f"t{back + 1}"] = F.get("tail", back).unix_time
+        last_points[f"d{back + 1}"] = F.get("tail", back).dist
+    merged = windows.agg(
+        F.sum("reports").alias("reports"),
+        F.sort_array(F.flatten(F.collect_list("tail")), asc=False).alias("tail"),
+    )
+    return with_projection(merged.withColumns(last_points), params)
+
+
+def motion(reports: DataFrame, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
+    """The full motion table, from one scan of the reports and one shuffle of their tails."""
+    start = F.explode(window_starts(F.col("unix_time"), params))
+    tails = slide_tails(reports, params).withColumn("window_start_s", start)
+    return motion_of_tails(tails.groupBy(*VEHICLE_WINDOW), params).select(*MOTION_COLUMNS)
 
 
 def speeding(speeds: DataFrame) -> DataFrame:

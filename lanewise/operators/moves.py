@@ -142,17 +142,23 @@ def segment_flow(steps: DataFrame, segment_cells: int = SEGMENT_CELLS) -> DataFr
     )
 
 
-def congestion_clusters(steps: DataFrame) -> DataFrame:
-    """Each slow patch with its jam: the slow patches that touch it, directly or through others."""
-    slow = (
+def patches(steps: DataFrame) -> DataFrame:
+    """Each patch with its ``steps``, those of them that crawl, and whether it ``is_slow``."""
+    count, crawls = F.col("steps"), F.col("slow_steps")
+    return (
         steps.groupBy(
             "highway",
+            bucket(F.col("dist"), PATCH_CELLS).cast("int").alias("segment_no"),
             bucket(F.col("unix_time"), PATCH_S).alias("slot_no"),
-            bucket(F.col("dist"), PATCH_CELLS).alias("segment_no"),
         )
-        .agg(F.count("*").alias("steps"), F.count_if(F.col("speed") < CRAWL_SPEED).alias("crawls"))
-        .filter((F.col("steps") >= MIN_PATCH_STEPS) & (F.col("crawls") * 2 > F.col("steps")))
+        .agg(F.count("*").alias("steps"), F.count_if(F.col("speed") < CRAWL_SPEED).alias("slow_steps"))
+        .withColumn("is_slow", (count >= MIN_PATCH_STEPS) & (crawls * 2 > count))
     )
+
+
+def congestion_clusters(steps: DataFrame) -> DataFrame:
+    """Each slow patch with its jam: the slow patches that touch it, directly or through others."""
+    slow = patches(steps).filter("is_slow")
     nearby = [
         pack(F.col("slot_no") + slots, F.col("segment_no") + segments)
         for slots, segments in _FORWARD_NEIGHBOURS

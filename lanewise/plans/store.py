@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.config import DEFAULT_CONFIG, JobConfig
 from lanewise.maintenance.archive import PositionArchive
 from lanewise.maintenance.backlog import merge_backlog, quarantine_backlog
-from lanewise.operators import messages, presence, quality, tracks
+from lanewise.maintenance.repair import repair_aggregations
+from lanewise.operators import cleaning, messages, presence, quality, tracks
 from lanewise.plans import inputs
-from lanewise.sources.scratch import job_folder
+from lanewise.sources.scratch import job_folder, materialize, scratch_scope
+from lanewise.sources.snapshots import store_as
 from lanewise.sources.tables import read_register, read_table
 
 
@@ -40,6 +42,26 @@ def position_archive(
     return archive.update(inputs.positions(spark, data_dir))
 
 
+def aggregations_repair(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Repair the stored windows that closed before all their reports came, and log the changes."""
+    folder = job_folder(spark, config, "aggregations_repair")
+    reports = inputs.reports(spark, data_dir)
+    return repair_aggregations(reports, folder, config.lateness_s, config.motion)
+
+
+def clean_tracks(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Set glitches aside, bridge lost reports, and store one position per trip and cycle."""
+    folder = job_folder(spark, config, "clean_tracks")
+    with scratch_scope():
+        judged = materialize(cleaning.judge_points(inputs.points(spark, data_dir)))
+        glitches = store_as(cleaning.glitches(judged), folder / "glitches")
+        return store_as(cleaning.resample(judged, glitches), folder / "tracks")
+
+
 def scan_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the fields and types of the change feed's documents, and show how they drift."""
     return messages.document_schema(read_table(spark, data_dir, "position_changes"))
@@ -77,7 +99,8 @@ def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per highway and hour how many reports never arrived."""
-    return quality.report_loss(inputs.steps(spark, data_dir), read_register(spark, data_dir))
+    steps, trips = inputs.steps(spark, data_dir), inputs.trips(spark, data_dir)
+    return quality.report_loss(steps, trips, read_register(spark, data_dir))
 
 
 def unregistered_highways(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,11 +136,17 @@ SELECT *, late_reports / nullif((SELECT count(*) FROM reports), 0) AS late_share
     FROM unnest([0, 5, 15, 30, 60, 300, 900, 3600]) choices(lateness_s))
 """
 
-REPORT_LOSS = f"""{STAGES}
+REPORT_LOSS = f"""{STAGES}, gaps AS (
+    SELECT highway, unix_time, seconds FROM steps WHERE NOT prev_exited
+    UNION ALL
+    SELECT highway, resumed_time, resumed_time - end_time FROM resumptions
+    WHERE resumed_time IS NOT NULL
+)
 SELECT highway, floor(unix_time / 3600)::BIGINT * 3600 AS hour_start_s, count(*) AS received,
-       sum(greatest(floor(seconds / nullif(coalesce(cycle_seconds, 2), 0)) - 1, 0))::BIGINT AS lost,
+       sum(greatest(floor(seconds / nullif(coalesce(cycle_seconds, 2), 0) + 0.5) - 1, 0))::BIGINT
+           AS lost,
        lost / (lost + received) AS loss_rate
-FROM steps LEFT JOIN highways USING (highway) WHERE NOT prev_exited GROUP BY highway, hour_start_s
+FROM gaps LEFT JOIN highways USING (highway) GROUP BY highway, hour_start_s
 """
 
 UNREGISTERED_HIGHWAYS = r"""
@@ -151,8 +157,54 @@ SELECT highway, count(*) AS stored_rows, max(stored_at) AS last_stored_at, (
 FROM positions ANTI JOIN highways USING (highway) WHERE highway IS NOT NULL GROUP BY highway
 """
 
-REPLAY_MESSAGES = f"""{STAGES}
-SELECT object_id, stored_at,
-       printf('%s,%s,%.6f,%d,%d,%s', highway, plate, unix_time, lane, dist, in_lane) AS payload
-FROM reports WHERE in_lane IN ('True', 'False') AND NOT contains(highway || plate, ',')
+REPLAY_MESSAGES = f"""{STAGES}, judged AS (
+    SELECT *, CASE WHEN contains(highway || plate, ',') THEN 'comma_in_name'
+                   WHEN in_lane IN ('True', 'False') THEN NULL ELSE 'bad_flag' END AS refusal
+    FROM reports
+)
+SELECT object_id, stored_at, CASE WHEN refusal IS NULL THEN
+           printf('%s,%s,%.6f,%d,%d,%s', highway, plate, unix_time, lane, dist, in_lane)
+       END AS payload, refusal
+FROM judged
+"""
+
+AGGREGATIONS_REPAIR = f"""{STAGES}, judged AS (
+    SELECT *, coalesce(window_start_s + 30 <= max(unix_time) OVER (
+        ORDER BY floor(epoch_us(stored_at) / 1e6)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30, false) AS is_missed
+    FROM samples
+), affected AS (
+    SELECT plate, highway, window_start_s, count(*) FILTER (is_missed) AS missed,
+           list(struct_pack(t := unix_time, d := dist::DOUBLE) ORDER BY unix_time DESC, dist DESC)
+               FILTER (NOT is_missed) AS seen
+    FROM judged GROUP BY plate, highway, window_start_s HAVING missed > 0
+)
+SELECT plate, highway, window_start_s, missed,
+       if(seen IS NULL, 'inserted', 'replaced') AS repair_type,
+       (seen[1].d - seen[2].d) / nullif(seen[1].t - seen[2].t, 0) AS old_speed,
+       seen[1].d + old_speed * 0.5
+           + (old_speed - (seen[2].d - seen[3].d) / nullif(seen[2].t - seen[3].t, 0))
+           / nullif(seen[1].t - seen[2].t, 0) * 0.125 AS old_future_position,
+       old_speed > 3 AS old_is_speeding, speed, future_position, is_speeding
+FROM affected JOIN motion USING (plate, highway, window_start_s)
+"""
+
+CLEAN_TRACKS = f"""{STAGES}, kept AS (
+    SELECT highway, plate, unix_time, dist, lane FROM trip_points
+    WINDOW trip AS (PARTITION BY highway, plate, trip_no ORDER BY unix_time)
+    QUALIFY (lag(dist) OVER trip <= lead(dist) OVER trip
+             AND dist NOT BETWEEN lag(dist) OVER trip AND lead(dist) OVER trip) IS NOT TRUE
+), ticks AS (
+    SELECT highway, plate, start_time,
+           2 * unnest(generate_series(ceil(start_time / 2)::BIGINT, floor(end_time / 2)::BIGINT))
+               AS tick_s
+    FROM trips
+)
+SELECT t.highway, t.plate, tick_s, start_time,
+       a.dist + (b.dist::BIGINT - a.dist)
+           * coalesce((tick_s - a.unix_time) / nullif(b.unix_time - a.unix_time, 0), 0) AS dist,
+       a.lane, b.unix_time - a.unix_time AS gap_s
+FROM ticks t
+ASOF JOIN kept a ON t.highway = a.highway AND t.plate = a.plate AND tick_s::DOUBLE >= a.unix_time
+ASOF JOIN kept b ON t.highway = b.highway AND t.plate = b.plate AND tick_s::DOUBLE <= b.unix_time
 """

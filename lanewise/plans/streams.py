@@ -10,7 +10,18 @@ from lanewise.operators import messages
 from lanewise.sources.feeds import read_stream, read_stream_inferred
 from lanewise.sources.schemas import SAMPLE_SCHEMA
 from lanewise.sources.tables import read_register, read_table
-from lanewise.streaming import dashboard, figures, ingest, totals, vehicles, windows
+from lanewise.streaming import (
+    analysis,
+    collisions,
+    congestion,
+    dashboard,
+    figures,
+    ingest,
+    outages,
+    totals,
+    vehicles,
+    windows,
+)
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +91,14 @@ def messages_to_dashboard(
     return figures.keep_traffic_figures(queue, config).result()
 
 
+def documents_to_analysis(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Run the live jobs from the store's documents to closed windows and counts in a target."""
+    changes = read_stream(spark, data_dir, "position_changes", config)
+    return analysis.publish_analysis(changes, config).result()
+
+
 def stream_fleet_summary(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -155,16 +174,23 @@ def stream_feed_outages(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Alert on each highway that stops sending, without waiting for it to come back."""
-    return vehicles.append_outage_alerts(_positions(spark, data_dir, config), config).result()
+    return outages.append_outage_alerts(_positions(spark, data_dir, config), config).result()
+
+
+def stream_congestion_alerts(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Raise and clear an alert per road segment as slow patches appear and dissolve."""
+    return congestion.append_congestion_alerts(_positions(spark, data_dir, config), config).result()
 
 
 def stream_collision_context(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Keep the last half minute of reports of both vehicles in every logged collision."""
-    collisions = read_stream(spark, data_dir, "collisions", config)
+    incidents = read_stream(spark, data_dir, "collisions", config)
     positions = _positions(spark, data_dir, config)
-    return vehicles.append_collision_context(collisions, positions, config).result()
+    return collisions.append_collision_context(incidents, positions, config).result()
 
 
 def _positions(spark: SparkSession, data_dir: str, config: JobConfig) -> DataFrame:

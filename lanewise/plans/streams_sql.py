@@ -126,3 +126,32 @@ FROM collisions c JOIN reports r USING (highway)
 WHERE c.unix_time >= 0 AND c.unix_time < 4e9 AND r.plate IN (c.plate, c.struck_plate)
   AND seconds_before BETWEEN 0 AND 30
 """
+
+CONGESTION_ALERTS = f"""{STAGES}, patches AS (
+    SELECT highway, floor(dist / 10)::INT AS segment_no, floor(unix_time / 15)::BIGINT AS slot_no,
+           count(*) AS steps, count(*) FILTER (speed < 0.75) AS slow_steps
+    FROM steps GROUP BY ALL
+), slow AS (
+    SELECT *, slot_no - row_number() OVER (PARTITION BY highway, segment_no ORDER BY slot_no) AS run
+    FROM patches WHERE steps >= 3 AND 2 * slow_steps > steps
+), events AS (
+    SELECT highway, segment_no, unnest([min(slot_no), max(slot_no) + 1]) AS slot_no,
+           unnest(['raised', 'cleared']) AS event_type, min(slot_no) AS raised_slot
+    FROM slow GROUP BY highway, segment_no, run
+)
+SELECT events.*, coalesce(steps, 0) AS steps, coalesce(slow_steps, 0) AS slow_steps
+FROM events LEFT JOIN patches USING (highway, segment_no, slot_no)
+WHERE 15 * slot_no + 45 <= (SELECT max(unix_time) FROM reports)
+"""
+
+# The two distinct counts are exact here, whereas the job estimates them.
+PUBLISHED_ANALYSIS = f"""
+WITH positions AS (SELECT *, 'True' AS in_lane FROM ({DECLARED_DOCUMENTS}))
+SELECT 'aggregations' AS collection_name, plate, highway, window_start_s, reports, speed,
+       acceleration, future_position, is_speeding
+FROM ({CLOSED_MOTION})
+UNION ALL BY NAME
+SELECT unnest(['highways_count', 'vehicles_count']) AS collection_name, 1 AS metric_id,
+       unnest([count(DISTINCT highway), count(DISTINCT plate)]) AS metric_count
+FROM positions
+"""

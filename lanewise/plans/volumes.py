@@ -6,7 +6,7 @@ from lanewise.config import DEFAULT_CONFIG, JobConfig
 from lanewise.operators import counts
 from lanewise.plans import inputs
 from lanewise.sources.scratch import job_folder
-from lanewise.sources.sinks import SnapshotTable
+from lanewise.sources.snapshots import store_as
 
 
 def highways_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,4 @@ def vehicle_count_rollup(
 ) -> DataFrame:
     """Store a plate sketch per highway and hour, and estimate coarser counts from the sketches."""
     sketches = counts.hourly_plate_sketches(inputs.reports(spark, data_dir))
-    table = SnapshotTable(job_folder(spark, config, "plate_sketches"), sketches.schema)
-    table.replace(sketches)
-    return counts.sketch_rollup(table.read())
+    return counts.sketch_rollup(store_as(sketches, job_folder(spark, config, "plate_sketches")))

@@ -12,6 +12,8 @@ from lanewise.sources.files import Location
 from lanewise.sources.schemas import INGESTED_SCHEMA, TABLE_SCHEMAS
 from lanewise.sources.tables import table_path
 
+_ADAPTED_FORMATS = ("kafka", "ingested", "mongodb", "documents")
+
 # A message id keeps Kafka's offset in its low bits and the partition above them.
 _OFFSET_BITS = 48
 
@@ -25,9 +27,10 @@ def read_stream(
 ) -> DataFrame:
     """A table as a stream, under its declared schema or a narrower one.
 
-    The source is the table's entry in ``config.feeds``, or else its files in the data folder. Two
-    formats are adapted: 'kafka' delivers raw messages from one topic, and 'ingested' delivers
-    positions from the table that the ingest job writes.
+    The source is the table's entry in ``config.feeds``, or else its files in the data folder. Some
+    formats are adapted: 'kafka' delivers raw messages from one topic, 'ingested' delivers positions
+    from the table that the ingest job writes, and 'documents' and 'mongodb' deliver them in the
+    document store's own shape, from files of JSON lines or from its change stream.
     """
     feed = _feed(data_dir, name, config)
     reader = spark.readStream.options(**feed.options)
@@ -36,7 +39,12 @@ def read_stream(
     if feed.format == "ingested":
         ingested = read_ingested(spark, feed.path, **feed.options)
         return messages.as_positions(messages.stored(ingested))
+    if feed.format == "mongodb":
+        changes = reader.format("mongodb").schema("fullDocument string").load()
+        return messages.documents_as_positions(changes.toDF("full_document"))
     path = feed.path and _watchable(Location(spark, feed.path))
+    if feed.format == "documents":
+        return messages.documents_as_positions(reader.text(path).toDF("full_document"))
     return reader.format(feed.format).schema(schema or TABLE_SCHEMAS[name]).load(path)
 
 
@@ -45,7 +53,7 @@ def read_stream_inferred(
 ) -> DataFrame:
     """A table as a stream, under the schema of the data that it holds now."""
     feed = _feed(data_dir, name, config)
-    if feed.format in ("kafka", "ingested"):
+    if feed.format in _ADAPTED_FORMATS:
         return read_stream(spark, data_dir, name, config)
     schema = spark.read.format(feed.format).options(**feed.options).load(feed.path).schema
     return read_stream(spark, data_dir, name, config, schema)

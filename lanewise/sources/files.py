@@ -1,6 +1,8 @@
 """File operations through Hadoop, so that a path means the same here as in Spark's readers."""
 
+import copy
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,18 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.hadoop_path.getName()
+
+    def beside(self, name: str) -> "Location":
+        """The entry of that name in the same folder."""
+        return Location(self.spark, self.path.removesuffix(self.name) + name)
+
+    def is_local(self) -> bool:
+        """Whether this is a path of the machine's own file system."""
+        return self.file_system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -34,8 +48,21 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return [entry.getPath().getName() for entry in entries]
 
+    def make_folder(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path)
+
+    def write_text(self, text: str) -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self.file_system.create(self.hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename_to(self, target: "Location") -> None:
         """Move to a path that must not exist yet."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
@@ -51,6 +78,13 @@ class OwnFolder:
         self.location.rename_to(target)
         self.location = target
 
+    def move_out(self, path: str, target: Location) -> "OwnFolder":
+        """Move a folder below this one to a path that must not exist yet. It is still our own."""
+        part = copy.copy(self)
+        part.location = self.location / path
+        part.rename_to(target)
+        return part
+
     def remove(self) -> None:
         """Delete now."""
         self.location.file_system.delete(self.location.hadoop_path, True)

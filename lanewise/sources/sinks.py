@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.config import Feed
 from lanewise.sources.files import Location, OwnFolder
 
 # Replaced folders stay for this many further batches, so that running reads can finish.
@@ -111,26 +110,6 @@ class AppendTable(_BatchTable):
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).drop("batches")
 
 
-class SnapshotTable(_BatchTable):
-    """A table whose whole content is replaced by each batch."""
-
-    def replace(
-        self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
-    ) -> bool:
-        """Make the rows the content, by default as the next batch; false for a repeated batch."""
-        latest = self.last_batch()
-        part = Part(0, latest + 1 if batch_id is None else batch_id)
-        if part.last <= latest:
-            return False
-        self._written[part] = self._commit(rows, part, partition_by)
-        self._remove_replaced(part.last)
-        return True
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current content, or the content as of a recent batch."""
-        return self._scan(self._parts(through))
-
-
 class KeyedTable(_BatchTable):
     """A table that takes upserts at a cost that depends on the batch, not on the table.
 
@@ -178,8 +157,3 @@ class KeyedTable(_BatchTable):
         merged = parts[next(outgrown, -2) :]
         wider = Part(merged[0].first, merged[-1].last)
         self._written[wider] = self._commit(self.merge(self._scan(merged)), wider)
-
-
-def publish(rows: DataFrame, target: Feed) -> None:
-    """Send rows to an outside system, at least once. One that upserts by key keeps the latest."""
-    rows.write.format(target.format).options(**target.options).mode("append").save(target.path)

@@ -11,12 +11,15 @@ from lanewise.config import JobConfig
 from lanewise.operators.counts import distinct_estimate
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import job_folder
-from lanewise.sources.sinks import SnapshotTable
-from lanewise.streaming.runner import StreamJob, announce, for_each_batch
+from lanewise.sources.snapshots import SnapshotTable
+from lanewise.streaming.runner import StreamJob, announcer, for_each_batch
 
 # Live, the dashboard's figures are refreshed at most this often.
 REFRESH_S = 2
 
+# Every stored record has the time of its last update in this column.
+UPDATED_AT = "updated_at"
+
 # The counters, with the column whose distinct values each one counts.
 COUNTED_COLUMNS = {"highways_count": "highway", "vehicles_count": "plate"}
 
@@ -26,16 +29,20 @@ def keep_distinct_count(positions: DataFrame, metric: str, config: JobConfig) ->
     folder = job_folder(positions.sparkSession, config, metric)
     table = metric_table(folder / "table", metric)
     record = metric_record(positions, distinct_estimate(COUNTED_COLUMNS[metric]).alias(metric))
+    announce = announcer(positions.sparkSession, config)
 
-    def write(batch: DataFrame, batch_id: int) -> bool:
-        written = table.replace(batch, batch_id)
-        announce(table.read, config)
-        return written
+    def write(batch: DataFrame, batch_id: int | None) -> bool:
+        is_new = table.replace(stamped(batch), batch_id)
+        announce(table.record)
+        return is_new
 
     def read() -> DataFrame:
-        return metric_record(table.read(), F.zeroifnull(F.max(metric)).alias(metric))
+        if not (query.isActive or table.exists()):
+            write(metric_record(table.read(), F.count("*").alias(metric)), None)
+        return table.record().drop(UPDATED_AT)
 
-    return StreamJob([for_each_batch(record, write, folder, config, "complete")], read)
+    query = for_each_batch(record, write, folder, config, "complete")
+    return StreamJob([query], read)
 
 
 def keep_dashboard(positions: DataFrame, config: JobConfig) -> StreamJob:
@@ -48,30 +55,39 @@ def keep_dashboard(positions: DataFrame, config: JobConfig) -> StreamJob:
     folder = job_folder(spark, config, "dashboard")
     inner = replace(config, output=folder.path, console=False, publish=None)
     counters = [keep_distinct_count(positions, metric, inner) for metric in COUNTED_COLUMNS]
-    table = SnapshotTable(folder / "table", "highways_count bigint, vehicle_count bigint")
-    counting = StreamJob([query for job in counters for query in job.queries], table.read)
+    figures = ["highways_count", "vehicle_count"]
+    table, announce = metric_table(folder / "table", *figures), announcer(spark, config)
+    queries = [query for job in counters for query in job.queries]
+
+    def read() -> DataFrame:
+        return table.record().select(*figures)
 
     def refresh(*_trigger: object) -> None:
-        current = side_by_side(*(job.read() for job in counters))
-        if table.last_batch() < 0 or current.first() != table.read().first():
-            table.replace(current.toDF("highways_count", "vehicle_count"))
-            announce(table.read, config)
+        current = side_by_side(*(job.read() for job in counters)).toDF("metric_id", *figures)
+        if not table.exists() or current.first()[1:] != read().first():
+            table.replace(stamped(current))
+        announce(table.record)
 
     if not config.live:
-        counting.wait()
+        StreamJob(queries, read).wait()
         refresh()
-        return counting
+        return StreamJob(queries, read)
     logs = folder / f"{{{','.join(COUNTED_COLUMNS)}}}/checkpoint/commits/*"
     paced = replace(config, trigger_s=REFRESH_S)
     watching = for_each_batch(spark.readStream.text(logs.path), refresh, folder, paced)
-    return StreamJob([*counting.queries, watching], table.read)
+    return StreamJob([*queries, watching], read)
 
 
 def metric_table(folder: Location, *figures: str, sketches: Iterable[str] = ()) -> SnapshotTable:
     """A one-record table of the figures, some of which may have a ``_sketch`` column too."""
     columns = [f"{name} bigint" for name in figures]
     columns += [f"{name}_sketch binary" for name in sketches]
-    return SnapshotTable(folder, ", ".join(["metric_id int", *columns]))
+    return SnapshotTable(folder, ", ".join(["metric_id int", *columns, f"{UPDATED_AT} timestamp"]))
+
+
+def stamped(record: DataFrame) -> DataFrame:
+    """The record with the present as its time of last update."""
+    return record.withColumn(UPDATED_AT, F.current_timestamp())
 
 
 def metric_record(rows: DataFrame, *figures: Column) -> DataFrame:
@@ -80,8 +96,9 @@ def metric_record(rows: DataFrame, *figures: Column) -> DataFrame:
 
 
 def side_by_side(*records: DataFrame) -> DataFrame:
-    """The figures of one-record tables as one row; a table that is still empty shows zeros."""
+    """The figures of several records as one record; a table that is still empty shows zeros."""
     stacked = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True), records
     ).drop("metric_id")
-    return stacked.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in stacked.columns))
+    figures = [F.zeroifnull(F.max(name)).alias(name) for name in stacked.columns]
+    return metric_record(stacked.coalesce(1), *figures)

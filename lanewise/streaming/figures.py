@@ -10,15 +10,22 @@ from lanewise.operators import counts, messages, motion
 from lanewise.operators.hotspots import thin_sample
 from lanewise.sources.feeds import read_ingested
 from lanewise.sources.files import Location
-from lanewise.sources.scratch import job_folder
-from lanewise.sources.sinks import SnapshotTable
-from lanewise.streaming.dashboard import REFRESH_S, metric_record, metric_table, side_by_side
+from lanewise.sources.scratch import cached, job_folder, materialize
+from lanewise.sources.snapshots import HourlyTable
+from lanewise.streaming.dashboard import (
+    REFRESH_S,
+    metric_record,
+    metric_table,
+    side_by_side,
+    stamped,
+)
 from lanewise.streaming.ingest import ingest_messages
 from lanewise.streaming.revisions import GROUP_SCHEMA, WindowTails
-from lanewise.streaming.runner import StreamJob, announce, for_each_batch
+from lanewise.streaming.runner import StreamJob, announcer, for_each_batch
 
 OUTCOMES = ("stored", "quarantined")
 FLAGS = ("speeding", "risky")
+ALERT_COUNTS = tuple(f"{flag}_count" for flag in FLAGS)
 
 # The estimated figures, with the column whose distinct values each one counts.
 COUNTED = {"highways_count": "highway", "vehicle_count": "plate"}
@@ -28,15 +35,15 @@ def keep_traffic_figures(queue: DataFrame, config: JobConfig) -> StreamJob:
     """Ingest the queue into a store, and follow that store to keep all figures current."""
     spark = queue.sparkSession
     folder = job_folder(spark, config, "traffic_figures")
-    ingest = ingest_messages(queue, replace(config, output=folder.path))
+    ingest = ingest_messages(queue, replace(config, output=folder.path, publish=None))
     if not config.live:
         ingest.wait()
 
-    figures = TrafficFigures(folder, config.motion)
+    figures, announce = TrafficFigures(folder, config.motion), announcer(spark, config)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         figures.add(batch, batch_id)
-        announce(figures.read, config)
+        announce(lambda: stamped(figures.record()))
 
     store = read_ingested(spark, (folder / "ingest/table").path)
     paced = replace(config, trigger_s=max(config.trigger_s, REFRESH_S))
@@ -48,32 +55,42 @@ class TrafficFigures:
     """The tables that describe an ingested store.
 
     ``volumes`` and ``alerts`` hold one record each. ``lists`` has the vehicles behind the alerts,
-    in the partitions ``flag=speeding`` and ``flag=risky``.
+    by hour, with a ``flag`` of 'speeding' or 'risky'. A batch rewrites only the hours that it touches
+    and changes the counts by the difference that it makes.
     """
 
     def __init__(self, folder: Location, params: MotionParams) -> None:
         self.params = params
         # A late sample can put a vehicle in front of another, so it reopens its whole road.
         self.tails = WindowTails(folder / "tails", k=3, scope=motion.ROAD_WINDOW)
-        self.lists = SnapshotTable(folder / "lists", f"{GROUP_SCHEMA}, speed double, flag string")
+        self.lists = HourlyTable(folder / "lists", f"{GROUP_SCHEMA}, speed double, flag string")
         self.volumes = metric_table(folder / "volumes", *OUTCOMES, *COUNTED, sketches=COUNTED)
-        self.alerts = metric_table(folder / "alerts", *(f"{flag}_count" for flag in FLAGS))
+        self.alerts = metric_table(folder / "alerts", *ALERT_COUNTS)
 
     def add(self, ingested: DataFrame, batch_id: int) -> None:
         """Take in new messages. Repeating a batch after a failure completes the steps left."""
         revision = self.tails.add(motion.windowed(messages.stored(ingested), self.params), batch_id)
-        listed = revision.apply(self.lists.read(batch_id - 1), self._flagged(revision.after))
-        self.lists.replace(listed, batch_id, partition_by=["flag"])
-        self.volumes.replace(_volumes(self.volumes.read(batch_id - 1), ingested), batch_id)
+        self.volumes.replace(stamped(_volumes(self.volumes.read(), ingested)), batch_id)
 
-        lengths = [F.count_if(F.col("flag") == flag).alias(f"{flag}_count") for flag in FLAGS]
-        self.alerts.replace(metric_record(self.lists.read(batch_id), *lengths), batch_id)
+        def tally(flagged: DataFrame, sign: int) -> DataFrame:
+            return flagged.select(*(F.when(F.col("flag") == flag, sign) for flag in FLAGS))
+
+        with cached(self._flagged(revision.after)) as flagged:
+            self.lists.upsert(flagged, self.tails.scope, touched=revision.after)
+            tallies = self.alerts.read().select(*ALERT_COUNTS).union(tally(flagged, 1))
+            if batch_id:
+                tallies = tallies.union(tally(self._flagged(materialize(revision.before)), -1))
+            sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ALERT_COUNTS]
+            self.alerts.replace(stamped(metric_record(tallies, *sums)), batch_id)
+
+    def record(self) -> DataFrame:
+        """All figures as one record."""
+        volumes = self.volumes.record().select(*OUTCOMES, *COUNTED)
+        return side_by_side(volumes, self.alerts.record().select(*ALERT_COUNTS))
 
     def read(self) -> DataFrame:
-        """All figures as one row, as of the last batch that was taken in completely."""
-        batch_id = self.alerts.last_batch()
-        volumes = self.volumes.read(batch_id).select(*OUTCOMES, *COUNTED)
-        return side_by_side(volumes, self.alerts.read(batch_id))
+        """All figures as one row."""
+        return self.record().drop("metric_id")
 
     def _flagged(self, tails: DataFrame) -> DataFrame:
         projections = motion.with_projection(tails, self.params)
@@ -91,7 +108,7 @@ def _volumes(previous: DataFrame, ingested: DataFrame) -> DataFrame:
     )
     sketches = {name: F.hll_union_agg(f"{name}_sketch") for name in COUNTED}
     return metric_record(
-        arrived.unionByName(previous.drop(*COUNTED)),
+        arrived.unionByName(previous.select(*arrived.columns)),
         *(F.sum(name).alias(name) for name in OUTCOMES),
         *(counts.sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()),
         *(sketch.alias(f"{name}_sketch") for name, sketch in sketches.items()),

@@ -9,7 +9,13 @@ from lanewise.operators import messages, tracks
 from lanewise.operators.ordering import greatest_rows
 from lanewise.sources.scratch import cached, job_folder
 from lanewise.sources.sinks import AppendTable, KeyedTable
-from lanewise.streaming.runner import StreamJob, append_to_table, for_each_batch
+from lanewise.streaming.runner import (
+    StreamJob,
+    append_batches,
+    append_to_table,
+    for_each_batch,
+    refuse_publishing,
+)
 from lanewise.streaming.watermarks import CLOCK, with_gap_clock
 
 MIRRORED = ("object_id", "highway", "plate", "unix_time", "lane", "dist")
@@ -50,6 +56,7 @@ def mirror_store(positions: DataFrame, changes: DataFrame, config: JobConfig) ->
     Each document's newest event is kept beside the loaded rows and overrides them. A delete is kept
     like any other event, so an older insert that arrives after it cannot bring the row back.
     """
+    refuse_publishing(config)
     folder = job_folder(positions.sparkSession, config, "mirror")
     initial = positions.select(*MIRRORED)
     loaded = AppendTable(folder / "loaded", initial.schema)
@@ -100,4 +107,4 @@ def drop_redeliveries(positions: DataFrame, config: JobConfig) -> StreamJob:
     )
     folder = job_folder(positions.sparkSession, config, "distinct_reports")
     table = AppendTable(folder / "table", arrivals.schema)
-    return StreamJob([for_each_batch(arrivals, table.append, folder, config, "update")], table.read)
+    return append_batches(arrivals, table, table.append, folder, config, "update")

@@ -30,14 +30,9 @@ MAX_PICKED_HOURS = 48
 class Revision:
     """The tails of the groups that a batch touched, ``before`` and ``after`` it."""
 
-    scope: Sequence[str]
     before: DataFrame
     after: DataFrame
 
-    def apply(self, previous: DataFrame, recomputed: DataFrame) -> DataFrame:
-        """The previous results, with those of the touched groups replaced."""
-        return recomputed.unionByName(previous.join(self.before, list(self.scope), "left_anti"))
-
 
 class WindowTails:
     """The last ``k`` points of each vehicle in each window.
@@ -66,7 +61,7 @@ class WindowTails:
         after = motion.last_points(samples.unionByName(motion.as_samples(before, self.k)), self.k)
         stamped = after.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.table.upsert_merged(stamped.sortWithinPartitions("window_start_s"), batch_id)
-        return Revision(self.scope, before, self.table.read_batch(batch_id))
+        return Revision(before, self.table.read_batch(batch_id))
 
 
 def _is_in_hours_of(samples: DataFrame) -> Column:

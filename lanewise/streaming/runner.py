@@ -1,5 +1,6 @@
 """Starting streaming queries with checkpoints, triggers and state settings, and awaiting them."""
 
+import json
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,15 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lanewise.config import JobConfig
-from lanewise.session import (
-    Settings,
-    is_single_machine,
-    left_unset,
-    single_machine_settings,
-    temporary_settings,
-)
+from lanewise.session import Settings, left_unset, single_machine_settings, temporary_settings
 from lanewise.sources.files import Location
-from lanewise.sources.sinks import publish
+from lanewise.sources.publishing import PublishedRecord, publish_batch
+from lanewise.sources.scratch import scratch_scope
+from lanewise.sources.sinks import AppendTable
 
 _STREAMING = "spark.sql.streaming"
 _STATE = f"{_STREAMING}.stateStore"
@@ -59,11 +56,53 @@ def append_to_table(
     partition_by: Sequence[str] = (),
     waits_for_watermark: bool = True,
 ) -> StreamJob:
-    """Append the stream's rows exactly once to the Parquet table ``folder/table``."""
+    """Append the stream's rows exactly once to the Parquet table ``folder/table``, and publish them.
+
+    Publishing is a query of its own that follows the table. A target that is added later, or that
+    was down for a while, therefore still gets every row.
+    """
     spark, path = stream.sparkSession, (folder / "table").path
     writer = stream.writeStream.format("parquet").option("path", path)
     query = _start(writer.partitionBy(list(partition_by)), folder, config, waits_for_watermark)
-    return StreamJob([query], lambda: spark.read.schema(stream.schema).parquet(path))
+    job = StreamJob([query], lambda: spark.read.schema(stream.schema).parquet(path))
+    if not config.publish:
+        return job
+    if not config.live:
+        job.wait()
+    appended = spark.readStream.schema(stream.schema).parquet(path)
+    send = batch_publisher(folder / "publishing", config)
+    return StreamJob([query, for_each_batch(appended, send, folder / "publishing", config)], job.read)
+
+
+def append_batches(
+    stream: DataFrame,
+    table: AppendTable,
+    write: Callable[[DataFrame, int], bool | None],
+    folder: Location,
+    config: JobConfig,
+    output_mode: str = "append",
+) -> StreamJob:
+    """Let ``write`` append each batch's results to the table, and publish them."""
+    send = batch_publisher(folder, config)
+
+    def write_and_send(batch: DataFrame, batch_id: int) -> bool | None:
+        is_new = write(batch, batch_id)
+        if config.publish and table.last_batch() == batch_id:
+            send(table.read_batch(batch_id), batch_id)
+        return is_new
+
+    query = for_each_batch(stream, write_and_send, folder, config, output_mode)
+    return StreamJob([query], table.read)
+
+
+def batch_publisher(folder: Location, config: JobConfig) -> Callable[[DataFrame, int], bool]:
+    """Publishes batches of the query in the folder, under names that no other query has."""
+
+    def send(rows: DataFrame, batch_id: int) -> bool:
+        query_id = json.loads((folder / "checkpoint/metadata").read_text())["id"]
+        return publish_batch(rows, config.publish, f"{query_id}-{batch_id}")
+
+    return send
 
 
 def for_each_batch(
@@ -76,7 +115,9 @@ def for_each_batch(
     """Hand each batch and its number to ``write``, which returns false if it had it already."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if write(batch, batch_id) is False:
+        with scratch_scope():
+            is_new = write(batch, batch_id)
+        if is_new is False:
             # Stateful operators save their state only if the batch is run to its end.
             batch.write.format("noop").mode("append").save()
 
@@ -84,12 +125,30 @@ def for_each_batch(
     return _start(writer, folder, config, waits_for_watermark=output_mode == "append")
 
 
-def announce(read: Callable[[], DataFrame], config: JobConfig) -> None:
-    """Print a running summary and send it on, as far as the configuration asks for either."""
-    if config.console:
-        read().show(truncate=False)
+def announcer(spark: SparkSession, config: JobConfig) -> Callable[[Callable[[], DataFrame]], None]:
+    """Prints a job's record and replaces it in the target, as far as the configuration asks."""
+    published = config.publish and PublishedRecord(spark, config.publish)
+
+    def announce(read_record: Callable[[], DataFrame]) -> None:
+        if config.console:
+            print_rows(read_record())
+        if published:
+            published.replace(read_record())
+
+    return announce
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row, with only one partition in the driver at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def refuse_publishing(config: JobConfig) -> None:
+    """Fail for a job that revises a table of its own and has nothing to send."""
     if config.publish:
-        publish(read(), config.publish)
+        raise ValueError("this job keeps a table of changing rows and cannot publish it")
 
 
 def _start(
@@ -106,14 +165,14 @@ def _start(
     has_closing_batch = waits_for_watermark or config.live or config.output is not None
     with _STARTING:
         settings = {
-            **left_unset(folder.spark, _tuning(folder.spark, config.live, has_closing_batch)),
+            **left_unset(folder.spark, _tuning(folder, config.live, has_closing_batch)),
             f"{_STREAMING}.noDataMicroBatches.enabled": has_closing_batch,
         }
         with temporary_settings(folder.spark, settings):
             return writer.start()
 
 
-def _tuning(spark: SparkSession, live: bool, has_closing_batch: bool) -> Settings:
+def _tuning(folder: Location, live: bool, has_closing_batch: bool) -> Settings:
     """Settings that change no result, and that the session may therefore overrule."""
     settings = {
         # State goes to disk, as a backlog's open windows need not fit in the executors' heaps.
@@ -123,9 +182,9 @@ def _tuning(spark: SparkSession, live: bool, has_closing_batch: bool) -> Setting
         f"{_STATE}.unloadOnCommit": not has_closing_batch,
         # Without this, all reports of one vehicle reach one task before any session is merged.
         f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": True,
-        **single_machine_settings(spark),
+        **single_machine_settings(folder.spark),
     }
-    if is_single_machine(spark):
+    if folder.is_local():
         # On a local disk, the default manager starts a shell process for every rename.
         settings[f"{_STREAMING}.checkpointFileManagerClass"] = (
             f"{_SPARK_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -1,5 +1,7 @@
 """Jobs that keep running totals over everything seen so far, however late it came."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,19 @@ from lanewise.operators import motion, tracks
 from lanewise.operators.ordering import greatest_rows
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import job_folder
-from lanewise.sources.sinks import KeyedTable, SnapshotTable
+from lanewise.sources.sinks import KeyedTable
+from lanewise.sources.snapshots import HourlyTable
+from lanewise.streaming.dashboard import metric_record, metric_table, stamped
 from lanewise.streaming.revisions import GROUP_SCHEMA, WindowTails
-from lanewise.streaming.runner import StreamJob, announce, for_each_batch
+from lanewise.streaming.runner import (
+    StreamJob,
+    announcer,
+    for_each_batch,
+    print_rows,
+    refuse_publishing,
+)
+
+FLEET_TOTALS = ("vehicle_count", "speeding_count")
 
 
 def keep_highway_totals(positions: DataFrame, config: JobConfig) -> StreamJob:
@@ -19,6 +31,7 @@ def keep_highway_totals(positions: DataFrame, config: JobConfig) -> StreamJob:
 
     Each batch writes whole totals, not increments, so a batch delivered again adds nothing.
     """
+    refuse_publishing(config)
     folder = job_folder(positions.sparkSession, config, "highway_totals")
     totals = (
         positions.filter(F.col("highway").isNotNull())
@@ -39,53 +52,59 @@ def keep_highway_totals(positions: DataFrame, config: JobConfig) -> StreamJob:
 
 
 def keep_fleet_summary(positions: DataFrame, config: JobConfig) -> StreamJob:
-    """Write the fleet's totals and its whole list of speeding vehicles after each batch."""
+    """Keep the fleet's totals and its whole list of speeding vehicles current after each batch.
+
+    The console gets the whole summary, and an outside target the record of its totals.
+    """
     folder = job_folder(positions.sparkSession, config, "fleet_summary")
     summary = FleetSummary(folder, config.motion)
+    announce = announcer(positions.sparkSession, replace(config, console=False))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summary.add(batch, batch_id)
-        announce(summary.read, config)
+        announce(summary.totals.record)
+        if config.console:
+            print_rows(summary.read())
 
     samples = motion.windowed(tracks.reports(positions), config.motion)
     return StreamJob([for_each_batch(samples, write, folder, config)], summary.read)
 
 
 class FleetSummary:
-    """The tables behind the running fleet summary: its ``totals`` and its ``speeding`` list."""
+    """The tables behind the running fleet summary: its ``totals`` and its ``speeding`` list.
+
+    A batch rewrites the hours of the list that it touches, and changes the totals by the difference
+    that it makes. Its cost does not grow with the history.
+    """
 
     def __init__(self, folder: Location, params: MotionParams) -> None:
         self.params = params
         self.tails = WindowTails(folder / "tails", k=2, scope=motion.VEHICLE_WINDOW)
-        self.speeding = SnapshotTable(folder / "speeding", f"{GROUP_SCHEMA}, speed double")
-        self.totals = SnapshotTable(folder / "totals", "vehicle_count long, speeding_count long")
+        self.speeding = HourlyTable(folder / "speeding", f"{GROUP_SCHEMA}, speed double")
+        self.totals = metric_table(folder / "totals", *FLEET_TOTALS)
 
     def add(self, samples: DataFrame, batch_id: int) -> None:
         """Take in a batch. Repeating it after a failure completes the steps that were left."""
         revision = self.tails.add(samples, batch_id)
-        speeding = motion.speeding(motion.with_speed(revision.after, self.params))
-        self.speeding.replace(revision.apply(self.speeding.read(batch_id - 1), speeding), batch_id)
+        before = motion.with_speed(revision.before, self.params)
+        after = motion.with_speed(revision.after, self.params)
+        self.speeding.upsert(motion.speeding(after), self.tails.scope, touched=after)
 
+        speeds = F.col("is_speeding").cast("int")
         tallies = (
-            self.totals.read(batch_id - 1)
-            .withColumn("speeding_count", F.lit(0))
-            .union(revision.before.select(F.lit(-1), F.lit(0)))
-            .union(revision.after.select(F.lit(1), F.lit(0)))
-            .union(self.speeding.read(batch_id).select(F.lit(0), F.lit(1)))
+            self.totals.read()
+            .select(*FLEET_TOTALS)
+            .union(before.select(F.lit(-1), -speeds))
+            .union(after.select(F.lit(1), speeds))
         )
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in tallies.columns]
-        self.totals.replace(tallies.agg(*sums), batch_id)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in FLEET_TOTALS]
+        self.totals.replace(stamped(metric_record(tallies, *sums)), batch_id)
 
     def read(self) -> DataFrame:
         """One row per speeding vehicle and window with both totals; a row of totals if none is."""
-        batch_id = self.totals.last_batch()
-        vehicle_count, speeding_count = self.totals.read(batch_id).first() or (0, 0)
-        listed = self.speeding.read(batch_id).select("plate", "speed")
-        if not speeding_count:
+        totals = self.totals.record().select(*FLEET_TOTALS).first() or (0, 0)
+        listed = self.speeding.read().select("plate", "speed")
+        if not totals[1]:
             listed = listed.agg(*(F.max(name).alias(name) for name in listed.columns))
-        return listed.select(
-            F.lit(vehicle_count).cast("long").alias("vehicle_count"),
-            F.lit(speeding_count).cast("long").alias("speeding_count"),
-            "plate",
-            "speed",
-        )
+        figures = [F.lit(total).cast("long").alias(name) for name, total in zip(FLEET_TOTALS, totals)]
+        return listed.select(*figures, "plate", "speed")

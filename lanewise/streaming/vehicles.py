@@ -1,29 +1,22 @@
-"""Jobs that follow senders: where they are, when they go quiet and how they crashed."""
-
-from collections.abc import Sequence
+"""Jobs that follow senders: where they are and when they go quiet."""
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanewise.config import JobConfig
-from lanewise.functions.clock import bucket, is_valid_time
 from lanewise.functions.road import is_exit_notice
 from lanewise.operators import presence, tracks
 from lanewise.operators.ordering import greatest_rows
 from lanewise.rules import SILENCE_S, VEHICLE
 from lanewise.sources.scratch import job_folder
 from lanewise.sources.sinks import KeyedTable
-from lanewise.streaming.runner import StreamJob, append_to_table, for_each_batch
-from lanewise.streaming.watermarks import CLOCK, with_gap_clock
-
-CONTEXT_S = 30
-
-# Each collision is copied this many times. The number is part of the keys in saved state.
-CONTEXT_SALTS = 16
+from lanewise.streaming.runner import StreamJob, append_to_table, for_each_batch, refuse_publishing
+from lanewise.streaming.watermarks import by_session
 
 
 def keep_latest_positions(positions: DataFrame, config: JobConfig) -> StreamJob:
     """Keep a table of each plate's newest report, in whatever order the reports arrive."""
+    refuse_publishing(config)
     folder = job_folder(positions.sparkSession, config, "latest_positions")
     seen = tracks.reports(positions).select(
         "plate", "object_id", "highway", "unix_time", "lane", "dist", "in_lane"
@@ -65,70 +58,5 @@ def append_silence_alerts(positions: DataFrame, config: JobConfig) -> StreamJob:
     return append_to_table(rows, job_folder(rows.sparkSession, config, "silence_alerts"), config)
 
 
-def append_outage_alerts(positions: DataFrame, config: JobConfig) -> StreamJob:
-    """Append an alert whenever a whole highway is quiet for longer than a feed may pause."""
-    rows = (
-        _by_session(positions, config, ["highway"], presence.OUTAGE_S)
-        .agg(F.max("unix_time").alias("gap_start"), presence.ends_in_exit().alias("after_exit"))
-        .drop("session_window")
-    )
-    return append_to_table(rows, job_folder(rows.sparkSession, config, "outage_alerts"), config)
-
-
-def append_collision_context(
-    collisions: DataFrame, positions: DataFrame, config: JobConfig
-) -> StreamJob:
-    """Append the reports that both vehicles of each collision sent in the half minute before it.
-
-    The join key has a time slot and a salt besides the vehicle, so the state of a runaway sender is
-    spread over many tasks. The time range lets Spark drop state as the watermarks pass.
-    """
-    time = F.col("unix_time")
-    seen = tracks.reports(positions).select(
-        *VEHICLE,
-        bucket(time, CONTEXT_S).alias("slot"),
-        F.pmod(F.hash("object_id"), CONTEXT_SALTS).alias("salt"),
-        "object_id",
-        "unix_time",
-        "lane",
-        "dist",
-    )
-    parties = F.array_compact(F.array_distinct(F.array("plate", "struck_plate")))
-    slots = F.sequence(bucket(time - CONTEXT_S - 1, CONTEXT_S), bucket(time, CONTEXT_S))
-    crashes = (
-        collisions.filter(is_valid_time(time))
-        .withColumn("party_plate", F.explode(parties))
-        .withColumn("slot", F.explode(slots))
-        .withColumn("salt", F.explode(F.lit(list(range(CONTEXT_SALTS)))))
-        .select("collision_id", "highway", "plate", "party_plate", "slot", "salt", "unix_time")
-    )
-    report = with_gap_clock(seen, config.lateness_s).alias("report")
-    crash = with_gap_clock(crashes, config.incident_lateness_s, "crash_clock").alias("crash")
-
-    seconds_before = F.col("crash.unix_time") - F.col("report.unix_time")
-    matches = [
-        F.col("report.plate") == F.col("party_plate"),
-        *(F.col(f"report.{key}") == F.col(f"crash.{key}") for key in ("highway", "slot", "salt")),
-        F.col(CLOCK) >= F.col("crash_clock") - F.expr(f"INTERVAL {CONTEXT_S + 1} SECONDS"),
-        F.col(CLOCK) <= F.col("crash_clock"),
-        seconds_before.between(0, CONTEXT_S),
-    ]
-    party = F.when(F.col("party_plate") == F.col("crash.plate"), "striking").otherwise("struck")
-    rows = crash.join(report, matches).select(
-        "collision_id",
-        "object_id",
-        party.alias("party"),
-        "report.plate",
-        seconds_before.alias("seconds_before"),
-        "lane",
-        "dist",
-    )
-    folder = job_folder(rows.sparkSession, config, "collision_context")
-    return append_to_table(rows, folder, config, waits_for_watermark=False)
-
-
-def _by_session(
-    positions: DataFrame, config: JobConfig, keys: Sequence[str] = VEHICLE, gap_s: int = SILENCE_S
-) -> GroupedData:
-    timed = with_gap_clock(tracks.reports(positions), config.lateness_s)
-    return timed.groupBy(*keys, F.session_window(CLOCK, f"{gap_s} seconds"))
+def _by_session(positions: DataFrame, config: JobConfig) -> GroupedData:
+    return by_session(tracks.reports(positions), VEHICLE, SILENCE_S, config.lateness_s)

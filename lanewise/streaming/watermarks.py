@@ -1,6 +1,8 @@
 """Watermarked event-time columns for rows with a usable ``unix_time``."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 CLOCK = "clock"
@@ -21,6 +23,23 @@ def with_gap_clock(rows: DataFrame, lateness_s: float, name: str = CLOCK) -> Dat
     return _watermarked(rows, name, micros, lateness_s)
 
 
+def by_session(rows: DataFrame, keys: Sequence[str], gap_s: int, lateness_s: float) -> GroupedData:
+    """Group each key's rows into runs without a gap of more than ``gap_s``.
+
+    Sender times are finer than a timestamp's microseconds, so the sessions are formed on a clock that
+    runs a thousand times as fast. The watermark still moves by whole milliseconds of sender time.
+    """
+    time = F.col("unix_time")
+    seconds = F.floor(time)
+    ticks = (seconds + 1) * 10**9 + F.floor((time - seconds) * 1e9)
+    millis = F.floor(F.rint(time * 1e6) / 1000) + 1000
+    timed = _watermarked(rows, CLOCK, millis * 10**6, lateness_s * 1000)
+    # The column's metadata is what marks it as the one that the watermark applies to.
+    exact = F.timestamp_micros(ticks).alias(CLOCK, metadata=timed.schema[CLOCK].metadata)
+    session = F.session_window(CLOCK, f"{gap_s * 1000} seconds")
+    return timed.select(*rows.columns, exact).groupBy(*keys, session)
+
+
 def _watermarked(rows: DataFrame, name: str, micros: Column, lateness_s: float) -> DataFrame:
     timed = rows.withColumn(name, F.timestamp_micros(micros))
     return timed.withWatermark(name, f"{lateness_s:.3f} seconds")

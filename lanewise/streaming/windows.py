@@ -4,50 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.config import JobConfig, MotionParams
-from lanewise.functions.kernels import chunks, slide_tails
 from lanewise.operators import counts, motion, tracks
 from lanewise.operators.hotspots import thin_sample
-from lanewise.operators.motion import MOTION_COLUMNS, RISK_COLUMNS, SAMPLE, VEHICLE_WINDOW
+from lanewise.operators.motion import MOTION_COLUMNS, RISK_COLUMNS, VEHICLE_WINDOW
 from lanewise.rules import VEHICLE
 from lanewise.sources.scratch import cached, job_folder
 from lanewise.sources.sinks import AppendTable
-from lanewise.streaming.runner import StreamJob, append_to_table, for_each_batch
+from lanewise.streaming.runner import StreamJob, append_batches, append_to_table
 from lanewise.streaming.watermarks import CLOCK, with_window_clock
 
-SAMPLES_PER_CHUNK = 250_000
-_TAIL = 3
-_SAMPLE_TYPE = "struct<unix_time: double, dist: int, lane: int>"
-
 
 def motion_stream(positions: DataFrame, config: JobConfig) -> DataFrame:
-    """The motion rows of each window, emitted when it closes, with their ``window`` column.
-
-    A streaming aggregate cannot keep just the last three samples, only a list. So each task first
-    thins its own rows to three per vehicle and slide, and the list of a runaway sender grows by
-    three per chunk of input rather than by one per report.
-    """
-    slide_s = config.motion.slide_s
-    samples = tracks.reports(positions).select(*VEHICLE, *SAMPLE)
-    thinned = samples.mapInArrow(
-        lambda batches: (
-            slide_tails(chunk, slide_s, _TAIL) for chunk in chunks(batches, SAMPLES_PER_CHUNK)
-        ),
-        f"{samples.schema.toDDL()}, reports bigint, tail array<{_SAMPLE_TYPE}>",
-    )
-    last_points = {"lane": F.get("tail", 0).lane}
-    for back in range(_TAIL):
-        last_points[f"t{back + 1}"] = F.get("tail", back).unix_time
-        last_points[f"d{back + 1}"] = F.get("tail", back).dist
-    tails = (
-        with_window_clock(thinned, config.lateness_s)
-        .groupBy(*VEHICLE, _window(config.motion))
-        .agg(
-            F.sum("reports").alias("reports"),
-            F.sort_array(F.flatten(F.collect_list("tail")), asc=False).alias("tail"),
-        )
-        .withColumns({"window_start_s": _window_start(), **last_points})
+    """The motion rows of each window, emitted when it closes, with their ``window`` column."""
+    tails = motion.slide_tails(tracks.reports(positions), config.motion)
+    windows = with_window_clock(tails, config.lateness_s).groupBy(*VEHICLE, _window(config.motion))
+    return (
+        motion.motion_of_tails(windows, config.motion)
+        .withColumn("window_start_s", _window_start())
+        .select("window", *MOTION_COLUMNS)
     )
-    return motion.with_projection(tails, config.motion).select("window", *MOTION_COLUMNS)
 
 
 def append_motion(positions: DataFrame, config: JobConfig) -> StreamJob:
@@ -90,7 +65,7 @@ def append_collision_risk(positions: DataFrame, config: JobConfig) -> StreamJob:
             if rows := batch.count():
                 table.append(motion.with_risk(batch, thin_sample(batch, rows)), batch_id)
 
-    return StreamJob([for_each_batch(closed, write, folder, config)], table.read)
+    return append_batches(closed, table, write, folder, config)
 
 
 def append_window_vehicles(positions: DataFrame, config: JobConfig) -> StreamJob:

@@ -35,5 +35,6 @@ STATEMENTS = {
     "stream_trip_sessions": streams_sql.CLOSED_SESSIONS,
     "stream_silent_vehicles": streams_sql.SILENCE_ALERTS,
     "stream_feed_outages": streams_sql.OUTAGE_ALERTS,
+    "stream_congestion_alerts": streams_sql.CONGESTION_ALERTS,
     "stream_collision_context": streams_sql.COLLISION_CONTEXT,
 }

@@ -34,8 +34,10 @@ def test_job_equals_its_statement(results, data_dir, name):
         "blocker_ahead",
         "braking_chain",
         "clamp_step",
+        "clean_tracks",
         "collision_risk",
         "collision_slowdown",
+        "direction_lookahead",
         "flow_speed",
         "free_lanes",
         "leader_gap",
@@ -43,6 +45,8 @@ def test_job_equals_its_statement(results, data_dir, name):
         "projection_error",
         "speeding_episodes",
         "stream_collision_risk",
+        "stream_congestion_alerts",
+        "traffic_calibration",
         "trip_summary",
     ],
 )

@@ -49,18 +49,21 @@ def test_a_batch_job_writes_its_result(spark, steady_car, folder):
 def test_several_jobs_run_in_turn(spark, steady_car, folder):
     jobs = ["segment_flow", "trip_summary"]
     cli.main([*jobs, "--data", steady_car, "--output", folder.path, "--share-stages"])
-    assert sorted((folder / "results").names()) == jobs
+    assert sorted(name for name in (folder / "results").names() if name[0] != "_") == jobs
 
 
-def test_a_streaming_job_prints_its_summary_after_each_batch(spark, steady_car, capsys):
-    cli.main(["stream_fleet_summary", "--data", steady_car, "--console", "--max-speed", "1"])
-    assert capsys.readouterr().out.count("speeding_count") == 2
+def test_a_streaming_job_prints_its_whole_summary_after_each_batch(spark, tmp_path, capsys):
+    rows = [position(f"car{number}", at, 5 * at) for number in range(30) for at in (0, 2)]
+    data_dir = add_rows(tmp_path, positions=rows)
+    cli.main(["stream_fleet_summary", "--data", data_dir, "--console", "--show", "0"])
+    assert capsys.readouterr().out.count("60\t60\tcar") == 60
 
 
-def test_a_counter_publishes_its_record(spark, steady_car, folder):
-    target = ["format=json", f"path={folder.path}"]
-    cli.main(["stream_vehicles_upsert", "--data", steady_car, "--publish", *target])
-    assert spark.read.json(folder.path).collect() == [(1, 1)]
+def test_a_counter_replaces_its_record_in_the_target(spark, steady_car, folder):
+    target = ["format=json", f"path={folder.path}", "key=id"]
+    for _ in range(2):
+        cli.main(["stream_vehicles_upsert", "--data", steady_car, "--publish", *target])
+    assert spark.read.json(folder.path).select("id", "vehicles_count").collect() == [(1, 1)]
 
 
 def test_the_cluster_check_gets_all_its_darts_back(spark):

@@ -53,6 +53,11 @@ def test_motion_reads_only_samples_and_filters_them_in_the_scan(plan_of):
     assert "LessThan(unix_time,4.0E9)" in plan
 
 
+def test_motion_takes_one_scan_one_shuffle_and_no_join(plan_of):
+    plan = plan_of(windows.vehicle_motion)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
 def test_exit_notices_are_picked_in_the_scan(plan_of):
     assert "PushedFilters: [EqualNullSafe(in_lane,False)]" in plan_of(journeys.exit_events)
 

@@ -1,15 +1,21 @@
 """Output tables, scratch space, and the batch jobs that maintain the store."""
 
+import itertools
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from lanewise.maintenance import repair
 from lanewise.maintenance.archive import ArchiveMismatch, PositionArchive
 from lanewise.maintenance.backlog import merge_backlog, quarantine_backlog
 from lanewise.operators.ordering import greatest_rows
+from lanewise.plans import store
 from lanewise.sources import scratch, sinks
-from lanewise.sources.sinks import AppendTable, KeyedTable, SnapshotTable
-from tests.tables import message, payload_of, position, redelivered
+from lanewise.sources.files import Location
+from lanewise.sources.sinks import AppendTable, KeyedTable
+from lanewise.sources.snapshots import SnapshotTable
+from tests.tables import T0, add_rows, instant, message, payload_of, position, redelivered
 
 SCHEMA = "key string, version long"
 
@@ -38,15 +44,42 @@ def test_a_half_written_batch_is_never_read(folder, versions):
     assert table.read().collect() == [("a", 1)]
 
 
-def test_only_snapshots_of_the_same_run_are_removed(folder, versions, monkeypatch):
-    monkeypatch.setattr(sinks, "GRACE_BATCHES", 1)
-    SnapshotTable(folder, SCHEMA).replace(versions(a=0))
-    table = SnapshotTable(folder, SCHEMA)
-    for version in (1, 2, 3):
-        table.replace(versions(a=version))
+def test_a_replaced_table_holds_its_current_rows_alone(spark, folder, versions):
+    for version in range(3):
+        SnapshotTable(folder / "table", SCHEMA).replace(versions(a=version))
+    assert spark.read.parquet((folder / "table").path).collect() == [("a", 2)]
+    assert len(files_in(folder / "table")) == 1
+
+
+def test_only_snapshots_of_the_same_run_are_removed(folder, versions):
+    SnapshotTable(folder / "table", SCHEMA).replace(versions(a=0))
+    table = SnapshotTable(folder / "table", SCHEMA)
+    assert all(table.replace(versions(a=batch_id), batch_id) for batch_id in (1, 2, 3))
+    assert not table.replace(versions(a=99), 3)
+    assert sorted(pq.read_table(path)["version"][0].as_py() for path in files_in(folder)) == [0, 3]
+
+
+@pytest.mark.parametrize("renames_before_failure", range(5))
+def test_a_failure_in_mid_swap_leaves_all_old_or_all_new_rows(
+    folder, versions, monkeypatch, renames_before_failure
+):
+    def opened():
+        return SnapshotTable(folder / "table", "version long, key string", ["key"])
+
+    def failing(source, target, rename=Location.rename_to, calls=itertools.count()):
+        if next(calls) == renames_before_failure:
+            raise OSError("the disk is gone")
+        rename(source, target)
 
-    assert (table.read().collect(), table.read(through=2).collect()) == ([("a", 3)], [("a", 2)])
-    assert sorted(folder.names()) == ["batches=0-0", "batches=0-2", "batches=0-3"]
+    opened().replace(versions(a=0, b=0, c=0))
+    table = opened()
+    staged = table.stage(versions(a=1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "rename_to", failing)
+        table.swap_in(staged, ["key=a", "key=b"])
+
+    expected = {"a": 1, "c": 0} if renames_before_failure else {"a": 0, "b": 0, "c": 0}
+    assert {row.key: row.version for row in opened().read().collect()} == expected
 
 
 def test_upserts_keep_the_newest_row_through_compaction(folder, versions, monkeypatch):
@@ -65,11 +98,33 @@ def test_scratch_copies_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_quarantine_counts_add_up_to_the_backlog(frame, folder):
+def test_a_scope_frees_its_scratch_copies_but_not_a_result(spark):
+    copies = []
+
+    @scratch.keeps_only_result
+    def doubled():
+        copies.append(scratch.materialize(spark.range(3, numPartitions=1)))
+        return copies[0].union(copies[0])
+
+    def is_stored(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    with scratch.scratch_scope():
+        result = doubled()
+        assert result.count() == 6 and not is_stored(copies[0])
+    assert not is_stored(result)
+
+
+def test_the_quarantine_keeps_every_backlog_and_counts_the_latest(spark, frame, folder):
     payloads = ["A1,car,1,0,0,True", "A1,car,1,0,0,True", "A1,car,1,0,0,yes", "", None]
-    quarantine_backlog(frame([message(text) for text in payloads], "position_messages"), folder)
-    counts = SnapshotTable(folder / "counts", "outcome string, messages long").read()
+    backlog = frame([message(text) for text in payloads], "position_messages")
+    quarantine_backlog(frame([message("earlier")], "position_messages"), folder)
+    assert quarantine_backlog(backlog, folder).count() == 3
+    quarantine_backlog(backlog, folder)
+
+    counts = spark.read.parquet((folder / "counts").path)
     assert dict(counts.collect()) == {"good": 2, "bad_flag": 1, "field_count": 2}
+    assert spark.read.parquet((folder / "quarantine").path).count() == 4
 
 
 def test_merging_a_backlog_again_changes_nothing(frame, folder):
@@ -85,29 +140,57 @@ def test_merging_a_backlog_again_changes_nothing(frame, folder):
     assert files_in(folder) == written
 
 
-def test_archiving_again_replaces_only_the_hours_covered(frame, folder):
+def test_archiving_again_replaces_only_the_hours_covered(spark, frame, folder):
     early, late = position("car", 0, 0), position("car", 3600, 0)
     rows = [early, redelivered(early), late, position(None, 0, 0)]
-    archive = PositionArchive(folder)
-    archive.update(frame(rows))
+    PositionArchive(folder).update(frame(rows))
 
     written = files_in(folder)
-    archive.update(frame(rows))
+    PositionArchive(folder).update(frame(rows))
     assert files_in(folder) == written
 
-    manifest = archive.update(frame([late, position("van", 3601, 0)]))
+    manifest = PositionArchive(folder).update(frame([late, position("van", 3601, 0)]))
     assert manifest.select("event_hour", "archived").collect() == [(1, 2)]
-    archived = archive.read().select("event_hour", "plate")
+    archived = spark.read.parquet((folder / "reports").path).select("event_hour", "plate")
     assert sorted(archived.collect()) == [(0, "car"), (1, "car"), (1, "van")]
-    assert archive.rejects.read().count() == 1
+    assert spark.read.parquet((folder / "manifest").path).count() == 2
+    assert spark.read.parquet((folder / "rejects").path).count() == 1
 
 
-def test_folders_that_lack_a_row_never_enter_the_manifest(frame, folder, monkeypatch):
+def test_folders_that_lack_a_row_never_enter_the_archive(frame, folder, monkeypatch):
     archive = PositionArchive(folder)
-    append = archive.editions.append
-    monkeypatch.setattr(
-        archive.editions, "append", lambda rows, *args, **kw: append(rows.limit(1), *args, **kw)
-    )
+    read = archive.reports.read
+    monkeypatch.setattr(archive.reports, "read", lambda staged: read(staged).limit(1))
     with pytest.raises(ArchiveMismatch):
         archive.update(frame([position("car", 0, 0), position("van", 0, 0)]))
-    assert archive.read().isEmpty()
+    assert files_in(folder) == []
+
+
+def test_a_repair_rewrites_only_its_hours_and_can_be_repeated(spark, tmp_path, config, monkeypatch):
+    def late(plate, at, dist):
+        return position(plate, at, dist, stored_at=instant(T0 + 151))
+
+    rows = [position("car", 106, 0), position("car", 108, 2), late("car", 110, 12), late("van", 107, 0)]
+    rows += [position("other", at, 0) for at in (150, 4000, 5000)]
+    data_dir, table = add_rows(tmp_path, positions=rows), Path(config.output, "aggregations_repair")
+
+    def fail(*_):
+        raise OSError("the disk is gone")
+
+    def stored():
+        rows = spark.read.parquet(str(table / "aggregations")).filter("plate != 'other'").collect()
+        return sorted((row.plate, row.window_start_s - T0, row.reports) for row in rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(repair, "store_as", fail)
+        store.aggregations_repair(spark, data_dir, config)
+    assert stored() == [("car", 90, 2), ("car", 105, 3), ("van", 105, 1)]
+    other_hour = list(table.glob(f"aggregations/hour_start_s={T0 + 3600}/*.parquet"))
+
+    for _ in range(2):
+        assert sorted(store.aggregations_repair(spark, data_dir, config).collect()) == [
+            ("car", "A1", T0 + 90, 1, "replaced", 1.0, None, False, 5.0, 14.75, True),
+            ("van", "A1", T0 + 90, 1, "inserted", *[None] * 6),
+        ]
+    assert stored() == [("car", 90, 3), ("car", 105, 3), ("van", 90, 1), ("van", 105, 1)]
+    assert other_hour and all(path.exists() for path in other_hour)

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, stops, failures and late rows."""
 
+import math
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -12,11 +13,11 @@ from lanewise.catalog import JOBS
 from lanewise.plans import streams, streams_sql
 from lanewise.session import temporary_settings
 from lanewise.sources.feeds import read_stream
-from lanewise.sources.sinks import SnapshotTable
-from lanewise.streaming import dashboard, figures
+from lanewise.sources.snapshots import SnapshotTable
+from lanewise.streaming import collisions, dashboard, figures, outages
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.statements import STATEMENTS
-from tests.tables import T0, add_rows, message, payload_of, position, redelivered
+from tests.tables import T0, add_rows, collision, message, payload_of, position, redelivered
 
 # Jobs in which a row counts however late it is, and the table that each one streams.
 UNORDERED = {
@@ -37,15 +38,16 @@ WATERMARKED = [
     "stream_silent_vehicles",
     "stream_feed_outages",
     "stream_collision_context",
+    "stream_congestion_alerts",
 ]
 
 
 def forget_last_commit(config):
     """Leave the job as if it had died after writing its last batch but before recording that."""
-    (commits,) = Path(config.output).glob("*/checkpoint/commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    for commits in Path(config.output).rglob("checkpoint/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 def wait_until(job, expected):
@@ -108,6 +110,8 @@ def test_a_counter_remembers_earlier_runs_and_ignores_repeats(spark, tmp_path, c
     forget_last_commit(config)
     assert run("a", "") == [(1, 3)]
     assert streams.stream_vehicles_upsert(spark, str(tmp_path), config).collect() == [(1, 3)]
+    (stored,) = spark.read.parquet(f"{config.output}/vehicles_count/table").collect()
+    assert stored[:2] == (1, 3) and time.time() - stored.updated_at.timestamp() < 600
 
 
 def test_a_late_report_counts_only_in_windows_that_are_still_open(spark, tmp_path, config):
@@ -203,3 +207,76 @@ def test_the_live_chain_starts_on_an_empty_queue(spark, tmp_path, config):
         wait_until(job, (6, 0, 1, 2, 2, 2))
     finally:
         job.stop()
+
+
+@pytest.mark.parametrize("name", ["stream_fleet_summary", "messages_to_dashboard"])
+def test_a_batch_of_one_row_leaves_the_lists_of_other_hours_alone(spark, tmp_path, config, name):
+    def run(*reports):
+        data_dir = add_rows(tmp_path, positions=reports, position_messages=sent(*reports))
+        return JOBS[name](spark, data_dir, config).first().speeding_count
+
+    def first_hour():
+        return list(Path(config.output).glob(f"*/[!_]*/hour_start_s={T0}/*.parquet"))
+
+    assert run(*(position("car", at + s, 5 * s) for at in (100, 3700) for s in (0, 2))) == 4
+    files = first_hour()
+    assert run(position("car", 3704, 11)) == 2
+    assert files and first_hour() == files
+
+
+@pytest.mark.parametrize("name", ["stream_trip_sessions", "stream_silent_vehicles"])
+def test_the_least_gap_over_the_silence_limit_splits_a_stay(spark, tmp_path, name):
+    just_over = math.nextafter(T0 + 40.5, math.inf)
+    rows = [position(plate, 0.5, 0) for plate in ("on", "over")] + [position("on", 40.5, 1)]
+    rows += [position("over", 0, 1, unix_time=just_over), position("clock", 200.0009, 0)]
+    rows += [position("closed", 130, 0), position("open", 130.0004, 0)]
+    found = JOBS[name](spark, add_rows(tmp_path, positions=rows))
+    assert sorted(row.plate for row in found.collect()) == ["closed", "on", "over", "over"]
+
+
+def test_reports_leave_the_state_while_the_incident_log_is_silent(spark, tmp_path, config):
+    day = 86_400
+    add_rows(tmp_path, collisions=[])
+    for start in range(0, 5 * day, day):
+        add_rows(tmp_path, positions=[position(f"car{n}", start + 600 * (n > 0), 0) for n in range(20)])
+        # A file stream takes its files in the order of their times.
+        time.sleep(0.02)
+    by_day = Feed(str(tmp_path / "positions.parquet"), options={"maxFilesPerTrigger": "1"})
+    config = replace(config, feeds={"positions": by_day})
+
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True}
+    with temporary_settings(spark, {**counting, "spark.sql.shuffle.partitions": 2}):
+        feeds = [read_stream(spark, str(tmp_path), name, config) for name in ("collisions", "positions")]
+        job = collisions.append_collision_context(*feeds, config)
+        job.wait()
+    state_rows = [batch.stateOperators[0].numRowsTotal for batch in job.queries[0].recentProgress]
+    assert len(state_rows) >= 5 and 0 < max(state_rows) <= 40
+
+    data_dir = add_rows(tmp_path, collisions=[collision("car0", None, 4 * day + 5)])
+    found = streams.stream_collision_context(spark, data_dir, config)
+    assert found.select("plate", "seconds_before").collect() == [("car0", 5.0)]
+
+
+def test_a_live_run_alerts_on_a_lone_highway_that_stops(spark, tmp_path, config):
+    live = replace(config, live=True, lateness_s=0)
+    data_dir = add_rows(tmp_path, positions=[position("car", 0, 0), position("car", 2, 4)])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        job = outages.append_outage_alerts(read_stream(spark, data_dir, "positions", live), live)
+    try:
+        wait_until(job, ("A1", T0 + 2.0, False))
+    finally:
+        job.stop()
+
+
+def test_a_congestion_alert_outlives_a_stop_and_clears_without_a_report(spark, tmp_path, config):
+    def run(*reports):
+        events = streams.stream_congestion_alerts(spark, add_rows(tmp_path, positions=reports), config)
+        return sorted(row[1:] for row in events.collect())
+
+    slot = T0 // 15
+    crawl = [position("car", at, 20 + at // 10) for at in (2, 6, 10, 14, 18, 22, 26)]
+    raised = (2, slot, "raised", slot, 3, 3)
+    assert run(*crawl, position("clock", 45, 0)) == [raised]
+    assert run(position("clock", 74.9, 90)) == [raised]
+    forget_last_commit(config)
+    assert run(position("clock", 75, 91)) == [raised, (2, slot + 2, "cleared", slot, 0, 0)]
