@@ -1,7 +1,8 @@
 """A BM25 inverted index, searched by block-max WAND for everything above a threshold.
 
 The search is that of Ding and Suel, "Faster top-k document retrieval using block-max indexes"
-(2011). Thousands of queries take each of its steps together, as operations on arrays.
+(2011), behind the live-block test of Dimopoulos, Nepomnyachiy and Suel, "A candidate filtering
+mechanism for fast top-k query processing on modern CPUs" (2013). Thousands of queries take each of its steps together, as operations on arrays.
 """
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.llm.batches import bounds_of
 from lanewise.sources.scratch import broadcast_if_small, materialize
 
 # The usual saturation of term counts and weight of an entry's length.
@@ -18,6 +20,9 @@ B = 0.75
 
 POSTINGS_PER_BLOCK = 16
 
+# All lists also keep their greatest weight in each of so many ranges of entries, rounded up to a byte.
+ENTRY_RANGES = 128
+
 # Upper bounds are summed in another order than scores, so they get this much room for rounding.
 ROUNDING = 1e-7
 
@@ -45,36 +50,48 @@ def bm25_postings(entries: DataFrame) -> DataFrame:
 
 
 class InvertedIndex:
-    """All posting lists end to end, sorted by term and entry.
+    """Posting lists with the greatest weight of each list and of each block in it.
 
-    A cursor is a place in those arrays. Each list ends with a posting of no weight for an entry past
-    the last one, so that a cursor never runs into the next list.
+    A cursor is the number of a posting. Postings are numbered by entry, so sorting cursors as plain
+    numbers puts them in the order that WAND needs. Each list ends with a posting of no weight for an
+    entry past the last one, so that a cursor never runs into another list.
     """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> None:
         """Index the postings of hashed terms in entries that are numbered from 0."""
         self.terms, lists = np.unique(terms, return_inverse=True)
-        self.past_last = int(entries.max(initial=-1)) + 1
-        closers = np.arange(len(self.terms)) << 32 | self.past_last
-        keys = np.append(lists << 32 | entries, closers)
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.entries = self.keys % 2**32
-        self.weights = np.append(weights, np.zeros(len(closers)))[order]
-
-        lists = self.keys >> 32
-        self.list_starts = lists.searchsorted(np.arange(len(self.terms)))
-        self.list_max = np.maximum.reduceat(self.weights, self.list_starts)[lists]
-
-        opens_block = (np.arange(len(lists)) - self.list_starts[lists]) % POSTINGS_PER_BLOCK == 0
-        block_starts, blocks = np.flatnonzero(opens_block), np.cumsum(opens_block) - 1
-        self.block_max = np.maximum.reduceat(self.weights, block_starts)[blocks]
-        self.block_last = np.maximum.reduceat(self.entries, block_starts)[blocks]
+        self.postings, self.past_last = len(terms), int(entries.max(initial=-1)) + 1
+        by_entry, every_list = np.argsort(entries), np.arange(len(self.terms))
+        self.lists = np.append(lists[by_entry], every_list)
+        self.entries = np.append(entries[by_entry], np.full_like(every_list, self.past_last))
+        self.weights = np.append(weights[by_entry], np.zeros(len(every_list)))
+
+        # The cursors list after list, with sorted keys to seek by, and each cursor's place there.
+        keys = self.lists << 32 | self.entries
+        self.in_lists = np.argsort(keys)
+        self.keys, places = keys[self.in_lists], np.argsort(self.in_lists)
+        self.following = np.roll(self.in_lists, -1)[places]
+        list_starts = self.keys.searchsorted(every_list << 32)
+        self.heads = self.in_lists[list_starts]
+
+        def maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+            runs = starts.searchsorted(places, side="right") - 1
+            return np.maximum.reduceat(values[self.in_lists], starts)[runs]
+
+        block_starts = np.sort(places[(places - list_starts[self.lists]) % POSTINGS_PER_BLOCK == 0])
+        self.list_max = maxima(self.weights, list_starts)
+        self.block_max = maxima(self.weights, block_starts)
+        self.block_last = maxima(self.entries, block_starts)
+
+        self.weight_unit = weights.max(initial=ROUNDING) / 250
+        self.range_max = np.zeros((len(self.terms), ENTRY_RANGES), np.uint8)
+        units = np.ceil(weights / self.weight_unit).astype(np.uint8)
+        np.maximum.at(self.range_max, (lists, entries * ENTRY_RANGES // self.past_last), units)
 
     def first_cursors(self, terms: np.ndarray) -> np.ndarray:
-        """The start of each term's list, or -1 if no entry has the term."""
+        """The head of each term's list, or -1 if no entry has the term."""
         places = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
-        return np.append(self.list_starts, -1)[places]
+        return np.append(self.heads, -1)[places]
 
     def search(
         self, queries: np.ndarray, cursors: np.ndarray, threshold: float
@@ -87,70 +104,73 @@ class InvertedIndex:
         hits = []
         pairs = np.sort(queries << 32 | cursors)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        queries, cursors = pairs >> 32, pairs % 2**32
-        while len(cursors):
-            queries, cursors, pivots = self._find_pivots(queries, cursors, threshold)
-            if len(cursors):
-                hits += self._pass_pivots(queries, cursors, pivots, threshold)
-            is_live = self.entries[cursors] < self.past_last
-            queries, cursors = queries[is_live], cursors[is_live]
+        pairs = pairs[self._has_live_range(pairs >> 32, pairs & 0xFFFFFFFF, threshold)]
+        while len(pairs):
+            pairs = np.sort(self._step(pairs >> 32, pairs & 0xFFFFFFFF, threshold, hits))
         return hits
 
-    def _find_pivots(
-        self, queries: np.ndarray, cursors: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sort each query's cursors by entry and give each the query's pivot.
+    def _has_live_range(self, queries: np.ndarray, cursors: np.ndarray, threshold: float) -> np.ndarray:
+        """For each cursor, whether its query could reach the threshold in any range of entries."""
+        starts = np.flatnonzero(np.diff(queries, prepend=-1))
+        sizes = np.diff(starts, append=len(queries))
+        longest_first = np.argsort(-sizes)
+        lists, starts = self.lists.take(cursors), starts[longest_first]
+        sums = np.zeros((len(sizes), ENTRY_RANGES), np.min_scalar_type(255 * sizes.max(initial=1)))
+        for place in range(sizes.max(initial=0)):
+            count = np.count_nonzero(sizes > place)
+            sums[:count] += self.range_max.take(lists.take(starts[:count] + place), axis=0)
+        is_live = sums.max(axis=1) * self.weight_unit >= threshold - ROUNDING
+        return is_live[np.argsort(longest_first)].repeat(sizes)
+
+    def _step(
+        self, queries: np.ndarray, cursors: np.ndarray, threshold: float, hits: list
+    ) -> np.ndarray:
+        """Take each query past its pivot, and return the pairs of query and cursor that are left.
 
         The pivot is the first entry for which the lists that have come that far could reach the
-        threshold. Queries without one are done, and are left out.
-        """
-        order = np.argsort(queries << 32 | self.entries[cursors])
-        cursors = cursors[order]
-        starts, sizes = _runs(queries)
-        reach = np.cumsum(self.list_max[cursors])
-        needed = np.append(0, reach)[starts] + threshold - ROUNDING
-        pivot_places = reach.searchsorted(needed)
-        has_pivot = pivot_places < starts + sizes
-        pivots = np.repeat(self.entries[cursors[pivot_places[has_pivot]]], sizes[has_pivot])
-        is_live = np.repeat(has_pivot, sizes)
-        return queries[is_live], cursors[is_live], pivots
-
-    def _pass_pivots(
-        self, queries: np.ndarray, cursors: np.ndarray, pivots: np.ndarray, threshold: float
-    ) -> list[tuple[int, int, float]]:
-        """Score the pivots that their blocks allow, and move the cursors past them in place.
-
-        If the maxima of the blocks around a pivot fall short, then so does every entry until one of
-        those blocks ends or another list joins in, and the cursors skip there.
+        threshold; a query without one is done. The pivot is scored only if the blocks around it could
+        reach the threshold too. If not, neither can any entry until one of those blocks ends or
+        another list joins in, and the cursors skip there.
         """
-        entries = self.entries[cursors]
-        is_leading = entries <= pivots
-        joins_in = np.where(is_leading, self.past_last, entries)
-        joins_in = np.minimum.reduceat(joins_in, _runs(queries)[0])
-
-        queries, pivots = queries[is_leading], pivots[is_leading]
-        starts, sizes = _runs(queries)
-        leading = self._advance(cursors[is_leading], pivots)
-        is_possible = np.add.reduceat(self.block_max[leading], starts) >= threshold - ROUNDING
-        is_scored = np.repeat(is_possible, sizes) & (self.entries[leading] == pivots)
-        scores = np.add.reduceat(self.weights[leading] * is_scored, starts)
-
-        blocks_end = np.minimum.reduceat(self.block_last[leading], starts) + 1
-        targets = np.where(is_possible, pivots[starts] + 1, np.minimum(blocks_end, joins_in))
-        cursors[is_leading] = self._advance(leading, np.repeat(targets, sizes))
-        found = starts[is_hit := scores >= threshold]
-        return list(zip(queries[found].tolist(), pivots[found].tolist(), scores[is_hit].tolist()))
+        starts = np.append(0, np.flatnonzero(queries[1:] != queries[:-1]) + 1)
+        stops = np.append(starts[1:], len(queries))
+        reach = np.cumsum(self.list_max.take(cursors))
+        before = reach[starts] - self.list_max[cursors[starts]]
+        pivot_places = reach.searchsorted(before + threshold - ROUNDING)
+        has_pivot = pivot_places < stops
+        starts, stops = starts[has_pivot], stops[has_pivot]
+        live, pivots = queries[starts], self.entries[cursors[pivot_places[has_pivot]]]
+
+        # A query's leading cursors are those at or before its pivot.
+        past_pivots = self.entries.searchsorted(pivots, side="right")
+        splits = (queries << 32 | cursors).searchsorted(live << 32 | past_pivots)
+        sizes, firsts = splits - starts, bounds_of(splits - starts)[:-1]
+        their_pivots = pivots.repeat(sizes)
+        leading = self._advance(cursors.take(_ranges(starts, splits)), their_pivots)
+
+        is_possible = np.add.reduceat(self.block_max.take(leading), firsts) >= threshold - ROUNDING
+        is_scored = is_possible.repeat(sizes) & (self.entries.take(leading) == their_pivots)
+        scores = np.add.reduceat(self.weights.take(leading) * is_scored, firsts)
+        hits.extend(zip(*(values[scores >= threshold].tolist() for values in (live, pivots, scores))))
+
+        joins_in = np.where(splits < stops, self.entries[cursors.take(splits, mode="clip")], self.past_last)
+        blocks_end = np.minimum.reduceat(self.block_last.take(leading), firsts) + 1
+        targets = np.where(is_possible, pivots + 1, np.minimum(blocks_end, joins_in))
+        leading = self._advance(leading, targets.repeat(sizes))
+        moved = (live.repeat(sizes) << 32 | leading).compress(leading < self.postings)
+        return np.append(moved, live.repeat(stops - splits) << 32 | cursors.take(_ranges(splits, stops)))
 
     def _advance(self, cursors: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Each cursor at its list's first entry from the target on. Most get there in one step."""
-        cursors = cursors + (self.entries[cursors] < targets)
-        behind = np.flatnonzero(self.entries[cursors] < targets)
-        lists = self.keys[cursors[behind]] >> 32
-        cursors[behind] = self.keys.searchsorted(lists << 32 | targets[behind])
+        """Move each cursor to its list's first entry from the target on. Most take a single step."""
+        behind = np.flatnonzero(self.entries.take(cursors) < targets)
+        cursors[behind] = stepped = self.following.take(cursors.take(behind))
+        behind = behind.compress(self.entries.take(stepped) < targets.take(behind))
+        wanted = self.lists.take(cursors.take(behind)) << 32 | targets.take(behind)
+        cursors[behind] = self.in_lists.take(self.keys.searchsorted(wanted))
         return cursors
 
 
-def _runs(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of each run of equal values."""
-    starts = np.flatnonzero(np.diff(sorted_values, prepend=-1))
-    return starts, np.diff(starts, append=len(sorted_values))
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its stop."""
+    bounds = bounds_of(stops - starts)
+    return np.arange(bounds[-1]) + (starts - bounds[:-1]).repeat(stops - starts)

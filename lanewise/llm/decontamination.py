@@ -185,7 +185,7 @@ def split_terms(texts: pa.Array) -> Words:
     spelling = np.bincount(points, minlength=1).astype(np.uint32)
     for point in np.flatnonzero(spelling):
         spelling[point] = point if unicodedata.category(chr(point))[0] in "LMN" else ord(" ")
-    spaced = spelling[points].tobytes().decode("utf-32-le")
+    spaced = spelling.take(points).tobytes().decode("utf-32-le")
     bounds = bounds_of([len(text) for text in folded]).tolist()
     return split_words(pa.array([spaced[start:end] for start, end in pairwise(bounds)], pa.string()))
 
