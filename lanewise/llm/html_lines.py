@@ -1,7 +1,7 @@
 """Reading a web page as lines of text, from the events of the standard library's parser.
 
-No tree is built. Each element is remembered only as the range of lines that it covers, so broken and
-very deep markup costs no more than its length.
+No tree is built. Each element is remembered only as the range of lines that it covers, so broken
+and very deep markup costs no more than its length.
 """
 
 import re
@@ -11,7 +11,9 @@ from html.parser import HTMLParser
 
 # Elements of HTML, by what they mean for a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 BLOCKS = HEADINGS.union(
     CONTAINERS,
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr
@@ -106,7 +108,9 @@ class LineReader(HTMLParser):
             self._open_tags.append(tag)
             self._open_counts[tag] += 1
         if tag in BLOCKS:
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+            names = " ".join(
+                attributes.get(name, "") for name in ("class", "id", "role", "itemprop")
+            )
             block = Element(tag, names.strip(), len(self.lines), self._block)
             block.region = block if tag in CONTAINERS else self._block.region
             self.elements.append(block)

@@ -2,12 +2,13 @@
 
 Articles have much text per tag, and the rest of a page has little. Each line's ratio is smoothed
 with its neighbours', and the lines are split into two clusters (Weninger, Hsu and Han, "CETR:
-Content Extraction via Tag Ratios", 2010). The dense lines then choose the content regions, which are
-kept whole, so that headings and one-word paragraphs stay with their article.
+Content Extraction via Tag Ratios", 2010). The dense lines then choose the content regions, which
+are kept whole, so that headings and one-word paragraphs stay with their article.
 """
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ SMOOTHING_LINES = 1.0
 # A line with more of its text in links is a menu entry or a teaser.
 MAX_LINK_SHARE = 0.6
 
+# An article starts within so many lines of its title, and a region that does counts so many times.
+TITLE_REACH = 4
+TITLE_WEIGHT = 4
+
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 FURNITURE_WORDS = frozenset(
@@ -32,6 +37,15 @@ FURNITURE_WORDS = frozenset(
     toolbar topbar widget""".split()
 )
 
+# Words that tell an article's own header from the page's.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# A heading that opens the readers' comments, in English, German, French or Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*((reader )?comments?|leave a (comment|reply)"
+    r"|kommentare|commentaires|comentarios)[\d\W]*",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[^\W_]*\d[^\W\d_][^\W_]*")
 
@@ -40,13 +54,15 @@ def with_main_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES) -
     """Add ``text``, the article in each whole ``html``, without a shuffle.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined in page order by a newline. A page that is null, empty or without an article has the empty
-    text. Broken markup is read as far as it makes sense. Of equally strong regions the first wins.
-    Repeated rows stay repeated, and a column named ``text`` is replaced.
+    joined in page order by a newline. A page that is null, empty or without an article has the
+    empty text. Broken markup is read as far as it makes sense. Of equally strong regions the first
+    wins. Repeated rows stay repeated, and a column named ``text`` is replaced.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([main_text(html, smoothing_lines) for html in pages.to_pylist()], pa.string())
+        return pa.array(
+            [main_text(html, smoothing_lines) for html in pages.to_pylist()], pa.string()
+        )
 
     return pages.withColumn("text", map_texts("html", extract, "string"))
 
@@ -64,10 +80,12 @@ def main_text(html: str, smoothing_lines: float = SMOOTHING_LINES) -> str:
     ratios = np.sqrt(is_candidate * chars / [max(line.tags, 1) for line in lines])
     smoothed = gaussian_smoothing(ratios, smoothing_lines)
     is_dense = is_candidate & (np.maximum(smoothed, ratios) >= cluster_threshold(smoothed))
-    regions = _content_regions(lines, elements, is_dense * np.maximum(chars, 1))
+    titles = np.flatnonzero(is_candidate & [line.block.tag == "h1" for line in lines])
+    regions = _content_regions(lines, elements, is_dense * np.maximum(chars, 1), titles)
     is_content = is_candidate & _covered(regions, len(lines))
-    if (title := _title_line(lines, is_candidate, is_content)) is not None:
-        is_content[title] = True
+
+    first = is_content.argmax()
+    is_content[titles[(first - TITLE_REACH <= titles) & (titles <= first)][-1:]] = True
     return "\n".join(line.text for line, is_kept in zip(lines, is_content) if is_kept)
 
 
@@ -88,11 +106,12 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _is_link_line(lines: list[Line]) -> np.ndarray:
-    """A title may link to its own article."""
-    mostly_links = [
-        line.link_chars > MAX_LINK_SHARE * len(line.text) and line.block.tag != "h1" for line in lines
-    ]
-    return np.array(mostly_links, dtype=bool)
+    """Lines that are mostly links. A title may be one, and so may a lone paragraph or heading."""
+    is_link = np.array([line.link_chars > MAX_LINK_SHARE * len(line.text) for line in lines], bool)
+    tags = np.array([line.block.tag for line in lines], str)
+    padded = np.pad(is_link, 1)
+    is_lone = ~padded[:-2] & ~padded[2:] & np.isin(tags, ["p", *HEADINGS])
+    return is_link & ~is_lone & (tags != "h1")
 
 
 def _in_furniture(lines: list[Line], elements: list[Element], chars: np.ndarray) -> np.ndarray:
@@ -101,8 +120,6 @@ def _in_furniture(lines: list[Line], elements: list[Element], chars: np.ndarray)
     Such a mark is not believed on an element that wraps the article, such as a page-wide form or a
     layout called ``with-sidebar``. An article's own header keeps its headings.
     """
-    in_main = _covered([element for element in elements if element.tag == "main"], len(lines))
-    in_article = _covered([element for element in elements if element.tag == "article"], len(lines))
     is_title = np.array([line.block.tag == "h1" for line in lines], dtype=bool)
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], dtype=bool)
     titles_before, body_chars_before = bounds_of(is_title), bounds_of(chars * ~is_heading)
@@ -117,41 +134,55 @@ def _in_furniture(lines: list[Line], elements: list[Element], chars: np.ndarray)
                 wrappers.add(element)
                 element = element.parent
 
-    headers, others = [], []
+    articles, headers, others = [], [], []
     for element in elements:
-        if element not in wrappers and (marks := _furniture_marks(element)):
+        words = _name_words(element)
+        marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
+        if marks and element not in wrappers:
             (headers if marks == {"header"} else others).append(element)
-    in_header = _covered(headers, len(lines)) & ~(is_heading & (in_article | in_main))
+        if element.tag in ("article", "main") or marks and words & ARTICLE_WORDS:
+            articles.append(element)
+    for at in np.flatnonzero(is_heading & ~is_title):
+        if _COMMENTS_HEADING.fullmatch(lines[at].text):
+            others.append(replace(lines[at].block.region, first=at))
+    in_header = _covered(headers, len(lines)) & ~(is_heading & _covered(articles, len(lines)))
     return in_header | _covered(others, len(lines))
 
 
-def _furniture_marks(element: Element) -> set[str]:
-    words = _NAME_WORD.findall(_GENERATED_NAME.sub("", element.names))
-    return {word.lower() for word in words} & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
+def _name_words(element: Element) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", element.names))}
 
 
-def _content_regions(lines: list[Line], elements: list[Element], mass: np.ndarray) -> list[Element]:
+def _content_regions(
+    lines: list[Line], elements: list[Element], mass: np.ndarray, titles: np.ndarray
+) -> list[Element]:
     """The region with the most dense text, widened to its article, and the regions like it.
 
-    Where the page marks a main part that holds dense text, the choice is made within that.
+    Where the page marks a main part or a titled article that holds dense text, the choice is made
+    within that.
     """
     for tag in ("main", "article"):
-        marked = [element for element in elements if element.tag == tag]
-        within = _covered(marked, len(lines))
-        has_title = any(line.block.tag == "h1" for line, is_in in zip(lines, within) if is_in)
-        if (mass * within).any() and (has_title or 4 * (mass * within).sum() >= mass.sum()):
+        within = _covered([element for element in elements if element.tag == tag], len(lines))
+        if (mass * within).any() and (tag == "main" or within[titles].any()):
             mass = mass * within
 
     articles: dict[Element, Element | None] = {}
     for element in elements:
         articles[element] = element if element.tag == "article" else articles.get(element.parent)
+    dense = np.flatnonzero(mass)
+    regions = {at: articles[lines[at].block] or _region(lines[at].block) for at in dense}
+
+    body = np.setdiff1d(dense, titles)
+    openers = np.append(body, len(lines) + TITLE_REACH)[body.searchsorted(titles)]
+    titled = {regions[at] for at in openers[openers - titles <= TITLE_REACH]}
     strengths: Counter[Element] = Counter()
-    for at in np.flatnonzero(mass):
-        block = lines[at].block
-        strengths[articles[block] or block.region] += mass[at]
+    for at, region in regions.items():
+        is_marked = region in titled or (region.tag == "article" and not titled)
+        strengths[region] += mass[at] * (TITLE_WEIGHT if is_marked else 1)
 
     best = max(strengths, key=strengths.get)
-    if best.tag == "article":
+    has_title = ((best.first <= titles) & (titles < best.stop)).any()
+    if best.tag == "article" or (has_title and not best.names and best.tag != "section"):
         return [best]
     # An article may be cut into sibling sections, or even into one container per paragraph.
     return [
@@ -159,22 +190,19 @@ def _content_regions(lines: list[Line], elements: list[Element], mass: np.ndarra
         for element in elements
         if (element.parent, element.tag) == (best.parent, best.tag)
         and _kind(element) == _kind(best)
-        and (element in strengths or element.names)
+        and (element in strengths or _kind(element))
     ]
 
 
-def _kind(element: Element) -> list[str]:
-    """The element's first name without its number, which sibling sections have in common."""
-    return re.sub(r"\d+", "", element.names).split()[:1] if element.tag != "section" else []
+def _region(block: Element) -> Element:
+    """A block's container. A ``div`` with one line of its own stands for a paragraph."""
+    is_paragraph = block.tag == "div" and block.stop - block.first == 1
+    return block.parent.region if is_paragraph and block.parent.tag != "body" else block.region
 
 
-def _title_line(lines: list[Line], is_candidate: np.ndarray, is_content: np.ndarray) -> int | None:
-    """The heading just above the content, if that does not begin with its title."""
-    first = is_content.argmax()
-    if lines[first].block.tag == "h1":
-        return None
-    above = np.flatnonzero(is_candidate[:first])[::-1][:3]
-    return next((at for at in above if lines[at].block.tag == "h1" and first - at <= 6), None)
+def _kind(element: Element) -> list[str]:
+    """The element's first name without its number, which the parts of an article have in common."""
+    return re.sub(r"\d+\b", "", element.names).split()[:1] if element.tag != "section" else []
 
 
 def _covered(elements: list[Element], line_count: int) -> np.ndarray:

@@ -30,6 +30,14 @@ LAYOUTS = {
         <div><span>All</span> <span>rights</span> <span>reserved</span></div>""",
     "generated names": f"""<div class="x1">{LINKS}</div><div class="c3ad9f">{TITLE}{BODY}</div>
         <div class="q7">{CHATTER}</div>""",
+    "unmarked comments": f"""<div>{TITLE}{BODY}</div>
+        <div>{"".join(f"<p>{paragraph(20 + n)}</p>" for n in range(5))}</div>""",
+    "comments under a heading": f"<div>{TITLE}{BODY}<h3>4 Comments</h3>{CHATTER}</div>",
+    "comments as articles": f"<div>{TITLE}{BODY}</div>{CHATTER.replace('div', 'article')}",
+    "own header": f"""<div id="header"><h1>Site</h1></div>
+        <div class="post-header">{TITLE}<p>By me</p></div><div class="post-body">{BODY}</div>""",
+    "paragraphs as divs": f"""<div>{LINKS}</div><div>{TITLE}
+        {"".join(f'<div class="{text[0]}">{text}</div>' for text in BLOCKS[1:])}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td><i>Since</i> <b>1999</b></table>",
     "page in a form": f"<form>{LINKS}<div>{TITLE}{BODY}</div><input><button>Go</button></form>",
     "sections": f"""<div><section>{"".join(PARTS[:3])}</section><div class="ad">{paragraph(3)}</div>
@@ -47,13 +55,15 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_references_are_decoded_and_inline_markup_splits_nothing():
-    page = "<article><p><b>Fish &amp;\n\t ch<i>ip</i>s<br>&lt;p&gt; &#233;<p>Is <a href=x>it</a> so?"
-    assert main_text(page) == "Fish & chips\n<p> é\nIs it so?"
+    page = "<article><p><b>Fish &amp;\n\t ch<i>ip</i>s<br>&lt;p&gt; &#233;<p><a href=x>So</a>?"
+    assert main_text(page) == "Fish & chips\n<p> é\nSo?"
 
 
 def test_smoothing_keeps_a_level_and_spreads_a_peak():
     assert gaussian_smoothing(np.full(4, 2.0), 1) == pytest.approx([2] * 4)
-    assert gaussian_smoothing(np.eye(13)[6], 1)[5:8] == pytest.approx([0.242, 0.399, 0.242], abs=1e-3)
+    assert gaussian_smoothing(np.eye(13)[6], 1)[5:8] == pytest.approx(
+        [0.242, 0.399, 0.242], abs=1e-3
+    )
 
 
 def test_the_threshold_lies_halfway_to_the_mean_of_the_dense_lines():
