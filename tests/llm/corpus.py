@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import settings
 
 generated = settings(deadline=None, database=None, derandomize=True)
@@ -20,7 +21,9 @@ def prose(seed: int, words: int) -> str:
             return rng.choice(_COMMON_WORDS)
         return "".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4)))
 
-    return "".join(word() + rng.choice([" "] * 20 + [", ", ". ", ".\n"]) for _ in range(words)).strip()
+    return "".join(
+        word() + rng.choice([" "] * 20 + [", ", ". ", ".\n"]) for _ in range(words)
+    ).strip()
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -31,7 +34,7 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-ODD_TEXTS = [None, "", " \t\n", "x", "\U0001f697 a\0b c\r\n", "z" * 5000, prose(999, 40_000)]
+ODD_TEXTS = [None, "", " \t\n", "x", "\U0001f697 a\0b\u00a0c\r\n", "z" * 5000, prose(999, 40_000)]
 
 
 def documents(spark, texts, ids=None, **columns):
@@ -47,3 +50,28 @@ def documents(spark, texts, ids=None, **columns):
 def by_id(frame, column):
     """The column's values in the order of ``doc_id``."""
     return frame.select("doc_id", column).toArrow().sort_by("doc_id")[column].to_pylist()
+
+
+def write_corpus(folder, texts, ids, qualities, items):
+    """Write a data folder with documents, their quality labels by id, and a benchmark."""
+    count = len(texts)
+    tables = {
+        "documents": {
+            "doc_id": pa.array(ids, pa.int64()),
+            "text": pa.array(texts, pa.string()),
+            "lang": pa.nulls(count, pa.string()),
+            "source": pa.nulls(count, pa.string()),
+            "n_chars": pa.nulls(count, pa.int64()),
+        },
+        "labels": {
+            "doc_id": pa.array(qualities.keys(), pa.int64()),
+            "quality": pa.array(qualities.values(), pa.int32()),
+        },
+        "benchmark": {
+            "item_id": pa.array(range(len(items)), pa.int64()),
+            "text": pa.array(items, pa.string()),
+        },
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
