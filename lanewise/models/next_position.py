@@ -78,11 +78,11 @@ def _targeted_steps(reports: DataFrame, sample: DataFrame | None) -> DataFrame:
     reach_s = {"look_back_s": 2 * SILENCE_S, "look_ahead_s": MAX_HORIZON_S}
     probed = _with_probes(tracks.cut_dense_blocks(tracks.points(reports), sample, **reach_s))
     # A probe may fall into any later piece of its block, so blocks are cut again with the probes.
-    probed = tracks.cut_dense_blocks(probed, sample, **reach_s)
+    probed = tracks.cut_dense_blocks(probed, sample, **reach_s).withColumnRenamed("block", "period")
 
-    order, target = ["unix_time", "is_point"], F.col("point_so_far")
+    track, order, target = [*VEHICLE, "period"], ["unix_time", "is_point"], F.col("point_so_far")
     return (
-        running(probed, TRACK_BLOCK, order, piece_blocks(probed), {"point": F.min}, descending=True)
+        running(probed, track, order, piece_blocks(probed), {"point": F.min}, descending=True)
         .withColumn("horizon_s", target.unix_time - F.col("step_time"))
         .filter(~F.col("is_point") & (F.col("horizon_s") <= MAX_HORIZON_S))
         .withColumns({"unix_time": F.col("step_time"), "target_dist": target.dist})
