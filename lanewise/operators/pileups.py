@@ -1,12 +1,15 @@
 """Pile-ups: logged collisions that are chained together by the vehicles they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.groups import connected_components, with_group_totals
 from lanewise.operators.incidents import vehicle_mentions
+from lanewise.operators.ordering import running
 from lanewise.rules import SILENCE_S, VEHICLE
 
+SLOTS_PER_BLOCK = 4096
+
 
 def pileups(collisions: DataFrame, max_gap_s: float = SILENCE_S) -> DataFrame:
     """Each log entry with its pile-up: the entries chained to it by shared vehicles."""
@@ -43,13 +46,15 @@ def _shared_vehicle_links(mentions: DataFrame, max_gap_s: float) -> DataFrame:
     )
     spokes = with_group_totals(timed, slot, "collision_id", {"hub": F.min})
 
-    in_order = Window.partitionBy(*VEHICLE).orderBy("slot")
+    ends = F.struct(
+        F.max(time).alias("last"), F.min(time).alias("first"), F.min("hub").alias("hub")
+    )
+    slots = timed.groupBy(*slot).agg(ends.alias("ends"))
+    block = F.rint(F.col("slot") / SLOTS_PER_BLOCK)
     bridges = (
-        timed.groupBy(*slot)
-        .agg(F.min("hub").alias("hub"), F.min(time).alias("first"), F.max(time).alias("last"))
-        .withColumn("gap", F.col("first") - F.lag("last").over(in_order))
-        .withColumn("previous_hub", F.lag("hub").over(in_order))
-        .filter(F.col("gap") <= max_gap_s)
+        running(slots, VEHICLE, ["slot"], block, {"ends": F.max})
+        .filter(F.col("ends.first") - F.col("ends_before.last") <= max_gap_s)
+        .select("ends.hub", F.col("ends_before.hub").alias("previous_hub"))
     )
-    links = spokes.select("hub", "collision_id").union(bridges.select("hub", "previous_hub"))
+    links = spokes.select("hub", "collision_id").union(bridges)
     return links.toDF("a", "b")
