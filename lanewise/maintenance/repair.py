@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.config import MotionParams
 from lanewise.functions.clock import window_starts
 from lanewise.operators import motion, quality
-from lanewise.operators.motion import MOTION_COLUMNS, VEHICLE_WINDOW
+from lanewise.operators.motion import VEHICLE_WINDOW
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import materialize, scratch_scope
 from lanewise.sources.snapshots import HourlyTable, store_as
@@ -26,7 +26,7 @@ def repair_aggregations(
     with scratch_scope():
         now = reports.agg(F.max("unix_time")).scalar()
         is_closed = F.col("window_start_s") + params.window_s + lateness_s <= now
-        complete = materialize(motion.motion(reports, params).filter(is_closed))
+        complete = materialize(motion.motion_of_reports(reports, params).filter(is_closed))
         misses = materialize(_misses(reports, lateness_s, params))
         missed = materialize(misses.groupBy(*VEHICLE_WINDOW).agg(F.count("*").alias("missed")))
         incomplete = materialize(_without_misses(reports, missed, misses, params))
@@ -61,8 +61,7 @@ def _without_misses(
         .join(missed, list(VEHICLE_WINDOW), "left_semi")
         .join(misses, misses.columns, "left_anti")
     )
-    counted = motion.projections(samples, params).join(motion.sample_spans(samples), list(VEHICLE_WINDOW))
-    return counted.select(*MOTION_COLUMNS)
+    return motion.motion(samples, params)
 
 
 def _log_entries(missed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -78,4 +77,6 @@ def _log_entries(missed: DataFrame, before: DataFrame, after: DataFrame) -> Data
 
 
 def _in_windows(reports: DataFrame, params: MotionParams) -> DataFrame:
-    return reports.withColumn("window_start_s", F.explode(window_starts(F.col("unix_time"), params)))
+    return reports.withColumn(
+        "window_start_s", F.explode(window_starts(F.col("unix_time"), params))
+    )

@@ -161,7 +161,13 @@ def motion_of_tails(windows: GroupedData, params: MotionParams = DEFAULT_MOTION)
     return with_projection(merged.withColumns(last_points), params)
 
 
-def motion(reports: DataFrame, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
+def motion(samples: DataFrame, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
+    """The motion rows of chosen samples, which need not hold a report in all of its windows."""
+    counted = projections(samples, params).join(sample_spans(samples), list(VEHICLE_WINDOW))
+    return counted.select(*MOTION_COLUMNS)
+
+
+def motion_of_reports(reports: DataFrame, params: MotionParams = DEFAULT_MOTION) -> DataFrame:
     """The full motion table, from one scan of the reports and one shuffle of their tails."""
     start = F.explode(window_starts(F.col("unix_time"), params))
     tails = slide_tails(reports, params).withColumn("window_start_s", start)

@@ -39,7 +39,7 @@ def vehicle_motion(
     spark: SparkSession, data_dir: str, params: MotionParams = DEFAULT_MOTION
 ) -> DataFrame:
     """Work out each vehicle's speed, acceleration and projected position per window."""
-    return motion.motion(inputs.reports(spark, data_dir), params)
+    return motion.motion_of_reports(inputs.reports(spark, data_dir), params)
 
 
 def speeding_vehicles(
