@@ -1,6 +1,5 @@
 """Connected components and per-group totals that hold up when one group is a third of the rows."""
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.kernels import chunks, local_roots
 from lanewise.operators.ordering import Fold
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 
 SALTS = 1024
 EDGES_PER_CHUNK = 1_000_000
@@ -32,6 +31,7 @@ def with_group_totals(
     return salted.drop(*folds).join(totals, [*keys, "salt"]).drop("salt")
 
 
+@keeps_only_result
 def connected_components(
     edges: DataFrame, scope: Sequence[str] = (), edges_per_chunk: int = EDGES_PER_CHUNK
 ) -> DataFrame:
@@ -42,24 +42,23 @@ def connected_components(
 
     Each pass contracts whatever is connected within a bounded chunk of edges to one node. The only
     edges left join the roots that one node got in different chunks. Roots are chosen by a fresh
-    hash in each pass, so a long chain shrinks geometrically however its nodes are numbered.
+    hash in each pass, so a long chain shrinks geometrically however its nodes are numbered. Once
+    the edges fit into one chunk, the last pass needs no shuffle.
     """
     levels = []
-    for seed in itertools.count():
-        links = materialize(_contract(edges, scope, seed, edges_per_chunk))
+    edges = materialize(edges.select(*scope, "a", "b"))
+    while edges.count() > edges_per_chunk:
+        links = materialize(_contract(edges, scope, len(levels), edges_per_chunk))
         is_chosen = F.col("root") == F.col("component")
         levels.append(links.filter(is_chosen).drop("root"))
         edges = links.filter(~is_chosen).select(*scope, "root", "component").toDF(*scope, "a", "b")
-        if edges.isEmpty():
-            break
 
-    labels = levels.pop()
+    last_chunk = _local_roots(edges.coalesce(1), scope, len(levels), edges_per_chunk)
+    labels = last_chunk.withColumnRenamed("root", "component")
     for level in reversed(levels):
-        coarser = labels.toDF(*scope, "component", "merged")
-        labels = materialize(
-            level.join(coarser, [*scope, "component"], "left").select(
-                *scope, "node", F.coalesce("merged", "component").alias("component")
-            )
+        coarser = materialize(labels).toDF(*scope, "component", "merged")
+        labels = level.join(coarser, [*scope, "component"], "left").select(
+            *scope, "node", F.coalesce("merged", "component").alias("component")
         )
     return labels
 
@@ -76,16 +75,20 @@ def sized_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _contract(edges: DataFrame, scope: Sequence[str], seed: int, edges_per_chunk: int) -> DataFrame:
     """One row per node and local ``root``; ``component`` is the root chosen among them."""
     # Sorting keeps neighbours in one chunk, and makes a retried task cut the same chunks.
-    ranked = (
+    ordered = (
         edges.select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .repartitionByRange(*scope, "a", "b")
         .sortWithinPartitions(*scope, "a", "b")
-        .withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    )
-    links = ranked.mapInArrow(
-        lambda batches: (local_roots(chunk, scope) for chunk in chunks(batches, edges_per_chunk)),
-        ranked.select(*scope, "a", "b").toDF(*scope, "node", "root").schema,
     )
+    links = _local_roots(ordered, scope, seed, edges_per_chunk)
     by_rank = Window.partitionBy(*scope, "node").orderBy(F.xxhash64("root", F.lit(seed)), "root")
     return links.withColumn("component", F.first("root").over(by_rank)).distinct()
+
+
+def _local_roots(edges: DataFrame, scope: Sequence[str], seed: int, chunk_rows: int) -> DataFrame:
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    return ranked.mapInArrow(
+        lambda batches: (local_roots(chunk, scope) for chunk in chunks(batches, chunk_rows)),
+        edges.toDF(*scope, "node", "root").schema,
+    )
