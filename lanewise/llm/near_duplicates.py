@@ -52,7 +52,7 @@ class NearDuplicateParams:
     threshold: float = 0.8
     bands: int = 20
     picks: int = 4
-    block_rows: int = 512
+    block_rows: int = 256
 
 
 def near_duplicate_classes(
