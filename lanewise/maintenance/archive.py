@@ -29,8 +29,8 @@ class PositionArchive:
     """``reports`` without repeats, the ``rejects`` that are not reports, and a ``manifest``.
 
     A run writes its hours aside, reads them back, and checks them against what it sent. The hours
-    that differ from the archive's then take the place of those, so the folders hold each report once
-    and a failed run never costs an hour that was already archived.
+    that differ from the archive's then take the place of those, so the folders hold each report
+    once and a failed run never costs an hour that was already archived.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -44,7 +44,9 @@ class PositionArchive:
         self.rejects.insert_missing(positions.filter(~tracks.is_report()), ["object_id"])
 
         reports, sent = tracks.reports(positions), Observation()
-        staged = self.reports.stage(_without_repeats(reports).observe(sent, _size(), _checksum()))
+        # Rows are tallied after the last shuffle, where a task that is run again counts only once.
+        kept = _without_repeats(reports).hint("rebalance", *HOUR)
+        staged = self.reports.stage(kept.observe(sent, _size(), _checksum()))
         covered = materialize(_describe_hours(self.reports.read(staged.location), reports))
         found = covered.agg(F.zeroifnull(F.sum("archived")), F.bit_xor("checksum")).first()
         if found != (sent.get["archived"], sent.get["checksum"]):
@@ -56,7 +58,9 @@ class PositionArchive:
         if hours := changed.select(*HOUR).collect():
             folders = [f"event_date={date}/event_hour={hour}" for date, hour in hours]
             self.reports.swap_in(staged, folders)
-            self.manifest.replace(listed.join(changed, list(HOUR), "left_anti").unionByName(changed))
+            self.manifest.replace(
+                listed.join(changed, list(HOUR), "left_anti").unionByName(changed)
+            )
         else:
             staged.remove()
         return covered.drop("checksum")

@@ -80,9 +80,6 @@ class SnapshotTable:
     def stage(self, rows: DataFrame) -> OwnFolder:
         """Write the rows where no reader sees them yet."""
         staged = OwnFolder(self._work, "staged")
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(self.partition_by).save(staged.location.path, **self._file_settings)
         return staged
 
@@ -130,10 +127,12 @@ class HourlyTable(SnapshotTable):
     def __init__(self, folder: Location, schema: str) -> None:
         super().__init__(folder, f"{schema}, hour_start_s bigint", ["hour_start_s"])
 
-    def upsert(self, rows: DataFrame, scope: Sequence[str], touched: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, scope: Sequence[str], touched: DataFrame | None = None
+    ) -> None:
         """Replace the groups of ``scope`` that occur in ``touched``, by default in the rows.
 
-        Doing so again changes nothing. One number per hour reaches the driver.
+        Doing so again changes nothing. One number per hour is collected.
         """
         hour = floor_to(F.col("window_start_s"), HOUR_S)
         touched = (touched or rows).select(*scope)
@@ -144,7 +143,8 @@ class HourlyTable(SnapshotTable):
         if stored := [(self.folder / name).path for name in {*hours} & {*self.folder.names()}]:
             reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
             rows = rows.unionByName(reader.parquet(*stored).join(touched, list(scope), "left_anti"))
-        self.swap_in(self.stage(rows), hours)
+        # Rebalancing gives a quiet hour one file and splits a busy one over many tasks.
+        self.swap_in(self.stage(rows.hint("rebalance", "hour_start_s")), hours)
 
 
 def store_as(rows: DataFrame, folder: Location) -> DataFrame:
