@@ -11,6 +11,7 @@ from lanewise.plans import inputs
 from lanewise.sources.scratch import job_folder, materialize, scratch_scope
 from lanewise.sources.snapshots import store_as
 from lanewise.sources.tables import read_register, read_table
+from lanewise.streaming.runner import refuse_publishing
 
 
 def ingest_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,7 @@ def backlog_merge(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Merge the backlog into the store, keeping one report per vehicle and instant."""
+    refuse_publishing(config)
     folder = job_folder(spark, config, "merged_store")
     return merge_backlog(inputs.reports(spark, data_dir), _backlog(spark, data_dir), folder)
 

@@ -29,7 +29,9 @@ def json_lines(folder):
 def test_files_of_stored_documents_feed_a_stream(spark, tmp_path, config):
     lines = [document("car", 0.5, 1), document("van", 2, 7, {"$oid": "67d2200200000000000000b2"})]
     (tmp_path / "positions.json").write_text("\n".join([*map(json.dumps, lines), '{"cut": ']))
-    config = replace(config, feeds={"positions": Feed(str(tmp_path / "positions.json"), "documents")})
+    config = replace(
+        config, feeds={"positions": Feed(str(tmp_path / "positions.json"), "documents")}
+    )
 
     assert sorted(streams.stream_latest_positions(spark, "unused", config).collect()) == [
         ("car", "67d2200000000000000000a1", "A1", T0 + 0.5, 0, 1, "True"),
@@ -63,7 +65,9 @@ def test_restarts_and_repeated_batches_publish_nothing_twice(spark, tmp_path, co
     run(document("bus", 60, 0))
 
     windows = json_lines(target / "aggregations")
-    assert sorted((row["window_start_s"] - T0, row["speed"]) for row in windows) == [(-15, 4), (0, 4)]
+    assert sorted(
+        (row["window_start_s"] - T0, row["speed"]) for row in windows
+    ) == [(-15, 4), (0, 4)]
     (record,) = json_lines(target / "vehicles_count")
     assert record.pop("updated_at") and record == {"record_key": 1, "vehicles_count": 3}
 
@@ -71,7 +75,9 @@ def test_restarts_and_repeated_batches_publish_nothing_twice(spark, tmp_path, co
 def test_a_target_that_cannot_be_written_fails_the_chain(spark, tmp_path, config):
     (tmp_path / "file").touch()
     config = replace(config, publish=Feed(str(tmp_path / "file/target")))
-    data_dir = add_rows(tmp_path, position_changes=[change("insert", "id", 0, document("car", 0, 0))])
+    data_dir = add_rows(
+        tmp_path, position_changes=[change("insert", "id", 0, document("car", 0, 0))]
+    )
     with pytest.raises(StreamingQueryException):
         streams.documents_to_analysis(spark, data_dir, config)
     assert not spark.streams.active
@@ -86,7 +92,8 @@ def test_a_job_that_appends_batch_by_batch_publishes_each_row_once(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_latest_positions", "stream_highway_totals", "stream_change_mirror"]
+    "name",
+    ["stream_latest_positions", "stream_highway_totals", "stream_change_mirror", "backlog_merge"],
 )
 def test_a_job_with_nothing_to_publish_refuses_a_target(spark, awkward, config, name):
     with pytest.raises(ValueError, match="cannot publish"):
