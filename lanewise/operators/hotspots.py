@@ -9,6 +9,7 @@ hot one. Operators sort within ``pieces(rows)`` after lending each piece what it
 others. The sample decides only how the work is spread, never a result.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +40,9 @@ def thin_sample(rows: DataFrame, size: float, weight: int = 1) -> DataFrame | No
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS))) / weight
     if size < limit * MIN_SAMPLED_MULTIPLE:
         return None
-    return materialize(rows.sample(min(1.0, MIN_CUTS / limit), seed=0))
+    share = min(1.0, MIN_CUTS / limit)
+    tasks = math.ceil(size * share / DEFAULT_MAX_GROUP_ROWS)
+    return materialize(rows.sample(share, seed=0)).coalesce(tasks)
 
 
 def cut_hot_groups(
