@@ -2,7 +2,8 @@
 
 The search is that of Ding and Suel, "Faster top-k document retrieval using block-max indexes"
 (2011), behind the live-block test of Dimopoulos, Nepomnyachiy and Suel, "A candidate filtering
-mechanism for fast top-k query processing on modern CPUs" (2013). Thousands of queries take each of its steps together, as operations on arrays.
+mechanism for fast top-k query processing on modern CPUs" (2013). Thousands of queries take each of
+its steps together, as operations on arrays.
 """
 
 import numpy as np
@@ -20,7 +21,8 @@ B = 0.75
 
 POSTINGS_PER_BLOCK = 16
 
-# All lists also keep their greatest weight in each of so many ranges of entries, rounded up to a byte.
+# All lists also keep their greatest weight in each of so many ranges of entries, rounded up to a
+# byte.
 ENTRY_RANGES = 128
 
 # Upper bounds are summed in another order than scores, so they get this much room for rounding.
@@ -53,8 +55,8 @@ class InvertedIndex:
     """Posting lists with the greatest weight of each list and of each block in it.
 
     A cursor is the number of a posting. Postings are numbered by entry, so sorting cursors as plain
-    numbers puts them in the order that WAND needs. Each list ends with a posting of no weight for an
-    entry past the last one, so that a cursor never runs into another list.
+    numbers puts them in the order that WAND needs. Each list ends with a posting of no weight for
+    an entry past the last one, so that a cursor never runs into another list.
     """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray) -> None:
@@ -109,7 +111,9 @@ class InvertedIndex:
             pairs = np.sort(self._step(pairs >> 32, pairs & 0xFFFFFFFF, threshold, hits))
         return hits
 
-    def _has_live_range(self, queries: np.ndarray, cursors: np.ndarray, threshold: float) -> np.ndarray:
+    def _has_live_range(
+        self, queries: np.ndarray, cursors: np.ndarray, threshold: float
+    ) -> np.ndarray:
         """For each cursor, whether its query could reach the threshold in any range of entries."""
         starts = np.flatnonzero(np.diff(queries, prepend=-1))
         sizes = np.diff(starts, append=len(queries))
@@ -128,9 +132,9 @@ class InvertedIndex:
         """Take each query past its pivot, and return the pairs of query and cursor that are left.
 
         The pivot is the first entry for which the lists that have come that far could reach the
-        threshold; a query without one is done. The pivot is scored only if the blocks around it could
-        reach the threshold too. If not, neither can any entry until one of those blocks ends or
-        another list joins in, and the cursors skip there.
+        threshold; a query without one is done. The pivot is scored only if the blocks around it
+        could reach the threshold too. If not, neither can any entry until one of those blocks ends
+        or another list joins in, and the cursors skip there.
         """
         starts = np.append(0, np.flatnonzero(queries[1:] != queries[:-1]) + 1)
         stops = np.append(starts[1:], len(queries))
@@ -151,17 +155,20 @@ class InvertedIndex:
         is_possible = np.add.reduceat(self.block_max.take(leading), firsts) >= threshold - ROUNDING
         is_scored = is_possible.repeat(sizes) & (self.entries.take(leading) == their_pivots)
         scores = np.add.reduceat(self.weights.take(leading) * is_scored, firsts)
-        hits.extend(zip(*(values[scores >= threshold].tolist() for values in (live, pivots, scores))))
+        is_hit = scores >= threshold
+        hits.extend(zip(*(values[is_hit].tolist() for values in (live, pivots, scores))))
 
-        joins_in = np.where(splits < stops, self.entries[cursors.take(splits, mode="clip")], self.past_last)
+        next_entries = self.entries[cursors.take(splits, mode="clip")]
+        joins_in = np.where(splits < stops, next_entries, self.past_last)
         blocks_end = np.minimum.reduceat(self.block_last.take(leading), firsts) + 1
         targets = np.where(is_possible, pivots + 1, np.minimum(blocks_end, joins_in))
         leading = self._advance(leading, targets.repeat(sizes))
         moved = (live.repeat(sizes) << 32 | leading).compress(leading < self.postings)
-        return np.append(moved, live.repeat(stops - splits) << 32 | cursors.take(_ranges(splits, stops)))
+        waiting = live.repeat(stops - splits) << 32 | cursors.take(_ranges(splits, stops))
+        return np.append(moved, waiting)
 
     def _advance(self, cursors: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Move each cursor to its list's first entry from the target on. Most take a single step."""
+        """Move each cursor to its list's first entry from the target on. Most take one step."""
         behind = np.flatnonzero(self.entries.take(cursors) < targets)
         cursors[behind] = stepped = self.following.take(cursors.take(behind))
         behind = behind.compress(self.entries.take(stepped) < targets.take(behind))

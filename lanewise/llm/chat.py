@@ -103,7 +103,9 @@ def render(turns: Column, template: ChatTemplate) -> Column:
     def join(written: Column) -> Column:
         ends = running_sums(F.transform(written["text"], lambda text: F.length(text)))
         spans = F.filter(F.zip_with(written, ends, span), lambda found: found.isNotNull())
-        return F.struct(F.array_join(written["text"], "").alias("text"), spans.alias("trained_spans"))
+        return F.struct(
+            F.array_join(written["text"], "").alias("text"), spans.alias("trained_spans")
+        )
 
     return let(F.transform(turns, write), join)
 

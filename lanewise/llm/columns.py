@@ -25,12 +25,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def running_sums(numbers: Column) -> Column:
     """Each element of an integer array plus all before it.
 
-    The reach doubles in every round, which takes n log n steps where appending would take n².
+    The reach doubles in every pass, which takes n log n steps where appending would take n².
     """
 
     def widen(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     def scan(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))

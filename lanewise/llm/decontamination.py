@@ -31,7 +31,9 @@ LEAK = pa.struct(
         "answer_overlap": pa.float64(),
     }
 )
-LEAKS_TYPE = "ARRAY<STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE>>"
+LEAKS_TYPE = (
+    "ARRAY<STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE>>"
+)
 
 # Where an item's answer begins, by the first of these that applies: after an "Answer:" label, after
 # the last question mark, or at the last sentence.
@@ -71,7 +73,9 @@ class ItemIndex:
         segments = np.column_stack([postings[name].to_numpy() for name in ("item", "segment")])
         segments, entries = np.unique(segments, axis=0, return_inverse=True)
         self.entry_items = self.items["item"].to_numpy().searchsorted(segments[:, 0])
-        self.index = InvertedIndex(postings["term"].to_numpy(), entries, postings["weight"].to_numpy())
+        self.index = InvertedIndex(
+            postings["term"].to_numpy(), entries, postings["weight"].to_numpy()
+        )
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it leaks."""
@@ -85,7 +89,7 @@ class ItemIndex:
         return pa.array(leaks, pa.list_(LEAK))
 
     def _retrieve(self, words: Words, vocabulary: np.ndarray) -> dict[tuple, list[tuple]]:
-        """By text and item, the first word and the score of each passage that retrieves the item."""
+        """By text and item, the first word and the score of each passage that retrieves it."""
         stride = self.params.segment_words
         first_passages = bounds_of(words.counts // stride + 1)
         cursors = self.index.first_cursors(vocabulary)[words.codes]
@@ -96,7 +100,8 @@ class ItemIndex:
 
         # A word is also in the second half of the passage before.
         queries = np.append(passages, passages[steps > 0] - 1)
-        found = self.index.search(queries, np.append(cursors, cursors[steps > 0]), self.params.min_score)
+        cursors = np.append(cursors, cursors[steps > 0])
+        found = self.index.search(queries, cursors, self.params.min_score)
         hits = defaultdict(list)
         for passage, entry, score in found:
             owner = first_passages.searchsorted(passage, side="right") - 1
@@ -108,19 +113,23 @@ class ItemIndex:
         self, item: int, hits: list[tuple], codes: np.ndarray, vocabulary: np.ndarray
     ) -> tuple | None:
         params = self.params
-        question, answer = (self.items[part][item].values.to_numpy() for part in ("question", "answer"))
+        question, answer = (
+            self.items[part][item].values.to_numpy() for part in ("question", "answer")
+        )
         item_words = len(question) + len(answer)
         first_words, scores = zip(*hits)
         margin = item_words + 2 * params.segment_words
-        nearby = vocabulary[codes[max(min(first_words) - margin, 0) : max(first_words) + 2 * margin]]
+        around = slice(max(min(first_words) - margin, 0), max(first_words) + 2 * margin)
+        nearby = vocabulary[codes[around]]
 
         is_copied = _copied(np.append(question, answer), nearby, params.run_words) | np.append(
             _copied(question, nearby, params.run_words), _copied(answer, nearby, params.run_words)
         )
         in_question, in_all = is_copied[: len(question)].sum(), is_copied.sum()
+        enough = min(params.min_overlap * item_words, params.sure_words)
         is_leak = (
             in_question >= max(params.min_overlap * len(question), params.min_words)
-            or in_all >= max(min(params.min_overlap * item_words, params.sure_words), params.min_words)
+            or in_all >= max(enough, params.min_words)
             or in_all == item_words >= len(codes) / 2
         )
         overlaps = in_question / max(len(question), 1), (in_all - in_question) / max(len(answer), 1)
@@ -130,7 +139,9 @@ class ItemIndex:
 def split_answers(items: DataFrame) -> DataFrame:
     """Turn items given as ``(item_id, text)`` into ``(item_id, question, answer)``."""
     text = or_empty("text")
-    choices = (F.nullif(F.regexp_extract(text, f"(?s)^.*{end}", 0), F.lit("")) for end in QUESTION_ENDS)
+    choices = (
+        F.nullif(F.regexp_extract(text, f"(?s)^.*{end}", 0), F.lit("")) for end in QUESTION_ENDS
+    )
     question = F.coalesce(*choices, text)
     answer = F.substr(text, F.length(question) + 1)
     return items.select("item_id", question.alias("question"), answer.alias("answer"))
@@ -160,7 +171,9 @@ def drop_contaminated(
 
 def index_items(items: DataFrame, params: LeakParams = LeakParams()) -> list[ItemIndex]:
     """Index the items in shards of bounded size. Term weights are those of the whole benchmark."""
-    parts = [map_texts(name, _term_lists, "array<bigint>").alias(name) for name in ("question", "answer")]
+    parts = [
+        map_texts(name, _term_lists, "array<bigint>").alias(name) for name in ("question", "answer")
+    ]
     with scratch_scope():
         items = materialize(
             items.select(F.col("item_id").cast("long"), *parts)
@@ -173,7 +186,9 @@ def index_items(items: DataFrame, params: LeakParams = LeakParams()) -> list[Ite
         shards = math.ceil((items.agg(F.sum(F.size(terms))).first()[0] or 1) / params.shard_words)
         shard = F.pmod(F.xxhash64("item"), shards)
         return [
-            ItemIndex(*(rows.filter(shard == number).toArrow() for rows in (items, postings)), params)
+            ItemIndex(
+                *(rows.filter(shard == number).toArrow() for rows in (items, postings)), params
+            )
             for number in range(shards)
         ]
 
@@ -187,7 +202,9 @@ def split_terms(texts: pa.Array) -> Words:
         spelling[point] = point if unicodedata.category(chr(point))[0] in "LMN" else ord(" ")
     spaced = spelling.take(points).tobytes().decode("utf-32-le")
     bounds = bounds_of([len(text) for text in folded]).tolist()
-    return split_words(pa.array([spaced[start:end] for start, end in pairwise(bounds)], pa.string()))
+    return split_words(
+        pa.array([spaced[start:end] for start, end in pairwise(bounds)], pa.string())
+    )
 
 
 def _leaks(items: DataFrame, params: LeakParams) -> Column:
@@ -213,7 +230,7 @@ def _segments(items: DataFrame, terms: Column, length: int) -> DataFrame:
 
 
 def _copied(part: np.ndarray, nearby: np.ndarray, run_words: int) -> np.ndarray:
-    """Which words of the part lie in a run that is also nearby. A shorter part must be there whole."""
+    """Which of the part's words lie in a run that is also nearby. A shorter part is one run."""
     run_words = min(run_words, len(part))
     if not run_words:
         return np.zeros(0, dtype=bool)

@@ -39,7 +39,9 @@ class Network:
     transitions: np.ndarray
 
     @classmethod
-    def untrained(cls, tags: int, width: int, hidden: int, random: np.random.Generator) -> "Network":
+    def untrained(
+        cls, tags: int, width: int, hidden: int, random: np.random.Generator
+    ) -> "Network":
         """Small random weights, with gates that start half open and forget slowly."""
         gates = random.normal(0, 0.25 / np.sqrt(width + hidden), (2, 4, hidden, width + hidden + 1))
         gates[:, 3] *= 3
@@ -69,7 +71,9 @@ class Network:
 
         for step in range(steps):
             for direction, time in enumerate((step, -1 - step)):
-                self.embedding.take(symbols[time], axis=1, out=state[direction, :width], mode="clip")
+                self.embedding.take(
+                    symbols[time], axis=1, out=state[direction, :width], mode="clip"
+                )
             np.matmul(self.gates, state, out=gates)
             switches.clip(0, 1, out=switches)
             candidate.clip(-1, 1, out=candidate)
@@ -86,7 +90,7 @@ class Network:
         return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Network"]:
-        """The negative log-likelihood of the tags and its gradient, back-propagated through time."""
+        """The negative log-likelihood of the tags and its gradient, propagated back in time."""
         tape = []
         loss, to_scores, to_transitions = crf_gradients(
             self.emissions(symbols, tape), self.transitions, tags
@@ -115,7 +119,9 @@ class Network:
             to_cell *= retain[step]
 
         to_inputs = to_states[:-1, 0, :width] + to_states[-2::-1, 1, :width]
-        to_embedding = [np.bincount(symbols.ravel(), to_inputs[:, at].ravel(), SYMBOLS) for at in range(width)]
+        to_embedding = [
+            np.bincount(symbols.ravel(), to_inputs[:, at].ravel(), SYMBOLS) for at in range(width)
+        ]
         return loss, Network(
             np.array(to_embedding),
             (to_gates @ states.mT).sum(axis=0),
@@ -127,7 +133,7 @@ class Network:
 def crf_gradients(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood, and its gradients by scores and transitions (forward-backward)."""
+    """Forward-backward: the negative log-likelihood and its gradients by scores and moves."""
     odds, moves = np.exp(scores.astype(np.float64)), np.exp(transitions.astype(np.float64))
     forward, backward = np.empty_like(odds), np.ones_like(odds)
     scales = np.empty((len(odds), 1, odds.shape[2]))

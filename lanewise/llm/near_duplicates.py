@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
-Two texts are linked if they share a bucket and their alignment confirms it. A class is whatever such
-links connect. Aligning all pairs of a bucket would cost the square of its size, so the same classes
-are reached in three steps:
+Two texts are linked if they share a bucket and their alignment confirms it. A class is whatever
+such links connect. Aligning all pairs of a bucket would cost the square of its size, so the same
+classes are reached in three steps:
 
 1. Exact copies are one text from the start.
 2. Buckets are salted into blocks. Within each block only a spanning forest of the most promising
@@ -63,9 +63,9 @@ def near_duplicate_classes(
     Returns ``(doc_id, class_id, class_size, is_duplicate)``. ``class_id`` is the least id in the
     class, and ``is_duplicate`` marks the rows with another id.
 
-    Case and the kind of white space are ignored. A text shorter than a shingle matches only the same
-    words, and null and empty texts form one class. Repeated rows stay repeated, a null id names a
-    class only if it has no other, and other columns are ignored.
+    Case and the kind of white space are ignored. A text shorter than a shingle matches only the
+    same words, and null and empty texts form one class. Repeated rows stay repeated, a null id
+    names a class only if it has no other, and other columns are ignored.
     """
     is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
     return _classify(docs, params).select(
@@ -99,7 +99,9 @@ def drop_near_duplicates(
 @keeps_only_result
 def _classify(docs: DataFrame, params: NearDuplicateParams) -> DataFrame:
     """Each row's ``doc_id``, ``digest``, ``class_id``, ``class_size`` and ``is_keeper``."""
-    docs = docs.select("doc_id", text_digest("text").alias("digest"), or_empty("text").alias("text"))
+    docs = docs.select(
+        "doc_id", text_digest("text").alias("digest"), or_empty("text").alias("text")
+    )
     buckets = map_texts("text", lambda texts: _buckets(texts, params), "array<bigint>")
     sketches = materialize(docs.select("doc_id", "digest", buckets.alias("buckets")))
 
@@ -206,16 +208,18 @@ def _search_tiles(
 ) -> DataFrame:
     """The distinct pairs of digests ``a < b`` that the search picks in any tile."""
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
         for batch in whole_groups(batches, ["tile"], params.block_rows):
-            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            columns = {
+                name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names
+            }
             starts = np.flatnonzero(np.diff(columns["tile"])) + 1
             for start, stop in pairwise([0, *starts, len(batch)]):
                 tile = {name: values[start:stop] for name, values in columns.items()}
-                yield tile["digest"][search(tile, params.threshold)]
+                yield from tile["digest"][search(tile, params.threshold)].tolist()
 
     def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (pair for tile_pairs in pairs(batches) for pair in tile_pairs.tolist())
+        found = pairs(batches)
         while some := list(islice(found, PAIRS_PER_BATCH)):
             yield pa.record_batch([pa.array(ends) for ends in zip(*map(sorted, some))], ["a", "b"])
 

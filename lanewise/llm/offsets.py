@@ -15,7 +15,7 @@ def with_offsets(rows: DataFrame, order: Sequence[str], size: Column) -> DataFra
     """Add ``size``, ``rank``, the number of earlier rows, and ``offset``, the sum of their sizes.
 
     Rows are sorted in ranges, so a hot value of the leading columns is spread over many tasks. Only
-    one total per range reaches the driver. Rows that tie are numbered in any order, but once only,
+    one total per range is collected. Rows that tie are numbered in any order, but once only,
     since the ranges are stored.
     """
     rows = materialize(rows.withColumns({"size": size, "tie": F.monotonically_increasing_id()}))

@@ -38,7 +38,7 @@ def shingle_sequences(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
-    """Hash each shingle together with how often it has occurred before, which makes all distinct."""
+    """Hash each shingle with how often it has occurred before, which makes all distinct."""
     order = np.argsort(shingles, kind="stable")
     ordered, places = shingles[order], np.arange(len(shingles))
     is_first = np.append(True, ordered[1:] != ordered[:-1])
@@ -106,10 +106,11 @@ def _stack_by_width(bitmaps: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     places_by_width: dict[int, list[int]] = {}
     for place, bitmap in enumerate(bitmaps):
         places_by_width.setdefault(len(bitmap), []).append(place)
-    return [
-        (np.array(places), np.frombuffer(b"".join(bitmaps[places]), np.uint64).reshape(len(places), -1))
-        for places in places_by_width.values()
-    ]
+    stacks = []
+    for places in places_by_width.values():
+        words = np.frombuffer(b"".join(bitmaps[places]), np.uint64)
+        stacks.append((np.array(places), words.reshape(len(places), -1)))
+    return stacks
 
 
 def _fold(bitmaps: np.ndarray, width: int) -> np.ndarray:

@@ -120,7 +120,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(scanned, F.col("personal_data"), by_pattern, list(personal_data.PATTERNS))
 
 
-def _span_report(docs: DataFrame, spans: Column, by_pattern: Column, kinds: Sequence[str]) -> DataFrame:
+def _span_report(
+    docs: DataFrame, spans: Column, by_pattern: Column, kinds: Sequence[str]
+) -> DataFrame:
     """Counts and a digest of the spans that the patterns found, and all spans as one string."""
 
     def listed(some: Column) -> Column:

@@ -4,8 +4,8 @@ A token is read in the smallest encoding that holds all its characters. Three st
 over that alphabet: chi-squared uniformity, the number of runs of one character class, and serial
 correlation. A generated key must pass as random in all three.
 
-Short tokens pass almost any test, so that alone proves little. The token's ``evidence`` says how far
-it is from what people write, which reuses its letters and stays in one class for longer.
+Short tokens pass almost any test, so that alone proves little. The token's ``evidence`` says how
+far it is from what people write, which reuses its letters and stays in one class for longer.
 """
 
 import string
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.columns import let
 
 _DIGITS, _UPPER, _LOWER = string.digits, string.ascii_uppercase, string.ascii_lowercase
+_CLASSES = {symbol: symbols[0] for symbols in (_DIGITS, _UPPER, _LOWER) for symbol in symbols}
 
 # The alphabets that keys are written in, the smallest first.
 ENCODINGS = {
@@ -51,12 +52,14 @@ def randomness_tests(token: Column) -> Column:
     """
     encodings = F.array(*(_encoding(name, alphabet) for name, alphabet in ENCODINGS.items()))
     smallest = F.get(F.filter(encodings, lambda one: F.btrim(token, one["alphabet"]) == ""), 0)
-    return let(smallest, lambda encoding: let(_tally(token, encoding), lambda t: _scores(t, encoding)))
+    return let(
+        smallest, lambda encoding: let(_tally(token, encoding), lambda t: _scores(t, encoding))
+    )
 
 
 def _encoding(name: str, alphabet: str) -> Column:
     """An alphabet with the class of each symbol. If all are of one class, its halves serve."""
-    classes = ["d" if s.isdigit() else "u" if s.isupper() else "l" if s.islower() else "p" for s in alphabet]
+    classes = [_CLASSES.get(symbol, "+") for symbol in alphabet]
     has_classes = len(set(classes)) > 1
     if not has_classes:
         classes = ["ab"[2 * at // len(alphabet)] for at in range(len(alphabet))]

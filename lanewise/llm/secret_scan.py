@@ -65,7 +65,7 @@ def with_secrets(docs: DataFrame, params: ScanParams = ScanParams()) -> DataFram
 def redact_secrets(
     docs: DataFrame, params: ScanParams = ScanParams(), placeholder: str = "<SECRET>"
 ) -> DataFrame:
-    """Replace the value of every secret in ``text``. Null texts and other columns stay as they are."""
+    """Replace the value of every secret in ``text``. Nulls and other columns stay as they are."""
     spans = _secret_spans(or_empty("text"), evidence_cutoffs(docs, params), params)
 
     def redact(found: Column) -> Column:
@@ -75,7 +75,7 @@ def redact_secrets(
 
 
 def evidence_cutoffs(docs: DataFrame, params: ScanParams = ScanParams()) -> dict[str, int]:
-    """By stratum, the least step of evidence that is a discovery. Strata without any are left out."""
+    """The least step of evidence that is a discovery, for each stratum that has one."""
     tokens = F.regexp_extract_all("text", F.lit(_token_pattern(params)), 0)
     tests = (
         docs.select(F.explode(tokens).alias("value"), F.lit(0).alias("start"))
@@ -112,7 +112,9 @@ def _secret_spans(text: Column, cutoffs: Mapping[str, int], params: ScanParams)
         F.transform(_matches(text, ACCESS_KEY), lambda match: _span("access", match)),
         F.transform(_matches(text, HEX_KEY), lambda match: _span("hex", match)),
     )
-    random = F.transform(_random_tokens(text, cutoffs, params), lambda match: _span("random", match))
+    random = F.transform(
+        _random_tokens(text, cutoffs, params), lambda match: _span("random", match)
+    )
     spans = F.sort_array(_without_echoes(F.concat(by_pattern, random)))
     return F.transform(
         spans,
@@ -152,7 +154,7 @@ def _without_echoes(spans: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches as ``(start, value)``, placed by the gaps between them."""
+    """The leftmost non-overlapping matches as ``(start, value)``, placed by their gaps."""
 
     def place(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))

@@ -3,9 +3,9 @@
 Groups of equal texts are laid end to end in the order of their digests, which also shuffles them.
 A binary search finds the least capacity with which a greedy pass fits them into the shards.
 
-The driver never sees all groups. It starts by supposing that the corpus can be cut at any byte, and
-fetches only the groups around the cuts that it would make. Each search is thus a lower bound, and
-the first one whose cuts all fall on known group boundaries is the exact optimum.
+The groups are never collected. The search starts by supposing that the corpus can be cut at any
+byte, and fetches only the groups around the cuts that it would make. Each search is thus a lower
+bound, and the first one whose cuts all fall on known group boundaries is the exact optimum.
 """
 
 from bisect import bisect_left, bisect_right
@@ -125,7 +125,8 @@ def minimax_cuts(
             range(total + 1), True, key=lambda size: _fill(known, size, shards)[-1] >= total
         )
         # Every shard leaves at least one group for each of those after it.
-        cuts = [min(cut, last.start) for cut, last in zip(_fill(known, capacity, shards), last_groups)]
+        greedy = _fill(known, capacity, shards)
+        cuts = [min(cut, last.start) for cut, last in zip(greedy, last_groups)]
         if not (unknown := [cut for cut in cuts if _group_at(known, cut) is None]):
             return [_group_at(known, cut) for cut in cuts]
         known = sorted({*known, *groups_near(unknown)})

@@ -1,8 +1,8 @@
 """Learning to tag spans of characters, and tagging whole texts.
 
 A text is read in overlapping windows, so that texts of any length fill the same matrices. Each
-character takes its scores from the window in which it has context on both sides, and one CRF path is
-decoded over the whole text. A span that crosses windows therefore comes out in one piece.
+character takes its scores from the window in which it has context on both sides, and one CRF path
+is decoded over the whole text. A span that crosses windows therefore comes out in one piece.
 """
 
 from collections.abc import Sequence

@@ -29,7 +29,13 @@ PERSONAL_FORMATS = {
         "*.*(at)*(dot)^",
         "* [at] * [dot] ^",
     ),
-    "ip": ("%.%.%.%", "%.%.%.%", "%.%.#.%", "~~~~:~~~:~~~~:~~:~~~~:~~~~:~~~:~~~~", "~~~~:~~~::~~~~:~~"),
+    "ip": (
+        "%.%.%.%",
+        "%.%.%.%",
+        "%.%.#.%",
+        "~~~~:~~~:~~~~:~~:~~~~:~~~~:~~~:~~~~",
+        "~~~~:~~~::~~~~:~~",
+    ),
     "card": (
         "################",
         "################",
@@ -120,7 +126,9 @@ def surrogate_examples(
 
     def invent(texts: pa.Array) -> pa.Array:
         writers = (_Writer(text, example_chars) for text in texts.to_pylist())
-        return pa.array([[one.example() for _ in range(each)] for one in writers], pa.list_(EXAMPLE))
+        return pa.array(
+            [[one.example() for _ in range(each)] for one in writers], pa.list_(EXAMPLE)
+        )
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     spread = docs.sparkSession.createDataFrame(excerpts).repartition(cores, "draw")

@@ -36,7 +36,8 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """Each word's hash, which is the same in every task."""
-        return hash_strings(pc.utf8_lower(self.vocabulary) if lower else self.vocabulary)[self.codes]
+        spellings = pc.utf8_lower(self.vocabulary) if lower else self.vocabulary
+        return hash_strings(spellings)[self.codes]
 
     def ngrams(self, tokens: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash and owner of every run of ``n`` tokens, one token per word, within one text."""

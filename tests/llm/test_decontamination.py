@@ -51,7 +51,12 @@ def test_an_items_answer_is_split_off(spark):
 def test_leaks_are_found_anywhere_in_any_shard_and_nowhere_else(spark):
     question, answer, essay = prose(1, 30), prose(2, 3), prose(3, 600)
     items = [(1, question, answer), (2, essay, None), (3, "What is two and two?", "Four")]
-    items += [(1, question, answer), (4, None, None), (None, prose(4, 20), ""), (5, prose(4, 20), "")]
+    items += [
+        (1, question, answer),
+        (4, None, None),
+        (None, prose(4, 20), ""),
+        (5, prose(4, 20), ""),
+    ]
     filler = prose(9, 20_000)
     leaks = {
         **{f"{prose(at, at)} {question} {answer}": [(1, 1, 1)] for at in range(10, 27)},
@@ -67,14 +72,20 @@ def test_leaks_are_found_anywhere_in_any_shard_and_nowhere_else(spark):
         **dict.fromkeys(ODD_TEXTS, []),
     }
     docs = documents(spark, list(leaks) * 2, leaks=0, contaminated="?")
-    checked = with_leaks(docs, spark.createDataFrame(items, ITEM_SCHEMA), LeakParams(shard_words=400))
+    checked = with_leaks(
+        docs, spark.createDataFrame(items, ITEM_SCHEMA), LeakParams(shard_words=400)
+    )
     rows = sorted(checked.collect())
-    found = [[(one.item_id, one.question_overlap, one.answer_overlap) for one in r.leaks] for r in rows]
+    found = [
+        [(one.item_id, one.question_overlap, one.answer_overlap) for one in r.leaks] for r in rows
+    ]
     assert found == list(leaks.values()) * 2
     assert [row.contaminated for row in rows] == list(map(bool, found))
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
     nothing = spark.createDataFrame([], ITEM_SCHEMA)
-    assert by_id(drop_contaminated(documents(spark, ["a b", None]), nothing), "text") == ["a b", None]
+    assert by_id(
+        drop_contaminated(documents(spark, ["a b", None]), nothing), "text"
+    ) == ["a b", None]
     assert drop_contaminated(documents(spark, []), nothing).isEmpty()

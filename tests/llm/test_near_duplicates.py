@@ -40,7 +40,10 @@ def test_the_band_and_the_bitmap_agree_with_a_full_alignment(left, right):
     assert order_minhash.aligns(left, right, similarity)
     assert not order_minhash.aligns(left, right, similarity + 1e-6)
 
-    sides = [(np.array([len(one)]), np.array([order_minhash.parity_bitmap(one)], object)) for one in (left, right)]
+    sides = [
+        (np.array([len(one)]), np.array([order_minhash.parity_bitmap(one)], object))
+        for one in (left, right)
+    ]
     assert order_minhash.similarity_ceilings(*sides[0], *sides[1]) >= similarity
 
 
@@ -50,7 +53,9 @@ def test_buckets_collide_as_often_as_similarity_predicts_and_depend_on_order():
     original, copy, reordered = shingles(text, edited(text, 1, 13), "".join(paragraphs[::-1]))
 
     def collisions(other):
-        return np.mean(np.equal(*(order_minhash.order_minhash(s, 3000, 4) for s in (original, other))))
+        return np.mean(
+            np.equal(*(order_minhash.order_minhash(s, 3000, 4) for s in (original, other)))
+        )
 
     assert collisions(copy) == pytest.approx(plain_similarity(original, copy) ** 4, abs=0.03)
     assert np.isin(original, reordered).mean() > 0.9 and collisions(reordered) < 0.02
@@ -64,7 +69,9 @@ def test_how_often_a_shingle_occurs_matters():
 def test_classes_equal_those_of_aligning_all_pairs_when_buckets_are_split(spark):
     rng, hub = random.Random(3), prose(1, 120)
     texts = [edited(hub, seed, rng.randint(0, 3)) for seed in range(70)]
-    texts += itertools.accumulate(range(12), lambda t, seed: edited(t, seed, 2), initial=prose(2, 120))
+    texts += itertools.accumulate(
+        range(12), lambda t, seed: edited(t, seed, 2), initial=prose(2, 120)
+    )
     texts += [f"{prose(seed, 50)} {prose(3, 70)}" for seed in range(10, 25)]
     halves = prose(4, 60), prose(5, 60)
     texts += [edited(" ".join(halves[::step]), seed, 1) for seed in range(3) for step in (1, -1)]

@@ -19,6 +19,8 @@ from lanewise.llm.personal_data import (
 from lanewise.llm.surrogates import surrogate_examples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, generated, prose
 
+FRAGMENTS = [*"a@._-+ (0é٣", "b.c", "@d.e", "255.", "256.", "1.1", "0000000", "+1"]
+
 
 def passes_luhn(digits):
     doubled = [int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(digits))]
@@ -47,11 +49,13 @@ def path_score(path, scores, transitions):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    return train_on_surrogates(documents(spark, [prose(seed, 100) for seed in range(300)] + ODD_TEXTS))
+    return train_on_surrogates(
+        documents(spark, [prose(seed, 100) for seed in range(300)] + ODD_TEXTS)
+    )
 
 
 @settings(generated, max_examples=600)
-@given(st.lists(st.sampled_from([*"a@._-+ (0é٣", "b.c", "@d.e", "255.", "256.", "1.1", "0000000", "+1"]), min_size=8))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=8))
 def test_pattern_spans_equal_those_of_plain_matching(tokens):
     assert pattern_spans("".join(tokens)) == plain_spans("".join(tokens))
 
@@ -82,7 +86,9 @@ def test_decoding_finds_the_best_of_all_paths(seed):
 
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
-    network = Network(*(2 * array.astype(float) for array in Network.untrained(3, 2, 3, rng).arrays()))
+    network = Network(
+        *(2 * array.astype(float) for array in Network.untrained(3, 2, 3, rng).arrays())
+    )
     symbols, tags = rng.integers(0, 5, (6, 2)), rng.integers(0, 3, (6, 2))
     loss, gradients = network.gradients(symbols, tags)
     for weights, gradient in zip(network.arrays(), gradients.arrays()):
@@ -120,7 +126,9 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_clean_text_alone(spark, tagg
     ]
     text = f"{ODD_TEXTS[-1]} " + " and then ".join(value for _, value, _ in values)
     texts = [text, text, "It cost $12.50 on 2021-03-14 in version 2.0.", *ODD_TEXTS]
-    found = by_id(with_personal_data(documents(spark, texts, personal_data=0), tagger), "personal_data")
+    found = by_id(
+        with_personal_data(documents(spark, texts, personal_data=0), tagger), "personal_data"
+    )
     assert [(s["kind"], text[s["start"] : s["end"]], s["by_pattern"]) for s in found[0]] == values
     assert found[1] == found[0] and not any(found[2:])
 

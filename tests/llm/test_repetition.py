@@ -77,6 +77,13 @@ def test_verdicts_at_the_limits(spark):
 
 def test_clashing_columns_are_replaced_and_no_rows_give_none(spark):
     rules = RepetitionRules(top_ngram={}, dup_ngram={3: 0.5})
-    (row,) = rows_of(with_repetition(documents(spark, ["a b"], [None], kept="?", n_words="?"), rules))
-    assert (row["doc_id"], row["n_words"], row["kept"], row["dup_3gram_share"]) == (None, 2, False, 0)
+    (row,) = rows_of(
+        with_repetition(documents(spark, ["a b"], [None], kept="?", n_words="?"), rules)
+    )
+    assert (
+        row["doc_id"],
+        row["n_words"],
+        row["kept"],
+        row["dup_3gram_share"],
+    ) == (None, 2, False, 0)
     assert with_repetition(documents(spark, [])).isEmpty()

@@ -13,7 +13,11 @@ from lanewise.llm.secret_scan import KINDS, benjamini_hochberg, redact_secrets,
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        8,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
@@ -50,11 +54,13 @@ def keys():
 def scanned(spark, keys):
     """Each text of an awkward corpus with its spans."""
     rng = random.Random(8)
-    tokens = ["token", "API_KEY", "apikey", "toKen", "PassWd", "=", ":", " ", '"', "'", "\n", "AKIA"]
-    tokens += ["abcd", "ABC123", "0123456789abcdef", "\U0001f697", "é", "/", ".", "secret="]
+    tokens = ["token", "API_KEY", "apikey", "toKen", "PassWd", "=", ":", " ", '"', "'", "\n"]
+    tokens += ["AKIA", "abcd", "ABC123", "0123456789abcdef", "\U0001f697", "é", "/", ".", "secret="]
     texts = ["".join(rng.choices(tokens, k=rng.randrange(40))) for _ in range(400)]
     texts += [*ODD_TEXTS, *WRITTEN_TOKENS, "é token=12345678 " * 3000, key(rng, "hex", 40)]
-    texts += [f"é see {one}, then" for one in keys] + [f"files/shared/by/link/{keys[0]}/download/now"]
+    texts += [f"é see {one}, then" for one in keys] + [
+        f"files/shared/by/link/{keys[0]}/download/now"
+    ]
     found = with_secrets(documents(spark, texts + texts[:5], secrets=0, value=0))
     assert found.columns == ["doc_id", "text", "value", "secrets"]
     assert not re.search("Python|Arrow|Exchange", found._jdf.queryExecution().simpleString())
@@ -83,12 +89,16 @@ def test_a_key_that_a_pattern_found_is_not_listed_again(scanned):
 def test_the_battery_is_calibrated_on_random_tokens(spark):
     rng = random.Random(2)
     tokens = [key(rng, encoding, 48) for encoding in ("hex", "base62", "lower") for _ in range(400)]
-    tests = documents(spark, tokens).select("text", F.inline(F.array(randomness_tests(F.col("text")))))
+    tests = documents(spark, tokens).select(
+        "text", F.inline(F.array(randomness_tests(F.col("text"))))
+    )
     rows = tests.collect()
     for row in rows[::50]:
         alphabet, counts = ENCODINGS[row.encoding], Counter(row.text)
         mean = 48 / len(alphabet)
-        assert row.chi_squared == pytest.approx(sum((counts[s] - mean) ** 2 / mean for s in alphabet))
+        assert row.chi_squared == pytest.approx(
+            sum((counts[s] - mean) ** 2 / mean for s in alphabet)
+        )
     for name in ("uniformity_z", "runs_z", "serial_z"):
         scores = [row[name] for row in rows]
         assert (statistics.mean(scores), statistics.stdev(scores)) == pytest.approx((0, 1), abs=0.1)
@@ -106,7 +116,7 @@ def test_redaction_replaces_values_and_keeps_the_rest(spark):
         None: None,
         "": "",
         "token: short": "token: short",
-        f'﻿\U0001f697 token = "{"ab12" * 8}"﻿ é': '﻿\U0001f697 token = "#"﻿ é',
+        f'\ufeff\U0001f697 token = "{"ab12" * 8}"\ufeff é': '\ufeff\U0001f697 token = "#"\ufeff é',
         "AKIA" + "X" * 16: "#",
         f"password=x{'0' * 32}x and {'f' * 40}": "password=# and #",
     }

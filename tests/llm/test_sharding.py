@@ -17,12 +17,17 @@ def least_largest_shard(sizes, shards):
     ends = [0, *itertools.accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[cut], end - ends[cut]) for cut in range(at + 1)) for at, end in enumerate(ends)]
+        best = [
+            min(max(best[cut], end - ends[cut]) for cut in range(at + 1))
+            for at, end in enumerate(ends)
+        ]
     return best[-1]
 
 
 @generated
-@given(st.lists(st.integers(1, 9) | st.integers(1, 200), min_size=1, max_size=40), st.integers(1, 8))
+@given(
+    st.lists(st.integers(1, 9) | st.integers(1, 200), min_size=1, max_size=40), st.integers(1, 8)
+)
 def test_cuts_are_optimal_though_groups_are_fetched_one_by_one(sizes, shards):
     ends = [0, *itertools.accumulate(sizes)]
     groups = [Group(*span, rank) for rank, span in enumerate(itertools.pairwise(ends))]
