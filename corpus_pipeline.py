@@ -1,8 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and
-the benchmark, and works on all that the stage before it kept. All but the last return the columns of
-``documents`` and leave out any others. No rows in give no rows out, and a null text counts as empty.
+the benchmark, and works on all that the stage before it kept. All but the last return the columns
+of ``documents`` and leave out any others.
+
+In every stage, no rows in give no rows out, a text of any length is read whole, a null text counts
+as empty, and other nulls pass through. Repeated rows share their fate, except that deduplication
+leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +26,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the data folder; without labels, all stay."""
+    """Drop what the classifier rejects. It learns from the folder; without labels, all stay."""
     return keep_good_documents(docs.select(*DOCUMENT_COLUMNS), quality_model(spark, sf_dir))
 
 
@@ -59,8 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    Each stage's result is written as Parquet in the shared folder and read again, so a lost executor
-    costs only the tasks that it was running. A result is removed once the next one is written.
+    Each stage's result is written as Parquet in the shared folder and read again, so a lost
+    executor costs only the tasks that it was running. A result is removed once the next one is
+    written.
     """
     return _apply(spark, sf_dir, STAGES)
 
