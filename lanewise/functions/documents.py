@@ -19,12 +19,12 @@ _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the top-level fields of one complete JSON object; null for any other text.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is wrapped in an
-    array and followed by its own hash, which is the second element only if nothing trails.
+    Spark's parser stops after the first value and ignores what follows. So the text is wrapped in
+    an array and followed by its own hash, which is the second element only if nothing trails.
 
     That parser also refuses repeated keys, very long numbers and very deep nesting. The few texts
-    that it refuses though they look whole are judged again without limits, and reduced to an outline
-    that it can read. The text or its outline is added as ``NAME_text``.
+    that it refuses though they look whole are judged again without limits, and reduced to an
+    outline that it can read. The text or its outline is added as ``NAME_text``.
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))

@@ -20,7 +20,9 @@ def judge_points(points: DataFrame) -> DataFrame:
     before, judged = F.col("prev2_dist"), F.col("prev1_dist")
     is_inside_trip = ~F.col("prev2_exited") & ~F.col("prev1_exited")
     is_glitch = is_inside_trip & (before <= F.col("dist")) & ~judged.between(before, F.col("dist"))
-    glitch = F.struct(*(F.col(f"prev1_{name}").alias(name) for name in ("unix_time", "dist", "lane")))
+    glitch = F.struct(
+        *(F.col(f"prev1_{name}").alias(name) for name in ("unix_time", "dist", "lane"))
+    )
     return tracks.with_history(points, depth=2).select(
         *POINT_KEY,
         "block",
@@ -47,7 +49,8 @@ def resample(judged: DataFrame, glitches: DataFrame) -> DataFrame:
         {"point": F.struct(time, "dist", "lane"), "start_time": F.when(opens_trip, time)}
     )
     earlier = F.col("point_before")
-    first = F.when(opens_trip, F.ceil(time / CYCLE_S)).otherwise(bucket(earlier.unix_time, CYCLE_S) + 1)
+    after_earlier = bucket(earlier.unix_time, CYCLE_S) + 1
+    first = F.when(opens_trip, F.ceil(time / CYCLE_S)).otherwise(after_earlier)
     last = bucket(time, CYCLE_S)
 
     origin = F.when(tick == time, F.col("point")).otherwise(earlier)

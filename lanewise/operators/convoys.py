@@ -26,7 +26,7 @@ MIN_MEETINGS = 5
 # Meetings are listed one by one only where a zone and its two neighbours hold no more than this.
 MAX_LISTED_CROWD = 64
 
-# Clans are merged in rounds for as long as a round leaves at most this share of them.
+# Clans are merged again for as long as a pass leaves at most this share of them.
 MAX_SURVIVING_CLANS = 0.75
 
 _PLATES_TRIED = 3
@@ -65,7 +65,7 @@ def _crowd_sizes(entries: DataFrame) -> DataFrame:
 
 
 def _links(uncrowded: DataFrame, entries: DataFrame) -> DataFrame:
-    """Links from listing each meeting of the uncrowded entries: all links of a vehicle never crowded."""
+    """Links from listing the uncrowded entries' meetings: all links of a vehicle never crowded."""
     meetings = (
         uncrowded.withColumn("zone", F.explode(_zones_around()))
         .join(_as_partners(entries), list(_ZONE))
@@ -97,7 +97,7 @@ def _links_in_crowds(entries: DataFrame, sample: DataFrame | None) -> DataFrame:
 def _with_clans(entries: DataFrame, crowded: DataFrame, sample: DataFrame | None) -> DataFrame:
     """Add each vehicle's ``clan``, which sure links hold together.
 
-    Every round shuffles each crowd and tests a vehicle against the next few in it. That soon joins
+    Every pass shuffles each crowd and tests a vehicle against the next few in it. That soon joins
     whatever is densely linked, at a cost in proportion to the vehicles.
     """
     clans = materialize(entries.select("highway", "plate", F.col("plate").alias("clan")).distinct())

@@ -30,8 +30,8 @@ def cut_long_roads(
 ) -> DataFrame:
     """Spread over many tasks the roads that have very many occupied cells, or very many vehicles.
 
-    ``sample`` is a thin sample of the entries at ``CELL_WEIGHT``. Each sampled cell makes a cut, and
-    further vehicles in it only as often as they would in a sort.
+    ``sample`` is a thin sample of the entries at ``CELL_WEIGHT``. Each sampled cell makes a cut,
+    and further vehicles in it only as often as they would in a sort.
     """
     if sample is None:
         return entries
@@ -43,7 +43,8 @@ def with_flow(entries: DataFrame, road: Sequence[str]) -> DataFrame:
     """Add ``flow_speed`` and ``is_fast`` to entries with a ``dist`` and a ``speed`` on their road.
 
     The weight ``1 / (1 + gap ** 2)`` is no running sum, so no window can compute it. It depends on
-    cells alone, though. Each piece of a road weighs its own cells against the road's totals per cell.
+    cells alone, though. Each piece of a road weighs its own cells against the road's totals per
+    cell.
     """
     piece = [*road, *pieces(entries)]
     counted = entries.withColumns({"vehicles": F.lit(1), "cells": F.col("speed")})

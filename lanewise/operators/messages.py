@@ -54,8 +54,8 @@ def decode(messages: DataFrame) -> DataFrame:
 def encode(reports: DataFrame) -> DataFrame:
     """The ``payload`` that a vehicle would have sent for each report, timed to the microsecond.
 
-    The format has no quoting and no null. A report with a comma in a name or with an unreadable flag
-    therefore has no payload, and its ``refusal`` says why.
+    The format has no quoting and no null. A report with a comma in a name or with an unreadable
+    flag therefore has no payload, and its ``refusal`` says why.
     """
     text = {name: F.col(name) for name in wire.WIRE_FIELDS}
     text["unix_time"] = wire.time_text(F.col("unix_time"))
@@ -63,7 +63,9 @@ def encode(reports: DataFrame) -> DataFrame:
         wire.parse_flag(F.col("in_lane")).isNull(), "bad_flag"
     )
     payload = F.when(refusal.isNull(), F.concat_ws(",", *text.values()))
-    return reports.select("object_id", "stored_at", payload.alias("payload"), refusal.alias("refusal"))
+    return reports.select(
+        "object_id", "stored_at", payload.alias("payload"), refusal.alias("refusal")
+    )
 
 
 def stored(decoded: DataFrame) -> DataFrame:
@@ -105,12 +107,12 @@ def with_document_fields(changes: DataFrame) -> DataFrame:
 def documents_as_positions(changes: DataFrame) -> DataFrame:
     """Each usable ``full_document`` in the layout of the position table.
 
-    A document has no time of storage. Its ``_id`` begins with the second at which the store made it,
-    in hex digits, and that serves as ``stored_at``.
+    A document has no time of storage. Its ``_id`` begins with the second at which the store made
+    it, in hex digits, and that serves as ``stored_at``.
     """
     document = F.col("document")
-    plain_id, extended_id = document["_id"], F.try_variant_get(document["_id"], "$['$oid']", "variant")
-    object_id = documents.as_string(F.coalesce(extended_id, plain_id))
+    extended_id = F.try_variant_get(document["_id"], "$['$oid']", "variant")
+    object_id = documents.as_string(F.coalesce(extended_id, document["_id"]))
     made_s = F.when(object_id.rlike(_OBJECT_ID), F.conv(F.left(object_id, F.lit(8)), 16, 10))
     return (
         _with_document(changes)

@@ -151,7 +151,10 @@ def patches(steps: DataFrame) -> DataFrame:
             bucket(F.col("dist"), PATCH_CELLS).cast("int").alias("segment_no"),
             bucket(F.col("unix_time"), PATCH_S).alias("slot_no"),
         )
-        .agg(F.count("*").alias("steps"), F.count_if(F.col("speed") < CRAWL_SPEED).alias("slow_steps"))
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(F.col("speed") < CRAWL_SPEED).alias("slow_steps"),
+        )
         .withColumn("is_slow", (count >= MIN_PATCH_STEPS) & (crawls * 2 > count))
     )
 

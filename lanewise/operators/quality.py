@@ -89,8 +89,9 @@ def lateness_tradeoff(
 def report_loss(steps: DataFrame, trips: DataFrame, register: DataFrame) -> DataFrame:
     """Per highway and hour, the reports that should have come during a drive but never did.
 
-    A gap of about two cycles of its road skipped one report, and so on. Gaps are the steps of a trip,
-    and the longer dropouts after which the same drive goes on. Each counts in the hour of its end.
+    A gap of about two cycles of its road skipped one report, and so on. Gaps are the steps of a
+    trip, and the longer dropouts after which the same drive goes on. Each counts in the hour of its
+    end.
     """
     short_gaps = with_road(steps.filter(~F.col("prev1_exited")), register, "cycle_seconds").select(
         "highway", "cycle_seconds", "unix_time", "seconds"

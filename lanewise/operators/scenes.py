@@ -22,7 +22,7 @@ ENTRANCE_CELLS = 1
 
 
 def entries(listed: DataFrame) -> DataFrame:
-    """One row per scene and plate. A vehicle that has ever collided ``is_wreck`` and stands still."""
+    """One row per scene and plate. A vehicle that has collided ``is_wreck`` and stands still."""
     is_wreck = F.col("collision_cycle").isNotNull()
     latest = greatest_rows(listed, ["plate", *SCENE], ["collision_cycle", "dist", "lane", "speed"])
     return latest.select(
@@ -52,6 +52,7 @@ def lookahead(entries: DataFrame, register: DataFrame) -> DataFrame:
     )
     blocker = F.max(F.when(is_own_lane & _is_blocked(), F.col("nearest")))
     can_swerve = F.max(~is_own_lane & ~_is_blocked())
+    next_move = F.when(blocker.isNull(), "go").when(can_swerve, "swerve").otherwise("brake")
     return (
         lanes.with_nearest(placed, SCENE_LANE)
         .filter(~F.col("is_wreck"))
@@ -61,7 +62,7 @@ def lookahead(entries: DataFrame, register: DataFrame) -> DataFrame:
             F.first("is_fast").alias("is_fast"),
             blocker["plate"].alias("blocker"),
             blocker["is_wreck"].alias("blocker_is_wreck"),
-            F.when(blocker.isNull(), "go").when(can_swerve, "swerve").otherwise("brake").alias("next_move"),
+            next_move.alias("next_move"),
         )
         .drop(*pieces(entries))
     )
@@ -95,10 +96,11 @@ def calibration(entries: DataFrame, register: DataFrame) -> DataFrame:
     lane, next_lane = F.col("lane"), F.col("next_lane")
     is_move = ~F.col("is_wreck") & next_lane.isNotNull()
     is_free, is_hindered = is_move & ~F.col("is_blocked"), is_move & F.col("is_blocked")
+    adjacent_lanes = sum(_is_on_road(lane + side).cast("int") for side in (-1, 1))
     tallies = {
         "arrivals": lane.isNull().cast("int"),
         "lane_changes": (is_free & (lane != next_lane)).cast("int"),
-        "lane_choices": F.when(is_free, sum(_is_on_road(lane + side).cast("int") for side in (-1, 1))),
+        "lane_choices": F.when(is_free, adjacent_lanes),
         "collisions": (is_hindered & F.col("next_is_wreck")).cast("int"),
         "exposure": F.when(is_hindered, F.try_divide("speed", "max_speed") ** 2),
     }

@@ -56,7 +56,7 @@ def cut_bursts(track: DataFrame, sample: DataFrame | None) -> DataFrame:
 
 
 def cut_dense_blocks(track: DataFrame, sample: DataFrame | None, **reach_s: float) -> DataFrame:
-    """The points ``in_blocks`` of the given reach, with a block cut into pieces if it is too dense."""
+    """The points ``in_blocks`` of the given reach, with too dense a block cut into pieces."""
     blocked = track if "block" in track.columns else in_blocks(track, **reach_s)
     if sample is None:
         return blocked

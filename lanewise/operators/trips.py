@@ -57,7 +57,8 @@ def with_resumption(trips: DataFrame, register: DataFrame) -> DataFrame:
     """
     opening = F.struct("start_time", "first_dist")
     block = bucket(F.col("start_time"), BLOCK_S)
-    following, pause = F.col("opening_before"), F.col("opening_before.start_time") - F.col("end_time")
+    following = F.col("opening_before")
+    pause = following.start_time - F.col("end_time")
     goes_on = (
         ~F.col("exited")
         & (following.first_dist >= F.col("last_dist"))
@@ -68,7 +69,8 @@ def with_resumption(trips: DataFrame, register: DataFrame) -> DataFrame:
         .withColumn("opening", opening)
         .transform(running, VEHICLE, ["start_time"], block, {"opening": F.min}, descending=True)
         .transform(with_road, register, "road_size", "cycle_seconds")
-        .select(*trips.columns, "cycle_seconds", F.when(goes_on, following.start_time).alias("resumed_time"))
+        .withColumn("resumed_time", F.when(goes_on, following.start_time))
+        .select(*trips.columns, "cycle_seconds", "resumed_time")
     )
 
 

@@ -102,7 +102,9 @@ def traffic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scene_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = all_directions(spark, data_dir)
-    rows = sum(estimated_rows(spark, data_dir, f"{way}_vehicles") for way in ("incoming", "outgoing"))
+    rows = sum(
+        estimated_rows(spark, data_dir, f"{way}_vehicles") for way in ("incoming", "outgoing")
+    )
     sample = hotspots.thin_sample(listed, rows, flow.CELL_WEIGHT)
     entries = scenes.entries(listed)
     return flow.cut_long_roads(entries, sample and scenes.entries(sample), scenes.SCENE)

@@ -98,7 +98,8 @@ UNEXPLAINED_SILENCES = f"""{STAGES}, stops AS (
 SELECT highway, plate, end_time AS last_time, last_dist, points, CASE
     WHEN end_time < (SELECT floor(epoch(min(stored_at))) FROM reports) - 86400 THEN 'broken_clock'
     WHEN points = 1 THEN 'stray_point'
-    WHEN EXISTS (FROM stops s WHERE s.highway = t.highway AND s.unix_time - end_time BETWEEN 0 AND 4)
+    WHEN EXISTS (FROM stops s
+                 WHERE s.highway = t.highway AND s.unix_time - end_time BETWEEN 0 AND 4)
         THEN 'feed_outage'
     WHEN resumed_time IS NOT NULL THEN 'lost_contact'
     ELSE 'likely_collision' END AS cause

@@ -24,8 +24,8 @@ _SHOWN = (
 def publish_analysis(changes: DataFrame, config: JobConfig) -> StreamJob:
     """Keep the collections ``aggregations``, ``highways_count`` and ``vehicles_count`` of a target.
 
-    The target is ``config.publish``, or else a folder of the job's own. The job's result is all three
-    collections as read back from there.
+    The target is ``config.publish``, or else a folder of the job's own. The job's result is all
+    three collections as read back from there.
     """
     spark = changes.sparkSession
     folder = job_folder(spark, config, "analysis")
@@ -45,10 +45,14 @@ def publish_analysis(changes: DataFrame, config: JobConfig) -> StreamJob:
             counter.read()
             record = published(metric, f"`{target.key}` int, {metric} bigint")
             collections.append(record.toDF("collection_name", "metric_id", "metric_count"))
-        return reduce(lambda all_, one: all_.unionByName(one, allowMissingColumns=True), collections)
+        return reduce(
+            lambda all_, one: all_.unionByName(one, allowMissingColumns=True), collections
+        )
 
     positions = messages.documents_as_positions(changes)
-    counters = {name: keep_distinct_count(positions, name, sending_to(name)) for name in COUNTED_COLUMNS}
+    counters = {
+        name: keep_distinct_count(positions, name, sending_to(name)) for name in COUNTED_COLUMNS
+    }
     counting = StreamJob([query for job in counters.values() for query in job.queries], read)
     try:
         windows = append_motion(positions, sending_to("aggregations"))

@@ -41,7 +41,7 @@ def append_congestion_alerts(positions: DataFrame, config: JobConfig) -> StreamJ
 
 
 class AlertLog:
-    """The ``events``, and what one batch leaves to the next: ``open_alerts`` and ``last_points``."""
+    """The ``events``, and what a batch hands on: ``open_alerts`` and ``last_points``."""
 
     def __init__(self, folder: Location) -> None:
         self.events = AppendTable(folder / "table", _EVENT_SCHEMA)

@@ -55,8 +55,8 @@ class TrafficFigures:
     """The tables that describe an ingested store.
 
     ``volumes`` and ``alerts`` hold one record each. ``lists`` has the vehicles behind the alerts,
-    by hour, with a ``flag`` of 'speeding' or 'risky'. A batch rewrites only the hours that it touches
-    and changes the counts by the difference that it makes.
+    by hour, with a ``flag`` of 'speeding' or 'risky'. A batch rewrites only the hours that it
+    touches and changes the counts by the difference that it makes.
     """
 
     def __init__(self, folder: Location, params: MotionParams) -> None:

@@ -42,7 +42,9 @@ def append_outage_alerts(positions: DataFrame, config: JobConfig) -> StreamJob:
 def _stalls(reports: DataFrame, patience_s: float) -> DataFrame:
     """Each highway's latest report, once no further one has arrived for so many seconds."""
 
-    def watch(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def watch(
+        key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             yield pd.DataFrame([(*key, *state.get)], columns=["highway", "gap_start", "after_exit"])
             state.remove()

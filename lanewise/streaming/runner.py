@@ -56,7 +56,7 @@ def append_to_table(
     partition_by: Sequence[str] = (),
     waits_for_watermark: bool = True,
 ) -> StreamJob:
-    """Append the stream's rows exactly once to the Parquet table ``folder/table``, and publish them.
+    """Append the stream's rows exactly once to the Parquet table ``folder/table``; publish them.
 
     Publishing is a query of its own that follows the table. A target that is added later, or that
     was down for a while, therefore still gets every row.
@@ -71,7 +71,8 @@ def append_to_table(
         job.wait()
     appended = spark.readStream.schema(stream.schema).parquet(path)
     send = batch_publisher(folder / "publishing", config)
-    return StreamJob([query, for_each_batch(appended, send, folder / "publishing", config)], job.read)
+    sending = for_each_batch(appended, send, folder / "publishing", config)
+    return StreamJob([query, sending], job.read)
 
 
 def append_batches(
@@ -139,7 +140,7 @@ def announcer(spark: SparkSession, config: JobConfig) -> Callable[[Callable[[],
 
 
 def print_rows(rows: DataFrame) -> None:
-    """Print every row, with only one partition in the driver at a time."""
+    """Print every row, fetching only one partition at a time."""
     print(*rows.columns, sep="\t")
     for row in rows.toLocalIterator():
         print(*row, sep="\t")

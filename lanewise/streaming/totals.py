@@ -106,5 +106,7 @@ class FleetSummary:
         listed = self.speeding.read().select("plate", "speed")
         if not totals[1]:
             listed = listed.agg(*(F.max(name).alias(name) for name in listed.columns))
-        figures = [F.lit(total).cast("long").alias(name) for name, total in zip(FLEET_TOTALS, totals)]
+        figures = [
+            F.lit(total).cast("long").alias(name) for name, total in zip(FLEET_TOTALS, totals)
+        ]
         return listed.select(*figures, "plate", "speed")

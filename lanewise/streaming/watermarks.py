@@ -26,8 +26,9 @@ def with_gap_clock(rows: DataFrame, lateness_s: float, name: str = CLOCK) -> Dat
 def by_session(rows: DataFrame, keys: Sequence[str], gap_s: int, lateness_s: float) -> GroupedData:
     """Group each key's rows into runs without a gap of more than ``gap_s``.
 
-    Sender times are finer than a timestamp's microseconds, so the sessions are formed on a clock that
-    runs a thousand times as fast. The watermark still moves by whole milliseconds of sender time.
+    Sender times are finer than a timestamp's microseconds, so the sessions are formed on a clock
+    that runs a thousand times as fast. The watermark still moves by whole milliseconds of sender
+    time.
     """
     time = F.col("unix_time")
     seconds = F.floor(time)

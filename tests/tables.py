@@ -84,7 +84,13 @@ def collision(plate, struck_plate, at, dist=0, highway="A1", **overrides) -> dic
 def listed(plate, cycle_no, dist, speed, lane=0, collision_cycle=None) -> dict:
     """A row of a highway's own vehicle list."""
     place = {"cycle_no": cycle_no, "lane": lane, "dist": dist, "speed": speed, "acceleration": 0}
-    return {"run_id": 1, "highway": "A1", "plate": plate, **place, "collision_cycle": collision_cycle}
+    return {
+        "run_id": 1,
+        "highway": "A1",
+        "plate": plate,
+        **place,
+        "collision_cycle": collision_cycle,
+    }
 
 
 def road(highway, **overrides) -> dict:

@@ -81,7 +81,9 @@ def test_no_limit_of_the_parser_loses_a_document(frame):
         "deep": ("[" * 20_000 + "]" * 20_000, "array"),
     }
     usable = [f'{{"{name}": {value}, "plate": "a"}}' for name, (value, _) in odd_values.items()]
-    unusable = [text.replace(': "a"', ': "a",') for text in usable] + [usable[3].replace("]", "", 1)]
+    unusable = [
+        text.replace(': "a"', ': "a",') for text in usable
+    ] + [usable[3].replace("]", "", 1)]
     events = [change("insert", "id", 0, text) for text in usable + unusable]
     changes = frame(events, "position_changes")
 

@@ -83,7 +83,9 @@ def test_only_the_rows_of_hot_groups_are_written_again(cut):
 
 
 def test_a_burst_leaves_all_other_blocks_whole(spark, frame, tiny_groups):
-    steady = [position(plate, at * 4 * BLOCK_S, 0) for plate in ("car", "van") for at in range(1, 30)]
+    steady = [
+        position(plate, at * 4 * BLOCK_S, 0) for plate in ("car", "van") for at in range(1, 30)
+    ]
     reports = frame(steady + [position("car", at / 100, 0) for at in range(200)])
     points = tracks.cut_bursts(tracks.points(reports), hotspots.thin_sample(reports, 258))
     pieces = {row.unix_time - T0 < 2: row[PIECE] for row in points.orderBy(PIECE).collect()}
@@ -94,7 +96,7 @@ def test_a_burst_leaves_all_other_blocks_whole(spark, frame, tiny_groups):
 
 def test_a_long_road_is_spread_over_tasks_long_before_it_is_a_crowd(spark):
     entries = spark.range(3000).selectExpr(
-        "'A1' AS highway", "0L AS cycle_no", "string(id) AS plate", "int(id) AS dist", "id % 7 AS speed"
+        "'A1' highway", "0L cycle_no", "string(id) plate", "int(id) dist", "id % 7 speed"
     )
     with temporary_settings(spark, {hotspots.MAX_GROUP_ROWS: 50_000}):
         cut = flow.cut_long_roads(entries, hotspots.thin_sample(entries, 3000, flow.CELL_WEIGHT))

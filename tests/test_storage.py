@@ -170,7 +170,12 @@ def test_a_repair_rewrites_only_its_hours_and_can_be_repeated(spark, tmp_path, c
     def late(plate, at, dist):
         return position(plate, at, dist, stored_at=instant(T0 + 151))
 
-    rows = [position("car", 106, 0), position("car", 108, 2), late("car", 110, 12), late("van", 107, 0)]
+    rows = [
+        position("car", 106, 0),
+        position("car", 108, 2),
+        late("car", 110, 12),
+        late("van", 107, 0),
+    ]
     rows += [position("other", at, 0) for at in (150, 4000, 5000)]
     data_dir, table = add_rows(tmp_path, positions=rows), Path(config.output, "aggregations_repair")
 

@@ -238,7 +238,9 @@ def test_reports_leave_the_state_while_the_incident_log_is_silent(spark, tmp_pat
     day = 86_400
     add_rows(tmp_path, collisions=[])
     for start in range(0, 5 * day, day):
-        add_rows(tmp_path, positions=[position(f"car{n}", start + 600 * (n > 0), 0) for n in range(20)])
+        add_rows(
+            tmp_path, positions=[position(f"car{n}", start + 600 * (n > 0), 0) for n in range(20)]
+        )
         # A file stream takes its files in the order of their times.
         time.sleep(0.02)
     by_day = Feed(str(tmp_path / "positions.parquet"), options={"maxFilesPerTrigger": "1"})
@@ -246,7 +248,9 @@ def test_reports_leave_the_state_while_the_incident_log_is_silent(spark, tmp_pat
 
     counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True}
     with temporary_settings(spark, {**counting, "spark.sql.shuffle.partitions": 2}):
-        feeds = [read_stream(spark, str(tmp_path), name, config) for name in ("collisions", "positions")]
+        feeds = [
+            read_stream(spark, str(tmp_path), name, config) for name in ("collisions", "positions")
+        ]
         job = collisions.append_collision_context(*feeds, config)
         job.wait()
     state_rows = [batch.stateOperators[0].numRowsTotal for batch in job.queries[0].recentProgress]
@@ -270,7 +274,9 @@ def test_a_live_run_alerts_on_a_lone_highway_that_stops(spark, tmp_path, config)
 
 def test_a_congestion_alert_outlives_a_stop_and_clears_without_a_report(spark, tmp_path, config):
     def run(*reports):
-        events = streams.stream_congestion_alerts(spark, add_rows(tmp_path, positions=reports), config)
+        events = streams.stream_congestion_alerts(
+            spark, add_rows(tmp_path, positions=reports), config
+        )
         return sorted(row[1:] for row in events.collect())
 
     slot = T0 // 15

@@ -28,7 +28,12 @@ def arrives(plate, at, stored):
 # In the second cycle, a would just reach b, and b would just reach c in the other lane.
 THREE_CARS = {"positions": drive("a", 0, 5) + drive("b", 9, 10) + drive("c", 9, 11, lane=1)}
 LAST_HEARD = {
-    "positions": [position("now", 100, 0), position("a", 60, 1), position("b", 59.5, 2), exits("c", 0, 3)]
+    "positions": [
+        position("now", 100, 0),
+        position("a", 60, 1),
+        position("b", 59.5, 2),
+        exits("c", 0, 3),
+    ]
 }
 STRAGGLERS = {
     "positions": [arrives("new", 100, 100), *(arrives(str(at), at, 101) for at in (70, 69.5, 54))]
@@ -66,7 +71,11 @@ EXAMPLES = {
         ],
     ),
     "braking_chain": (
-        {"positions": drive("front", 10, 10) + drive("a", 6, 9) + drive("b", 3, 7) + drive("c", 1, 4)},
+        {
+            "positions": drive(
+                "front", 10, 10
+            ) + drive("a", 6, 9) + drive("b", 3, 7) + drive("c", 1, 4)
+        },
         [("A1", SECOND, "a", 0, 12, 9, 1), ("A1", SECOND, "b", 0, 11, 8, 2)],
     ),
     "near_misses": (
@@ -87,7 +96,9 @@ EXAMPLES = {
     ),
     "trip_summary": (
         {
-            "positions": [position("a", at, dist) for at, dist in [(0, 0), (40, 10), (44, 0), (84.5, 3)]]
+            "positions": [
+                position("a", at, dist) for at, dist in [(0, 0), (40, 10), (44, 0), (84.5, 3)]
+            ]
             + [exits("a", 42, 12)]
         },
         [
@@ -98,7 +109,11 @@ EXAMPLES = {
     ),
     "crossing_times": (
         {
-            "positions": [position("a", 0, 0), position("b", 0, 5), position("unseen entering", 0, 6)]
+            "positions": [
+                position("a", 0, 0),
+                position("b", 0, 5),
+                position("unseen entering", 0, 6),
+            ]
             + [exits("a", 10, 200), exits("b", 20, 200), exits("unseen entering", 30, 200)]
         },
         [("A1", T0, 2, 15.0, 10.0, 20.0)],
@@ -122,7 +137,9 @@ EXAMPLES = {
     "highway_status": (LAST_HEARD, [("A1", 4, 2, 1, 1)]),
     "clean_tracks": (
         {
-            "positions": [position("a", at, dist) for at, dist in [(1, 2), (3, 90), (5, 10), (6, 10)]]
+            "positions": [
+                position("a", at, dist) for at, dist in [(1, 2), (3, 90), (5, 10), (6, 10)]
+            ]
             + [exits("a", 7, 10), position("a", 10, 0, lane=1), position("between ticks", 1, 0)]
         },
         [
@@ -260,7 +277,10 @@ EXAMPLES = {
     ),
     "feed_outages": (
         {"positions": [*(position("a", at, 0) for at in (0, 10, 40)), exits("a", 20.5, 0)]},
-        [("A1", START + 10, START + 20.5, 10.5, False), ("A1", START + 20.5, START + 40, 19.5, True)],
+        [
+            ("A1", START + 10, START + 20.5, 10.5, False),
+            ("A1", START + 20.5, START + 40, 19.5, True),
+        ],
     ),
     "stream_feed_outages": (
         {"positions": [*(position("a", at, 0) for at in (0, 10, 40, 60.5)), exits("a", 20.5, 0)]},
