@@ -14,11 +14,15 @@ from lanewise.llm.columns import or_empty
 SLICE_BYTES = 2**20
 
 
+def sized_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of whole values, each no larger than its first value plus the limit."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
 def byte_slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole values, each no larger than its first value plus ``slice_bytes``."""
-    ends = np.cumsum(pc.binary_length(values).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
+    """Slices of about so many bytes, small enough for the processor's cache."""
+    return sized_slices(pc.binary_length(values).to_numpy(), slice_bytes)
 
 
 def map_texts(

@@ -29,51 +29,52 @@ def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
         .filter(F.col("id").isNotNull() | (length == 1))
         .withColumn("id", F.coalesce("id", -end))
     )
+    if not model.is_bpe:
+        edges = edges.fillna({"score": model.unknown_score})
     edge = F.struct("end", "length", *pieces.drop("piece").columns)
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    path = _best_path(F.col("edges"), model)
-    ids = let(path, lambda ids: _spell_unknown(ids, F.col("word"), model))
+    path = _best_path(F.col("edges"), model.is_bpe)
+    ids = let(path["id"], lambda ids: _spell_unknown(ids, F.col("word"), model))
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
-def _best_path(edges: Column, model: PieceModel) -> Column:
-    """The ids along the best path through edges that are sorted by end and length.
+def _best_path(edges: Column, is_bpe: bool) -> Column:
+    """The best path through edges that are sorted by end and length.
 
-    The fold keeps one cell per position, the latest first, with the best path up to there and its
-    ``value``: its total score, or for BPE the state of its last piece. The one-character edge opens
-    a position's cell, and each longer edge may take it over.
+    The forward fold keeps the best last edge of each position, the latest position first. The edge of
+    one character opens a position, and each longer one may take it over: by a higher total score, or
+    for BPE if its merge takes place. The backward fold then follows those edges from the word's end.
     """
 
-    def value(origin: Column, edge: Column) -> Column:
-        if model.is_bpe:
-            return edge["state"].cast("double")
-        return origin["value"] + F.coalesce(edge["score"], F.lit(model.unknown_score))
+    def reached(edge: Column, origin: Column) -> Column:
+        total = F.coalesce(origin["score"], F.lit(0.0)) + edge["score"]
+        return edge if is_bpe else edge.withField("score", total)
 
-    def wins(cells: Column, edge: Column) -> Column:
-        if model.is_bpe:
-            left_state = cells[edge["right_length"]]["value"]
-            has_left_half = left_state.between(edge["after_from"], edge["after_to"])
-            return (cells[0]["length"] == edge["right_length"]) & has_left_half
-        return value(cells[edge["length"]], edge) >= cells[0]["value"]
-
-    def reach(edge: Column, origin: Column, earlier: Column) -> Column:
-        ids = F.concat(origin["ids"], F.array(edge["id"]))
-        return F.concat(_cell(edge["length"], value(origin, edge), ids), earlier)
+    def merges(best: Column, edge: Column) -> Column:
+        left_state = best[edge["right_length"]]["state"]
+        return (
+            (best[0]["length"] == edge["right_length"])
+            & (left_state >= edge["after_from"])
+            & (left_state <= edge["after_to"])
+        )
 
-    def step(cells: Column, edge: Column) -> Column:
-        taken_over = reach(edge, cells[edge["length"]], F.slice(cells, 2, F.size(cells)))
+    def forward(best: Column, edge: Column) -> Column:
+        rival = reached(edge, F.get(best, edge["length"]))
+        wins = merges(best, edge) if is_bpe else rival["score"] >= best[0]["score"]
         return (
-            F.when(edge["length"] == 1, reach(edge, cells[0], cells))
-            .when(wins(cells, edge), taken_over)
-            .otherwise(cells)
+            F.when(edge["length"] == 1, F.array_prepend(best, reached(edge, F.get(best, 0))))
+            .when(wins, F.array_prepend(F.slice(best, 2, F.size(best)), rival))
+            .otherwise(best)
         )
 
-    start = _cell(F.lit(0), F.lit(0.0), F.array().cast("array<int>"))
-    return F.aggregate(edges, start, step, lambda cells: cells[0]["ids"])
+    def backward(path: Column, edge: Column) -> Column:
+        leads_on = edge["end"] == path[0]["end"] - path[0]["length"]
+        return F.when(leads_on, F.array_prepend(path, edge)).otherwise(path)
 
+    def trace(best: Column) -> Column:
+        return F.aggregate(best, F.slice(best, 1, 1), backward)
 
-def _cell(length: Column, value: Column, ids: Column) -> Column:
-    return F.array(F.struct(length.alias("length"), value.alias("value"), ids.alias("ids")))
+    return F.aggregate(edges, F.slice(edges, 1, 0), forward, trace)
 
 
 def _spell_unknown(ids: Column, word: Column, model: PieceModel) -> Column:

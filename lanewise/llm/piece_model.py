@@ -33,7 +33,7 @@ class PieceModel:
     """What encoding and decoding need of a model. Pieces are spelled with plain spaces.
 
     Attributes:
-        serialized: The model file's content.
+        word_model: The model as the SentencePiece library loads it, but adding no space.
         is_bpe: Whether pieces are chosen by merges rather than by total score.
         adds_space: Whether a space is put before each text.
         pieces: ``piece`` and ``id``, with the ``score`` for a unigram model, and ``state``,
@@ -44,7 +44,7 @@ class PieceModel:
         may_join: By ``256 * first + second``, whether two bytes can lie in the same piece.
     """
 
-    serialized: bytes
+    word_model: bytes
     is_bpe: bool
     adds_space: bool
     pieces: pa.Table
@@ -71,10 +71,12 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     scores = {piece: proto.pieces[at].score for piece, at in ids.items()}
     is_bpe = proto.trainer_spec.model_type == TrainerSpec.BPE
     columns = _merge_columns(scores) if is_bpe else {"score": list(scores.values())}
+    adds_space = proto.normalizer_spec.add_dummy_prefix
+    proto.normalizer_spec.add_dummy_prefix = False
     return PieceModel(
-        serialized=serialized,
+        word_model=proto.SerializeToString(),
         is_bpe=is_bpe,
-        adds_space=proto.normalizer_spec.add_dummy_prefix,
+        adds_space=adds_space,
         pieces=pa.table({"piece": list(ids), "id": pa.array(ids.values(), pa.int32()), **columns}),
         unknown_score=min(scores.values()) - 10,
         byte_ids=[byte_ids[value] for value in range(256)],

@@ -16,18 +16,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lanewise.llm.batches import as_lists, bounds_of, byte_slices, map_texts, utf8_bytes
+from lanewise.llm.batches import (
+    as_lists,
+    bounds_of,
+    byte_slices,
+    map_texts,
+    sized_slices,
+    utf8_bytes,
+)
 from lanewise.llm.columns import or_empty
 from lanewise.llm.piece_lattice import with_piece_ids
 from lanewise.llm.piece_model import SPACE_MARK, PieceModel
+from lanewise.session import temporary_settings
 from lanewise.sources.scratch import keeps_only_result, materialize
 
 MAX_COMMON_WORDS = 2**19
 MAX_LATTICE_CHARS = 128
 LATTICE_CHARS_PER_TASK = 400_000
 
-# Each slice pays for hashing the common words anew, so slices are larger than usual.
-SLICE_BYTES = 4 * 2**20
+# Without this, Spark keeps finished shuffles on disk until the driver collects its garbage.
+FREE_SHUFFLES_AT_ONCE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Each lookup pays for hashing the common words anew, so it serves this much text at once.
+LOOKUP_BYTES = 32 * 2**20
+IDS_PER_SLICE = 2**17
 
 # In a text's shorthand, a rare word. The common words are numbered from 1.
 RARE = 0
@@ -43,7 +55,7 @@ class WordCutter:
         """The words of all texts, which add up to the texts again, and each text's bounds."""
         data, text_bounds = utf8_bytes(texts)
         is_cut = np.ones(len(data) + 1, dtype=bool)
-        is_cut[1:-1] = ~self.may_join[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = ~self.may_join.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
@@ -65,14 +77,15 @@ def encode(docs: DataFrame, model: PieceModel, max_common: int = MAX_COMMON_WORD
     row = F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
     texts = docs.select(row.alias("row"), text.alias("text"))
 
-    lexicon = word_lexicon(texts, model)
+    with temporary_settings(docs.sparkSession, {FREE_SHUFFLES_AT_ONCE: True}):
+        lexicon = word_lexicon(texts, model)
     is_common = _is_common(lexicon, max_common)
     common = lexicon.filter(is_common).toArrow().sort_by([("count", "descending")])
     common_words, common_ids = (common[name].combine_chunks() for name in ("word", "ids"))
     cut = WordCutter(model)
 
     rare_words = map_texts(
-        "text", lambda part: _rare_words(part, cut, common_words), "array<string>", SLICE_BYTES
+        "text", lambda part: _rare_words(part, cut, common_words), "array<string>", LOOKUP_BYTES
     )
     rare_ids = (
         texts.select("row", F.posexplode(rare_words).alias("place", "word"))
@@ -81,13 +94,12 @@ def encode(docs: DataFrame, model: PieceModel, max_common: int = MAX_COMMON_WORD
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
     )
     shorthand = map_texts(
-        "text", lambda part: _shorthand(part, cut, common_words), "binary", SLICE_BYTES
+        "text", lambda part: _shorthand(part, cut, common_words), "binary", LOOKUP_BYTES
     )
 
     @F.arrow_udf("array<int>")
     def expand(shorthands: pa.Array, rare: pa.Array) -> pa.Array:
-        parts = byte_slices(shorthands, SLICE_BYTES // 16)
-        return pa.concat_arrays([_expand(shorthands[p], rare[p], common_ids) for p in parts])
+        return _expand(shorthands, rare, common_ids)
 
     return (
         texts.select("row", shorthand.alias("shorthand"))
@@ -106,17 +118,21 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     """
     surfaces, prefix = model.surfaces, " " * model.adds_space
 
-    @F.arrow_udf("string")
     def to_text(lists: pa.Array) -> pa.Array:
         invalid = len(surfaces) - 1
-        texts = []
-        for entry in lists.fill_null([]):
-            numbers = entry.values.fill_null(invalid).to_numpy().astype(np.uint32)
-            data, _ = utf8_bytes(surfaces.take(np.minimum(numbers, invalid)))
-            texts.append(data.tobytes().decode(errors="replace").removeprefix(prefix))
-        return pa.array(texts, pa.string())
+        lists = lists.fill_null([])
+        numbers = lists.flatten().fill_null(invalid).to_numpy()
+        data, bounds = utf8_bytes(surfaces.take(np.minimum(numbers.astype(np.uint32), invalid)))
+        ends = bounds[bounds_of(lists.value_lengths().to_numpy())]
+        texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(ends))
+        return pa.array((text.removeprefix(prefix) for text in texts), pa.string())
+
+    @F.arrow_udf("string")
+    def over_slices(lists: pa.Array) -> pa.Array:
+        parts = sized_slices(lists.value_lengths().fill_null(0).to_numpy(), IDS_PER_SLICE)
+        return pa.concat_arrays([to_text(lists[part]) for part in parts])
 
-    return to_text(ids)
+    return over_slices(ids)
 
 
 @keeps_only_result
@@ -140,7 +156,7 @@ def word_lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
     tasks = max(math.ceil(chars / LATTICE_CHARS_PER_TASK), cores)
     # The edges of sorted words are in order already when they are grouped.
     words = counts.filter(fits).repartition(tasks, "word").sortWithinPartitions("word")
-    overlong = counts.filter(~fits).withColumn("ids", _library_ids("word", model.serialized))
+    overlong = counts.filter(~fits).withColumn("ids", _library_ids("word", model.word_model))
     return with_piece_ids(words, model).unionByName(overlong)
 
 
@@ -151,10 +167,9 @@ def _count_words(batches: Iterator[pa.RecordBatch], cut: WordCutter) -> Iterator
         yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
-def _library_ids(word: str, serialized_model: bytes) -> Column:
+def _library_ids(word: str, word_model: bytes) -> Column:
     def encode_words(words: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=serialized_model)
-        processor.override_normalizer_spec(add_dummy_prefix=False)
+        processor = SentencePieceProcessor(model_proto=word_model)
         return pa.array(processor.encode(words.to_pylist(), num_threads=1), pa.list_(pa.int32()))
 
     return map_texts(word, encode_words, "array<int>")
@@ -172,10 +187,25 @@ def _is_common(lexicon: DataFrame, max_common: int) -> Column:
     return fits
 
 
+def _numbered_words(
+    texts: pa.Array, cut: WordCutter, common_words: pa.Array
+) -> Iterator[tuple[pa.DictionaryArray, np.ndarray, np.ndarray]]:
+    """Slice by slice: the words, their numbers in the shorthand, and each text's bounds."""
+    slices = (cut(texts[part]) for part in byte_slices(texts))
+    slices = [(words.dictionary_encode(), bounds) for words, bounds in slices]
+    distinct = pa.chunked_array([words.dictionary for words, _ in slices])
+    numbers = pc.index_in(distinct, common_words).fill_null(RARE - 1).to_numpy() + 1
+    for words, bounds in slices:
+        yield words, numbers.take(words.indices.to_numpy()), bounds
+        numbers = numbers[len(words.dictionary) :]
+
+
 def _rare_words(texts: pa.Array, cut: WordCutter, common_words: pa.Array) -> pa.Array:
-    words, bounds = cut(texts)
-    places = np.flatnonzero(~pc.is_in(words, common_words).to_numpy(zero_copy_only=False))
-    return as_lists(words.take(places), places.searchsorted(bounds))
+    lists = []
+    for words, numbers, bounds in _numbered_words(texts, cut, common_words):
+        places = np.flatnonzero(numbers == RARE)
+        lists.append(as_lists(words.take(places).dictionary_decode(), places.searchsorted(bounds)))
+    return pa.concat_arrays(lists)
 
 
 def _shorthand(texts: pa.Array, cut: WordCutter, common_words: pa.Array) -> pa.Array:
@@ -183,26 +213,34 @@ def _shorthand(texts: pa.Array, cut: WordCutter, common_words: pa.Array) -> pa.A
 
     A number takes seven bits per byte, the lowest first, with the top bit set if more follow.
     """
-    words, bounds = cut(texts)
-    numbers = pc.index_in(words, common_words).fill_null(RARE - 1).to_numpy() + 1
-    shifts = np.arange(0, max(len(common_words).bit_length(), 1), 7, dtype=np.int32)
-    rests = numbers[:, None] >> shifts
-    is_used = (rests > 0) | (shifts == 0)
-    rests = rests[is_used]
-    data = np.where(rests > 127, rests | 128, rests).astype(np.uint8)
-    byte_bounds = np.append(0, np.flatnonzero(data < 128) + 1)[bounds]
-    return pa.array([data[start:end].tobytes() for start, end in pairwise(byte_bounds)], pa.binary())
+    shorthands = []
+    for _, numbers, bounds in _numbered_words(texts, cut, common_words):
+        widths = 1 + sum((numbers >= 128**more).view(np.int8) for more in (1, 2, 3))
+        places = bounds_of(widths)
+        data, byte_bounds = np.empty(places[-1], np.uint8), places[bounds]
+        while len(numbers):
+            data[places[: len(numbers)]] = numbers & 127
+            longer = np.flatnonzero(numbers > 127)
+            numbers, places = numbers[longer] >> 7, places[longer] + 1
+            data[places - 1] |= 128
+        shorthands += [data[start:end].tobytes() for start, end in pairwise(byte_bounds)]
+    return pa.array(shorthands, pa.binary())
 
 
 def _expand(shorthands: pa.Array, rare_ids: pa.Array, common_ids: pa.Array) -> pa.Array:
     """The ids of each text, from its shorthand and the ids of its rare words in order."""
-    data, byte_bounds = utf8_bytes(shorthands)
-    starts = np.append(0, np.flatnonzero(data < 128) + 1)
-    shifts = 7 * (np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts)))
-    numbers = np.diff(bounds_of((data & 127) << shifts)[starts])
-
-    is_rare = numbers == RARE
-    known = common_ids.take(numbers[~is_rare] - 1)
-    places = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
-    words = pa.concat_arrays([known, rare_ids.flatten().cast(known.type)]).take(places)
-    return as_lists(words.values, words.offsets.to_numpy()[starts.searchsorted(byte_bounds)])
+    word_ids = pa.concat_arrays([common_ids, rare_ids.flatten().cast(common_ids.type)])
+    next_rare, lists = len(common_ids), []
+    for part in byte_slices(shorthands, IDS_PER_SLICE):
+        data, byte_bounds = utf8_bytes(shorthands[part])
+        starts = np.append(0, np.flatnonzero(data < 128) + 1)
+        shifts = 7 * (np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts)))
+        numbers = np.diff(bounds_of((data & 127) << shifts)[starts])
+
+        places, rare = numbers - 1, np.flatnonzero(numbers == RARE)
+        places[rare] = next_rare + np.arange(len(rare))
+        next_rare += len(rare)
+        words = word_ids.take(places)
+        bounds = words.offsets.to_numpy()[starts.searchsorted(byte_bounds)]
+        lists.append(as_lists(words.values, bounds))
+    return pa.concat_arrays(lists)
