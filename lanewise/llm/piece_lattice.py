@@ -41,9 +41,10 @@ def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
 def _best_path(edges: Column, is_bpe: bool) -> Column:
     """The best path through edges that are sorted by end and length.
 
-    The forward fold keeps the best last edge of each position, the latest position first. The edge of
-    one character opens a position, and each longer one may take it over: by a higher total score, or
-    for BPE if its merge takes place. The backward fold then follows those edges from the word's end.
+    The forward fold keeps the best last edge of each position, the latest position first. The edge
+    of one character opens a position, and each longer one may take it over: by a higher total
+    score, or for BPE if its merge takes place. The backward fold then follows those edges from the
+    word's end.
     """
 
     def reached(edge: Column, origin: Column) -> Column:

@@ -34,7 +34,7 @@ MAX_COMMON_WORDS = 2**19
 MAX_LATTICE_CHARS = 128
 LATTICE_CHARS_PER_TASK = 400_000
 
-# Without this, Spark keeps finished shuffles on disk until the driver collects its garbage.
+# Without this, Spark keeps finished shuffles on disk until its next garbage collection.
 FREE_SHUFFLES_AT_ONCE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Each lookup pays for hashing the common words anew, so it serves this much text at once.
@@ -124,7 +124,9 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         numbers = lists.flatten().fill_null(invalid).to_numpy()
         data, bounds = utf8_bytes(surfaces.take(np.minimum(numbers.astype(np.uint32), invalid)))
         ends = bounds[bounds_of(lists.value_lengths().to_numpy())]
-        texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(ends))
+        texts = (
+            data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(ends)
+        )
         return pa.array((text.removeprefix(prefix) for text in texts), pa.string())
 
     @F.arrow_udf("string")
