@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.batches import byte_slices, map_texts, utf8_bytes
 from lanewise.llm.columns import or_empty
+from lanewise.llm.sampling import hash_sample
 from lanewise.llm.words import group_numbers, rolling_hashes, scramble, seen_before, split_words
 from lanewise.sources.scratch import materialize, scratch_scope
 
@@ -121,13 +122,8 @@ def train_classifier(
     same label count once, so that no group of copies dominates. With nothing to learn from, every
     text scores 0.5. The model does not depend on how the input is partitioned.
     """
-    chosen = (
-        labels.select("doc_id", F.col("label").cast("int"))
-        .filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "label")
-        .limit(params.max_examples)
-    )
+    usable = labels.select("doc_id", F.col("label").cast("int")).dropna().filter("label IN (0, 1)")
+    chosen = hash_sample(usable, F.xxhash64("doc_id"), params.max_examples)
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     with scratch_scope():
         examples = materialize(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.batches import bounds_of, code_points
 from lanewise.llm.lstm_crf import OUTSIDE, SYMBOLS, Network, best_tags, fit
+from lanewise.llm.sampling import hash_sample
 
 # Start, end and kind. Positions are code points from 0, the end excluded.
 Span = tuple[int, int, str]
@@ -104,7 +105,7 @@ def train_tagger(
             span["kind"].alias("kind"),
         ),
     )
-    snippets = (
+    all_snippets = (
         labelled.filter(F.col("text") != "")
         .select("text", "spans")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(size))))
@@ -112,10 +113,8 @@ def train_tagger(
             F.substr("text", shift + 1, F.lit(size)).alias("text"),
             F.filter(shifted, lambda span: span["start"] < size).alias("spans"),
         )
-        .distinct()
-        .orderBy(F.xxhash64("text", "spans"))
-        .take(params.max_snippets)
     )
+    snippets = hash_sample(all_snippets, F.xxhash64("text", "spans"), params.max_snippets).collect()
 
     symbols, tags = np.zeros((2, size, len(snippets)), np.uint8)
     for at, (text, spans) in enumerate(snippets):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import map_texts
+from lanewise.llm.sampling import hash_sample
 
 # In these formats # is a digit, % a number up to 255, ~ a hex digit, ? a letter or digit, * a word
 # and ^ a top-level domain.
@@ -114,14 +115,9 @@ def surrogate_examples(
     """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = (
-        docs.filter(F.col("text") != "")
-        .select(draw.alias("draw"), F.substr("text", start, F.lit(EXCERPT_CHARS)).alias("text"))
-        .orderBy("draw")
-        .limit(max_excerpts)
-        .distinct()
-        .toArrow()
-    )
+    excerpt = F.substr("text", start, F.lit(EXCERPT_CHARS))
+    drawn = docs.select(draw.alias("draw"), excerpt.alias("text"))
+    excerpts = hash_sample(drawn, F.col("draw"), max_excerpts).filter("text != ''").toArrow()
     each = examples // max(len(excerpts), 1) + 1
 
     def invent(texts: pa.Array) -> pa.Array:
