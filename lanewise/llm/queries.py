@@ -60,9 +60,8 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document, and say whether its ids decode to the same text."""
     model = load_piece_model(model_path)
-    round_trip = F.xxhash64(sentence_pieces.decode("ids", model)) == F.col("text_hash")
-    encoded = sentence_pieces.encode(read_corpus(spark, data_dir), model)
-    return encoded.select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+    encoded = sentence_pieces.encode(read_corpus(spark, data_dir), model, verify=True)
+    return encoded.drop("text_hash")
 
 
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:

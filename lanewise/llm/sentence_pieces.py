@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lanewise.llm.batches import (
     as_lists,
+    as_structs,
     bounds_of,
     byte_slices,
     map_texts,
@@ -62,14 +63,37 @@ class WordCutter:
         return pa.StringArray.from_buffers(len(cuts) - 1, *buffers), cuts.searchsorted(text_bounds)
 
 
-def encode(docs: DataFrame, model: PieceModel, max_common: int = MAX_COMMON_WORDS) -> DataFrame:
+class Decoder:
+    """Joins the bytes that ids stand for."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self.surfaces, self.prefix = model.surfaces, " " * model.adds_space
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        parts = sized_slices(lists.value_lengths().to_numpy(), IDS_PER_SLICE)
+        return pa.concat_arrays([pa.array(self._texts(lists[part]), pa.string()) for part in parts])
+
+    def _texts(self, lists: pa.Array) -> Iterator[str]:
+        invalid = len(self.surfaces) - 1
+        numbers = lists.flatten().fill_null(invalid).to_numpy().astype(np.uint32)
+        data, bounds = utf8_bytes(self.surfaces.take(np.minimum(numbers, invalid)))
+        for start, end in pairwise(bounds[bounds_of(lists.value_lengths().to_numpy())]):
+            yield data[start:end].tobytes().decode(errors="replace").removeprefix(self.prefix)
+
+
+def encode(
+    docs: DataFrame, model: PieceModel, verify: bool = False, max_common: int = MAX_COMMON_WORDS
+) -> DataFrame:
     """Encode every whole text of ``docs (doc_id, text)`` to the ids that the model defines.
 
     Returns ``(doc_id, text_hash, ids, n_tokens)``, one row per input row, whether or not ids are
     null or repeat. ``text_hash`` is the ``xxhash64`` of the text, to check a decoding against. A
     null text counts as empty and has no ids. Other columns are ignored.
 
-    At most ``max_common`` words are sent to every task; the number affects only the speed.
+    With ``verify``, the ids are decoded again in the same pass, and ``round_trip`` says whether
+    that gave the text. At most ``max_common`` words are sent to every task, which affects only the
+    speed.
     """
     text = F.replace(or_empty("text"), F.lit(SPACE_MARK), F.lit(" "))
     if model.adds_space:
@@ -97,15 +121,25 @@ def encode(docs: DataFrame, model: PieceModel, max_common: int = MAX_COMMON_WORD
         "text", lambda part: _shorthand(part, cut, common_words), "binary", LOOKUP_BYTES
     )
 
-    @F.arrow_udf("array<int>")
+    decoder = Decoder(model)
+
+    @F.arrow_udf("ids ARRAY<INT>, decoded STRING")
     def expand(shorthands: pa.Array, rare: pa.Array) -> pa.Array:
-        return _expand(shorthands, rare, common_ids)
+        ids = _expand(shorthands, rare, common_ids)
+        decoded = decoder(ids) if verify else pa.nulls(len(ids), pa.string())
+        return as_structs(ids=ids, decoded=decoded)
 
+    result = expand("shorthand", "rare_ids")
+    round_trip = F.xxhash64(result["decoded"]) == F.col("row.text_hash")
     return (
         texts.select("row", shorthand.alias("shorthand"))
         .join(rare_ids, "row", "left")
-        .select("row.*", expand("shorthand", "rare_ids").alias("ids"))
-        .withColumn("n_tokens", F.size("ids").cast("long"))
+        .select(
+            "row.*",
+            result["ids"].alias("ids"),
+            F.size(result["ids"]).cast("long").alias("n_tokens"),
+            *([round_trip.alias("round_trip")] if verify else []),
+        )
     )
 
 
@@ -116,25 +150,13 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     text. Control ids give nothing, null and invalid ids give the model's sign for the unknown, and
     bytes that are not UTF-8 give U+FFFD.
     """
-    surfaces, prefix = model.surfaces, " " * model.adds_space
-
-    def to_text(lists: pa.Array) -> pa.Array:
-        invalid = len(surfaces) - 1
-        lists = lists.fill_null([])
-        numbers = lists.flatten().fill_null(invalid).to_numpy()
-        data, bounds = utf8_bytes(surfaces.take(np.minimum(numbers.astype(np.uint32), invalid)))
-        ends = bounds[bounds_of(lists.value_lengths().to_numpy())]
-        texts = (
-            data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(ends)
-        )
-        return pa.array((text.removeprefix(prefix) for text in texts), pa.string())
+    decoder = Decoder(model)
 
     @F.arrow_udf("string")
-    def over_slices(lists: pa.Array) -> pa.Array:
-        parts = sized_slices(lists.value_lengths().fill_null(0).to_numpy(), IDS_PER_SLICE)
-        return pa.concat_arrays([to_text(lists[part]) for part in parts])
+    def to_text(lists: pa.Array) -> pa.Array:
+        return decoder(lists.fill_null([]))
 
-    return over_slices(ids)
+    return to_text(ids)
 
 
 @keeps_only_result
@@ -146,9 +168,11 @@ def word_lexicon(texts: DataFrame, model: PieceModel) -> DataFrame:
     the SentencePiece library, which yields the same ids.
     """
     cut = WordCutter(model)
+    # Tasks count their own words, so Spark need not do so again before the shuffle.
     counts = materialize(
         texts.select("text")
         .mapInArrow(lambda batches: _count_words(batches, cut), "word STRING, count BIGINT")
+        .repartition("word")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
@@ -167,6 +191,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], cut: WordCutter) -> Iterator
         texts = batch["text"]
         words = pa.chunked_array([cut(texts[part])[0] for part in byte_slices(texts)])
         yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+    pa.default_memory_pool().release_unused()
 
 
 def _library_ids(word: str, word_model: bytes) -> Column:
@@ -197,6 +222,7 @@ def _numbered_words(
     slices = [(words.dictionary_encode(), bounds) for words, bounds in slices]
     distinct = pa.chunked_array([words.dictionary for words, _ in slices])
     numbers = pc.index_in(distinct, common_words).fill_null(RARE - 1).to_numpy() + 1
+    pa.default_memory_pool().release_unused()
     for words, bounds in slices:
         yield words, numbers.take(words.indices.to_numpy()), bounds
         numbers = numbers[len(words.dictionary) :]

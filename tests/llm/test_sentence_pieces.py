@@ -52,14 +52,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, model_file)
     ]
     ids = [None, None, *range(len(texts) - 4), 1, 1]
     encoded = encode(
-        documents(spark, texts, ids, row=1, word="w", shorthand=0), model, max_common=400
+        documents(spark, texts, ids, row=1, word="w", shorthand=0), model, True, max_common=400
     )
     rows = encoded.withColumn("text", decode("ids", model)).collect()
 
     library = SentencePieceProcessor(model_file=str(model_file))
     expected = Counter((at, t or "", *library.encode(t or "")) for at, t in zip(ids, texts))
     assert Counter((row.doc_id, row.text, *row.ids) for row in rows) == expected
-    assert all(row.n_tokens == len(row.ids) for row in rows)
+    assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)
 
 
 def test_a_unigram_model_gets_its_highest_scoring_path(spark, model, model_file, tmp_path):
