@@ -1,43 +1,67 @@
 """Cutting words into pieces with joins and array functions alone."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.columns import let
 from lanewise.llm.piece_model import PieceModel
 
+# So many last characters decide how far back a piece that ends at a position can start.
+ENDING_CHARS = 4
+
 
 def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to distinct rows with a non-empty ``word``.
 
-    Every substring no longer than the longest piece is joined with the piece table. The matches are
-    the edges of the word's lattice, over which a Viterbi pass is folded. Rows that are partitioned
-    by word are not shuffled again.
+    Every substring short enough to be a piece is joined with the piece table. The matches are the
+    edges of the word's lattice, over which a Viterbi pass is folded. Rows that are partitioned by
+    word are not shuffled again.
     """
     pieces = words.sparkSession.createDataFrame(model.pieces)
-    longest = max(map(len, model.pieces["piece"].to_pylist()))
-    end, length = F.col("end"), F.col("length")
-    substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
-        .withColumn("piece", F.substr("word", end - length + 1, length))
-    )
     # A character without a piece is an edge too. Its id is minus its position.
     edges = (
-        substrings.join(F.broadcast(pieces), "piece", "left")
-        .filter(F.col("id").isNotNull() | (length == 1))
-        .withColumn("id", F.coalesce("id", -end))
+        _substrings(words, model)
+        .join(F.broadcast(pieces), "piece", "left")
+        .filter(F.col("id").isNotNull() | (F.col("length") == 1))
+        .withColumn("id", F.coalesce("id", -F.col("end")))
     )
     if not model.is_bpe:
         edges = edges.fillna({"score": model.unknown_score})
-    edge = F.struct("end", "length", *pieces.drop("piece").columns)
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # Built ahead of the grouping, an edge is made by generated code and copied as one block.
+    edge = F.struct("end", "length", *pieces.drop("piece").columns).alias("edge")
+    lattices = (
+        edges.select(*words.columns, edge)
+        .groupBy(*words.columns)
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    )
     path = _best_path(F.col("edges"), model.is_bpe)
     ids = let(path["id"], lambda ids: _spell_unknown(ids, F.col("word"), model))
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
+def _substrings(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``(end, length, piece)`` for each substring no longer than a piece with its ending."""
+    reaches = {
+        piece[-ENDING_CHARS:]: len(piece)
+        for piece in sorted(model.pieces["piece"].to_pylist(), key=len)
+        if len(piece) >= ENDING_CHARS
+    }
+    columns = [pa.array(list(reaches), pa.string()), pa.array(reaches.values(), pa.int32())]
+    endings = words.sparkSession.createDataFrame(pa.table(columns, ["ending", "reach"]))
+    end, length = F.col("end"), F.col("length")
+    ending = F.substr("word", end - ENDING_CHARS + 1, F.lit(ENDING_CHARS))
+    longest = F.least(end, F.coalesce("reach", F.lit(ENDING_CHARS - 1)))
+    return (
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("ending", F.when(end >= ENDING_CHARS, ending))
+        .join(F.broadcast(endings), "ending", "left")
+        .select(*words.columns, end, F.explode(F.sequence(F.lit(1), longest)).alias("length"))
+        .withColumn("piece", F.substr("word", end - length + 1, length))
+    )
+
+
 def _best_path(edges: Column, is_bpe: bool) -> Column:
     """The best path through edges that are sorted by end and length.
 
