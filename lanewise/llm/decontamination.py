@@ -1,14 +1,17 @@
 """Finding the documents that hold items of a benchmark.
 
-The items are cut into segments, which are indexed by BM25. Every document is cut into passages of
-twice that length that overlap by half, so a copied segment lies whole in one of them. Each passage
-is a query. BM25 ignores word order, so what it retrieves is verified by how much of the item's
-question and answer stands around the passage in runs of the same words.
+A document leaks an item if it has enough of the question and answer in runs of the same words.
+Every run of every item is indexed, weighted by the most that it can add to a leak, and each
+document is a query. So the search retrieves all that verification would accept, wherever a copy
+begins and however it is broken up.
+
+A leak is scored by BM25. The item is cut into segments, and the document into passages of twice
+that length that overlap by half, so a copied segment lies whole in one of them.
 """
 
 import math
 import unicodedata
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import as_lists, bounds_of, code_points, map_texts
-from lanewise.llm.bm25 import InvertedIndex, bm25_postings
+from lanewise.llm.bm25 import ROUNDING, InvertedIndex, bm25_postings
 from lanewise.llm.columns import or_empty
 from lanewise.llm.words import Words, hash_strings, rolling_hashes, split_words
 from lanewise.sources.scratch import materialize, scratch_scope
@@ -45,8 +48,9 @@ class LeakParams:
     """How much of an item a document must hold to leak it.
 
     Attributes:
-        segment_words: The length of an indexed segment, and half that of a passage.
-        min_score: The share of a segment's BM25 weight that a passage needs to retrieve it.
+        segment_words: The length of a scored segment, and half that of a passage.
+        min_score: The share of a segment's BM25 weight at which a leak's best passage is first
+            sought. It is lowered until one is found, so it affects only the speed.
         run_words: Words count as copied if they lie in a common run of this length.
         min_overlap: The share of its question, or of the whole item, that makes a leak.
         min_words: Fewer copied words than this may be chance. They make a leak only if they are the
@@ -65,75 +69,64 @@ class LeakParams:
 
 
 class ItemIndex:
-    """Some of the benchmark's items, with the inverted index of their segments."""
+    """Some of the benchmark's items, with the inverted index of their runs."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, params: LeakParams) -> None:
         self.params = params
         self.items = items.sort_by("item").combine_chunks()
-        segments = np.column_stack([postings[name].to_numpy() for name in ("item", "segment")])
-        segments, entries = np.unique(segments, axis=0, return_inverse=True)
-        self.entry_items = self.items["item"].to_numpy().searchsorted(segments[:, 0])
-        self.index = InvertedIndex(
-            postings["term"].to_numpy(), entries, postings["weight"].to_numpy()
-        )
+        self.postings = postings.sort_by("item").combine_chunks()
+        starts = self.postings["item"].to_numpy().searchsorted(self.items["item"].to_numpy())
+        self.posting_bounds = np.append(starts, len(postings))
+
+        runs, entries, shares = [], [], []
+        for item in range(len(items)):
+            by_run = _run_shares(*self._parts(item), params)
+            runs += by_run.keys()
+            entries += [item] * len(by_run)
+            shares += by_run.values()
+        lengths, hashes = np.array(runs, np.int64).reshape(-1, 2).T
+        self.run_lengths = np.unique(lengths).tolist()
+        self.index = InvertedIndex(hashes, np.array(entries, np.int64), np.array(shares))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it leaks."""
         words = split_terms(texts)
-        vocabulary = hash_strings(words.vocabulary).view(np.int64)
+        hashes = words.hashes()
         leaks = [[] for _ in range(len(texts))]
-        for (owner, item), hits in self._retrieve(words, vocabulary).items():
-            codes = words.codes[words.bounds[owner] : words.bounds[owner + 1]]
-            if leak := self._verify(item, hits, codes, vocabulary):
-                leaks[owner].append(leak)
+        for owner, item, _ in self._retrieve(words, hashes):
+            terms = hashes[words.bounds[owner] : words.bounds[owner + 1]].view(np.int64)
+            if overlaps := _verify(*self._parts(item), terms, self.params):
+                item_id = self.items["item_id"][item].as_py()
+                leaks[owner].append((item_id, self._score(item, terms), *overlaps))
         return pa.array(leaks, pa.list_(LEAK))
 
-    def _retrieve(self, words: Words, vocabulary: np.ndarray) -> dict[tuple, list[tuple]]:
-        """By text and item, the first word and the score of each passage that retrieves it."""
-        stride = self.params.segment_words
-        first_passages = bounds_of(words.counts // stride + 1)
-        cursors = self.index.first_cursors(vocabulary)[words.codes]
+    def _parts(self, item: int) -> list[np.ndarray]:
+        return [self.items[part][item].values.to_numpy() for part in ("question", "answer")]
+
+    def _retrieve(self, words: Words, hashes: np.ndarray) -> list[tuple[int, int, float]]:
+        """Every ``(text, item, share)`` whose common runs could be enough for a leak."""
+        found = [np.zeros((2, 0), np.int64)]
+        for length in self.run_lengths:
+            runs, owners = words.ngrams(hashes, length)
+            cursors = self.index.first_cursors(runs.view(np.int64))
+            found.append(np.stack([owners[cursors >= 0], cursors[cursors >= 0]]))
+        return self.index.search(*np.hstack(found), 1 - ROUNDING)
+
+    def _score(self, item: int, terms: np.ndarray) -> float:
+        """The best score of a passage against a segment of an item that the text leaks."""
+        postings = self.postings[self.posting_bounds[item] : self.posting_bounds[item + 1]]
+        index = InvertedIndex(*(postings[key].to_numpy() for key in ("term", "segment", "weight")))
+        cursors = index.first_cursors(terms)
         places = np.flatnonzero(cursors >= 0)
-        owners, cursors = words.owners[places], cursors[places]
-        steps = (places - words.bounds[owners]) // stride
-        passages = first_passages[owners] + steps
+        passages, cursors = places // self.params.segment_words, cursors[places]
 
         # A word is also in the second half of the passage before.
-        queries = np.append(passages, passages[steps > 0] - 1)
-        cursors = np.append(cursors, cursors[steps > 0])
-        found = self.index.search(queries, cursors, self.params.min_score)
-        hits = defaultdict(list)
-        for passage, entry, score in found:
-            owner = first_passages.searchsorted(passage, side="right") - 1
-            first_word = (passage - first_passages[owner]) * stride
-            hits[owner, self.entry_items[entry]].append((first_word, score))
-        return hits
-
-    def _verify(
-        self, item: int, hits: list[tuple], codes: np.ndarray, vocabulary: np.ndarray
-    ) -> tuple | None:
-        params = self.params
-        question, answer = (
-            self.items[part][item].values.to_numpy() for part in ("question", "answer")
-        )
-        item_words = len(question) + len(answer)
-        first_words, scores = zip(*hits)
-        margin = item_words + 2 * params.segment_words
-        around = slice(max(min(first_words) - margin, 0), max(first_words) + 2 * margin)
-        nearby = vocabulary[codes[around]]
-
-        is_copied = _copied(np.append(question, answer), nearby, params.run_words) | np.append(
-            _copied(question, nearby, params.run_words), _copied(answer, nearby, params.run_words)
-        )
-        in_question, in_all = is_copied[: len(question)].sum(), is_copied.sum()
-        enough = min(params.min_overlap * item_words, params.sure_words)
-        is_leak = (
-            in_question >= max(params.min_overlap * len(question), params.min_words)
-            or in_all >= max(enough, params.min_words)
-            or in_all == item_words >= len(codes) / 2
-        )
-        overlaps = in_question / max(len(question), 1), (in_all - in_question) / max(len(answer), 1)
-        return (self.items["item_id"][item].as_py(), max(scores), *overlaps) if is_leak else None
+        queries = np.append(passages, passages[passages > 0] - 1)
+        cursors = np.append(cursors, cursors[passages > 0])
+        threshold = self.params.min_score
+        while not (hits := index.search(queries, cursors, threshold)) and len(queries):
+            threshold /= 2
+        return max((score for _, _, score in hits), default=0.0)
 
 
 def split_answers(items: DataFrame) -> DataFrame:
@@ -229,10 +222,53 @@ def _segments(items: DataFrame, terms: Column, length: int) -> DataFrame:
     )
 
 
-def _copied(part: np.ndarray, nearby: np.ndarray, run_words: int) -> np.ndarray:
-    """Which of the part's words lie in a run that is also nearby. A shorter part is one run."""
+def _needed(question_words: int, item_words: int, params: LeakParams) -> tuple[float, float]:
+    """How many copied words make a leak: of the question, and of the whole item."""
+    in_all = min(params.min_overlap * item_words, params.sure_words)
+    return max(params.min_overlap * question_words, params.min_words), max(in_all, params.min_words)
+
+
+def _run_shares(question: np.ndarray, answer: np.ndarray, params: LeakParams) -> Counter:
+    """By ``(length, hash)``, shares of an item's runs that add up to 1 or more in any leak of it.
+
+    A part shorter than a run, such as the answer "yes", may be in most texts. It is taken as copied
+    instead of being indexed, unless such parts can make a leak by themselves.
+    """
+    whole = np.append(question, answer)
+    needed = max(min(*_needed(len(question), len(whole), params), len(whole)), 1)
+    short = [part for part in (question, answer) if 0 < len(part) < params.run_words]
+    if (short_words := sum(map(len, short))) < needed:
+        needed, short = needed - short_words, []
+    shares = Counter()
+    for part, length in [(whole, params.run_words), *((part, len(part)) for part in short)]:
+        for run in rolling_hashes(part.view(np.uint64), length).view(np.int64).tolist():
+            shares[length, run] += length / needed
+    return shares
+
+
+def _verify(
+    question: np.ndarray, answer: np.ndarray, terms: np.ndarray, params: LeakParams
+) -> tuple[float, float] | None:
+    """The copied shares of the question and of the answer, if the text's terms leak the item."""
+    item_words = len(question) + len(answer)
+    is_copied = _copied(np.append(question, answer), terms, params.run_words) | np.append(
+        _copied(question, terms, params.run_words), _copied(answer, terms, params.run_words)
+    )
+    in_question, in_all = is_copied[: len(question)].sum(), is_copied.sum()
+    needed_in_question, needed_in_all = _needed(len(question), item_words, params)
+    is_leak = (
+        in_question >= needed_in_question
+        or in_all >= needed_in_all
+        or in_all == item_words >= len(terms) / 2
+    )
+    overlaps = in_question / max(len(question), 1), (in_all - in_question) / max(len(answer), 1)
+    return overlaps if is_leak else None
+
+
+def _copied(part: np.ndarray, terms: np.ndarray, run_words: int) -> np.ndarray:
+    """Which of the part's words lie in a run that the text has too. A shorter part is one run."""
     run_words = min(run_words, len(part))
     if not run_words:
         return np.zeros(0, dtype=bool)
-    runs, nearby_runs = (rolling_hashes(side.view(np.uint64), run_words) for side in (part, nearby))
-    return np.convolve(np.isin(runs, nearby_runs), np.ones(run_words)) > 0
+    runs, text_runs = (rolling_hashes(side.view(np.uint64), run_words) for side in (part, terms))
+    return np.convolve(np.isin(runs, text_runs), np.ones(run_words)) > 0

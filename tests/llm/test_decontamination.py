@@ -1,6 +1,7 @@
 """Benchmark leaks, and the search behind them. The questions are made up for the tests."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -83,6 +84,54 @@ def test_leaks_are_found_anywhere_in_any_shard_and_nowhere_else(spark):
     assert [row.contaminated for row in rows] == list(map(bool, found))
 
 
+def plain_words(seed, count):
+    return re.findall(r"\w+", prose(seed, count))
+
+
+def plain_overlaps(question, answer, text):
+    """The overlaps of a leak by the default rule, worked out without an index; else None."""
+    whole, copied = question + answer, set()
+    for first, part in ((0, whole), (0, question), (len(question), answer)):
+        run = min(5, len(part))
+        for at in range(len(part) - run + 1):
+            if f" {' '.join(part[at : at + run])} " in f" {text} ":
+                copied.update(range(first + at, first + at + run))
+    asked = sum(at < len(question) for at in copied)
+    is_leak = (
+        asked >= max(len(question) / 2, 8)
+        or len(copied) >= max(min(len(whole) / 2, 50), 8)
+        or len(copied) == len(whole) >= len(text.split()) / 2
+    )
+    return (asked / len(question), (len(copied) - asked) / max(len(answer), 1)) if is_leak else None
+
+
+def test_every_excerpt_is_judged_as_it_would_be_without_an_index(spark):
+    sizes = [(24, 8), (8, 9), (9, 30), (14, 2), (3, 13), (4, 4), (2, 1), (3, 0), (20, 0)]
+    items = [(plain_words(at, q), plain_words(50 + at, a)) for at, (q, a) in enumerate(sizes)]
+    texts = []
+    for question, answer in items:
+        whole = question + answer
+        for start in range(len(whole)):
+            lead = ["pad"] * start
+            texts += [lead + whole[start : stop + 1] for stop in range(start, len(whole))]
+            pieces = [whole[at : at + 5] + ["pad"] * 200 for at in range(start, len(whole), 6)]
+            texts += [sum(pieces[::-1], []), pieces[0] + answer]
+        texts += [[*answer, "pad", *question], question + ["pad"] * 500 + answer]
+    texts = [" ".join(words) for words in texts]
+    expected = [
+        [(at, *found) for at, item in enumerate(items) if (found := plain_overlaps(*item, text))]
+        for text in texts
+    ]
+    assert {leak[0] for leaks in expected for leak in leaks} == set(range(len(items)))
+
+    rows = [(at, *map(" ".join, item)) for at, item in enumerate(items)]
+    checked = with_leaks(documents(spark, texts), spark.createDataFrame(rows, ITEM_SCHEMA))
+    found = [row.leaks for row in sorted(checked.collect())]
+    assert [[(leak.item_id, *leak[2:]) for leak in leaks] for leaks in found] == expected
+    scores = [leak.score for leaks in found for leak in leaks]
+    assert 0 < min(scores) < LeakParams().min_score and max(scores) == pytest.approx(1)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     nothing = spark.createDataFrame([], ITEM_SCHEMA)
     assert by_id(
