@@ -56,7 +56,7 @@ def with_secrets(docs: DataFrame, params: ScanParams = ScanParams()) -> DataFram
     Spans of different kinds may overlap, but a ``random`` span never just repeats another's value.
 
     A null or empty text has no spans, repeated rows stay repeated, and a column named ``secrets``
-    is replaced. The corpus is read twice, and only a histogram is shuffled.
+    is replaced. The corpus is read twice, and only each task's distinct long tokens are shuffled.
     """
     spans = _secret_spans(or_empty("text"), evidence_cutoffs(docs, params), params)
     return with_fields(docs, F.struct(spans.alias("secrets")))
@@ -75,11 +75,16 @@ def redact_secrets(
 
 
 def evidence_cutoffs(docs: DataFrame, params: ScanParams = ScanParams()) -> dict[str, int]:
-    """The least step of evidence that is a discovery, for each stratum that has one."""
+    """The least step of evidence that is a discovery, for each stratum that has one.
+
+    Each distinct token is one test, so copies of a text do not move the cut-offs for the others.
+    """
     tokens = F.regexp_extract_all("text", F.lit(_token_pattern(params)), 0)
     tests = (
         docs.select(F.explode(tokens).alias("value"), F.lit(0).alias("start"))
         .select(F.inline(_readings(F.struct("start", "value"), params)))
+        .select("value")
+        .distinct()
         .select(F.inline(F.array(_grade(F.col("value"), params))))
     )
     histograms = defaultdict(dict)

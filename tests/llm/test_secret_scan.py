@@ -111,6 +111,20 @@ def test_the_same_evidence_counts_for_less_among_more_ordinary_tokens():
     assert benjamini_hochberg({three_sigma: 5, 0: 10_000}, 0.01) is None
 
 
+def test_copies_of_an_ordinary_token_hide_no_keys(spark):
+    rng = random.Random(3)
+    # The keys and paths are made up for the test.
+    texts = [key(rng, "base62", 24) for _ in range(100)]
+    word = "getElementsByTagNameInOrder"
+    paths = [word, f"docs/{word}/index_of_all_the_other_pages"]
+    once, often = (
+        by_id(with_secrets(documents(spark, texts + paths * copies)), "secrets")[: len(texts)]
+        for copies in (1, 3000)
+    )
+    assert sum(map(bool, once)) >= 90
+    assert often == once
+
+
 def test_redaction_replaces_values_and_keeps_the_rest(spark):
     redacted = {
         None: None,
