@@ -26,6 +26,8 @@ MAX_LINK_SHARE = 0.6
 TITLE_REACH = 4
 TITLE_WEIGHT = 4
 
+PAGE_TAGS = ("body", "html")
+
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 FURNITURE_WORDS = frozenset(
@@ -81,8 +83,8 @@ def main_text(html: str, smoothing_lines: float = SMOOTHING_LINES) -> str:
     smoothed = gaussian_smoothing(ratios, smoothing_lines)
     is_dense = is_candidate & (np.maximum(smoothed, ratios) >= cluster_threshold(smoothed))
     titles = np.flatnonzero(is_candidate & [line.block.tag == "h1" for line in lines])
-    regions = _content_regions(lines, elements, is_dense * np.maximum(chars, 1), titles)
-    is_content = is_candidate & _covered(regions, len(lines))
+    mass = is_dense * np.maximum(chars, 1)
+    is_content = is_candidate & _in_article(lines, elements, mass, titles)
 
     first = is_content.argmax()
     is_content[titles[(first - TITLE_REACH <= titles) & (titles <= first)][-1:]] = True
@@ -153,10 +155,10 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", element.names))}
 
 
-def _content_regions(
+def _in_article(
     lines: list[Line], elements: list[Element], mass: np.ndarray, titles: np.ndarray
-) -> list[Element]:
-    """The region with the most dense text, widened to its article, and the regions like it.
+) -> np.ndarray:
+    """Which lines lie in the region with the most dense text, or in the rest of its article.
 
     Where the page marks a main part or a titled article that holds dense text, the choice is made
     within that.
@@ -181,8 +183,53 @@ def _content_regions(
         strengths[region] += mass[at] * (TITLE_WEIGHT if is_marked else 1)
 
     best = max(strengths, key=strengths.get)
+    if best.tag == "article":
+        return _covered([best], len(lines))
+
+    earlier_titles = titles[titles < best.stop]
+    title = earlier_titles[-1] if len(earlier_titles) else None
+    frame, branch, is_loose = _frame(best, title)
+    dense_regions = {regions[at] for at in body}
+    in_dense = np.array([_region(line.block) in dense_regions for line in lines])
+
+    # An article element beside the strongest region is a text of its own, such as a comment.
+    in_frame = _covered([frame], len(lines)) & [articles[line.block] is None for line in lines]
+    if is_loose:
+        # Such a frame also holds what precedes the title, and unmarked comments in later boxes.
+        in_frame[: branch.first if title is None else min(title, branch.first)] = False
+        later = [one for one in elements if one.parent is frame and one.first >= branch.stop]
+        boxes = [one for one in later if one.region is one and one.tag != "section"]
+        in_frame &= ~_covered(boxes, len(lines))
+    else:
+        in_dense |= [line.block.region is frame for line in lines]
+    in_sections = np.array([line.block.region.tag == "section" for line in lines])
+    in_parts = _covered(_parts(best, elements, strengths, titles), len(lines))
+    return in_parts | in_frame & (in_dense | in_sections)
+
+
+def _frame(best: Element, title: int | None) -> tuple[Element, Element, bool]:
+    """The element around the region's article, its child towards the region, and if it is loose.
+
+    The frame is the nearest element with the title, or the main part, but never a mere section. It
+    is loose, and may hold more than the article, if it is the page or just a section's parent.
+    """
+    path = [best]
+    while path[-1].tag not in ("main", *PAGE_TAGS):
+        path.append(path[-1].parent)
+    if title is None:
+        top = len(path) - 1 if path[-1].tag == "main" else 0
+    else:
+        top = next((at for at, one in enumerate(path) if one.first <= title), len(path) - 1)
+    outer = next(at for at in range(top, len(path)) if path[at].tag != "section")
+    return path[outer], path[max(outer - 1, 0)], outer > top or path[outer].tag in PAGE_TAGS
+
+
+def _parts(
+    best: Element, elements: list[Element], strengths: Counter[Element], titles: np.ndarray
+) -> list[Element]:
+    """The region and the regions like it."""
     has_title = ((best.first <= titles) & (titles < best.stop)).any()
-    if best.tag == "article" or (has_title and not best.names and best.tag != "section"):
+    if has_title and not best.names and best.tag != "section":
         return [best]
     # An article may be cut into sibling sections, or even into one container per paragraph.
     return [

@@ -32,6 +32,7 @@ LAYOUTS = {
         <div class="q7">{CHATTER}</div>""",
     "unmarked comments": f"""<div>{TITLE}{BODY}</div>
         <div>{"".join(f"<p>{paragraph(20 + n)}</p>" for n in range(5))}</div>""",
+    "comments after a section": f"<div><section>{TITLE}{BODY}</section><div>{CHATTER}</div></div>",
     "comments under a heading": f"<div>{TITLE}{BODY}<h3>4 Comments</h3>{CHATTER}</div>",
     "comments as articles": f"<div>{TITLE}{BODY}</div>{CHATTER.replace('div', 'article')}",
     "own header": f"""<div id="header"><h1>Site</h1></div>
@@ -54,6 +55,25 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{0}{1}<section>{2}</section><section>{3}</section></main>",
+        "<main>{0}<section>{1}<section>{2}</section></section><section>{3}</section></main>",
+        "<div><section>{0}{1}<section>{2}</section></section><section>{3}</section></div>",
+        "<div>{0}<div class=lead>{1}</div><div class=text>{2}</div><div class=end>{3}</div></div>",
+        "<main>{0}{1}<aside>{1}</aside><div>{2}</div>{3}<div id=comments>{2}</div></main>",
+        "{0}<main>{1}<section>{2}</section>{3}</main>",
+        "{0}{1}<section>{2}</section>{3}",
+    ],
+)
+def test_text_around_the_strongest_region_stays_and_unmarked_comments_go(layout):
+    groups = [[paragraph(30)], [paragraph(31 + n) for n in range(12)], [paragraph(50), "The end."]]
+    parts = ["".join(f"<p>{text}</p>" for text in group) for group in groups]
+    page = f"<body>{LINKS}{layout.format(TITLE, *parts)}<div>{CHATTER}</div>"
+    assert main_text(page).split("\n") == ["A title", *sum(groups, [])]
+
+
 def test_references_are_decoded_and_inline_markup_splits_nothing():
     page = "<article><p><b>Fish &amp;\n\t ch<i>ip</i>s<br>&lt;p&gt; &#233;<p><a href=x>So</a>?"
     assert main_text(page) == "Fish & chips\n<p> é\nSo?"
