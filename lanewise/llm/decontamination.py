@@ -13,18 +13,20 @@ import math
 import unicodedata
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import as_lists, bounds_of, code_points, map_texts
 from lanewise.llm.bm25 import ROUNDING, InvertedIndex, bm25_postings
-from lanewise.llm.columns import or_empty
+from lanewise.llm.columns import or_empty, text_digest
 from lanewise.llm.words import Words, hash_strings, rolling_hashes, split_words
-from lanewise.sources.scratch import materialize, scratch_scope
+from lanewise.sources.scratch import broadcast_if_small, keeps_only_result, materialize
 
 LEAK = pa.struct(
     {
@@ -38,6 +40,9 @@ LEAKS_TYPE = (
     "ARRAY<STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE>>"
 )
 
+# The working columns of stored hits: a text's digest and its leaks.
+_HITS = ("_leaking_text_digest", "_leaks_of_earlier_shards")
+
 # Where an item's answer begins, by the first of these that applies: after an "Answer:" label, after
 # the last question mark, or at the last sentence.
 QUESTION_ENDS = (r"\b(?:(?i:answer)|A)\s*:", r"\?", r"[.!]\s(?=\s*\S)")
@@ -71,13 +76,9 @@ class LeakParams:
 class ItemIndex:
     """Some of the benchmark's items, with the inverted index of their runs."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table, params: LeakParams) -> None:
+    def __init__(self, items: pa.Table, params: LeakParams) -> None:
         self.params = params
-        self.items = items.sort_by("item").combine_chunks()
-        self.postings = postings.sort_by("item").combine_chunks()
-        starts = self.postings["item"].to_numpy().searchsorted(self.items["item"].to_numpy())
-        self.posting_bounds = np.append(starts, len(postings))
-
+        self.items = items.combine_chunks()
         runs, entries, shares = [], [], []
         for item in range(len(items)):
             by_run = _run_shares(*self._parts(item), params)
@@ -114,8 +115,8 @@ class ItemIndex:
 
     def _score(self, item: int, terms: np.ndarray) -> float:
         """The best score of a passage against a segment of an item that the text leaks."""
-        postings = self.postings[self.posting_bounds[item] : self.posting_bounds[item + 1]]
-        index = InvertedIndex(*(postings[key].to_numpy() for key in ("term", "segment", "weight")))
+        postings = self.items["postings"][item].values
+        index = InvertedIndex(*(field.to_numpy() for field in postings.flatten()))
         cursors = index.first_cursors(terms)
         places = np.flatnonzero(cursors >= 0)
         passages, cursors = places // self.params.segment_words, cursors[places]
@@ -145,45 +146,31 @@ def with_leaks(docs: DataFrame, items: DataFrame, params: LeakParams = LeakParam
 
     Adds ``contaminated`` and ``leaks``, which lists by ``item_id`` each leaked item with its best
     passage's ``score``, ``question_overlap`` and ``answer_overlap``. Case, punctuation and spacing
-    are ignored. The documents are not shuffled.
+    are ignored. The documents are read once per shard of the benchmark. They are shuffled only if
+    there are several shards and their hits are too many to broadcast.
 
     Null and empty texts leak nothing, and nothing leaks a null or empty item. A missing answer has
     overlap 0. Repeated items count once, equal items under different ids are all listed, and
     repeated documents stay repeated. Columns of the added names are replaced.
     """
-    leaks = _leaks(items, params)
-    return docs.withColumns({"contaminated": F.size(leaks) > 0, "leaks": leaks})
+    searched, leaks = _search(docs, items, params)
+    return searched.withColumns({"contaminated": F.size(leaks) > 0, "leaks": leaks}).drop(*_HITS)
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, params: LeakParams = LeakParams()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``with_leaks`` finds nothing."""
-    return docs.filter(F.size(_leaks(items, params)) == 0)
+    searched, leaks = _search(docs, items, params)
+    return searched.filter(F.size(leaks) == 0).drop(*_HITS)
 
 
-def index_items(items: DataFrame, params: LeakParams = LeakParams()) -> list[ItemIndex]:
-    """Index the items in shards of bounded size. Term weights are those of the whole benchmark."""
-    parts = [
-        map_texts(name, _term_lists, "array<bigint>").alias(name) for name in ("question", "answer")
-    ]
-    with scratch_scope():
-        items = materialize(
-            items.select(F.col("item_id").cast("long"), *parts)
-            .distinct()
-            .withColumn("item", F.monotonically_increasing_id())
-        )
-        terms = F.concat("question", "answer")
-        postings = materialize(bm25_postings(_segments(items, terms, params.segment_words)))
-        postings = postings.select("term", "entry.*", "weight")
-        shards = math.ceil((items.agg(F.sum(F.size(terms))).first()[0] or 1) / params.shard_words)
-        shard = F.pmod(F.xxhash64("item"), shards)
-        return [
-            ItemIndex(
-                *(rows.filter(shard == number).toArrow() for rows in (items, postings)), params
-            )
-            for number in range(shards)
-        ]
+def item_shards(items: DataFrame, params: LeakParams = LeakParams()) -> list[DataFrame]:
+    """The items in stored shards of bounded size. Term weights are those of the whole benchmark."""
+    stored = _with_postings(items, params)
+    words = stored.agg(F.sum(F.size("question") + F.size("answer"))).first()[0]
+    shards = math.ceil((words or 1) / params.shard_words)
+    return [stored.filter(F.pmod(F.xxhash64("item"), shards) == number) for number in range(shards)]
 
 
 def split_terms(texts: pa.Array) -> Words:
@@ -200,9 +187,67 @@ def split_terms(texts: pa.Array) -> Words:
     )
 
 
-def _leaks(items: DataFrame, params: LeakParams) -> Column:
-    by_shard = [map_texts("text", index.leaks, LEAKS_TYPE) for index in index_items(items, params)]
-    return F.sort_array(F.concat(*by_shard))
+def _search(docs: DataFrame, items: DataFrame, params: LeakParams) -> tuple[DataFrame, Column]:
+    """The documents with the hits of all shards but one, and the expression for all their leaks.
+
+    Each of those shards has a pass of its own, which stores its hits and then releases the shard.
+    The last is searched as the result is read, so no task ever needs more than one.
+    """
+    context = docs.sparkSession.sparkContext
+    *earlier, last = item_shards(items, params)
+    hits = _hits(docs, earlier, params) if earlier else None
+    leaks = _leaks(context.broadcast(last.toArrow()), params)
+    if hits is not None:
+        digest, found = map(F.col, _HITS)
+        docs = docs.join(broadcast_if_small(hits), text_digest("text") == digest, "left")
+        leaks = F.concat(leaks, F.coalesce(found, F.array()))
+    return docs, F.sort_array(leaks)
+
+
+@keeps_only_result
+def _hits(docs: DataFrame, shards: list[DataFrame], params: LeakParams) -> DataFrame:
+    """The digest of each distinct text that leaks an item of these shards, with those leaks."""
+    digest, found = _HITS
+    passes = []
+    for shard in shards:
+        shared = docs.sparkSession.sparkContext.broadcast(shard.toArrow())
+        try:
+            # Unlike a filter on rows, this leaves out clean texts without searching any twice.
+            leaks = F.filter(F.array(_leaks(shared, params)), lambda some: F.size(some) > 0)
+            hits = docs.select(text_digest("text").alias(digest), F.explode(leaks).alias(found))
+            passes.append(materialize(hits.dropDuplicates([digest])))
+        finally:
+            shared.destroy()
+    merged = reduce(DataFrame.union, passes).groupBy(digest)
+    return merged.agg(F.flatten(F.collect_list(found)).alias(found))
+
+
+def _leaks(shard: Broadcast, params: LeakParams) -> Column:
+    """What ``text`` leaks of a shard's items. Each task builds the shard's index once."""
+    built = []
+
+    def search(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.append(ItemIndex(shard.value, params))
+        return built[0].leaks(texts)
+
+    return map_texts("text", search, LEAKS_TYPE)
+
+
+@keeps_only_result
+def _with_postings(items: DataFrame, params: LeakParams) -> DataFrame:
+    """The distinct items that have terms, with their ``postings (term, segment, weight)``."""
+    parts = [
+        map_texts(name, _term_lists, "array<bigint>").alias(name) for name in ("question", "answer")
+    ]
+    items = materialize(
+        items.select(F.col("item_id").cast("long"), *parts)
+        .distinct()
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    postings = bm25_postings(_segments(items, F.concat("question", "answer"), params.segment_words))
+    listed = F.collect_list(F.struct("term", "entry.segment", "weight")).alias("postings")
+    return items.join(postings.groupBy("entry.item").agg(listed), "item")
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:

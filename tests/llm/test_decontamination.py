@@ -132,6 +132,23 @@ def test_every_excerpt_is_judged_as_it_would_be_without_an_index(spark):
     assert 0 < min(scores) < LeakParams().min_score and max(scores) == pytest.approx(1)
 
 
+def test_shards_are_searched_one_at_a_time_and_their_hits_are_merged(spark):
+    questions = [prose(seed, 30) for seed in range(12)]
+    items = spark.createDataFrame([(*item, None) for item in enumerate(questions)], ITEM_SCHEMA)
+    texts = [*questions, " ".join(questions), "clean", None] * 2
+    docs, small = documents(spark, texts, [7] * len(texts)), LeakParams(shard_words=100)
+    whole, sharded = with_leaks(docs, items), with_leaks(docs, items, small)
+
+    def searches(checked):
+        return checked._jdf.queryExecution().simpleString().count("over_slices(")
+
+    assert searches(sharded) == searches(whole) > 0
+    assert sharded.dtypes == whole.dtypes
+    assert sorted(map(str, sharded.collect())) == sorted(map(str, whole.collect()))
+    kept = drop_contaminated(docs, items, small).collect()
+    assert sorted(kept, key=str) == [(7, "clean")] * 2 + [(7, None)] * 2
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     nothing = spark.createDataFrame([], ITEM_SCHEMA)
     assert by_id(
