@@ -75,6 +75,33 @@ def slide_tails(samples: pa.RecordBatch, slide_s: int, keep: int) -> pa.RecordBa
     return last.append_column("reports", pa.array(reports)).append_column("tail", tails)
 
 
+def runs(reports: pa.RecordBatch, keys: Sequence[str], max_gap: int) -> pa.RecordBatch:
+    """One row per run of a key's reports without a gap of more than ``max_gap`` in ``tick``.
+
+    The row has the run's last time, its furthest place at that time, and its totals.
+    """
+    group = _codes([reports[name] for name in keys])
+    order = np.lexsort((reports["lane"], reports["dist"], reports["unix_time"], group))
+    tick, time, dist, is_exit = (
+        np.asarray(reports[name])[order] for name in ("tick", "unix_time", "dist", "is_exit")
+    )
+    breaks = np.flatnonzero((np.diff(group[order]) > 0) | (np.diff(tick) > max_gap))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(order) - 1)
+
+    exit_time = np.maximum.reduceat(np.where(is_exit, time, -np.inf), first)
+    totals = {
+        "first_time": time[first],
+        "ticks": tick[last] - tick[first],
+        "reports": last - first + 1,
+        "min_dist": np.minimum.reduceat(dist, first),
+        "max_dist": np.maximum.reduceat(dist, first),
+        "has_exit": np.isfinite(exit_time),
+        "ends_in_exit": exit_time == time[last],
+    }
+    ends = reports.select([*keys, "unix_time", "dist", "lane"]).take(order[last])
+    return pa.record_batch([*ends.columns, *totals.values()], names=[*ends.schema.names, *totals])
+
+
 def greatest_per_key(rows: pa.RecordBatch) -> pa.RecordBatch:
     """For each value of the first column, the row that is greatest in the others."""
     names = rows.schema.names

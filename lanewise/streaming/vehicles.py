@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanewise.config import JobConfig
-from lanewise.functions.road import is_exit_notice
 from lanewise.operators import presence, tracks
 from lanewise.operators.ordering import greatest_rows
 from lanewise.rules import SILENCE_S, VEHICLE
@@ -32,12 +31,12 @@ def keep_latest_positions(positions: DataFrame, config: JobConfig) -> StreamJob:
 def append_sessions(positions: DataFrame, config: JobConfig) -> StreamJob:
     """Append each stay of a vehicle on a highway once it has been silent beyond the limit."""
     rows = _by_session(positions, config).agg(
-        F.min("unix_time").alias("start_time"),
+        F.min("first_time").alias("start_time"),
         F.max("unix_time").alias("end_time"),
-        F.count("*").alias("reports"),
-        F.min("dist").alias("min_dist"),
-        F.max("dist").alias("max_dist"),
-        F.max(is_exit_notice()).alias("exited"),
+        F.sum("reports").alias("reports"),
+        F.min("min_dist").alias("min_dist"),
+        F.max("max_dist").alias("max_dist"),
+        F.max("has_exit").alias("exited"),
     )
     rows = rows.select("highway", "plate", *rows.drop(*VEHICLE, "session_window").columns)
     return append_to_table(rows, job_folder(rows.sparkSession, config, "sessions"), config)

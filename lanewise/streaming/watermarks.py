@@ -5,8 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from lanewise.functions import kernels
+from lanewise.functions.road import is_exit_notice
+from lanewise.operators.motion import SAMPLES_PER_CHUNK
+from lanewise.rules import EXITED, ON_ROAD
+
 CLOCK = "clock"
 
+_TICKS_PER_S = 10**9
+_RUN_TOTALS = (
+    "first_time double, ticks bigint, reports bigint, min_dist int, max_dist int, "
+    "has_exit boolean, ends_in_exit boolean"
+)
+
 
 def with_window_clock(rows: DataFrame, lateness_s: float) -> DataFrame:
     """Add a clock for time windows. It is cut to microseconds, so no row changes its window."""
@@ -23,22 +34,48 @@ def with_gap_clock(rows: DataFrame, lateness_s: float, name: str = CLOCK) -> Dat
     return _watermarked(rows, name, micros, lateness_s)
 
 
-def by_session(rows: DataFrame, keys: Sequence[str], gap_s: int, lateness_s: float) -> GroupedData:
-    """Group each key's rows into runs without a gap of more than ``gap_s``.
+def by_session(
+    reports: DataFrame, keys: Sequence[str], gap_s: int, lateness_s: float
+) -> GroupedData:
+    """Group each key's reports into sessions without a gap of more than ``gap_s``.
+
+    Spark hashes and sorts all rows of a task before it merges any session, so each bounded chunk of
+    reports first shrinks to its unbroken runs, and those are the rows of the groups. A run reads
+    like its last report, and also has ``first_time``, ``reports``, ``min_dist``, ``max_dist`` and
+    ``has_exit``.
 
     Sender times are finer than a timestamp's microseconds, so the sessions are formed on a clock
     that runs a thousand times as fast. The watermark still moves by whole milliseconds of sender
     time.
     """
-    time = F.col("unix_time")
-    seconds = F.floor(time)
-    ticks = (seconds + 1) * 10**9 + F.floor((time - seconds) * 1e9)
-    millis = F.floor(F.rint(time * 1e6) / 1000) + 1000
-    timed = _watermarked(rows, CLOCK, millis * 10**6, lateness_s * 1000)
+    gap = gap_s * _TICKS_PER_S
+    runs = _runs(reports, keys, gap)
+    millis = F.floor(F.rint(F.col("unix_time") * 1e6) / 1000) + 1000
+    timed = _watermarked(runs, CLOCK, millis * 10**6, lateness_s * 1000)
+    start = F.timestamp_micros(_tick(F.col("first_time")))
     # The column's metadata is what marks it as the one that the watermark applies to.
-    exact = F.timestamp_micros(ticks).alias(CLOCK, metadata=timed.schema[CLOCK].metadata)
-    session = F.session_window(CLOCK, f"{gap_s * 1000} seconds")
-    return timed.select(*rows.columns, exact).groupBy(*keys, session)
+    exact = start.alias(CLOCK, metadata=timed.schema[CLOCK].metadata)
+    reach = F.make_interval(secs=(F.col("ticks") + gap).cast("decimal(18, 0)") / 10**6)
+    return timed.select(*runs.columns, exact).groupBy(*keys, F.session_window(CLOCK, reach))
+
+
+def _runs(reports: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Each chunk's runs. A run is an exit notice if one of its latest reports is."""
+    kept = [*keys, "unix_time", "dist", "lane"]
+    marks = [_tick(F.col("unix_time")).alias("tick"), is_exit_notice().alias("is_exit")]
+    runs = reports.select(*kept, *marks).mapInArrow(
+        lambda batches: (
+            kernels.runs(chunk, keys, gap) for chunk in kernels.chunks(batches, SAMPLES_PER_CHUNK)
+        ),
+        f"{reports.select(*kept).schema.toDDL()}, {_RUN_TOTALS}",
+    )
+    in_lane = F.when(F.col("ends_in_exit"), EXITED).otherwise(ON_ROAD)
+    return runs.withColumn("in_lane", in_lane).drop("ends_in_exit")
+
+
+def _tick(time: Column) -> Column:
+    seconds = F.floor(time)
+    return (seconds + 1) * _TICKS_PER_S + F.floor((time - seconds) * _TICKS_PER_S)
 
 
 def _watermarked(rows: DataFrame, name: str, micros: Column, lateness_s: float) -> DataFrame:

@@ -42,6 +42,25 @@ def test_slide_tails_hold_the_count_and_the_last_samples_of_each_slide(rows):
     assert sorted(tuple(row.values()) for row in found) == expected
 
 
+@generated
+@given(st.lists(st.tuples(st.sampled_from("ab"), small, small, small, st.booleans()), min_size=1))
+def test_runs_break_at_each_long_gap_and_sum_up_their_reports(rows):
+    groups = []
+    for row in sorted(rows):
+        if not groups or row[0] != groups[-1][-1][0] or row[1] - groups[-1][-1][1] > 2:
+            groups.append([])
+        groups[-1].append(row)
+
+    def summed_up(group):
+        _, times, dists, _, exits = zip(*group)
+        totals = (times[0], times[-1] - times[0], len(group), min(dists), max(dists), any(exits))
+        return (*group[-1][:4], *totals, (times[-1], True) in zip(times, exits))
+
+    names = ("plate", "unix_time", "dist", "lane", "is_exit", "tick")
+    found = kernels.runs(batch_of([(*row, row[1]) for row in rows], *names), ["plate"], 2)
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == list(map(summed_up, groups))
+
+
 @generated
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 20)), min_size=1))
 def test_local_roots_point_at_the_least_rank_of_each_component(edges):
