@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.catalog import JOBS
+from lanewise.operators.presence import OUTAGE_S
 from lanewise.rules import SILENCE_S, VEHICLE
 from lanewise.session import temporary_settings
 from lanewise.streaming import watermarks
@@ -57,3 +58,17 @@ def test_a_stay_goes_on_after_a_stop_from_the_end_of_its_run(spark, tmp_path, co
     assert run(*(position("car", at, at) for at in range(0, 201, 20))) == []
     later = [position("car", 190, 300, in_lane="False"), position("car", 240, 240)]
     assert run(*later, position("clock", 310, 0)) == [("A1", "car", T0, T0 + 240, 13, 0, 300, True)]
+
+
+def test_a_task_holds_one_row_per_spell_of_a_busy_highway(frame):
+    times = [start + 2 * cycle for start in (0, 100) for cycle in range(20)]
+    reports = frame([position(f"car{n}", at, 0) for at in times for n in range(50)]).coalesce(1)
+    spells = watermarks.by_session(reports, ["highway"], OUTAGE_S, 30)
+    held = spells.agg(F.max("unix_time") - T0, F.count("*")).drop("session_window")
+    assert sorted(held.collect()) == [("A1", 38, 1), ("A1", 138, 1)]
+
+
+def test_a_gap_that_another_chunk_fills_is_no_outage(spark, tiny_chunks, jumbled):
+    expected = sql_rows(jumbled, STATEMENTS["stream_feed_outages"])
+    assert {row["after_exit"] for row in expected} == {True, False}
+    assert_same_rows(JOBS["stream_feed_outages"](spark, jumbled), expected)
