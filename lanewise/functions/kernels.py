@@ -98,10 +98,54 @@ def runs(reports: pa.RecordBatch, keys: Sequence[str], max_gap: int) -> pa.Recor
         "has_exit": np.isfinite(exit_time),
         "ends_in_exit": exit_time == time[last],
     }
-    ends = reports.select([*keys, "unix_time", "dist", "lane"]).take(order[last])
+    ends = reports.drop_columns(["tick", "is_exit"]).take(order[last])
     return pa.record_batch([*ends.columns, *totals.values()], names=[*ends.schema.names, *totals])
 
 
+def joined_runs(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], max_gap: int, max_held: int
+) -> Iterator[pa.RecordBatch]:
+    """Join each key's runs that overlap or are at most ``max_gap`` apart, across the batches.
+
+    The rows are those of ``runs``, with the ``last_tick`` of each. Once ``max_held`` runs stay
+    apart, they are passed on as they are and joining starts afresh.
+    """
+    held = []
+    for batch in batches:
+        held = [_join_runs(pa.concat_batches([*held, batch]), keys, max_gap)]
+        if held[0].num_rows >= max_held:
+            yield held.pop()
+    yield from held
+
+
+def _join_runs(parts: pa.RecordBatch, keys: Sequence[str], max_gap: int) -> pa.RecordBatch:
+    group = _codes([parts[name] for name in keys])
+    order = np.lexsort((parts["lane"], parts["dist"], parts["unix_time"], group))
+
+    def by_end(name: str) -> np.ndarray:
+        return np.asarray(parts[name])[order]
+
+    # With starts and ends sorted separately, every gap lies between an end and the next start.
+    starts = np.subtract(parts["last_tick"], parts["ticks"])
+    starts, ends = starts[np.lexsort((starts, group))], by_end("last_tick")
+    breaks = np.flatnonzero((np.diff(group[order]) > 0) | (starts[1:] - ends[:-1] > max_gap))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(order) - 1)
+
+    time = by_end("unix_time")
+    exit_time = np.maximum.reduceat(np.where(by_end("ends_in_exit"), time, -np.inf), first)
+    totals = {
+        "first_time": np.minimum.reduceat(by_end("first_time"), first),
+        "ticks": ends[last] - starts[first],
+        "reports": np.add.reduceat(by_end("reports"), first),
+        "min_dist": np.minimum.reduceat(by_end("min_dist"), first),
+        "max_dist": np.maximum.reduceat(by_end("max_dist"), first),
+        "has_exit": np.logical_or.reduceat(by_end("has_exit"), first),
+        "ends_in_exit": exit_time == time[last],
+    }
+    latest = parts.drop_columns(list(totals)).take(order[last])
+    return pa.record_batch([*latest.columns, *totals.values()], schema=parts.schema)
+
+
 def greatest_per_key(rows: pa.RecordBatch) -> pa.RecordBatch:
     """For each value of the first column, the row that is greatest in the others."""
     names = rows.schema.names

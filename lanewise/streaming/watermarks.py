@@ -1,17 +1,22 @@
 """Watermarked event-time columns for rows with a usable ``unix_time``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lanewise.functions import kernels
+from lanewise.functions.clock import bucket
 from lanewise.functions.road import is_exit_notice
 from lanewise.operators.motion import SAMPLES_PER_CHUNK
-from lanewise.rules import EXITED, ON_ROAD
+from lanewise.rules import EXITED, HOUR_S, ON_ROAD
 
 CLOCK = "clock"
 
+# A task that holds this many separate runs passes them on, and Spark's session window joins them.
+MAX_HELD_RUNS = 1_000_000
+
 _TICKS_PER_S = 10**9
 _RUN_TOTALS = (
     "first_time double, ticks bigint, reports bigint, min_dist int, max_dist int, "
@@ -39,10 +44,9 @@ def by_session(
 ) -> GroupedData:
     """Group each key's reports into sessions without a gap of more than ``gap_s``.
 
-    Spark hashes and sorts all rows of a task before it merges any session, so each bounded chunk of
-    reports first shrinks to its unbroken runs, and those are the rows of the groups. A run reads
-    like its last report, and also has ``first_time``, ``reports``, ``min_dist``, ``max_dist`` and
-    ``has_exit``.
+    Spark hashes and sorts all rows of a task before it merges any session, so the reports first
+    shrink to their unbroken runs, and those are the rows of the groups. A run reads like its last
+    report, and also has ``first_time``, ``reports``, ``min_dist``, ``max_dist`` and ``has_exit``.
 
     Sender times are finer than a timestamp's microseconds, so the sessions are formed on a clock
     that runs a thousand times as fast. The watermark still moves by whole milliseconds of sender
@@ -60,14 +64,29 @@ def by_session(
 
 
 def _runs(reports: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Each chunk's runs. A run is an exit notice if one of its latest reports is."""
-    kept = [*keys, "unix_time", "dist", "lane"]
-    marks = [_tick(F.col("unix_time")).alias("tick"), is_exit_notice().alias("is_exit")]
-    runs = reports.select(*kept, *marks).mapInArrow(
-        lambda batches: (
-            kernels.runs(chunk, keys, gap) for chunk in kernels.chunks(batches, SAMPLES_PER_CHUNK)
-        ),
-        f"{reports.select(*kept).schema.toDDL()}, {_RUN_TOTALS}",
+    """Each key's runs. A run is an exit notice if one of its latest reports is.
+
+    Reports may come in any order, so a reading task may see only scraps of a run. The scraps are
+    gathered by key and hour, which spreads a busy key over tasks, and are joined again there.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = kernels.chunks(batches, SAMPLES_PER_CHUNK)
+        return kernels.joined_runs(chunks, keys, gap, MAX_HELD_RUNS)
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = kernels.chunks(batches, SAMPLES_PER_CHUNK)
+        return join(kernels.runs(chunk, keys, gap) for chunk in chunks)
+
+    tick = _tick(F.col("unix_time"))
+    kept = [*keys, "unix_time", "dist", "lane", tick.alias("last_tick")]
+    marks = [tick.alias("tick"), is_exit_notice().alias("is_exit")]
+    schema = f"{reports.select(*kept).schema.toDDL()}, {_RUN_TOTALS}"
+    runs = (
+        reports.select(*kept, *marks)
+        .mapInArrow(shrink, schema)
+        .repartition(*keys, bucket(F.col("first_time"), HOUR_S))
+        .mapInArrow(join, schema)
     )
     in_lane = F.when(F.col("ends_in_exit"), EXITED).otherwise(ON_ROAD)
     return runs.withColumn("in_lane", in_lane).drop("ends_in_exit")

@@ -81,3 +81,24 @@ def test_flow_speed_weighs_every_vehicle_at_or_ahead(rows):
     expected = [flow_speed(road, dist) for road, dist, *_, is_own in sorted(rows) if is_own]
     found = kernels.with_flow_speed(loads, ["road"])["flow_speed"]
     assert found.to_pylist() == pytest.approx(expected)
+
+
+@generated
+@given(
+    st.lists(
+        st.tuples(st.sampled_from("ab"), st.integers(0, 20), small, small, st.booleans()),
+        min_size=1,
+    ),
+    st.integers(1, 8),
+    st.integers(1, 8),
+)
+def test_joined_runs_equal_the_runs_of_all_reports_at_once(rows, batch_rows, max_held):
+    names = ("plate", "unix_time", "dist", "lane", "is_exit", "tick", "last_tick")
+    reports = batch_of([(*row, row[1], row[1]) for row in rows], *names)
+    scraps = [kernels.runs(part, ["plate"], 2) for part in pa.table(reports).to_batches(batch_rows)]
+
+    passed_on = list(kernels.joined_runs(scraps, ["plate"], 2, max_held))
+    assert all(batch.num_rows < max_held + batch_rows for batch in passed_on)
+    (joined,) = kernels.joined_runs(passed_on, ["plate"], 2, len(rows) + 1)
+    order = [("plate", "ascending"), ("unix_time", "ascending")]
+    assert joined.sort_by(order) == kernels.runs(reports, ["plate"], 2).sort_by(order)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.catalog import JOBS
 from lanewise.operators.presence import OUTAGE_S
-from lanewise.rules import SILENCE_S, VEHICLE
+from lanewise.rules import HOUR_S, SILENCE_S, VEHICLE
 from lanewise.session import temporary_settings
 from lanewise.streaming import watermarks
 from tests.comparison import assert_same_rows, sql_rows
@@ -72,3 +72,37 @@ def test_a_gap_that_another_chunk_fills_is_no_outage(spark, tiny_chunks, jumbled
     expected = sql_rows(jumbled, STATEMENTS["stream_feed_outages"])
     assert {row["after_exit"] for row in expected} == {True, False}
     assert_same_rows(JOBS["stream_feed_outages"](spark, jumbled), expected)
+
+
+@pytest.mark.parametrize(("keys", "gap_s"), [(["highway"], OUTAGE_S), (VEHICLE, SILENCE_S)])
+def test_scattered_reports_reach_a_session_as_one_row(frame, tiny_chunks, keys, gap_s):
+    times = [start + 2 * cycle for start in (0, 1200) for cycle in range(500)]
+    random.Random(1).shuffle(times)
+    reports = frame([position("car", at, 0) for at in times]).repartition(4)
+    sessions = watermarks.by_session(reports, keys, gap_s, 30)
+    held = sessions.agg(F.max("unix_time") - T0, F.sum("reports"), F.count("*"))
+    assert sorted(held.drop(*keys, "session_window").collect()) == [(998, 500, 1), (2198, 500, 1)]
+
+
+def test_a_scattered_spell_is_gathered_by_the_hour_and_stays_whole(spark, frame, tiny_chunks):
+    times = list(range(0, 3 * HOUR_S, OUTAGE_S))
+    random.Random(1).shuffle(times)
+    reports = frame([position("car", at, 0) for at in times]).repartition(4)
+    spells = watermarks.by_session(reports, ["highway"], OUTAGE_S, 30)
+    held = spells.agg(F.sum("reports"), F.count("*")).drop("highway", "session_window")
+    # As in a stream with state, small partitions are not combined.
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        ((total, rows),) = held.collect()
+    assert total == len(times)
+    # Neighbouring hours that happen to meet in one task become one row.
+    assert 1 < rows <= 3
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_feed_outages", "stream_trip_sessions", "stream_silent_vehicles"]
+)
+def test_runs_that_a_full_task_passes_on_are_not_lost(
+    spark, monkeypatch, tiny_chunks, jumbled, name
+):
+    monkeypatch.setattr(watermarks, "MAX_HELD_RUNS", 3)
+    assert_same_rows(JOBS[name](spark, jumbled), sql_rows(jumbled, STATEMENTS[name]))
