aggregations_repair: stop rereading reports and windows

Symptom: aggregations_repair read 28.1 million rows for a table of 4.2 million reports and shuffled 911 MB.
Evidence: It scanned positions five times, once only for the latest time, passed over all windows six times, and sent whole tables into joins that concern only the missed windows.
Fix: Work each result out once and reuse it: arrival batches give the latest time and rule out punctual reports, missed windows are marked as they are summed up and fetch their reports by slide, and a new table is written in one pass.
Effect: at 1 GB of input CPU 966 -> 786 s, shuffle 4.89 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.06 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 4102 -> 3166 s, shuffle 53.51 -> 30.45 GB, spill 0.00 -> 0.00 GB, read 24.03 -> 18.87 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1056 -> 889 s, shuffle 6.71 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.55 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 260 -> 268 MB.

@@ -1,12 +1,13 @@
 """Bringing stored windows up to date with the reports that came after they had closed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.config import MotionParams
-from lanewise.functions.clock import window_starts
+from lanewise.functions.clock import floor_to, window_starts
 from lanewise.operators import motion, quality
-from lanewise.operators.motion import VEHICLE_WINDOW
+from lanewise.operators.motion import SAMPLE, VEHICLE_WINDOW
+from lanewise.rules import VEHICLE
 from lanewise.sources.files import Location
 from lanewise.sources.scratch import materialize, scratch_scope
 from lanewise.sources.snapshots import HourlyTable, store_as
@@ -24,29 +25,58 @@ def repair_aggregations(
     of arrival alone, so a run that is stopped at any point and repeated ends the same.
     """
     with scratch_scope():
-        now = reports.agg(F.max("unix_time")).scalar()
-        is_closed = F.col("window_start_s") + params.window_s + lateness_s <= now
-        complete = materialize(motion.motion_of_reports(reports, params).filter(is_closed))
-        misses = materialize(_misses(reports, lateness_s, params))
+        batches = materialize(quality.arrival_batches(reports))
+        now, lead_s = batches.agg(F.max("newest"), _clock_lead()).first()
+        delayed = reports.filter(_may_be_late(lateness_s, lead_s))
+        misses = materialize(_misses(delayed, batches, lateness_s, params))
         missed = materialize(misses.groupBy(*VEHICLE_WINDOW).agg(F.count("*").alias("missed")))
         incomplete = materialize(_without_misses(reports, missed, misses, params))
 
-        table = HourlyTable(folder / "aggregations", complete.schema.toDDL())
-        if not table.exists():
-            unaffected = complete.join(missed, list(VEHICLE_WINDOW), "left_anti")
+        is_closed = F.col("window_start_s") + params.window_s + lateness_s <= now
+        closed = motion.motion_of_reports(reports, params).filter(is_closed)
+        # The windows are still partitioned by their key here, so this join does not shuffle them.
+        complete = materialize(closed.join(missed, list(VEHICLE_WINDOW), "left"))
+        affected = materialize(complete.filter(F.col("missed").isNotNull()))
+
+        table = HourlyTable(folder / "aggregations", complete.drop("missed").schema.toDDL())
+        if table.exists():
+            # Reports are only ever added, so a window with the right number of them is right.
+            wrong = complete.join(table.read(), [*VEHICLE_WINDOW, "reports"], "left_anti")
+            repairs = materialize(wrong)
+        else:
+            unaffected = complete.filter(F.col("missed").isNull()).drop("missed")
             table.upsert(unaffected.unionByName(incomplete), VEHICLE_WINDOW)
+            repairs = affected
 
-        log = store_as(_log_entries(missed, incomplete, complete), folder / "log")
-        # Reports are only ever added, so a window with the right number of them is right.
-        repairs = complete.join(table.read(), [*VEHICLE_WINDOW, "reports"], "left_anti")
-        table.upsert(materialize(repairs), VEHICLE_WINDOW)
+        log = store_as(_log_entries(incomplete, affected), folder / "log")
+        table.upsert(repairs.drop("missed"), VEHICLE_WINDOW)
     return log
 
 
-def _misses(reports: DataFrame, lateness_s: float, params: MotionParams) -> DataFrame:
+def _clock_lead() -> Column:
+    """The most seconds by which any batch's newest event time is ahead of its arrival.
+
+    Reports without a time of arrival count as a batch just before the first.
+    """
+    batch_s, newest = F.col("batch_s"), F.col("newest")
+    undated = F.max(F.when(batch_s.isNull(), newest)) - (F.min(batch_s) - 1)
+    return F.greatest(F.max(newest - batch_s), undated)
+
+
+def _may_be_late(lateness_s: float, lead_s: float | None) -> Column:
+    """True of every late report, and false of most others, given the :func:`_clock_lead`.
+
+    A watermark comes from earlier batches, which leaves a second to spare for rounding errors.
+    """
+    return F.col("unix_time") < F.unix_seconds("stored_at") + lead_s - lateness_s
+
+
+def _misses(
+    reports: DataFrame, batches: DataFrame, lateness_s: float, params: MotionParams
+) -> DataFrame:
     """A row for each report and window that had closed when the report arrived."""
     return (
-        _in_windows(quality.late_reports(reports, lateness_s, params), params)
+        _in_windows(quality.late_reports(reports, lateness_s, params, batches), params)
         .filter(F.col("window_start_s") + params.window_s <= F.col("watermark_s"))
         .select(*VEHICLE_WINDOW, "object_id")
     )
@@ -55,24 +85,31 @@ def _misses(reports: DataFrame, lateness_s: float, params: MotionParams) -> Data
 def _without_misses(
     reports: DataFrame, missed: DataFrame, misses: DataFrame, params: MotionParams
 ) -> DataFrame:
-    """The motion rows of the ``missed`` windows from the reports that came in time."""
+    """The motion rows of the ``missed`` windows from the reports that came in time.
+
+    Reports meet their windows by slide, so each is shuffled once however many windows hold it.
+    """
+    start = F.col("window_start_s")
+    slide_starts = F.sequence(start, start + params.window_s - 1, F.lit(params.slide_s))
+    slides = missed.withColumn("slide_start_s", F.explode(slide_starts))
     samples = materialize(
-        _in_windows(reports, params)
-        .join(missed, list(VEHICLE_WINDOW), "left_semi")
+        reports.withColumn("slide_start_s", floor_to(F.col("unix_time"), params.slide_s))
+        .join(slides, [*VEHICLE, "slide_start_s"])
         .join(misses, misses.columns, "left_anti")
+        .select(*VEHICLE_WINDOW, *SAMPLE)
     )
     return motion.motion(samples, params)
 
 
-def _log_entries(missed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def _log_entries(before: DataFrame, after: DataFrame) -> DataFrame:
     old = [f"old_{name}" for name in LOGGED]
     replaced = before.select(*VEHICLE_WINDOW, F.lit("replaced"), *LOGGED).toDF(
         *VEHICLE_WINDOW, "repair_type", *old
     )
     return (
-        missed.join(replaced, list(VEHICLE_WINDOW), "left")
+        after.join(replaced, list(VEHICLE_WINDOW), "left")
         .fillna({"repair_type": "inserted"})
-        .join(after.select(*VEHICLE_WINDOW, *LOGGED), list(VEHICLE_WINDOW))
+        .select(*VEHICLE_WINDOW, "missed", "repair_type", *old, *LOGGED)
     )
 
 

@@ -42,17 +42,28 @@ def audit(positions: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def arrival_batches(reports: DataFrame) -> DataFrame:
+    """Each second of arrival, ``batch_s``, with the ``newest`` event time that came in it."""
+    return _in_batches(reports).groupBy("batch_s").agg(F.max("unix_time").alias("newest"))
+
+
 def late_reports(
-    reports: DataFrame, lateness_s: float, params: MotionParams = DEFAULT_MOTION
+    reports: DataFrame,
+    lateness_s: float,
+    params: MotionParams = DEFAULT_MOTION,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
-    """The reports behind the watermark of a job that takes one batch per second of arrival."""
+    """The reports behind the watermark of a job that takes one batch per second of arrival.
+
+    Given the :func:`arrival_batches` of all reports, ``reports`` may be any part of them.
+    """
     watermark = F.col("newest_before") - lateness_s
     closed = F.filter(
         window_starts(F.col("unix_time"), params),
         lambda start: start + params.window_s <= watermark,
     )
     return (
-        _with_newest_before(reports)
+        _with_newest_before(reports, batches)
         .filter(F.col("unix_time") < watermark)
         .select(
             "object_id",
@@ -143,16 +154,20 @@ def lag_percentiles(reports: DataFrame) -> DataFrame:
     )
 
 
-def _with_newest_before(reports: DataFrame) -> DataFrame:
+def _with_newest_before(reports: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Add ``batch_s``, the second of arrival, and the newest event time of all earlier seconds."""
-    batched = reports.withColumn("batch_s", F.unix_seconds("stored_at"))
-    batches = batched.groupBy("batch_s").agg(F.max("unix_time").alias("newest"))
+    batched = _in_batches(reports)
+    batches = batches or arrival_batches(reports)
     hour = bucket(F.col("batch_s"), HOUR_S)
     progress = running(batches, [], ["batch_s"], hour, {"newest": F.max})
     # Once written, its size is known, and if it is small the reports are not shuffled at all.
     return batched.join(materialize(progress.select("batch_s", "newest_before")), "batch_s")
 
 
+def _in_batches(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("batch_s", F.unix_seconds("stored_at"))
+
+
 def _lag() -> Column:
     return F.unix_micros("stored_at") / 1e6 - F.col("unix_time")
 

@@ -135,16 +135,30 @@ class HourlyTable(SnapshotTable):
         Doing so again changes nothing. One number per hour is collected.
         """
         hour = floor_to(F.col("window_start_s"), HOUR_S)
+        rows = rows.withColumn("hour_start_s", hour)
+        if touched is None and not self.exists():
+            self._fill(rows)
+            return
         touched = (touched or rows).select(*scope)
         hours = [f"hour_start_s={start}" for (start,) in touched.select(hour).distinct().collect()]
         if not hours:
             return
-        rows = rows.withColumn("hour_start_s", hour)
         if stored := [(self.folder / name).path for name in {*hours} & {*self.folder.names()}]:
             reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
             rows = rows.unionByName(reader.parquet(*stored).join(touched, list(scope), "left_anti"))
+        self.swap_in(self._stage_hours(rows), hours)
+
+    def _fill(self, rows: DataFrame) -> None:
+        """Write the first rows in one pass. They replace nothing, so no hour is needed up front."""
+        staged = self._stage_hours(rows)
+        if hours := [name for name in staged.location.names() if name.startswith("hour_start_s=")]:
+            self.swap_in(staged, hours)
+        else:
+            staged.remove()
+
+    def _stage_hours(self, rows: DataFrame) -> OwnFolder:
         # Rebalancing gives a quiet hour one file and splits a busy one over many tasks.
-        self.swap_in(self.stage(rows.hint("rebalance", "hour_start_s")), hours)
+        return self.stage(rows.hint("rebalance", "hour_start_s"))
 
 
 def store_as(rows: DataFrame, folder: Location) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lanewise import MotionParams
 from lanewise.maintenance import repair
 from lanewise.maintenance.archive import ArchiveMismatch, PositionArchive
 from lanewise.maintenance.backlog import merge_backlog, quarantine_backlog
@@ -14,7 +15,7 @@ from lanewise.plans import store
 from lanewise.sources import scratch, sinks
 from lanewise.sources.files import Location
 from lanewise.sources.sinks import AppendTable, KeyedTable
-from lanewise.sources.snapshots import SnapshotTable
+from lanewise.sources.snapshots import HourlyTable, SnapshotTable
 from tests.tables import T0, add_rows, instant, message, payload_of, position, redelivered
 
 SCHEMA = "key string, version long"
@@ -29,6 +30,28 @@ def files_in(folder):
     return sorted(Path(folder.path).rglob("*.parquet"))
 
 
+def counting_reads(rows):
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.coalesce(1).mapInArrow(count, rows.schema), reads
+
+
+def repaired(reports, folder, params=MotionParams()):
+    """The log and the table that a repair leaves, in short."""
+    log = repair.repair_aggregations(reports, folder, 30, params).collect()
+    table = folder.spark.read.parquet((folder / "aggregations").path).collect()
+    return (
+        sorted((row.plate, row.window_start_s - T0, row.missed, row.old_speed) for row in log),
+        sorted((row.plate, row.window_start_s - T0, row.reports) for row in table),
+    )
+
+
 def test_a_batch_is_appended_once(folder, versions):
     table = AppendTable(folder, SCHEMA)
     assert table.read().isEmpty()
@@ -199,3 +222,38 @@ def test_a_repair_rewrites_only_its_hours_and_can_be_repeated(spark, tmp_path, c
         ]
     assert stored() == [("car", 90, 3), ("car", 105, 3), ("van", 90, 1), ("van", 105, 1)]
     assert other_hour and all(path.exists() for path in other_hour)
+
+
+def test_the_first_rows_of_an_hourly_table_are_read_once(spark, folder):
+    windows = spark.createDataFrame([(T0,), (T0 + 3600,)], "window_start_s bigint")
+    table = HourlyTable(folder, "window_start_s bigint")
+    table.upsert(windows.limit(0), ["window_start_s"])
+    assert not table.exists()
+
+    rows, reads = counting_reads(windows)
+    table.upsert(rows, ["window_start_s"])
+    assert sorted(table.read().collect()) == [(T0, T0), (T0 + 3600, T0 + 3600)]
+    assert reads.value == 2
+
+
+def test_a_first_repair_takes_four_scans_and_no_check_of_its_own_table(frame, folder, monkeypatch):
+    rows = [position("car", 110, 0, stored_at=instant(T0 + 151)), position("van", 150, 0)]
+    reports, reads = counting_reads(frame(rows))
+    monkeypatch.setattr(HourlyTable, "read", lambda _: pytest.fail("the whole table was read"))
+    assert repaired(reports, folder) == ([("car", 90, 1, None)], [("car", 90, 1)])
+    assert reads.value == 4 * len(rows)
+
+
+def test_a_fast_clock_makes_a_prompt_report_miss_its_windows(frame, folder):
+    rows = [position("car", 85, 0), position("car", 95, 20), position("car", 101, 50)]
+    rows += [position("van", 150, 0, stored_at=instant(T0 + 100))]
+    log, table = repaired(frame(rows), folder, MotionParams(slide_s=10))
+    assert log == [("car", 80, 1, 2.0), ("car", 90, 1, None)]
+    assert table == [("car", 60, 1), ("car", 70, 2), ("car", 80, 3), ("car", 90, 2)]
+
+
+def test_a_repair_counts_repeated_ids_and_reports_without_an_arrival(frame, folder):
+    late = position("car", 110, 12, stored_at=instant(T0 + 111))
+    rows = [position("car", at, dist, stored_at=None) for at, dist in [(106, 0), (108, 2)]]
+    rows += [late, late, position("van", 150, 0, stored_at=None)]
+    assert repaired(frame(rows), folder) == ([("car", 90, 2, 1.0)], [("car", 90, 4)])
