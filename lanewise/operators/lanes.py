@@ -21,12 +21,16 @@ from lanewise.operators.hotspots import (
 )
 from lanewise.operators.ordering import Fold, greatest_rows, in_blocks, running
 from lanewise.operators.tracks import with_road
-from lanewise.rules import CYCLE_S, MAX_CYCLE_SPEED, ON_ROAD, VEHICLE
+from lanewise.rules import CYCLE_S, MAX_CYCLE_SPEED, ON_ROAD
 
 ENTRY = ("highway", "cycle_no", "plate")
 ROAD_CYCLE = ("cycle_no", "highway")
 LANE_CYCLE = (*ROAD_CYCLE, "lane")
 
+# Highway comes first: entries go into the next shuffle in the order of these keys, and rows of one
+# highway compress better side by side, as each repeats its name.
+ROAD_VEHICLE = ("highway", "plate")
+
 # The order of the vehicles in a lane, from the rear.
 QUEUE_ORDER = ("dist", "plate")
 
@@ -47,12 +51,12 @@ def snapshot(reports: DataFrame) -> DataFrame:
         "lane",
         "dist",
     )
-    return greatest_rows(on_road, ["plate", *ROAD_CYCLE], ["unix_time", "dist", "lane"])
+    return greatest_rows(on_road, [*ROAD_VEHICLE, "cycle_no"], ["unix_time", "dist", "lane"])
 
 
 def with_speed(snapshot: DataFrame, max_cycles: int = MAX_SPEED_CYCLES) -> DataFrame:
     """Add ``speed``, the cells since the vehicle's entry of at most ``max_cycles`` cycles ago."""
-    track = Window.partitionBy(*VEHICLE, "block").orderBy("cycle_no")
+    track = Window.partitionBy(*ROAD_VEHICLE, "block").orderBy("cycle_no")
     is_recent = F.col("cycle_no") - F.lag("cycle_no").over(track) <= max_cycles
     moved = F.col("dist").cast("long") - F.lag("dist").over(track)
     return (

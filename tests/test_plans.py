@@ -72,6 +72,12 @@ def test_tracks_are_sorted_in_blocks_after_copies_are_merged(plan_of):
     assert re.search(r"hashpartitioning\(plate#\d+, highway#\d+, block#.*partial_max", plan, re.S)
 
 
+def test_entries_are_thinned_first_and_enter_every_shuffle_sorted_by_highway(plan_of):
+    _, *stages = plan_of(roads.free_lanes).split("Exchange hashpartitioning")
+    assert [re.search(r"Sort \[(\w+)", stage)[1] for stage in stages] == ["highway"] * 3
+    assert re.search(r"WindowGroupLimit .* 1, Partial", stages[-1])
+
+
 def test_the_register_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(traffic.speeding_by_highway_limit)
     monkeypatch.setattr(tables, "MAX_BROADCAST_REGISTER_BYTES", 100)
