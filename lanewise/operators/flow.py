flow_speed: shuffle a quiet road's consecutive cycles together

Symptom: flow_speed wrote and read 249 MB of shuffle data for 50 MB of positions (312 MB before entries were sorted by highway).
Evidence: The shuffle by road and cycle took 78 MB, as it scattered each vehicle's nearly equal consecutive rows over all tasks, where they compress poorly.
Fix: Shuffle by highway and period of 32 cycles. Periods that the job's existing sample shows to be busy still go cycle by cycle, so crowds stay spread out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 692 -> 703 s, shuffle 4.37 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3212 -> 3208 s, shuffle 27.70 -> 18.61 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 5.03 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 713 -> 678 s, shuffle 4.13 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.clock import bucket, floor_to
 from lanewise.functions.kernels import whole_groups, with_flow_speed
-from lanewise.operators.hotspots import cut_hot_groups, lend_totals, pieces
+from lanewise.operators.hotspots import MIN_CUTS, cut_hot_groups, lend_totals, pieces
 from lanewise.operators.lanes import ENTRY, QUEUE_ORDER, ROAD_CYCLE
 from lanewise.operators.ordering import least_rows, so_far, whole
-from lanewise.rules import MAX_CYCLE_SPEED
+from lanewise.rules import CYCLE_S, MAX_CYCLE_SPEED
 
 ENTRIES_PER_CHUNK = 50_000
 FAST_MARGIN = 1e-6
@@ -18,11 +19,21 @@ FAST_MARGIN = 1e-6
 # many rows do in a sort.
 CELL_WEIGHT = 100
 
+# A quiet road goes to a task about a minute at a time.
+PERIOD_CYCLES = 32
 
-def flow_speeds(moving: DataFrame) -> DataFrame:
-    """Each entry's speed beside the proximity-weighted mean speed at and ahead of it."""
+# The hot periods are listed in the plan. If there are more, all roads go cycle by cycle.
+MAX_HOT_PERIODS = 10_000
+
+
+def flow_speeds(moving: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Each entry's speed beside the proximity-weighted mean speed at and ahead of it.
+
+    A thin ``sample`` of the reports at ``CELL_WEIGHT`` makes the shuffle smaller.
+    """
     entries = moving.filter(F.col("speed").isNotNull()).drop("unix_time", "lane")
-    return with_flow(entries, ROAD_CYCLE).select(*ENTRY, "speed", "flow_speed", "is_fast")
+    weighed = with_flow(entries, ROAD_CYCLE, shuffle_by=[_period_start(sample), "highway"])
+    return weighed.select(*ENTRY, "speed", "flow_speed", "is_fast")
 
 
 def cut_long_roads(
@@ -39,18 +50,20 @@ def cut_long_roads(
     return cut_hot_groups(entries, cuts, road, QUEUE_ORDER)
 
 
-def with_flow(entries: DataFrame, road: Sequence[str]) -> DataFrame:
+def with_flow(
+    entries: DataFrame, road: Sequence[str], shuffle_by: Sequence[Column | str] = ()
+) -> DataFrame:
     """Add ``flow_speed`` and ``is_fast`` to entries with a ``dist`` and a ``speed`` on their road.
 
     The weight ``1 / (1 + gap ** 2)`` is no running sum, so no window can compute it. It depends on
     cells alone, though. Each piece of a road weighs its own cells against the road's totals per
-    cell.
+    cell. ``shuffle_by`` may group the roads into tasks by any keys that follow from ``road``.
     """
     piece = [*road, *pieces(entries)]
     counted = entries.withColumns({"vehicles": F.lit(1), "cells": F.col("speed")})
     loads = lend_totals(counted, road, ["dist"], {"vehicles": F.sum, "cells": F.sum})
     weighed = (
-        loads.repartition(*piece)
+        loads.repartition(*(shuffle_by or road), *pieces(entries))
         .sortWithinPartitions(*piece, "dist")
         .mapInArrow(
             lambda batches: (
@@ -124,3 +137,22 @@ def speed_density_lines(moving: DataFrame) -> DataFrame:
         F.when(varies, F.regr_slope("mean_speed", "vehicles")).alias("slope"),
         F.when(varies, F.regr_intercept("mean_speed", "vehicles")).alias("intercept"),
     )
+
+
+def _period_start(sample: DataFrame | None) -> Column:
+    """The first of the cycles of an entry's road that are shuffled together.
+
+    A vehicle's consecutive entries differ in few bytes, so they compress well side by side. In a
+    period that the sample shows to be hot, or without a sample, each cycle goes on its own.
+    """
+    cycle = F.col("cycle_no")
+    if sample is None:
+        return cycle
+    start = floor_to(cycle, PERIOD_CYCLES)
+    period = F.xxhash64("highway", start)
+    sampled = sample.withColumn("cycle_no", bucket(F.col("unix_time"), CYCLE_S))
+    hot = sampled.groupBy(period).count().filter(F.col("count") >= MIN_CUTS)
+    hot_periods = [key for key, _ in hot.take(MAX_HOT_PERIODS + 1)]
+    if len(hot_periods) > MAX_HOT_PERIODS:
+        return cycle
+    return F.when(period.isin(hot_periods), cycle).otherwise(start)

@@ -22,7 +22,7 @@ def flow_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each vehicle's speed against that of the traffic around and ahead of it."""
     sample = inputs.report_sample(spark, data_dir, flow.CELL_WEIGHT)
     moving = inputs.moving(spark, data_dir)
-    return flow.flow_speeds(flow.cut_long_roads(moving, sample and lanes.snapshot(sample)))
+    return flow.flow_speeds(flow.cut_long_roads(moving, sample and lanes.snapshot(sample)), sample)
 
 
 def blocker_ahead(spark: SparkSession, data_dir: str) -> DataFrame:

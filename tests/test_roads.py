@@ -1,6 +1,13 @@
 """How entries are grouped and spread over tasks changes nothing about a road's results."""
 
-from lanewise.plans import roads
+import pytest
+from pyspark.sql import functions as F
+
+from lanewise.operators import flow
+from lanewise.operators.hotspots import MAX_GROUP_ROWS
+from lanewise.plans import roads, roads_sql
+from lanewise.session import temporary_settings
+from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.tables import T0, add_rows, position, road
 
 FIRST, SECOND = T0 // 2, T0 // 2 + 1
@@ -22,3 +29,33 @@ def test_free_lanes_ignore_repeats_and_null_keys_and_keep_highways_apart(spark,
         ("A1", FIRST, "car", 0),
         ("A1", SECOND, "", 0),
     ]
+
+
+def test_flow_speeds_ignore_repeats_and_null_keys(spark, tmp_path, tiny_groups):
+    assert sorted(roads.flow_speed(spark, odd_traffic(tmp_path)).collect()) == [
+        ("", SECOND, "car", 2, 2.0, False),
+        ("A1", SECOND, "car", 5, 5.0, False),
+    ]
+
+
+@pytest.mark.parametrize("max_hot_periods", [1, 0])
+def test_only_a_quiet_roads_cycles_share_a_task(spark, tmp_path, monkeypatch, max_hot_periods):
+    rows = [
+        position(f"car{car}", 2 * cycle, car * cycle, highway=highway)
+        for highway, cars, cycles in [("quiet", 1, 7), ("busy", 5, 30)]
+        for car in range(cars)
+        for cycle in range(cycles)
+    ]
+    data_dir = add_rows(tmp_path, positions=rows)
+    monkeypatch.setattr(flow, "MAX_HOT_PERIODS", max_hot_periods)
+    settings = {MAX_GROUP_ROWS: 12, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with temporary_settings(spark, settings):
+        speeds = roads.flow_speed(spark, data_dir)
+        found = rows_of(speeds.withColumn("task", F.spark_partition_id()))
+
+    tasks = {"quiet": set(), "busy": set()}
+    for row in found:
+        tasks[row["highway"]].add(row.pop("task"))
+    assert (len(tasks["quiet"]) == 1) == (max_hot_periods > 0)
+    assert len(tasks["busy"]) > 4
+    assert_same_rows(found, sql_rows(data_dir, roads_sql.FLOW_SPEED))
